@@ -10,6 +10,7 @@ from tonewatch.operators.moderation import (
     score_discussions,
     score_joined_discussions,
 )
+from tonewatch.operators.raw_sentiment import score_raw_text
 from tonewatch.operators.toxicity import with_verdicts
 from tonewatch.plans.inputs import Inputs
 from tonewatch.schemas import COMPOUND, POLARITY, SCORES, SUBJECTIVITY
@@ -34,6 +35,13 @@ def polarity_subjectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("message_id", POLARITY, SUBJECTIVITY)
 
 
+def raw_text_full_rule_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each comment's scores from its uncleaned text, so that punctuation and emoticons count."""
+    inputs = Inputs(spark, data_dir)
+    comments = inputs.comments(only=["body"])
+    return score_raw_text(comments, "message_id", "body", inputs.table("lexicon"))
+
+
 def classifier_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity service's verdict on every message of the comment log."""
     inputs = Inputs(spark, data_dir)
