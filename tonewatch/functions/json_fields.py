@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from tonewatch.schemas import Schema, ddl
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    " 'columnNameOfCorruptRecord', 'flawed')"
+)
 
-# Fields of these types are first read as variants. The pattern says which JSON values fit.
+# The types of variant that fit a field of each type.
 _FITTING_VARIANTS = {
     "int": "^BIGINT",
     "bigint": "^BIGINT",
@@ -21,34 +24,41 @@ _FITTING_VARIANTS = {
 }
 
 
-def read_document(payload: Column, fields: Schema) -> Column:
-    """Parse a payload for :func:`is_object` and :func:`field`.
+def read_object(payload: str, fields: Schema) -> Column:
+    """The ``fields`` of the JSON in the column ``payload``; null unless it is one complete object.
 
-    The payload is read as the first element of the list ``[payload,null]``. The parser reaches
-    the closing ``null`` only if the payload is a single value with nothing after it.
+    A field that is missing or does not fit its type is null, and of a field given twice the last
+    counts. Text fields take any JSON value, giving its compact JSON text unless it is a string.
+
+    A sound payload is parsed once, straight into the declared types. Only a flawed one is parsed
+    again with variants, which are slower but let every field be checked on its own.
     """
     raw = {name: "variant" if kind in _FITTING_VARIANTS else kind for name, kind in fields.items()}
-    wrapped = F.concat(F.lit("["), payload, F.lit(",null]"))
-    return F.from_json(wrapped, f"array<struct<{ddl(raw)}>>", _STRICT)
+    fitted = ", ".join(f"{_fit('raw', name, kind)} AS `{name}`" for name, kind in fields.items())
+    items = f"transform({_parse(payload, raw)}.items, raw -> nvl2(raw, struct({fitted}), NULL))"
+    salvaged = _let("items", items, _only_item("items"))
+    choice = f"nvl2(parsed.flawed, {salvaged}, {_only_item('parsed.items')})"
+    return F.expr(_let("parsed", _parse(payload, fields), choice))
 
 
-def _is_object_sql(document: str) -> str:
-    first, second = f"get({document}, 0)", f"get({document}, 1)"
-    return f"({first} IS NOT NULL AND size({document}) = 2 AND {second} IS NULL)"
+def _parse(payload: str, fields: Schema) -> str:
+    """Read the list ``[payload,null]``, whose end the parser reaches only after a single value."""
+    wrapped = f"""concat('{{"items":[', `{payload}`, ',null]}}')"""
+    return f"from_json({wrapped}, 'items array<struct<{ddl(fields)}>>, flawed string', {_OPTIONS})"
 
 
-def is_object(document: str) -> Column:
-    """Whether the column ``document`` was read from one complete JSON object. Never null."""
-    return F.expr(_is_object_sql(document))
+def _only_item(items: str) -> str:
+    return f"CASE WHEN size({items}) = 2 AND get({items}, 1) IS NULL THEN get({items}, 0) END"
 
 
-def field(document: str, name: str, sql_type: str) -> Column:
-    """One field of the column ``document``; null if it is missing or does not fit the type.
+def _fit(record: str, name: str, sql_type: str) -> str:
+    value = f"{record}.`{name}`"
+    if sql_type not in _FITTING_VARIANTS:
+        return value
+    fits = f"schema_of_variant({value}) RLIKE '{_FITTING_VARIANTS[sql_type]}'"
+    return f"CASE WHEN {fits} THEN try_cast({value} AS {sql_type}) END"
 
-    Text fields take any JSON value, giving its compact JSON text unless it is a string.
-    """
-    value, usable = f"get({document}, 0).`{name}`", _is_object_sql(document)
-    if sql_type in _FITTING_VARIANTS:
-        usable += f" AND schema_of_variant({value}) RLIKE '{_FITTING_VARIANTS[sql_type]}'"
-        value = f"try_cast({value} AS {sql_type})"
-    return F.expr(f"CASE WHEN {usable} THEN {value} END AS `{name}`")
+
+def _let(name: str, value: str, result: str) -> str:
+    """Compute ``value`` once, however often ``result`` mentions it by ``name``."""
+    return f"transform(array({value}), {name} -> {result})[0]"

@@ -51,7 +51,7 @@ def clean_stream_text(text: Column | str, keep_rt_in_words: bool = False) -> Col
     (``PARTY`` becomes ``PAY``); ``keep_rt_in_words`` removes it only where it stands alone.
     """
     text = _delete(text, f"http[^{WHITE_SPACE}]+")
-    text = _delete(text, r"\P{ASCII}+")
+    text = _delete(text, r"[\x80-\x{10FFFF}]")
     text = _swap(_delete(text, r"@\w+"), "#", "")
     text = _delete(text, r"\bRT\b") if keep_rt_in_words else _swap(text, "RT", "")
     text = _delete(_swap(text, ":", ""), r'<a[ \n\r]href="')
@@ -64,8 +64,11 @@ def clean_training_text(text: Column | str) -> Column:
     Links go first. Punctuation and line feeds then vanish without a trace, so ``don't`` becomes
     ``dont``. Cleaning twice equals cleaning once.
     """
-    text = _delete(text, rf"(?:https?://|www\.)[^{WHITE_SPACE}]+")
-    text = _delete(text, f"[^{_listed(_KEPT_IN_TRAINING)}]+")
+    text = F.col(text) if isinstance(text, str) else text
+    # Most texts hold no link, and a plain search tells so at a third of the pattern's cost.
+    unlinked = _delete(text, rf"(?:https?://|www\.)[^{WHITE_SPACE}]+")
+    text = F.when(text.contains("://") | text.contains("www."), unlinked).otherwise(text)
+    text = _delete(text, f"[^{_listed(_KEPT_IN_TRAINING)}]")
     return F.regexp_replace(_swap(F.lower(text), "\t", " "), "  +", " ")
 
 

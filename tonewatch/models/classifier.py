@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.operators import metrics
@@ -16,10 +16,10 @@ from tonewatch.operators.layout import side_by_side
 from tonewatch.workspace import cached
 
 TOXIC_CLASS = 1
-TOXIC_ABOVE = 0.5
 
 # The vocabulary, and with it the model that every executor gets, has a fixed greatest size.
 VOCABULARY_SIZE = 2**18
+_MOST_RANKED_TERMS = 16 * VOCABULARY_SIZE
 
 # Every text starts with a mark that cleaning never leaves, so even an empty one has a term.
 _TERMS = """
@@ -64,9 +64,8 @@ class TextClassifier:
         The lowest class wins a tie. Both are null for a null ``text``.
         """
         probabilities = F.when(F.col("text").isNotNull(), vector_to_array("_probability"))
-        likeliest = F.array_position("probabilities", F.array_max("probabilities")) - 1
         scored = self.model.transform(rows).withColumn("probabilities", probabilities)
-        return scored.select(*rows.columns, "probabilities", likeliest.cast("int").alias("prediction"))
+        return scored.select(*rows.columns, "probabilities", _likeliest_class().alias("prediction"))
 
     def with_toxic_score(self, rows: DataFrame) -> DataFrame:
         """Add ``toxic_score``: the probability of the toxic class."""
@@ -90,42 +89,68 @@ def epoch_candidates(n_epochs: int) -> dict[int, Estimator]:
     return {n: LogisticRegression(maxIter=n, **settings) for n in range(1, n_epochs + 1)}
 
 
-def fit_candidates(
-    train: DataFrame, n_classes: int, candidates: Mapping[str | int, Estimator]
-) -> dict[str | int, TextClassifier]:
-    """Fit all candidates on one shared vocabulary of the terms in two or more ``train`` texts.
+@dataclass(frozen=True)
+class Candidates:
+    """Models that compete to become a classifier. They share one ``featurizer``."""
+
+    featurizer: PipelineModel
+    models: Mapping[str | int, Model]
+
+    @classmethod
+    def fit(
+        cls, train: DataFrame, n_classes: int, estimators: Mapping[str | int, Estimator]
+    ) -> "Candidates":
+        """Learn the vocabulary from ``train``, then fit all estimators on the same features.
+
+        An empty text is added for each class, so that a model knows even a class without examples.
+        """
+        every_class = train.sparkSession.range(0, n_classes, 1, 1).select(F.lit(""), "id")
+        examples = train.select("text", "class_index").union(every_class)
+        featurizer = _fit_featurizer(examples)
+        with cached(featurizer.transform(examples).select("_features", "class_index")) as features:
+            fits = [partial(estimator.fit, features) for estimator in estimators.values()]
+            return cls(featurizer, dict(zip(estimators, side_by_side(train.sparkSession, fits))))
+
+    def classifier(self, name: str | int) -> TextClassifier:
+        """One candidate, ready for use."""
+        return TextClassifier(PipelineModel([*self.featurizer.stages, self.models[name]]))
+
+    def compare(self, examples: DataFrame) -> DataFrame:
+        """Each ``candidate``'s ``loss`` and ``accuracy`` on every ``split``, in one pass."""
+        rows, by_candidate = self.featurizer.transform(examples), []
+        for number, (name, model) in enumerate(self.models.items()):
+            rows = model.transform(rows).withColumnRenamed("_probability", f"_of_{number}")
+            by_candidate += [F.lit(name), vector_to_array(f"_of_{number}")]
+        each = F.explode(F.create_map(*by_candidate)).alias("candidate", "probabilities")
+        return (
+            rows.select("split", "class_index", each)
+            .groupBy("candidate", "split")
+            .agg(
+                F.count("*").alias("n_examples"),
+                metrics.log_loss().alias("loss"),
+                metrics.accuracy(_likeliest_class()).alias("accuracy"),
+            )
+        )
 
-    An empty text is added for each class, so that a model knows even a class without examples.
+
+def _likeliest_class() -> Column:
+    return (F.array_position("probabilities", F.array_max("probabilities")) - 1).cast("int")
+
+
+def _fit_featurizer(examples: DataFrame) -> PipelineModel:
+    """Find the commonest terms among those that occur in two or more texts.
+
+    MLlib ranks all such terms in one place. In a large corpus, the number of texts that a term
+    needs is therefore raised until no more than ``_MOST_RANKED_TERMS`` can have it.
     """
-    every_class = train.sparkSession.range(0, n_classes, 1, 1).select(F.lit(""), "id")
-    examples = train.select("text", "class_index").union(every_class)
+    to_terms = SQLTransformer(statement=_TERMS)
+    terms = to_terms.transform(examples).select("_terms")
+    n_terms = terms.agg(F.sum(F.size("_terms"))).first()[0]
     vectorizer = CountVectorizer(
-        inputCol="_terms", outputCol="_features", vocabSize=VOCABULARY_SIZE, minDF=2, binary=True
-    )
-    featurizer = Pipeline(stages=[SQLTransformer(statement=_TERMS), vectorizer]).fit(examples)
-    with cached(featurizer.transform(examples).select("_features", "class_index")) as features:
-        fits = [partial(estimator.fit, features) for estimator in candidates.values()]
-        models = side_by_side(train.sparkSession, fits)
-    return {
-        name: TextClassifier(PipelineModel([*featurizer.stages, model]))
-        for name, model in zip(candidates, models)
-    }
-
-
-def compare_candidates(
-    classifiers: Mapping[str | int, TextClassifier], examples: DataFrame
-) -> DataFrame:
-    """Each ``candidate``'s ``loss`` and ``accuracy`` on every ``split`` among the examples."""
-    predictions = (
-        classifier.predict(examples).withColumn("candidate", F.lit(name))
-        for name, classifier in classifiers.items()
-    )
-    return (
-        reduce(DataFrame.union, predictions)
-        .groupBy("candidate", "split")
-        .agg(
-            F.count("*").alias("n_examples"),
-            metrics.log_loss().alias("loss"),
-            metrics.accuracy(F.col("prediction")).alias("accuracy"),
-        )
+        inputCol="_terms",
+        outputCol="_features",
+        vocabSize=VOCABULARY_SIZE,
+        minDF=max(2, n_terms / _MOST_RANKED_TERMS),
+        binary=True,
     )
+    return PipelineModel([to_terms, vectorizer.fit(terms)])

@@ -1,6 +1,6 @@
 """Toxicity scores from a pretrained language model, run on the executors or called over HTTP.
 
-Both kinds fit :func:`tonewatch.streaming.toxicity.start_toxicity_flagging`. A call that fails
+Both kinds are a :class:`tonewatch.operators.toxicity.ToxicityModel`. A call that fails
 gives a null score, which counts as not toxic and stays visible in the stored rows.
 """
 
@@ -31,6 +31,8 @@ TOKENIZER_FILE = "tokenizer.json"
 MAX_MODEL_BYTES = 1500 * 2**20
 
 _WINDOWS_PER_CALL = 32
+# The inputs that a model may ask for, and how each is made from the token ids.
+_INPUTS = {"input_ids": np.asarray, "attention_mask": np.ones_like, "token_type_ids": np.zeros_like}
 
 
 class OnnxToxicityModel:
@@ -43,7 +45,8 @@ class OnnxToxicityModel:
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_tokens: int = 512):
-        graph, tokenizer = (_read_file(spark, f"{folder}/{n}") for n in (MODEL_FILE, TOKENIZER_FILE))
+        graph = _read_file(spark, f"{folder}/{MODEL_FILE}")
+        tokenizer = _read_file(spark, f"{folder}/{TOKENIZER_FILE}")
         self.identity = f"onnx-{hashlib.sha256(graph + tokenizer).hexdigest()[:16]}"
         self._files = spark.sparkContext.broadcast((graph, tokenizer))
         self._max_tokens = max_tokens
@@ -105,8 +108,7 @@ def _load(graph: bytes, tokenizer_json: bytes, max_tokens: int):
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = 1
     session = onnxruntime.InferenceSession(graph, options, providers=["CPUExecutionProvider"])
-    fill = {"input_ids": np.asarray, "attention_mask": np.ones_like, "token_type_ids": np.zeros_like}
-    wanted = {given.name: fill[given.name] for given in session.get_inputs()}
+    wanted = {given.name: _INPUTS[given.name] for given in session.get_inputs()}
 
     def classify(ids: np.ndarray) -> np.ndarray:
         return session.run(None, {name: make(ids) for name, make in wanted.items()})[0]

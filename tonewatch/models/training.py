@@ -6,19 +6,19 @@ A training run fills a new folder::
     reports/       one small CSV per report      model/   the chosen classifier
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import cached_property, partial
 
+from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.models.classifier import (
+    Candidates,
     TextClassifier,
-    compare_candidates,
     epoch_candidates,
-    fit_candidates,
     naive_bayes_candidates,
 )
 from tonewatch.operators import corpus as corpora
@@ -78,11 +78,12 @@ class TrainingRun:
     @cached_property
     def classifier(self) -> TextClassifier:
         """The candidate with the lowest loss on the validation split."""
-        fitted = fit_candidates(self._split(TRAIN), self._task.n_classes, naive_bayes_candidates())
-        return fitted[_best(compare_candidates(fitted, self._split(VALIDATION)), next(iter(fitted)))]
+        candidates = self._fit(naive_bayes_candidates())
+        results = candidates.compare(self._split(VALIDATION))
+        return candidates.classifier(_best(results, default=next(iter(candidates.models))))
 
     def run(self) -> DataFrame:
-        """Profile and export the corpus, train, evaluate and save. Gives every example's prediction."""
+        """Profile and export the corpus, train, evaluate, save, and predict every example."""
         side_by_side(self._spark, [self._describe_corpus, self._train_and_evaluate])
         return self.classifier.predict(self.examples)
 
@@ -112,12 +113,12 @@ class TrainingRun:
         The epoch with the lowest validation loss becomes the run's model. Gives one row per epoch,
         or none if there is nothing to train or to validate on.
         """
-        fitted = fit_candidates(self._split(TRAIN), self._task.n_classes, epoch_candidates(n_epochs))
-        saves = [partial(self._save_epoch, *candidate) for candidate in fitted.items()]
-        saved = dict(zip(fitted, side_by_side(self._spark, saves)))
-        results = materialize(compare_candidates(saved, self._split(TRAIN, VALIDATION)), "epochs")
-        best = _best(results, n_epochs)
-        self.classifier = saved[best]
+        fitted = self._fit(epoch_candidates(n_epochs))
+        saves = [partial(self._save_epoch, fitted, epoch) for epoch in fitted.models]
+        saved = replace(fitted, models=dict(zip(fitted.models, side_by_side(self._spark, saves))))
+        results = materialize(saved.compare(self._split(TRAIN, VALIDATION)), "epochs")
+        best = _best(results, default=n_epochs)
+        self.classifier = saved.classifier(best)
         self.classifier.save(self.model_path)
 
         def on(split: str, column: str) -> Column:
@@ -136,11 +137,14 @@ class TrainingRun:
             .withColumn("is_best", F.col("epoch") == best)
         )
 
-    def _save_epoch(self, epoch: int, classifier: TextClassifier) -> TextClassifier:
-        """Go on with the saved copy: a fresh one holds on to the session, which no task can take."""
+    def _fit(self, estimators: Mapping[str | int, Estimator]) -> Candidates:
+        return Candidates.fit(self._split(TRAIN), self._task.n_classes, estimators)
+
+    def _save_epoch(self, fitted: Candidates, epoch: int) -> Model:
+        """Go on with the saved copy. A fresh one holds the session, which no task can take."""
         path = f"{self._folder}/epochs/{epoch}"
-        classifier.save(path)
-        return TextClassifier.load(path)
+        fitted.classifier(epoch).save(path)
+        return TextClassifier.load(path).model.stages[-1]
 
     def _split(self, *names: str) -> DataFrame:
         return self.examples.where(F.col("split").isin(*names))
@@ -149,15 +153,13 @@ class TrainingRun:
         prepared = self._prepared
         examples = self._task.examples(prepared).withColumn("corpus", F.lit(self._task.name))
         reports = self._reports(
-            label_counts=shares(prepared, ["label"], "n_examples"),
+            label_counts=prepared.groupBy("label").agg(F.count("*").alias("n_examples")),
             class_counts=shares(examples, ["class_index"], "n_examples"),
             top_words=top_words(prepared),
             lengths=text_length_histogram(prepared, "clean_comment", "corpus", 10),
             example_lengths=text_length_histogram(examples, "text", "corpus", 30),
         )
-        export = partial(
-            export_texts, corpora.with_row_index(prepared), f"{self._folder}/clean_corpus"
-        )
+        export = partial(export_texts, corpora.with_row_index(prepared), self._folder)
         side_by_side(self._spark, [*reports, export])
 
     def _train_and_evaluate(self) -> None:

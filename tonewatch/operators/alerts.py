@@ -1,6 +1,6 @@
 """Raise alerts about moderated posts, and read them back from their topics."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,8 @@ from tonewatch.schemas import (
     COMPOUND,
     NEGATIVE_COMMENTS,
     NEGATIVE_SUBMISSIONS,
+    POST_VERSION,
+    REPORT_LINE,
     TOXIC_COMMENTS,
 )
 
@@ -46,22 +48,19 @@ def negative_submissions(threshold: float = MOSTLY_NEGATIVE_FROM) -> AlertRule:
     return AlertRule(NEGATIVE_SUBMISSIONS, F.col("negative_comment_rate") >= threshold)
 
 
-def raise_alerts(posts: DataFrame, rule: AlertRule, fields: Iterable[str]) -> DataFrame:
-    """One message per post that meets the rule: its uuid as the key, its ``fields`` as JSON.
+def raise_alerts(posts: DataFrame, rule: AlertRule) -> DataFrame:
+    """One message per post that meets the rule: its uuid as the key, its stored row as JSON.
 
     Null fields are left out. The alert takes over the id and the time of the post's message.
     """
-    values = [
-        utc_text(name).alias(name) if name == "api_timestamp" else F.col(name) for name in fields
-    ]
-    return posts.where(rule.condition).select(
+    stored = F.struct(*(column for column in posts.columns if column not in POST_VERSION))
+    alarming = posts.where(rule.condition).withColumn("api_timestamp", utc_text("api_timestamp"))
+    return alarming.select(
         "message_id",
         F.lit(rule.topic).alias("topic"),
         "sent_at",
         F.col("uuid").alias("alert_key"),
-        F.to_json(F.struct(*values), {"timeZone": "UTC", "ignoreNullFields": "true"}).alias(
-            "payload"
-        ),
+        F.to_json(stored, {"timeZone": "UTC", "ignoreNullFields": "true"}).alias("payload"),
     )
 
 
@@ -88,6 +87,5 @@ def report_lines(alerts: DataFrame, period_seconds: int = REPORT_SECONDS) -> Dat
     return alerts.select(
         F.unix_seconds(period_end("sent_at", period_seconds)).alias("report_epoch"),
         sheets[F.col("topic")].alias("sheet"),
-        "message_id",
-        *ALERT_FIELDS,
+        *REPORT_LINE,
     )

@@ -93,7 +93,7 @@ def window_averages(scored: DataFrame, seconds: int = REFRESH_SECONDS) -> DataFr
 
 
 def hourly_averages(scored: DataFrame) -> DataFrame:
-    """Each community's means per hour in which the comments were written, and how many were late."""
+    """Each community's means per hour of writing, and how many comments came late."""
     return (
         scored.groupBy("subreddit", F.window("api_timestamp", "1 hour"))
         .agg(*_means(), F.count_if(sent_later_than(LATE_AFTER_SECONDS)).alias("n_late"))

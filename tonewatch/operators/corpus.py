@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewatch.functions.ids import random_key
-from tonewatch.functions.numbers import sentiment_class
+from tonewatch.functions.numbers import sentiment_class, sign
 from tonewatch.functions.text import clean_training_text, words
 from tonewatch.operators.layout import with_column_once
 from tonewatch.operators.profiles import complete_rows, shares
@@ -26,7 +26,8 @@ def without_stop_words(cleaned: DataFrame, stop_words: StopWords) -> DataFrame:
     comment = F.col("clean_comment")
     kept = stop_words.with_kept_words(cleaned, comment, "_kept")
     n_removed = F.size(words(comment)) - F.size("_kept")
-    return kept.withColumns({"text": F.array_join("_kept", " "), "n_removed": n_removed}).drop("_kept")
+    text = F.array_join("_kept", " ")
+    return kept.withColumns({"text": text, "n_removed": n_removed}).drop("_kept")
 
 
 def short_texts(prepared: DataFrame, limit: int = SHORT_TEXT_LIMIT) -> DataFrame:
@@ -54,8 +55,8 @@ def label_balance(prepared: DataFrame, limit: int = SHORT_TEXT_LIMIT) -> DataFra
 
 def class_balance(labelled: DataFrame) -> DataFrame:
     """The shares of negative, neutral and positive labels."""
-    class_index = sentiment_class(F.col("label"))
-    classes = labelled.select((class_index - 1).alias("sentiment"), class_index.alias("class_index"))
+    label = F.col("label")
+    classes = labelled.select(sign(label), sentiment_class(label)).toDF("sentiment", "class_index")
     return shares(classes, classes.columns, "n_examples")
 
 

@@ -49,9 +49,9 @@ def most_toxic_authors(comments: DataFrame, k: int = 10) -> DataFrame:
     return worst.select("subreddit", "author_rank", *authors.columns[1:])
 
 
-def agreement_table(judged: DataFrame) -> DataFrame:
+def agreement_table(scored: DataFrame) -> DataFrame:
     """Cross-tabulate the signs of the two sentiment scores with the toxicity ``verdict``."""
-    signs = judged.where(F.col(COMPOUND).isNotNull()).select(
+    signs = scored.where(F.col(COMPOUND).isNotNull()).select(
         sign(F.col(COMPOUND)).alias("compound_sign"),
         sign(F.col(POLARITY), zero_below=_NOISE).alias("polarity_sign"),
         "verdict",
@@ -72,7 +72,7 @@ def titles_against_discussions(submissions: DataFrame) -> DataFrame:
     pearson = F.try_divide(F.covar_pop(title, discussion), spread)
     mostly_negative = F.col("negative_comment_rate") >= MOSTLY_NEGATIVE_FROM
     return (
-        submissions.where(F.col("subreddit").isNotNull() & title.isNotNull() & discussion.isNotNull())
+        submissions.where(F.isnotnull("subreddit") & title.isNotNull() & discussion.isNotNull())
         .groupBy("subreddit")
         .agg(
             F.count("*").alias("n_submissions"),

@@ -25,7 +25,7 @@ def merge_into(table: KeyedTable, updates: DataFrame) -> DataFrame:
     offered = newest.select(*key, F.struct(*values).alias("offered"))
 
     stored_version, offered_version = (
-        F.struct(*(f"{side}.{column}" for column in table.version)) for side in ("stored", "offered")
+        F.struct(*(f"{side}.{name}" for name in table.version)) for side in ("stored", "offered")
     )
     newer = F.col("offered").isNotNull() & (offered_version > stored_version)
     action = F.when(F.col("stored").isNull(), INSERTED).when(newer, UPDATED).otherwise(KEPT)

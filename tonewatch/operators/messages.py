@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewatch.functions import json_fields
+from tonewatch.functions.json_fields import read_object
 from tonewatch.functions.time import event_time
 from tonewatch.operators.layout import with_column_once
 from tonewatch.schemas import COMMENTS, QUARANTINE, SUBMISSIONS, Feed, Schema
@@ -30,12 +30,8 @@ INSPECTED_COLUMNS = (
 
 def with_payload_fields(messages: DataFrame, fields: Schema) -> DataFrame:
     """Add ``is_object`` and a column per field of the JSON in ``payload``, parsing it once."""
-    document = json_fields.read_document(F.col("payload"), fields)
-    return with_column_once(messages, "_document", document).select(
-        *messages.columns,
-        json_fields.is_object("_document").alias("is_object"),
-        *(json_fields.field("_document", name, sql_type) for name, sql_type in fields.items()),
-    )
+    parsed = with_column_once(messages, "_object", read_object("payload", fields))
+    return parsed.selectExpr("* EXCEPT (_object)", "_object IS NOT NULL AS is_object", "_object.*")
 
 
 def screen(messages: DataFrame, feed: Feed, only: Collection[str] | None = None) -> DataFrame:

@@ -4,7 +4,9 @@ They are all made of counts and means, so any selection takes one pass: ``rows.a
 ``rows.groupBy("split").agg(*measures)``. A measure with a zero denominator is 0.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.numbers import ratio_or_zero
@@ -25,6 +27,10 @@ def _confusion(positive: int) -> dict[str, Column]:
 
 def _class_measures(positive: int) -> dict[str, Column]:
     tp, fp, fn, _ = _confusion(positive).values()
+    return _rates(tp, fp, fn)
+
+
+def _rates(tp: Column, fp: Column, fn: Column) -> dict[str, Column]:
     return {
         "precision": ratio_or_zero(tp, tp + fp),
         "recall": ratio_or_zero(tp, tp + fn),
@@ -75,3 +81,23 @@ def log_loss() -> Column:
     """The mean negative logarithm of the true class's entry in the array ``probabilities``."""
     given = F.get("probabilities", F.col("class_index"))
     return F.avg(-F.log(F.greatest(given, F.lit(_SMALLEST_PROBABILITY))))
+
+
+def threshold_sweep(rows: DataFrame, score: str, thresholds: Sequence[float]) -> DataFrame:
+    """For each threshold, how well a ``score`` below it finds class 1.
+
+    All thresholds are counted in one pass, each task sending on a single row of counts.
+    """
+    wanted = F.col("class_index") == 1
+
+    def counts(threshold: float) -> Column:
+        alerted = F.col(score) < threshold
+        return F.struct(F.lit(float(threshold)), F.count_if(alerted), F.count_if(alerted & wanted))
+
+    each = F.array(*map(counts, thresholds))
+    totals = rows.agg(each.alias("each"), F.count_if(wanted).alias("n"))
+    tp = F.col("tp")
+    fp, fn = F.col("n_alerts") - tp, F.col("n") - tp
+    return totals.select(F.inline("each").alias("threshold", "n_alerts", "tp"), "n").select(
+        "threshold", "n_alerts", *_named({"tp": tp, "fp": fp, "fn": fn, **_rates(tp, fp, fn)})
+    )

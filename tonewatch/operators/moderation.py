@@ -9,7 +9,7 @@ from tonewatch.functions.sentiment import SCORE_FIELDS
 from tonewatch.functions.text import clean_stream_text, join_comments
 from tonewatch.operators.ranking import latest_per_key
 from tonewatch.operators.sentiment import SentimentScorer
-from tonewatch.operators.toxicity import with_toxic_flag
+from tonewatch.operators.toxicity import ToxicityCheck
 from tonewatch.schemas import (
     COMMENTS,
     COMPOUND,
@@ -44,15 +44,16 @@ def score_bodies(comments: DataFrame, scorer: SentimentScorer) -> DataFrame:
 
 
 def moderate_comments(
-    comments: DataFrame, scorer: SentimentScorer, replies: DataFrame | None
+    comments: DataFrame, scorer: SentimentScorer, flag_toxic: ToxicityCheck
 ) -> DataFrame:
     """The row to store for each parsed comment message, with the message's time and id."""
-    return as_stored_comments(with_toxic_flag(score_bodies(comments, scorer), replies))
+    scored = score_bodies(comments.withColumn("raw_body", F.col("body")), scorer)
+    return as_stored_comments(flag_toxic(scored))
 
 
-def as_stored_comments(judged: DataFrame) -> DataFrame:
+def as_stored_comments(flagged: DataFrame) -> DataFrame:
     """Stamp comments that have their scores and ``is_toxic``, and keep what is stored."""
-    return with_ingest_time(with_uuid(judged, COMMENTS)).select(*POST_VERSION, *STORED_COMMENT)
+    return with_ingest_time(with_uuid(flagged, COMMENTS)).select(*POST_VERSION, *STORED_COMMENT)
 
 
 def score_discussions(submissions: DataFrame, scorer: SentimentScorer) -> DataFrame:
@@ -64,7 +65,7 @@ def score_discussions(submissions: DataFrame, scorer: SentimentScorer) -> DataFr
     cleaned = F.transform(F.array_compact("comments"), lambda text: clean_stream_text(text))
     each = F.col("_each")
     means = {
-        f"{score}_of_comments": array_mean(each[field]) for score, field in zip(SCORES, SCORE_FIELDS)
+        f"{score}_of_comments": array_mean(each[name]) for score, name in zip(SCORES, SCORE_FIELDS)
     }
     n_negative = F.size(F.filter(each["compound"], lambda compound: compound < 0))
     counts = {"n_comments": F.size(each).cast("bigint"), "n_negative": n_negative.cast("bigint")}

@@ -7,11 +7,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonewatch.functions.numbers import nan_to_null
+
 
 def _presence(rows: DataFrame) -> dict[str, Column]:
     """For each column, whether it has a value. NaN is missing; an empty text is not."""
     return {
-        name: F.isnotnull(name) & ~F.isnan(name) if kind in ("float", "double") else F.isnotnull(name)
+        name: F.isnotnull(nan_to_null(F.col(name)) if kind in ("float", "double") else name)
         for name, kind in rows.dtypes
     }
 

@@ -77,7 +77,8 @@ def _fetch_key() -> list[Column | str]:
 
 
 def _attribution() -> list[Column]:
-    return [F.col("author.name").alias("author"), F.col("subreddit.display_name").alias("subreddit")]
+    author, community = F.col("author.name"), F.col("subreddit.display_name")
+    return [author.alias("author"), community.alias("subreddit")]
 
 
 def _unattributed() -> Column:

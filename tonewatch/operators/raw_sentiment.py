@@ -108,7 +108,7 @@ def score_raw_text(rows: DataFrame, key: str, text: str, lexicon: DataFrame) ->
 
 
 def _matched_words(rows: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFrame:
-    """The words that matter, with their entries. Every text keeps its first row, so none is lost."""
+    """The words that matter, with their entries. Every text keeps at least its first row."""
     unlinked = F.regexp_replace(text, f"https?://[^{WHITE_SPACE}]+", " ")
     spaced = F.regexp_replace(unlinked, rf"[{WHITE_SPACE}&&[^\n]]+", " ")
     plain = F.col("plain")
@@ -134,7 +134,7 @@ def _matched_words(rows: DataFrame, key: str, text: str, lexicon: DataFrame) ->
 
 
 def _token(piece: Column) -> Column:
-    """A piece without the signs around it. What has no word inside may be an emoticon, and stays."""
+    """A piece without the signs around it. One without a word may be an emoticon, and stays."""
     word = F.regexp_extract(piece, r"[\p{L}\p{N}].*[\p{L}\p{N}]", 0)
     token = F.lower(F.coalesce(F.nullif(word, F.lit("")), piece))
     return F.when(token.endswith(_CONTRACTION), _CONTRACTION).otherwise(token)
@@ -146,9 +146,9 @@ def _entries(lexicon: DataFrame) -> DataFrame:
     def entry(token: str, kind: str, *values: float | None) -> Column:
         return F.struct(F.lit(token), F.lit(kind), *(F.lit(v).cast("double") for v in values))
 
-    fixed = [entry(token, kind, None, None, None) for token, kind in PHRASE_KINDS.items()] + [
-        entry(idiom, "word", valence, valence / _MAX_VALENCE, 1.0) for idiom, valence in IDIOMS.items()
-    ]
+    fixed = [entry(token, kind, None, None, None) for token, kind in PHRASE_KINDS.items()]
+    for idiom, valence in IDIOMS.items():
+        fixed.append(entry(idiom, "word", valence, valence / _MAX_VALENCE, 1.0))
     own = lexicon.where(~F.col("token").isin(*PHRASE_KINDS, *IDIOMS))
     phrases = lexicon.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*fixed)))
     columns = ["token", "kind", "valence", "polarity", "subjectivity"]

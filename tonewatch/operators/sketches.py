@@ -14,6 +14,7 @@ _QUANTILE_ACCURACY = 1000
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 # The frequent-items sketch is off by at most this many times the total, divided by its size.
 _FREQUENT_ITEMS_ERROR = 3.5
+_MERGING_TASKS = 512
 
 
 def distinct_authors(posts: DataFrame) -> DataFrame:
@@ -48,13 +49,19 @@ def dominant_words(words: DataFrame, group: str, share: float = 0.002) -> DataFr
 
     All of them are reported, and none below half that share. The sketch is sized so that counts
     are off by at most an eighth of the share, and the cut lies midway between the two limits.
+    These sketches are large and the groups few, so they are merged in two stages.
     """
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR * 8 / share)
     most_above_half_share = math.ceil(2 / share)
-    frequent = F.expr(f"approx_top_k(word, {most_above_half_share}, {tracked})")
+    sketch = F.expr(f"approx_top_k_accumulate(word, {tracked})")
+    merged = f"approx_top_k_combine(sketch, {tracked})"
+    frequent = F.expr(f"approx_top_k_estimate({merged}, {most_above_half_share})")
     return (
-        words.groupBy(group)
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_words"))
+        words.withColumn("merger", F.spark_partition_id() % _MERGING_TASKS)
+        .groupBy(group, "merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_words"))
+        .groupBy(group)
+        .agg(frequent.alias("frequent"), F.sum("n_words").alias("total_words"))
         .select(group, F.inline("frequent").alias("word", "approx_count"), "total_words")
         .where(F.col("approx_count") >= 0.75 * share * F.col("total_words"))
     )

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewatch.operators.ranking import with_random_positions
@@ -26,19 +26,19 @@ def stratified_split(
     used: Fraction = Fraction(1),
     shares: Mapping[str, Fraction] = DEFAULT_SHARES,
 ) -> DataFrame:
-    """Add ``split``. Of each ``class_index``, the part ``used`` is shared out and the rest held out.
+    """Add ``split``. Of each class, the part ``used`` is shared out and the rest held out.
 
     Sizes are exact, with fractions of an example left to the later split. The assignment depends
     only on the seed and on the ``row_id`` values.
     """
 
-    def part(size: str, share: Fraction) -> str:
-        return f"(({size}) * {share.numerator} div {share.denominator})"
+    def part(size: Column, share: Fraction) -> Column:
+        return F.floor(size * share.numerator / share.denominator)
 
-    n_used, end, choices = part("group_size", used), "0", []
+    n_used, end, choices = part(F.col("group_size"), used), F.lit(0), []
     for name, share in shares.items():
-        end = f"({end} + {part(f'{n_used} - {end}', share)})"
-        choices.append(F.when(F.col("position") < F.expr(end), name))
+        end += part(n_used - end, share)
+        choices.append(F.when(F.col("position") < end, name))
     placed = with_random_positions(examples, ["class_index"], "row_id", seed, "split")
     return placed.select(*examples.columns, F.coalesce(*choices, F.lit(HOLDOUT)).alias("split"))
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.operators.alerts import MOSTLY_NEGATIVE_FROM
-from tonewatch.workspace import materialize
+from tonewatch.session import HOT_JOIN_KEYS, defaults_while
+from tonewatch.workspace import materialize, materialize_counting
 
 # What a parent_id starts with if the parent is a comment, or a submission.
 COMMENT_PREFIX = "t1_"
@@ -94,8 +95,9 @@ def subtree_negativity(comments: DataFrame) -> DataFrame:
         finished.append(totals.where(~has_ancestor))
         active = totals.where(has_ancestor)
         onward = active.select(F.col("id").alias("ancestor"), F.col("ancestor").alias("farther"))
+        climbed = active.join(onward, "ancestor", "left")
         totals = _combine(
-            _totals(active.join(onward, "ancestor", "left"), "id", F.col("farther"), *counts, height),
+            _totals(climbed, "id", F.col("farther"), *counts, height),
             _totals(active.where(height > 0), "ancestor", F.lit(None), *counts, height + reach),
         )
         reach *= 2
@@ -130,9 +132,9 @@ def _with_known_parent(comments: DataFrame) -> DataFrame:
 
 
 def _save_step(rows: DataFrame, climbing: Column) -> tuple[DataFrame, int]:
-    """Write one step, and count how many of its rows are still ``climbing``."""
-    saved = materialize(rows, "thread-step")
-    return saved, saved.where(climbing).count()
+    """Write one step in files of even size, and count the rows that are still ``climbing``."""
+    with defaults_while(rows.sparkSession, HOT_JOIN_KEYS):
+        return materialize_counting(rows.hint("rebalance"), "thread-step", climbing)
 
 
 def _totals(rows: DataFrame, owner: str, ancestor: Column, *totals: Column) -> DataFrame:

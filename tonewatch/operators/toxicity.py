@@ -1,9 +1,29 @@
-"""Bring the replies of the outside toxicity service together with the messages they judge."""
+"""Decide which comments are toxic: by the replies of an outside service, or by a model."""
+
+from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.verdicts import best_entry, is_toxic, verdict
+from tonewatch.operators.stop_words import StopWords
+
+TOXIC_ABOVE = 0.5
+
+# Adds ``is_toxic`` to comments that have a ``message_id`` and their uncleaned ``raw_body``.
+ToxicityCheck = Callable[[DataFrame], DataFrame]
+
+
+class ToxicityModel(Protocol):
+    """Anything that can tell how toxic a prepared text is."""
+
+    @property
+    def identity(self) -> str:
+        """A name that changes whenever the model does, and is fit to name a folder."""
+
+    def with_toxic_score(self, rows: DataFrame) -> DataFrame:
+        """Add ``toxic_score`` from 0 to 1 for ``text``; null if there is no text or no answer."""
 
 
 def with_verdicts(messages: DataFrame, replies: DataFrame) -> DataFrame:
@@ -14,24 +34,31 @@ def with_verdicts(messages: DataFrame, replies: DataFrame) -> DataFrame:
     """
     answers = replies.select("message_id", best_entry("scores").alias("_best")).distinct()
     best = F.col("_best")
-    return (
-        messages.join(answers, "message_id", "left")
-        .withColumns(
-            {
-                "best_label": best["label"],
-                "best_score": best["score"],
-                "verdict": verdict(best),
-                "is_toxic": is_toxic(best),
-            }
-        )
-        .drop("_best")
+    return messages.join(answers, "message_id", "left").select(
+        *messages.columns,
+        best["label"].alias("best_label"),
+        best["score"].alias("best_score"),
+        verdict(best).alias("verdict"),
+        is_toxic(best).alias("is_toxic"),
     )
 
 
-def with_toxic_flag(messages: DataFrame, replies: DataFrame | None) -> DataFrame:
-    """Add only ``is_toxic``, joining just the ids of the toxic minority."""
-    if replies is None:
-        return messages.withColumn("is_toxic", F.lit(False))
+def flag_nothing(comments: DataFrame) -> DataFrame:
+    """The check for a job without a toxicity classifier."""
+    return comments.withColumn("is_toxic", F.lit(False))
+
+
+def flag_by_replies(comments: DataFrame, replies: DataFrame) -> DataFrame:
+    """Add the ``is_toxic`` of :func:`with_verdicts`, joining just the ids of the toxic minority."""
     toxic = replies.where(is_toxic(best_entry("scores"))).select("message_id").distinct()
-    flagged = messages.join(toxic.withColumn("is_toxic", F.lit(True)), "message_id", "left")
-    return flagged.withColumn("is_toxic", F.col("is_toxic").isNotNull())
+    flagged = comments.join(toxic.withColumn("is_toxic", F.lit(True)), "message_id", "left")
+    return flagged.withColumn("is_toxic", F.isnotnull("is_toxic"))
+
+
+def flag_by_model(comments: DataFrame, model: ToxicityModel, stop_words: StopWords) -> DataFrame:
+    """Add the model's ``toxic_score``, and ``is_toxic`` where that is above one half.
+
+    Bodies are prepared exactly like the training texts. A comment without a score is not toxic.
+    """
+    scored = model.with_toxic_score(stop_words.prepare(comments, "raw_body")).drop("text")
+    return scored.withColumn("is_toxic", (F.col("toxic_score") > TOXIC_ABOVE).eqNullSafe(True))

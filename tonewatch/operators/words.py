@@ -28,7 +28,7 @@ def word_counts(cleaned: DataFrame) -> DataFrame:
 
 def top_words(cleaned: DataFrame, k: int = 10) -> DataFrame:
     """Each corpus's ``k`` most frequent words. Ties go to the word that appears first."""
-    # Row and position make one decimal: the minimum of a struct would force Spark to sort all words.
+    # Row and position make one decimal: for the minimum of a struct, Spark would sort all words.
     row_start = F.col("row_id").cast("decimal(20, 0)") * 2**31
     counts = (
         cleaned.select("corpus", "clean_comment", row_start.alias("row_start"))
@@ -94,7 +94,7 @@ def cloud_terms(
 
 
 def cleaner_differences(corpus: DataFrame) -> DataFrame:
-    """The words that the training cleaner and the live cleaner get from ``comment`` unequally often.
+    """The words that the training and the live cleaner get from ``comment`` unequally often.
 
     A model that learns from one cleaner's words and is served the other's misses exactly these.
     """

@@ -25,14 +25,15 @@ def community_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the comments into running averages, and show each community's last stored row."""
     inputs, site = Inputs(spark, data_dir), Site(new_folder(spark, "running-averages"))
     source, table = inputs.topics("comment_messages"), site.averages
-    await_all(streams.start_running_averages(spark, source, inputs.scorer, table, site.schedule()))
+    stream = streams.start_running_averages(spark, source, inputs.scorer, table, site.schedule())
+    stream.awaitTermination()
     return streams.last_averages(table.read(spark))
 
 
 def running_average_history(
     spark: SparkSession, data_dir: str, table_path: str | None = None
 ) -> DataFrame:
-    """Rebuild the series that two-minute refreshes would have stored, and upsert it into a table."""
+    """Rebuild the series that two-minute refreshes would have stored, and upsert it."""
     inputs = Inputs(spark, data_dir)
     scored = averages.community_scores(inputs.messages("comment_messages"), inputs.scorer)
     table = averages_table(table_path or new_folder(spark, "average-history"))
@@ -48,7 +49,8 @@ def stream_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, site = Inputs(spark, data_dir), Site(new_folder(spark, "window-averages"))
     source = replace(inputs.topics("comment_messages"), options={})
     table = streams.window_table(f"{site.root}/windows")
-    await_all(streams.start_window_averages(spark, source, inputs.scorer, table, site.schedule()))
+    stream = streams.start_window_averages(spark, source, inputs.scorer, table, site.schedule())
+    stream.awaitTermination()
     return table.read(spark)
 
 
@@ -69,5 +71,6 @@ def stream_trailing_negative_share(spark: SparkSession, data_dir: str) -> DataFr
     inputs, site = Inputs(spark, data_dir), Site(new_folder(spark, "negative-share"))
     source = inputs.topics("comment_messages")
     table = streams.negative_share_table(f"{site.root}/windows")
-    await_all(streams.start_negative_share(spark, source, inputs.scorer, table, site.schedule()))
+    stream = streams.start_negative_share(spark, source, inputs.scorer, table, site.schedule())
+    stream.awaitTermination()
     return table.read(spark)

@@ -22,7 +22,8 @@ LAST_RUNNING_MEANS = f"SELECT * EXCLUDE (n_messages) FROM ({COMMUNITY_MEANS})"
 RUNNING_MEANS_BY_PERIOD = f"""
 WITH {_COUNTED},
 periods AS (
-    SELECT *, to_timestamp({shared.period_of("sent_at", 120)} + 120) AS ingest_timestamp FROM counted
+    SELECT *, to_timestamp({shared.period_of("sent_at", 120)} + 120) AS ingest_timestamp
+    FROM counted
 )
 SELECT DISTINCT ON (subreddit, ingest_timestamp)
        subreddit, ingest_timestamp, count(*) OVER so_far AS n_messages,

@@ -87,9 +87,9 @@ def short_length_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -
 def export_clean_corpus(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Number each corpus's cleaned texts from zero, and write them to ``folder`` as CSV."""
     numbered = corpus.with_row_index(Inputs(spark, data_dir).cleaned_corpora())
-    saved = materialize(numbered.select("corpus", "row_index", "row_id", "clean_comment"), "numbered")
-    export_texts(saved, folder or new_folder(spark, "clean-corpus"))
-    return saved
+    saved = materialize(numbered, "numbered")
+    export_texts(saved, folder or new_folder(spark, "export"))
+    return saved.select("corpus", "row_index", "row_id", "clean_comment")
 
 
 def sample_examples(spark: SparkSession, data_dir: str, size: int = 5, seed: int = 0) -> DataFrame:
@@ -102,7 +102,7 @@ def sample_examples(spark: SparkSession, data_dir: str, size: int = 5, seed: int
 def toxicity_stratified_split(
     spark: SparkSession, data_dir: str, folder: str | None = None, seed: int = splits.SPLIT_SEED
 ) -> DataFrame:
-    """Hold out half of the short toxicity examples, split the rest 80/10/10, and save the splits."""
+    """Hold out half of the short toxicity examples, split the rest 80/10/10, and save all."""
     assigned = splits.stratified_split(_examples(spark, data_dir, TOXICITY), seed, TOXICITY.used)
     saved = splits.save_splits(assigned, folder or new_folder(spark, "toxicity-splits"))
     return saved.withColumnRenamed("class_index", "label")
@@ -129,7 +129,9 @@ def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_corpus({task.name: rows for task, rows in zip(tasks, balances)})
 
 
-def shuffle_examples(spark: SparkSession, data_dir: str, seed: int = splits.SHUFFLE_SEED) -> DataFrame:
+def shuffle_examples(
+    spark: SparkSession, data_dir: str, seed: int = splits.SHUFFLE_SEED
+) -> DataFrame:
     """The sentiment examples with their position in a random order of each split.
 
     :func:`tonewatch.operators.splits.example_at` fetches an example by its position.
@@ -148,7 +150,8 @@ def encode_examples(
 
 def _examples(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
     """A task's examples, cleaned once for the several passes that follow."""
-    return materialize(task.examples(Inputs(spark, data_dir).prepared_corpus(task.name)), "examples")
+    prepared = Inputs(spark, data_dir).prepared_corpus(task.name)
+    return materialize(task.examples(prepared), "examples")
 
 
 def _by_corpus(tables: dict[str, DataFrame]) -> DataFrame:

@@ -99,7 +99,8 @@ FROM by_cleaner GROUP BY word HAVING n_training <> n_stream
 
 LENGTH_HISTOGRAM = _histogram("SELECT corpus, length(clean_comment) AS n FROM cleaned", 10)
 
-_SHORT_LENGTHS = "SELECT corpus, length(text) AS n FROM prepared WHERE corpus = 'toxicity' AND n < 200"
+_SHORT_LENGTHS = """
+SELECT corpus, length(text) AS n FROM prepared WHERE corpus = 'toxicity' AND n < 200"""
 SHORT_LENGTH_HISTOGRAM = f"SELECT * EXCLUDE (corpus) FROM ({_histogram(_SHORT_LENGTHS, 30)})"
 
 SPLIT_BALANCE = f"""

@@ -1,7 +1,7 @@
 """The tables of one data folder, in the forms that queries start from."""
 
 from collections.abc import Collection
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tonewatch.operators.moderation import current_posts, moderate_comments, mod
 from tonewatch.operators.ranking import latest_per_key
 from tonewatch.operators.sentiment import SentimentScorer
 from tonewatch.operators.stop_words import StopWords
+from tonewatch.operators.toxicity import flag_by_replies
 from tonewatch.sources.tables import read_table, table_path
 from tonewatch.sources.topics import FolderTopics
 
@@ -23,7 +24,7 @@ class Inputs:
     """Opens the tables of ``data_dir`` for one query."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self._spark, self._data_dir = spark, data_dir
+        self.spark, self._data_dir = spark, data_dir
 
     def path(self, table: str) -> str:
         """Where a table lies."""
@@ -31,7 +32,7 @@ class Inputs:
 
     def table(self, table: str) -> DataFrame:
         """A table as it is stored."""
-        return read_table(self._spark, self._data_dir, table)
+        return read_table(self.spark, self._data_dir, table)
 
     def messages(self, table: str) -> DataFrame:
         """A message log, ready to be parsed on all cores."""
@@ -39,7 +40,7 @@ class Inputs:
 
     def topics(self, table: str) -> FolderTopics:
         """A message log as topics to stream from, on all cores."""
-        cores = self._spark.sparkContext.defaultParallelism
+        cores = self.spark.sparkContext.defaultParallelism
         partitions = cores if leaves_cores_idle(self.table(table)) else None
         return FolderTopics(self.path(table), partitions=partitions)
 
@@ -63,7 +64,8 @@ class Inputs:
 
     def moderated_comments(self) -> DataFrame:
         """The row to store for every accepted comment message."""
-        return moderate_comments(self.comments(), self.scorer, self.table("classifier_replies"))
+        flag_toxic = partial(flag_by_replies, replies=self.table("classifier_replies"))
+        return moderate_comments(self.comments(), self.scorer, flag_toxic)
 
     def moderated_submissions(self) -> DataFrame:
         """The row to store for every accepted submission message."""

@@ -7,7 +7,7 @@ from tonewatch.functions.time import coarse_event_time, utc_text
 from tonewatch.operators.messages import rejected, screen, with_payload_fields
 from tonewatch.operators.moderation import with_uuid
 from tonewatch.plans.inputs import Inputs
-from tonewatch.schemas import COMMENTS, POST_KEY, SUBMISSIONS
+from tonewatch.schemas import COMMENTS, POST_KEY, SUBMISSIONS, Feed
 from tonewatch.sources.store import new_batch, quarantine_table
 from tonewatch.streaming import publishing
 from tonewatch.streaming.applications import Site
@@ -19,21 +19,13 @@ _ATTRIBUTION = {"id": "string", "author": "string", "subreddit": "string"}
 
 def comment_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fetched comments, and show the messages that the topics then hold."""
-    site = Site(new_folder(spark, "publish-comments"))
-    fetched, topics = Inputs(spark, data_dir).path("api_comments"), site.topics(COMMENTS)
-    skipped = site.skipped(COMMENTS)
-    await_all(publishing.start_comment_publisher(spark, fetched, topics, skipped, site.schedule()))
     shown = {**_ATTRIBUTION, "body": "string", "upvotes": "int", "timestamp": "bigint"}
-    published = with_payload_fields(topics.read(spark), shown)
+    published = with_payload_fields(_publish(spark, data_dir, COMMENTS), shown)
     return published.select("topic", *shown, F.col("sent_at").alias("fetched_at"), "payload")
 
 
 def submission_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fetched submissions, and show the messages that the topics then hold."""
-    site = Site(new_folder(spark, "publish-submissions"))
-    fetched, topics = Inputs(spark, data_dir).path("api_submissions"), site.topics(SUBMISSIONS)
-    skipped, schedule = site.skipped(SUBMISSIONS), site.schedule()
-    await_all(publishing.start_submission_publisher(spark, fetched, topics, skipped, schedule))
     shown = {
         **_ATTRIBUTION,
         "title": "string",
@@ -42,7 +34,16 @@ def submission_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "insertion_timestamp": "bigint",
         "comments": "array<string>",
     }
-    return with_payload_fields(topics.read(spark), shown).select("topic", *shown, "payload")
+    published = with_payload_fields(_publish(spark, data_dir, SUBMISSIONS), shown)
+    return published.select("topic", *shown, "payload")
+
+
+def _publish(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    site = Site(new_folder(spark, f"publish-{feed.name}"))
+    fetched, topics = Inputs(spark, data_dir).path(f"api_{feed.name}"), site.topics(feed)
+    skipped = site.skipped(feed)
+    await_all(publishing.start_publisher(spark, feed, fetched, topics, skipped, site.schedule()))
+    return topics.read(spark)
 
 
 def topic_replay_job(
@@ -52,7 +53,8 @@ def topic_replay_job(
     folder = new_folder(spark, "replay")
     source = Inputs(spark, data_dir).topics("comment_messages")
     replayed = publishing.replayed_topic(spark, source, topic)
-    await_all(publishing.start_replay(replayed, Schedule(f"{folder}/progress"), f"{folder}/rows"))
+    stream = publishing.start_replay(replayed, Schedule(f"{folder}/progress"), f"{folder}/rows")
+    stream.awaitTermination()
     return spark.read.schema(replayed.schema).parquet(f"{folder}/rows")
 
 
@@ -64,7 +66,7 @@ def parse_comment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_submission_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submission topics as typed rows, one per acceptable message."""
     submissions = Inputs(spark, data_dir).submissions().drop("topic")
-    return submissions.withColumn("insertion_timestamp", F.col("insertion_timestamp").cast("bigint"))
+    return submissions.withColumn("insertion_timestamp", F.col("insertion_timestamp").cast("long"))
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,38 +1,47 @@
 """Measuring the lexicon scorer against labels, and training and using the classifiers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.functions.numbers import sentiment_class
 from tonewatch.functions.text import clean_stream_text
-from tonewatch.models.classifier import TOXIC_ABOVE, TOXIC_CLASS, TextClassifier
+from tonewatch.models.classifier import TOXIC_CLASS, TextClassifier
 from tonewatch.models.training import SENTIMENT, TOXICITY, Task, TrainingRun
 from tonewatch.operators import metrics
+from tonewatch.operators.alerts import negative_comments
 from tonewatch.operators.layout import spread
 from tonewatch.operators.profiles import complete_rows
 from tonewatch.operators.ranking import latest_per_key
+from tonewatch.operators.toxicity import TOXIC_ABOVE, ToxicityModel
 from tonewatch.plans.inputs import Inputs
+from tonewatch.plans.moderation import moderate_comment_log
 from tonewatch.schemas import COMPOUND
 from tonewatch.streaming.applications import Site
-from tonewatch.streaming.runner import await_all
-from tonewatch.streaming.toxicity import ToxicityModel, flag_table, start_toxicity_flagging
+from tonewatch.streaming.toxicity import check_by_model, flag_table, toxicity_flagging
 from tonewatch.workspace import new_folder
 
+TRIED_THRESHOLDS = tuple(tenths / 10 for tenths in range(-9, 10))
+
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the negative-sentiment alert rule finds the comments labelled toxic."""
-    inputs = Inputs(spark, data_dir)
-    labelled = complete_rows(inputs.corpus("toxicity")).where(F.col("label").isin(0, 1))
     return (
-        inputs.scorer.score(labelled, clean_stream_text("comment"))
-        .select(
-            F.col("label").alias("class_index"),
-            (F.col(COMPOUND) < 0).cast("int").alias("prediction"),
-        )
+        _scored_toxicity_corpus(Inputs(spark, data_dir))
+        .withColumn("prediction", negative_comments().condition.cast("int"))
         .agg(*metrics.confusion_counts(), *metrics.binary_measures())
     )
 
 
+def alert_threshold_sweep(
+    spark: SparkSession, data_dir: str, thresholds: Sequence[float] = TRIED_THRESHOLDS
+) -> DataFrame:
+    """What each threshold for negative alerts would cost in alerts, and find in toxic comments."""
+    scored = _scored_toxicity_corpus(Inputs(spark, data_dir))
+    return metrics.threshold_sweep(scored, COMPOUND, thresholds)
+
+
 def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the sign of the compound score matches the three-class sentiment labels."""
     inputs = Inputs(spark, data_dir)
@@ -49,7 +58,7 @@ def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the toxicity classifier, and show its score for every example."""
     score = F.col("probabilities")[TOXIC_CLASS]
-    predictions = _training_run(spark, Inputs(spark, data_dir), TOXICITY).run()
+    predictions = _training_run(Inputs(spark, data_dir), TOXICITY).run()
     return predictions.select(
         "row_id",
         F.col("class_index").alias("label"),
@@ -61,42 +70,52 @@ def toxicity_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the three-class sentiment classifier, and show its class for every example."""
-    predictions = _training_run(spark, Inputs(spark, data_dir), SENTIMENT).run()
+    predictions = _training_run(Inputs(spark, data_dir), SENTIMENT).run()
     return predictions.select("row_id", "class_index", "split", "prediction")
 
 
 def toxicity_model_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """What training gains over always answering the commonest label, on each unseen split."""
     n_toxic = F.count_if(F.col("class_index") == TOXIC_CLASS).alias("n_toxic")
-    return _training_run(spark, Inputs(spark, data_dir), TOXICITY).evaluation(n_toxic)
+    return _training_run(Inputs(spark, data_dir), TOXICITY).evaluation(n_toxic)
 
 
 def toxicity_best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a toxicity model for five epochs, and keep the one that does best on validation."""
-    return _training_run(spark, Inputs(spark, data_dir), TOXICITY).train_by_epoch()
+    return _training_run(Inputs(spark, data_dir), TOXICITY).train_by_epoch()
 
 
 def stream_model_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the toxicity classifier, then flag the streamed comments with it."""
-    return flag_comments(spark, data_dir, _saved_classifier(spark, Inputs(spark, data_dir), TOXICITY))
+    inputs = Inputs(spark, data_dir)
+    return flag_comments(inputs, _saved_classifier(inputs, TOXICITY))
 
 
-def flag_comments(spark: SparkSession, data_dir: str, model: ToxicityModel) -> DataFrame:
+def flag_comments(inputs: Inputs, model: ToxicityModel) -> DataFrame:
     """Stream the comment topics through any toxicity model, and show each message's score."""
-    inputs, site = Inputs(spark, data_dir), Site(new_folder(spark, "toxicity-flags"))
-    source, table = inputs.topics("comment_messages"), flag_table(f"{site.root}/flags")
-    outputs, schedule = site.outputs(table), site.schedule()
-    await_all(start_toxicity_flagging(spark, source, model, inputs.stop_words, outputs, schedule))
+    spark, site = inputs.spark, Site(new_folder(inputs.spark, "toxicity-flags"))
+    table = flag_table(f"{site.root}/flags")
+    by_model = check_by_model(spark, model, inputs.stop_words, site.schedule())
+    job = toxicity_flagging(by_model, site.outputs(table))
+    job.start(spark, inputs.topics("comment_messages"), site.schedule()).awaitTermination()
     return table.read(spark)
 
 
+def model_moderation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole comment job with a freshly trained classifier in place of the toxicity service."""
+    inputs, site = Inputs(spark, data_dir), Site(new_folder(spark, "moderate-by-model"))
+    model = _saved_classifier(inputs, TOXICITY)
+    by_model = check_by_model(spark, model, inputs.stop_words, site.schedule())
+    return moderate_comment_log(inputs, site, by_model)
+
+
 def sentiment_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the sentiment classifier, then label the fetched comments beside their score.
 
     Fetches are scored where they are read, so that only the results are shuffled.
     """
     inputs = Inputs(spark, data_dir)
-    classifier = _saved_classifier(spark, inputs, SENTIMENT)
+    classifier = _saved_classifier(inputs, SENTIMENT)
     fetched = spread(inputs.table("api_comments")).select(
         "id", "fetched_at", F.col("subreddit.display_name").alias("subreddit"), "body"
     )
@@ -106,12 +125,18 @@ def sentiment_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("id", "subreddit", COMPOUND, "prediction")
 
 
-def _training_run(spark: SparkSession, inputs: Inputs, task: Task) -> TrainingRun:
-    folder = new_folder(spark, f"train-{task.name}")
+def _scored_toxicity_corpus(inputs: Inputs) -> DataFrame:
+    labelled = complete_rows(inputs.corpus("toxicity")).where(F.col("label").isin(0, 1))
+    scored = inputs.scorer.score(labelled, clean_stream_text("comment"))
+    return scored.withColumnRenamed("label", "class_index")
+
+
+def _training_run(inputs: Inputs, task: Task) -> TrainingRun:
+    folder = new_folder(inputs.spark, f"train-{task.name}")
     return TrainingRun(task, inputs.corpus(task.name), inputs.stop_words, folder)
 
 
-def _saved_classifier(spark: SparkSession, inputs: Inputs, task: Task) -> TextClassifier:
-    run = _training_run(spark, inputs, task)
+def _saved_classifier(inputs: Inputs, task: Task) -> TextClassifier:
+    run = _training_run(inputs, task)
     run.classifier.save(run.model_path)
     return TextClassifier.load(run.model_path)

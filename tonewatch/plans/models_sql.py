@@ -40,3 +40,18 @@ SELECT sum(support)::BIGINT AS n_examples, sum(hits) / n_examples AS accuracy,
        sum(support * 2 * hits / (support + guesses)) / n_examples AS weighted_f1
 FROM classes
 """
+
+ALERT_RULE_BY_THRESHOLD = f"""
+WITH {_SCORED},
+tried AS (
+    SELECT label, sentiment_score_compound AS score, unnest(range(-9, 10)) / 10 AS threshold
+    FROM scored WHERE corpus = 'toxicity' AND label IN (0, 1)
+)
+SELECT threshold, count(*) FILTER (score < threshold) AS n_alerts,
+       count(*) FILTER (label = 1 AND score < threshold) AS tp,
+       count(*) FILTER (label = 0 AND score < threshold) AS fp,
+       count(*) FILTER (label = 1 AND score >= threshold) AS fn,
+       tp / greatest(tp + fp, 1) AS "precision", tp / greatest(tp + fn, 1) AS recall,
+       2 * tp / greatest(2 * tp + fp + fn, 1) AS f1
+FROM tried GROUP BY threshold
+"""

@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.operators import alerts
+from tonewatch.operators.messages import parse_comments
 from tonewatch.operators.moderation import as_stored_comments, score_bodies
-from tonewatch.operators.toxicity import with_toxic_flag
+from tonewatch.operators.toxicity import ToxicityCheck, flag_by_replies
 from tonewatch.plans.inputs import Inputs
-from tonewatch.schemas import COMPOUND, POST_VERSION, STORED_COMMENT, STORED_SUBMISSION, Schema
+from tonewatch.schemas import COMPOUND, POST_VERSION
 from tonewatch.sources.store import new_batch
 from tonewatch.sources.topics import FolderTopics
-from tonewatch.streaming import moderation, replies, reports
+from tonewatch.streaming import replies, reports
 from tonewatch.streaming.applications import Site, run_whole_chain
+from tonewatch.streaming.moderation import comment_moderation, send_alerts, submission_moderation
 from tonewatch.streaming.runner import await_all
+from tonewatch.streaming.toxicity import check_by_replies
 from tonewatch.workspace import cached, new_folder
 
 _BOOKKEEPING = ("uuid", "ingest_timestamp", *POST_VERSION)
@@ -21,68 +24,62 @@ _BOOKKEEPING = ("uuid", "ingest_timestamp", *POST_VERSION)
 def comment_moderation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the comment topics through moderation, and show the comments table that results."""
     inputs, site = Inputs(spark, data_dir), Site(new_folder(spark, "moderate-comments"))
-    await_all(
-        moderation.start_comment_moderation(
-            spark,
-            inputs.topics("comment_messages"),
-            inputs.scorer,
-            site.outputs(site.comments),
-            site.schedule(),
-            inputs.path("classifier_replies"),
-        )
-    )
-    return site.comments.read(spark).drop(*_BOOKKEEPING)
+    return moderate_comment_log(inputs, site, check_by_replies(inputs.path("classifier_replies")))
+
+
+def moderate_comment_log(inputs: Inputs, site: Site, flag_toxic: ToxicityCheck) -> DataFrame:
+    """Run the comment job over the whole log with any toxicity check, and read its table."""
+    job = comment_moderation(inputs.scorer, site.outputs(site.comments), flag_toxic)
+    job.start(inputs.spark, inputs.topics("comment_messages"), site.schedule()).awaitTermination()
+    return site.comments.read(inputs.spark).drop(*_BOOKKEEPING)
 
 
 def submission_moderation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the submission topics through moderation, and show the table that results."""
     inputs, site = Inputs(spark, data_dir), Site(new_folder(spark, "moderate-submissions"))
-    source, outputs = inputs.topics("submission_messages"), site.outputs(site.submissions)
-    await_all(
-        moderation.start_submission_moderation(spark, source, inputs.scorer, outputs, site.schedule())
-    )
+    job = submission_moderation(inputs.scorer, site.outputs(site.submissions))
+    job.start(spark, inputs.topics("submission_messages"), site.schedule()).awaitTermination()
     return site.submissions.read(spark).drop(*_BOOKKEEPING)
 
 
 def negative_comment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send an alert for every comment message with negative sentiment, and show what was sent."""
     comments = Inputs(spark, data_dir).moderated_comments()
-    shown = ["id", "subreddit", COMPOUND]
-    return _send(comments, alerts.negative_comments(), STORED_COMMENT, shown)
+    return _send(comments, alerts.negative_comments(), shown=["id", "subreddit", COMPOUND])
 
 
 def toxic_comment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send an alert for every comment message judged toxic. Only those are cleaned and scored."""
+    """Send an alert for every comment message found toxic. Only those are parsed and scored."""
     inputs = Inputs(spark, data_dir)
-    toxic = with_toxic_flag(inputs.comments(), inputs.table("classifier_replies")).where("is_toxic")
-    comments = as_stored_comments(score_bodies(toxic, inputs.scorer))
-    shown = ["id", "author", "subreddit", "body"]
-    return _send(comments, alerts.toxic_comments(), STORED_COMMENT, shown)
+    replies = inputs.table("classifier_replies")
+    toxic = flag_by_replies(inputs.messages("comment_messages"), replies).where("is_toxic")
+    comments = as_stored_comments(score_bodies(parse_comments(toxic), inputs.scorer))
+    return _send(comments, alerts.toxic_comments(), shown=["id", "author", "subreddit", "body"])
 
 
 def negative_submission_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send an alert for every submission message of whose comments half or more are negative."""
     submissions = Inputs(spark, data_dir).moderated_submissions()
     shown = ["id", "subreddit", "negative_comment_rate"]
-    return _send(submissions, alerts.negative_submissions(), STORED_SUBMISSION, shown)
+    return _send(submissions, alerts.negative_submissions(), shown)
 
 
-def _send(posts: DataFrame, rule: alerts.AlertRule, fields: Schema, shown: list[str]) -> DataFrame:
+def _send(posts: DataFrame, rule: alerts.AlertRule, shown: list[str]) -> DataFrame:
     spark = posts.sparkSession
     topics = FolderTopics(new_folder(spark, "alerts"))
     with cached(posts.where(rule.condition)) as alarming:
-        moderation.send_alerts(alarming, rule, fields, topics, new_batch("backfill"))
+        send_alerts(alarming, rule, topics, new_batch("backfill"))
     return alerts.screen_alerts(topics.read(spark), only=shown).select(
         "message_id", "topic", *shown, "alert_key", F.col("payload").alias("alert_value")
     )
 
 
 def stream_reply_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match streamed comments with streamed replies, giving up on those that take over two minutes."""
+    """Match streamed comments with streamed replies, giving up on a reply after two minutes."""
     inputs, site = Inputs(spark, data_dir), Site(new_folder(spark, "match-replies"))
     source, answers = inputs.topics("comment_messages"), inputs.path("classifier_replies")
     table = replies.match_table(f"{site.root}/matches")
-    await_all(replies.start_reply_matching(spark, source, answers, table, site.schedule()))
+    replies.start_reply_matching(spark, source, answers, table, site.schedule()).awaitTermination()
     return table.read(spark)
 
 
@@ -113,12 +110,28 @@ def alert_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def report_mail_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the alert topics into one mail per report, and show the outbox."""
+    site = Site(new_folder(spark, "mails"))
+    source = Inputs(spark, data_dir).topics("alert_messages")
+    outbox = reports.outbox_table(f"{site.root}/outbox")
+    reports.start_mails(spark, source, site.reports, outbox, site.schedule()).awaitTermination()
+    return outbox.read(spark).select(
+        "report_epoch",
+        "n_alerts",
+        "subject",
+        "text",
+        F.col("attachments.name").alias("attachment_names"),
+        F.col("attachments.content").alias("attachment_contents"),
+    )
+
+
 def stream_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the alert topics into a summary per topic and three minutes."""
     site = Site(new_folder(spark, "digests"))
     source = Inputs(spark, data_dir).topics("alert_messages")
     table = reports.digest_table(f"{site.root}/digests")
-    await_all(reports.start_digests(spark, source, table, site.schedule()))
+    reports.start_digests(spark, source, table, site.schedule()).awaitTermination()
     return table.read(spark)
 
 
@@ -126,7 +139,7 @@ def source_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from fetched posts to reports, and count what each sheet holds."""
     inputs, site = Inputs(spark, data_dir), Site(new_folder(spark, "whole-chain"))
     fetched = inputs.path("api_comments"), inputs.path("api_submissions")
-    run_whole_chain(spark, *fetched, inputs.scorer, site)
+    run_whole_chain(spark, *fetched, inputs.scorer, site, site.schedule())
     return (
         reports.read_reports(spark, site.reports)
         .groupBy("report_epoch", "sheet")

@@ -25,7 +25,8 @@ def clean_stream_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_compound(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment's sentiment from -1 to 1, with rules for emphasis, negation and contrast."""
     inputs = Inputs(spark, data_dir)
-    return score_bodies(inputs.comments(only=["body"]), inputs.scorer).select("message_id", COMPOUND)
+    scored = score_bodies(inputs.comments(only=["body"]), inputs.scorer)
+    return scored.select("message_id", COMPOUND)
 
 
 def polarity_subjectivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def submission_comment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_negative_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The all-or-nothing negative rate of older stores beside the true one, and where alerts differ."""
+    """Older stores' all-or-nothing negative rate beside the true one, and where alerts differ."""
     inputs = Inputs(spark, data_dir)
     joined = score_joined_discussions(inputs.submissions(only=["comments"]), inputs.scorer)
     rates = ("legacy_rate", "negative_comment_rate")
@@ -74,7 +75,7 @@ def legacy_negative_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_and_split_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack each submission's comments into one text, unpack it, and tell whether that lost anything."""
+    """Pack each submission's comments into one text, unpack it, and tell if anything was lost."""
     lossless = F.col("pieces").eqNullSafe(F.array_compact("comments"))
     return (
         Inputs(spark, data_dir)

@@ -239,7 +239,8 @@ cleaned AS (
     FROM (SELECT *, {training_cleaned("comment")} AS clean_comment FROM complete_rows)
 ),
 corpus_words AS (
-    SELECT corpus, row_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM cleaned
+    SELECT corpus, row_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM cleaned
 ),
 kept AS (
     SELECT corpus, row_id, string_agg(word, ' ' ORDER BY place) AS kept_text, count(*) AS n_kept

@@ -15,7 +15,6 @@ from tonewatch.schemas import SNAPSHOT_KEY
 from tonewatch.sources.catalog import Namespace
 from tonewatch.streaming import dedup
 from tonewatch.streaming.applications import Site
-from tonewatch.streaming.runner import await_all
 from tonewatch.workspace import new_folder
 
 NIL_UUID = str(uuid.UUID(int=0))
@@ -47,7 +46,7 @@ def stream_dedup_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site(new_folder(spark, "dedup"))
     source = Inputs(spark, data_dir).topics("submission_messages")
     table = dedup.passed_table(f"{site.root}/passed")
-    await_all(dedup.start_submission_dedup(spark, source, table, site.schedule()))
+    dedup.start_submission_dedup(spark, source, table, site.schedule()).awaitTermination()
     return table.read(spark)
 
 

@@ -112,6 +112,9 @@ ALERT_FIELDS = {
     "negative_comment_rate": "double",
 }
 
+# The columns of every sheet of a report.
+REPORT_LINE = {"message_id": "bigint", **ALERT_FIELDS}
+
 QUARANTINE = {
     "source": "string",
     "message_id": "bigint",

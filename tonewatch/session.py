@@ -1,25 +1,45 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Spark settings that suit these jobs. Whatever the user has set always wins over them."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
-# State is kept on disk, where it can outgrow an executor's heap, and saved as changes only.
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# For streams with state per post: kept on disk, where it can outgrow an executor's heap, and
+# saved to the checkpoint as changes only.
+LARGE_STATE = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# For writes to thousands of folders. Their cost lies in the number of files, so partitions with
+# few bytes must not be merged into one task, and on local disks no file gets a hidden ".crc" twin.
+MANY_FILES = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
 }
 
+# For joins in which one key can own much of a side: split it even if that takes another shuffle.
+HOT_JOIN_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+
+@contextmanager
+def defaults_while(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those ``settings`` that the session leaves open, for the length of a block.
 
-def open_session(name: str) -> SparkSession:
-    """Get or create a session. Settings given to ``spark-submit`` win over the defaults here."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
-    given = spark.sparkContext.getConf()
-    for key, value in DEFAULTS.items():
-        if not given.contains(key):
-            spark.conf.set(key, value)
-    return spark
+    A stream that is started in the block copies the session's settings, and so keeps them.
+    """
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)

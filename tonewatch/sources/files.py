@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tonewatch.operators.layout import spread
 from tonewatch.operators.messages import INSPECTED_COLUMNS, inspect_comments
 from tonewatch.schemas import Schema, ddl
+from tonewatch.sources.folders import exists, hidden_folder, rename
 from tonewatch.sources.store import new_batch, write_batch
 from tonewatch.sources.tables import TABLES
+from tonewatch.workspace import materialize
 
 # RFC 4180 quoting. With a fixed line separator and no trimming, texts survive unchanged.
 CSV_FORMAT = {
@@ -26,14 +28,19 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**CSV_FORMAT).csv(path)
 
 
-def export_texts(numbered: DataFrame, path: str) -> None:
-    """Write ``row_index`` and the cleaned ``comment`` of each corpus to ``<path>/corpus=<name>``.
+def export_texts(numbered: DataFrame, folder: str) -> None:
+    """Write ``row_index`` and the cleaned ``comment`` to ``<folder>/clean_corpus/corpus=<name>``.
 
-    A rerun replaces the earlier export of the same corpus, and nothing else under ``path``.
+    A rerun replaces the earlier export once the new one is complete. The earlier one is kept
+    beside it as a hidden backup.
     """
+    spark, export = numbered.sparkSession, f"{folder}/clean_corpus"
+    attempt = hidden_folder(folder, "attempt")
     texts = numbered.select("row_index", F.col("clean_comment").alias("comment"), "corpus")
-    writer = texts.write.options(partitionOverwriteMode="dynamic", **CSV_FORMAT)
-    writer.partitionBy("corpus").mode("overwrite").csv(path)
+    texts.write.options(**CSV_FORMAT).partitionBy("corpus").csv(attempt)
+    if exists(spark, export):
+        rename(spark, export, hidden_folder(folder, "backup"))
+    rename(spark, attempt, export)
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, **options: str) -> DataFrame:
@@ -48,9 +55,17 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, **options: str) ->
 
 
 def read_corpus_csv(spark: SparkSession, path: str, corpus: str, **options: str) -> DataFrame:
-    """Read the ``toxicity`` or ``sentiment`` corpus. An empty comment counts as a missing one."""
-    rows = read_csv(spark, path, TABLES[f"{corpus}_corpus"], **options)
-    return rows.withColumn("comment", F.nullif("comment", F.lit("")))
+    """Read the ``toxicity`` or ``sentiment`` corpus. An empty comment counts as a missing one.
+
+    Columns are found by their header and read with the corpus's declared types. Files without a
+    ``row_id`` get one that rises, with gaps, in the order of reading.
+    """
+    declared = TABLES[f"{corpus}_corpus"]
+    header = spark.read.options(**{**CSV_FORMAT, **options}).csv(path).columns or declared
+    rows = read_csv(spark, path, {name: declared.get(name, "string") for name in header}, **options)
+    if "row_id" not in header:
+        rows = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+    return rows.withColumn("comment", F.nullif("comment", F.lit(""))).select(*declared)
 
 
 def read_comment_lines(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:

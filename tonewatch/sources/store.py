@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,11 @@ from tonewatch.schemas import (
     Schema,
     ddl,
 )
-from tonewatch.workspace import exists
+from tonewatch.sources.folders import exists, hidden_folder, rename
+
+CONNECTOR_SCHEME = "connector:"
+
+_BOOKKEEPING = (*POST_VERSION, "n_messages")
 
 
 class Table(Protocol):
@@ -36,14 +41,18 @@ def new_batch(purpose: str) -> str:
 
 
 def write_batch(rows: DataFrame, path: str, batch: str) -> None:
-    """Write one batch into a folder of its own under ``path``, unless it is complete already.
+    """Write one batch into a folder of its own under ``path``, unless it is there already.
 
-    Only the debris of an interrupted attempt at the same batch is ever replaced. The rows of a
-    complete batch are still computed, because that is when a stream saves its state.
+    The folder is hidden until it is complete, so readers never see part of an interrupted attempt.
+    The rows of a repeated batch are still computed, because that is when a stream saves its state.
     """
-    folder = f"{path}/batch={batch}"
-    complete = exists(rows.sparkSession, f"{folder}/_SUCCESS")
-    rows.write.format("noop" if complete else "parquet").mode("overwrite").save(folder)
+    spark, folder = rows.sparkSession, f"{path}/batch={batch}"
+    if exists(spark, folder):
+        rows.write.format("noop").mode("append").save()
+    else:
+        attempt = hidden_folder(path, "attempt")
+        rows.write.parquet(attempt)
+        rename(spark, attempt, folder)
 
 
 def read_batches(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -128,6 +137,18 @@ class ConnectorTable:
         return spark.read.format(self.format).options(**self.options).load().select(*self.schema)
 
 
+def open_table(address: str, like: KeyedTable) -> KeyedTable | ConnectorTable:
+    """A table with the key of ``like``, in a folder or at ``connector:<format>?<options>``.
+
+    A store that upserts by itself does not get the columns that only tell versions apart.
+    """
+    if not address.startswith(CONNECTOR_SCHEME):
+        return replace(like, path=address)
+    name, _, options = address.removeprefix(CONNECTOR_SCHEME).partition("?")
+    schema = {column: kind for column, kind in like.schema.items() if column not in _BOOKKEEPING}
+    return ConnectorTable(name, schema, like.key, like.version, dict(parse_qsl(options)))
+
+
 def newest_first(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Order each partition for storage: by the key's first column, then newest first."""
     return rows.sortWithinPartitions(key[0], *(F.desc(column) for column in key[1:]))

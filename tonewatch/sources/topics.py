@@ -68,7 +68,7 @@ class FolderTopics:
         return read_batches(spark, self.path, MESSAGE)
 
     def read_stream(self, spark: SparkSession, wanted: Subscription) -> DataFrame:
-        """Stream the folder. With a prefix, stray topics come along so that jobs can report them."""
+        """Stream the folder. With a prefix, stray topics come along for jobs to report."""
         messages = stream_folder(spark, self.path, MESSAGE, self.options)
         if wanted.names:
             messages = messages.where(F.col("topic").isin(*wanted.names))
@@ -145,4 +145,4 @@ def open_topics(address: str, options: Mapping[str, str] | None = None) -> Topic
     """The topics at ``kafka://host:port[,host:port]`` or in a folder."""
     if address.startswith(KAFKA_SCHEME):
         return KafkaTopics(address.removeprefix(KAFKA_SCHEME), options or {})
-    return FolderTopics(address, options) if options else FolderTopics(address)
+    return FolderTopics(address, options or BOUNDED_BATCHES)

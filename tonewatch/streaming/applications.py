@@ -1,34 +1,29 @@
 """Several jobs run together, with all of their outputs under one folder."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tonewatch.operators.alerts import NEGATIVE_BELOW, parse_alerts
+from tonewatch.operators.alerts import parse_alerts
 from tonewatch.operators.sentiment import SentimentScorer
-from tonewatch.schemas import (
-    AVERAGED,
-    COMMENTS,
-    COMPOUND,
-    NEGATIVE_COMMENTS,
-    SUBMISSIONS,
-    TOXIC_COMMENTS,
-    Feed,
-)
+from tonewatch.schemas import AVERAGED, COMPOUND, NEGATIVE_COMMENTS, TOXIC_COMMENTS, Feed
 from tonewatch.sources import store
+from tonewatch.sources.folders import make_folder
 from tonewatch.sources.topics import FolderTopics, Topics
 from tonewatch.streaming.averages import REFRESH_INTERVAL, last_averages, start_running_averages
 from tonewatch.streaming.moderation import (
+    ModerationJob,
     Outputs,
-    start_comment_moderation,
-    start_submission_moderation,
+    comment_moderation,
+    submission_moderation,
 )
-from tonewatch.streaming.publishing import start_comment_publisher, start_submission_publisher
+from tonewatch.streaming.publishing import start_publisher
 from tonewatch.streaming.reports import start_reports
 from tonewatch.streaming.runner import Schedule, await_all
-from tonewatch.workspace import make_folder
 
 
 @dataclass(frozen=True)
@@ -87,23 +82,23 @@ class Site:
 def run_comment_application(
     spark: SparkSession,
     source: Topics,
+    moderation: ModerationJob,
     scorer: SentimentScorer,
-    site: Site,
-    replies_path: str | None = None,
-    threshold: float = NEGATIVE_BELOW,
-    interval: str | None = None,
+    averages: store.Table,
+    schedule: Schedule,
     refresh: str = REFRESH_INTERVAL,
 ) -> None:
     """Moderate comments and keep the running averages, until both end or either fails.
 
-    With an ``interval``, comments are moderated that often and averages stored every ``refresh``.
+    On a schedule with an interval, averages are stored every ``refresh`` instead.
     """
-    schedule, outputs = site.schedule(interval), site.outputs(site.comments)
-    slower = replace(schedule, interval=refresh) if interval else schedule
-    await_all(
-        start_comment_moderation(spark, source, scorer, outputs, schedule, replies_path, threshold)
-        + start_running_averages(spark, source, scorer, site.averages, slower)
-    )
+
+    def streams() -> Iterator[StreamingQuery]:
+        yield moderation.start(spark, source, schedule)
+        slower = replace(schedule, interval=refresh) if schedule.interval else schedule
+        yield start_running_averages(spark, source, scorer, averages, slower)
+
+    await_all(streams())
 
 
 def reconcile(spark: SparkSession, site: Site) -> DataFrame:
@@ -134,37 +129,31 @@ def run_whole_chain(
     fetched_submissions: str,
     scorer: SentimentScorer,
     site: Site,
-    interval: str | None = None,
+    schedule: Schedule,
 ) -> None:
     """From fetched posts through topics, tables and alerts to the reports.
 
-    Every stage reads what the one before wrote. With an ``interval`` they all keep running at
-    once; without one, each works off its input in turn.
+    Every stage reads what the one before wrote. On a schedule with an interval they all keep
+    running at once; otherwise each works off its input in turn.
     """
-    schedule = site.schedule(interval)
-    comments, submissions = site.topics(COMMENTS), site.topics(SUBMISSIONS)
-    for topics in (comments, submissions, site.alerts):
-        make_folder(spark, topics.path)
-
-    def publish() -> list[StreamingQuery]:
-        return start_comment_publisher(
-            spark, fetched_comments, comments, site.skipped(COMMENTS), schedule
-        ) + start_submission_publisher(
-            spark, fetched_submissions, submissions, site.skipped(SUBMISSIONS), schedule
-        )
-
-    def moderate() -> list[StreamingQuery]:
-        return start_comment_moderation(
-            spark, comments, scorer, site.outputs(site.comments), schedule
-        ) + start_submission_moderation(
-            spark, submissions, scorer, site.outputs(site.submissions), schedule
-        )
-
-    def report() -> list[StreamingQuery]:
-        return start_reports(spark, site.alerts, site.reports, site.quarantine, schedule)
-
-    if interval:
-        await_all(publish() + moderate() + report())
-    else:
-        for stage in (publish, moderate, report):
-            await_all(stage())
+    jobs = [
+        (fetched_comments, comment_moderation(scorer, site.outputs(site.comments))),
+        (fetched_submissions, submission_moderation(scorer, site.outputs(site.submissions))),
+    ]
+
+    def publish() -> Iterator[StreamingQuery]:
+        for fetched, job in jobs:
+            topics, skipped = site.topics(job.feed), site.skipped(job.feed)
+            yield from start_publisher(spark, job.feed, fetched, topics, skipped, schedule)
+
+    def moderate() -> Iterator[StreamingQuery]:
+        for _, job in jobs:
+            yield job.start(spark, site.topics(job.feed), schedule)
+
+    def report() -> Iterator[StreamingQuery]:
+        make_folder(spark, site.alerts.path)
+        yield from start_reports(spark, site.alerts, site.reports, site.quarantine, schedule)
+
+    stages = [publish(), moderate(), report()]
+    for streams in [chain(*stages)] if schedule.interval else stages:
+        await_all(streams)

@@ -33,11 +33,11 @@ def _scored(spark: SparkSession, source: Topics, scorer: SentimentScorer) -> Dat
 
 def start_running_averages(
     spark: SparkSession, source: Topics, scorer: SentimentScorer, table: Table, schedule: Schedule
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """At every refresh, store the all-time means of each community that got new comments."""
     means = averages.community_averages(_scored(spark, source, scorer))
     snapshots = averages.with_snapshot_uuid(with_ingest_time(means))
-    return [schedule.start_batches("running_averages", snapshots, table.write, "update")]
+    return schedule.start_batches("running_averages", snapshots, table.write, "update")
 
 
 def last_averages(snapshots: DataFrame) -> DataFrame:
@@ -58,14 +58,14 @@ def start_window_averages(
     table: Table,
     schedule: Schedule,
     max_disorder: int = averages.LATE_AFTER_SECONDS,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append the means of each two-minute window of arrival time once, when it has closed.
 
     A window closes when a message has arrived ``max_disorder`` seconds after its end. Its state
     is then dropped, and so is any message that still turns up for it.
     """
     scored = forget_after(_scored(spark, source, scorer), "sent_at", max_disorder)
-    return [schedule.start_batches("window_averages", averages.window_averages(scored), table.write)]
+    return schedule.start_batches("window_averages", averages.window_averages(scored), table.write)
 
 
 def hourly_table(path: str) -> KeyedTable:
@@ -98,7 +98,8 @@ def start_hourly_averages(
         return expired.when(~averages.sent_later_than(-limit, written), "dated_ahead")
 
     counted = _scored(spark, source, scorer).where(reason(F.col("api_timestamp")).isNull())
-    hours = averages.hourly_averages(forget_after(counted, "api_timestamp", max_disorder, 2 * limit))
+    counted = forget_after(counted, "api_timestamp", max_disorder, slack=2 * limit)
+    hours = averages.hourly_averages(counted)
     readable = screen(_comment_messages(spark, source), COMMENTS, only=()).where(F.isnull("reason"))
     left_out = rejected(readable.withColumn("reason", reason(event_time(F.col("timestamp")))))
     return [
@@ -126,8 +127,8 @@ def start_negative_share(
     table: Table,
     schedule: Schedule,
     max_disorder: int | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep each community's share of negative comments over the six hours before every hour."""
     scored = forget_after(_scored(spark, source, scorer), "sent_at", max_disorder)
     windows = averages.trailing_negative_share(scored)
-    return [schedule.start_batches("negative_share", windows, table.write, "update")]
+    return schedule.start_batches("negative_share", windows, table.write, "update")

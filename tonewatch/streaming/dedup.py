@@ -5,10 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.operators.messages import parse_submissions
 from tonewatch.schemas import POST_KEY, SUBMISSIONS
+from tonewatch.session import LARGE_STATE
 from tonewatch.sources.store import LogTable, Table
 from tonewatch.sources.topics import Subscription, Topics
 from tonewatch.streaming.runner import Schedule
-from tonewatch.streaming.state import first_seen
+from tonewatch.streaming.state import first_seen, forget_after
 
 _PASSED = {
     "id": "string",
@@ -26,12 +27,19 @@ def passed_table(path: str) -> LogTable:
 
 
 def start_submission_dedup(
-    spark: SparkSession, source: Topics, table: Table, schedule: Schedule
-) -> list[StreamingQuery]:
+    spark: SparkSession,
+    source: Topics,
+    table: Table,
+    schedule: Schedule,
+    remember_seconds: int | None = None,
+) -> StreamingQuery:
     """Append the first copy of every submission.
 
     Copies can be any time apart, so keys are remembered for good. The state holds only the keys.
+    With ``remember_seconds`` a key is forgotten that long after it was sent, and a message that
+    is read even later than that is dropped.
     """
     messages = source.read_stream(spark, Subscription(SUBMISSIONS.topic_prefix))
-    passed = first_seen(parse_submissions(messages, only=_PASSED).select(*_PASSED), POST_KEY)
-    return [schedule.start_batches("submission_dedup", passed, table.write)]
+    submissions = forget_after(parse_submissions(messages, _PASSED), "sent_at", remember_seconds)
+    passed = first_seen(submissions, POST_KEY, expiring=remember_seconds is not None)
+    return schedule.start_batches("submission_dedup", passed, table.write, "append", LARGE_STATE)

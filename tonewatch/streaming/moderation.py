@@ -4,7 +4,7 @@ Each micro-batch is parsed and scored once, then written to all of its outputs.
 ignores a batch that it already has, so a crash between two writes loses and doubles nothing.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,9 +21,9 @@ from tonewatch.operators.moderation import (
     with_ingest_time,
 )
 from tonewatch.operators.sentiment import SentimentScorer
-from tonewatch.schemas import COMMENTS, POST_VERSION, SUBMISSIONS, Feed
+from tonewatch.operators.toxicity import ToxicityCheck, flag_nothing
+from tonewatch.schemas import COMMENTS, SUBMISSIONS, Feed
 from tonewatch.sources.store import Table
-from tonewatch.sources.tables import read_as
 from tonewatch.sources.topics import Subscription, Topics
 from tonewatch.streaming.runner import Schedule
 from tonewatch.workspace import cached
@@ -38,89 +38,62 @@ class Outputs:
     quarantine: Table
 
 
-def start_comment_moderation(
-    spark: SparkSession,
-    source: Topics,
-    scorer: SentimentScorer,
-    outputs: Outputs,
-    schedule: Schedule,
-    replies_path: str | None = None,
-    threshold: float = alerts.NEGATIVE_BELOW,
-) -> list[StreamingQuery]:
-    """Store every comment, and alert on those that are negative or toxic.
-
-    ``replies_path`` holds the toxicity service's replies. It is read anew for each batch, narrowed
-    to the batch's range of message ids. Without it no comment is toxic.
-    """
-
-    def moderate(comments: DataFrame) -> DataFrame:
-        replies = _replies_to(comments, replies_path) if replies_path else None
-        return moderate_comments(comments, scorer, replies)
-
-    rules = [alerts.negative_comments(threshold), alerts.toxic_comments()]
-    return start_moderation(spark, "comments", COMMENTS, source, moderate, rules, outputs, schedule)
-
-
-def start_submission_moderation(
-    spark: SparkSession,
-    source: Topics,
-    scorer: SentimentScorer,
-    outputs: Outputs,
-    schedule: Schedule,
-    threshold: float = alerts.MOSTLY_NEGATIVE_FROM,
-) -> list[StreamingQuery]:
-    """Store every submission, and alert on those whose discussion is mostly negative."""
-    moderate = partial(moderate_submissions, scorer=scorer)
-    rules = [alerts.negative_submissions(threshold)]
-    return start_moderation(
-        spark, "submissions", SUBMISSIONS, source, moderate, rules, outputs, schedule
-    )
-
-
-def start_moderation(
-    spark: SparkSession,
-    name: str,
-    feed: Feed,
-    source: Topics,
-    moderate: Callable[[DataFrame], DataFrame],
-    rules: Sequence[alerts.AlertRule],
-    outputs: Outputs,
-    schedule: Schedule,
-) -> list[StreamingQuery]:
-    """Run any ``moderate`` step, from parsed posts to rows to store, over the topics of a feed."""
-
-    def write(messages: DataFrame, batch: str) -> None:
-        payload_if_rejected = F.when(F.col("reason").isNotNull(), F.col("payload"))
-        with (
-            cached(screen(messages, feed).withColumn("payload", payload_if_rejected)) as screened,
-            cached(moderate(accepted(screened))) as posts,
-        ):
-            fields = [column for column in posts.columns if column not in POST_VERSION]
-            writes = [
-                partial(outputs.table.write, posts, batch),
-                partial(_quarantine, rejected(screened), outputs.quarantine, batch),
-                *(partial(send_alerts, posts, rule, fields, outputs.alerts, batch) for rule in rules),
-            ]
+@dataclass(frozen=True)
+class ModerationJob:
+    """Runs a ``moderate`` step, from parsed posts to rows to store, over the topics of a feed."""
+
+    name: str
+    feed: Feed
+    moderate: Callable[[DataFrame], DataFrame]
+    rules: Sequence[alerts.AlertRule]
+    outputs: Outputs
+
+    def start(self, spark: SparkSession, source: Topics, schedule: Schedule) -> StreamingQuery:
+        """Start the stream, or resume it from the schedule's checkpoint."""
+        messages = source.read_stream(spark, Subscription(self.feed.topic_prefix))
+        return schedule.start_batches(self.name, with_ingest_time(messages), self.write)
+
+    def write(self, messages: DataFrame, batch: str) -> None:
+        """Moderate one batch of messages, from a stream or for a backfill.
+
+        Posts are stored before their alerts go out, so an alert's uuid always finds its row.
+        """
+        payload_if_rejected = F.when(F.isnotnull("reason"), F.col("payload"))
+        screened = screen(messages, self.feed).withColumn("payload", payload_if_rejected)
+        with cached(screened), cached(self.moderate(accepted(screened))) as posts:
+            self.outputs.table.write(posts, batch)
+            send = partial(send_alerts, posts, topics=self.outputs.alerts, batch=batch)
+            writes = [partial(send, rule) for rule in self.rules]
+            writes.append(partial(self._quarantine, rejected(screened), batch))
             side_by_side(messages.sparkSession, writes)
 
-    stream = with_ingest_time(source.read_stream(spark, Subscription(feed.topic_prefix)))
-    return [schedule.start_batches(name, stream, write)]
+    def _quarantine(self, messages: DataFrame, batch: str) -> None:
+        if not messages.isEmpty():
+            self.outputs.quarantine.write(messages, batch)
 
 
-def send_alerts(
-    posts: DataFrame, rule: alerts.AlertRule, fields: Iterable[str], topics: Topics, batch: str
-) -> None:
+def send_alerts(posts: DataFrame, rule: alerts.AlertRule, topics: Topics, batch: str) -> None:
     """Publish the alerts that cached ``posts`` raise under one rule; nothing if there are none."""
     if not posts.where(rule.condition).isEmpty():
-        topics.publish(alerts.raise_alerts(posts, rule, fields), rule.topic, batch)
+        topics.publish(alerts.raise_alerts(posts, rule), rule.topic, batch)
 
 
-def _quarantine(messages: DataFrame, table: Table, batch: str) -> None:
-    if not messages.isEmpty():
-        table.write(messages, batch)
+def comment_moderation(
+    scorer: SentimentScorer,
+    outputs: Outputs,
+    flag_toxic: ToxicityCheck = flag_nothing,
+    threshold: float = alerts.NEGATIVE_BELOW,
+) -> ModerationJob:
+    """Store every comment, and alert on those that are negative or toxic."""
+    moderate = partial(moderate_comments, scorer=scorer, flag_toxic=flag_toxic)
+    rules = [alerts.negative_comments(threshold), alerts.toxic_comments()]
+    return ModerationJob("comments", COMMENTS, moderate, rules, outputs)
 
 
-def _replies_to(comments: DataFrame, path: str) -> DataFrame:
-    first, last = comments.agg(F.min("message_id"), F.max("message_id")).first()
-    replies = read_as(comments.sparkSession, path, "classifier_replies")
-    return replies.where(F.col("message_id").between(first, last))
+def submission_moderation(
+    scorer: SentimentScorer, outputs: Outputs, threshold: float = alerts.MOSTLY_NEGATIVE_FROM
+) -> ModerationJob:
+    """Store every submission, and alert on those whose discussion is mostly negative."""
+    moderate = partial(moderate_submissions, scorer=scorer)
+    rules = [alerts.negative_submissions(threshold)]
+    return ModerationJob("submissions", SUBMISSIONS, moderate, rules, outputs)

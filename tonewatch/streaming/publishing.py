@@ -5,36 +5,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.operators import publishing
 from tonewatch.operators.messages import inspect_comments
+from tonewatch.schemas import COMMENTS, SUBMISSIONS, Feed
+from tonewatch.session import MANY_FILES, defaults_while
 from tonewatch.sources.tables import TABLES
 from tonewatch.sources.topics import Subscription, Topics, stream_folder
 from tonewatch.streaming.runner import Schedule
 
-
-def start_comment_publisher(
-    spark: SparkSession, fetched_path: str, topics: Topics, skipped_path: str, schedule: Schedule
-) -> list[StreamingQuery]:
-    """Publish every comment fetched into ``fetched_path`` once, and list the skipped ones."""
-    fetched = stream_folder(spark, fetched_path, TABLES["api_comments"])
-    return _publish("comments", publishing.comment_messages(fetched), topics, skipped_path, schedule)
-
-
-def start_submission_publisher(
-    spark: SparkSession, fetched_path: str, topics: Topics, skipped_path: str, schedule: Schedule
-) -> list[StreamingQuery]:
-    """Publish every submission fetched into ``fetched_path`` once, and list the skipped ones."""
-    fetched = stream_folder(spark, fetched_path, TABLES["api_submissions"])
-    messages = publishing.submission_messages(fetched)
-    return _publish("submissions", messages, topics, skipped_path, schedule)
+_TO_MESSAGES = {
+    COMMENTS.name: publishing.comment_messages,
+    SUBMISSIONS.name: publishing.submission_messages,
+}
 
 
-def _publish(
-    name: str, messages: DataFrame, topics: Topics, skipped_path: str, schedule: Schedule
+def start_publisher(
+    spark: SparkSession,
+    feed: Feed,
+    fetched_path: str,
+    topics: Topics,
+    skipped_path: str,
+    schedule: Schedule,
 ) -> list[StreamingQuery]:
-    skipped = publishing.skipped(messages).writeStream.format("parquet").option("path", skipped_path)
-    return [
-        schedule.start(f"publish_{name}", topics.stream_writer(publishing.publishable(messages))),
-        schedule.start(f"skipped_{name}", skipped),
-    ]
+    """Publish every post fetched into ``fetched_path`` once, and list the skipped ones."""
+    fetched = stream_folder(spark, fetched_path, TABLES[f"api_{feed.name}"])
+    messages = _TO_MESSAGES[feed.name](fetched)
+    sent = topics.stream_writer(publishing.publishable(messages))
+    skipped = publishing.skipped(messages).writeStream.format("parquet").options(path=skipped_path)
+    with defaults_while(spark, MANY_FILES):
+        return [
+            schedule.start(f"publish_{feed.name}", sent),
+            schedule.start(f"skipped_{feed.name}", skipped),
+        ]
 
 
 def replayed_topic(spark: SparkSession, source: Topics, topic: str) -> DataFrame:
@@ -43,7 +43,7 @@ def replayed_topic(spark: SparkSession, source: Topics, topic: str) -> DataFrame
     return inspect_comments(messages).drop("is_object")
 
 
-def start_replay(replayed: DataFrame, schedule: Schedule, path: str | None) -> list[StreamingQuery]:
+def start_replay(replayed: DataFrame, schedule: Schedule, path: str | None) -> StreamingQuery:
     """Write a replayed topic to ``path`` as Parquet or, without a path, to the console.
 
     The console shows the first rows of every micro-batch, with values unshortened.
@@ -52,4 +52,4 @@ def start_replay(replayed: DataFrame, schedule: Schedule, path: str | None) -> l
         writer = replayed.writeStream.format("console").option("truncate", "false")
     else:
         writer = replayed.writeStream.format("parquet").option("path", path)
-    return [schedule.start("replay", writer)]
+    return schedule.start("replay", writer)

@@ -14,6 +14,7 @@ from tonewatch.functions import verdicts
 from tonewatch.functions.time import MICROS_PER_SECOND, MINUTE, micros_between, shifted
 from tonewatch.operators.messages import parse_comments
 from tonewatch.schemas import COMMENTS
+from tonewatch.session import LARGE_STATE
 from tonewatch.sources.store import KeyedTable, Table
 from tonewatch.sources.tables import TABLES
 from tonewatch.sources.topics import Subscription, Topics, stream_folder
@@ -45,12 +46,12 @@ def start_reply_matching(
     schedule: Schedule,
     patience: int = PATIENCE_SECONDS,
     max_disorder: int | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep a verdict per comment, counting only replies within ``patience`` seconds of sending."""
     messages = source.read_stream(spark, Subscription(COMMENTS.topic_prefix))
     replies = stream_folder(spark, replies_path, TABLES["classifier_replies"])
     matches = match_replies(parse_comments(messages, only=()), replies, patience, max_disorder)
-    return [schedule.start_batches("reply_matching", matches, table.write, "update")]
+    return schedule.start_batches("reply_matching", matches, table.write, "update", LARGE_STATE)
 
 
 def match_replies(
@@ -65,7 +66,8 @@ def match_replies(
         # State can only expire by a time in its key. A timely reply's comment was sent in one of
         # two periods, so the reply is entered under both.
         possible = F.explode(F.array("replied_at", shifted("replied_at", -patience)))
-        asked = forget_after(asked.withColumn("asked_at", F.col("sent_at")), "asked_at", max_disorder)
+        asked = asked.withColumn("asked_at", F.col("sent_at"))
+        asked = forget_after(asked, "asked_at", max_disorder)
         answers = answers.withColumn("asked_at", possible)
         answers = forget_after(answers, "asked_at", max_disorder, slack=patience)
         key.append(F.window("asked_at", f"{patience} seconds"))

@@ -1,4 +1,4 @@
-"""What moderators get from the alert topics: a full report and a digest, every three minutes."""
+"""What moderators get from the alert topics: a report, a mail and a digest every three minutes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,13 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.functions.time import period_start
 from tonewatch.operators.alerts import REPORT_SECONDS, parse_alerts, report_lines, screen_alerts
+from tonewatch.operators.mails import MAIL, report_mails
 from tonewatch.operators.messages import rejected
-from tonewatch.schemas import ALERT_FIELDS, ALERT_TOPICS, COMPOUND
+from tonewatch.schemas import ALERT_TOPICS, COMPOUND, REPORT_LINE
+from tonewatch.session import LARGE_STATE, MANY_FILES, defaults_while
 from tonewatch.sources.files import CSV_FORMAT, read_csv
-from tonewatch.sources.store import KeyedTable, Table
+from tonewatch.sources.store import KeyedTable, LogTable, Table
 from tonewatch.sources.topics import Subscription, Topics
 from tonewatch.streaming.runner import Schedule
 from tonewatch.streaming.state import first_seen, forget_after
+from tonewatch.workspace import cached
 
 _SHEET = {"report_epoch": "bigint", "sheet": "string"}
 _DIGEST_KEY = {"topic": "string", "window_start": "timestamp"}
@@ -36,15 +39,39 @@ def start_reports(
     lines = report_lines(parse_alerts(messages), period_seconds).hint("rebalance", *_SHEET)
     sheets = lines.writeStream.format("csv").options(path=folder, **CSV_FORMAT).partitionBy(*_SHEET)
     unreadable = rejected(screen_alerts(messages, only=["id"]))
-    return [
-        schedule.start("reports", sheets),
-        schedule.start_batches("unreadable_alerts", unreadable, quarantine.write),
-    ]
+    with defaults_while(spark, MANY_FILES):
+        return [
+            schedule.start("reports", sheets),
+            schedule.start_batches("unreadable_alerts", unreadable, quarantine.write),
+        ]
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all written reports, with their ``report_epoch`` and ``sheet``."""
-    return read_csv(spark, folder, {"message_id": "bigint", **ALERT_FIELDS, **_SHEET})
+    return read_csv(spark, folder, {**REPORT_LINE, **_SHEET})
+
+
+def outbox_table(path: str) -> LogTable:
+    """A table that takes the mails of :func:`start_mails` in place of a mail server."""
+    return LogTable(path, MAIL)
+
+
+def start_mails(
+    spark: SparkSession,
+    source: Topics,
+    reports_folder: str,
+    outbox: Table,
+    schedule: Schedule,
+    period_seconds: int = REPORT_SECONDS,
+) -> StreamingQuery:
+    """Mail each report. Alerts that reach it in a later micro-batch follow in a further mail."""
+
+    def send(lines: DataFrame, batch: str) -> None:
+        with cached(lines):
+            outbox.write(report_mails(lines, reports_folder), batch)
+
+    alerts = parse_alerts(source.read_stream(spark, Subscription(names=ALERT_TOPICS)))
+    return schedule.start_batches("mails", report_lines(alerts, period_seconds), send)
 
 
 def digest_table(path: str) -> KeyedTable:
@@ -64,7 +91,7 @@ def start_digests(
     schedule: Schedule,
     period_seconds: int = REPORT_SECONDS,
     max_disorder: int | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep per topic and period the numbers of alerts, posts and communities, and the worst alert.
 
     A stream cannot count distinct values. Instead, the first sight of a post or a community in a
@@ -89,4 +116,4 @@ def start_digests(
             worst["message_id"].alias("worst_message_id"),
         )
     )
-    return [schedule.start_batches("digests", digests, table.write, "update")]
+    return schedule.start_batches("digests", digests, table.write, "update", LARGE_STATE)

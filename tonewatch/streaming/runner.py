@@ -1,12 +1,14 @@
 """Starting, checkpointing and awaiting streams."""
 
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tonewatch.session import defaults_while
+
 _POLL_SECONDS = 1
 
 
@@ -37,24 +39,31 @@ class Schedule:
         stream: DataFrame,
         write: Callable[[DataFrame, str], None],
         mode: str = "append",
+        settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Start a stream that hands each micro-batch to ``write``, along with the batch's name.
 
         A batch that is redone has the same name again. The name includes the id in the stream's
-        checkpoint, so a job that starts afresh is never mistaken for a replay.
+        checkpoint, so a job that starts afresh is never mistaken for a replay. The stream keeps
+        those of the ``settings`` that the session leaves open.
         """
 
         def write_named(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             write(rows, f"{stream_id}-{number:010d}")
 
-        return self.start(name, stream.writeStream.outputMode(mode).foreachBatch(write_named))
+        with defaults_while(stream.sparkSession, settings or {}):
+            return self.start(name, stream.writeStream.outputMode(mode).foreachBatch(write_named))
+
 
+def await_all(streams: Iterable[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error.
 
-def await_all(streams: Sequence[StreamingQuery]) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
-    running = list(streams)
+    ``streams`` may start them one by one; a failure to start also stops the earlier ones.
+    """
+    running: list[StreamingQuery] = []
     try:
+        running.extend(streams)
         while running:
             running = [stream for stream in running if not stream.awaitTermination(_POLL_SECONDS)]
     finally:

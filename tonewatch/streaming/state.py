@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 _SALTS = 1024
 
 
-def forget_after(stream: DataFrame, time: str, max_disorder: int | None, slack: int = 0) -> DataFrame:
+def forget_after(
+    stream: DataFrame, time: str, max_disorder: int | None, slack: int = 0
+) -> DataFrame:
     """Bound a stream's state, if its messages are known to be read roughly in order.
 
     ``max_disorder`` is how many seconds a message's ``sent_at`` can lie before that of one read
@@ -20,11 +22,14 @@ def forget_after(stream: DataFrame, time: str, max_disorder: int | None, slack:
     return stream.withWatermark(time, f"{max_disorder + slack} seconds")
 
 
-def first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Pass on one row per key, the first to arrive.
+def first_seen(stream: DataFrame, key: Sequence[str], expiring: bool = False) -> DataFrame:
+    """Pass on one row per key, the first to arrive. ``expiring`` keys lapse with the watermark.
 
     Streaming deduplication combines nothing before its shuffle, so all copies of a key would meet
     in one task. A first pass, salted by ``message_id``, thins them out across the cluster.
     """
     salted = stream.withColumn("_salt", F.pmod(F.xxhash64("message_id"), F.lit(_SALTS)))
-    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
+    for columns in ([*key, "_salt"], [*key]):
+        drop_copies = salted.dropDuplicatesWithinWatermark if expiring else salted.dropDuplicates
+        salted = drop_copies(columns)
+    return salted.drop("_salt")

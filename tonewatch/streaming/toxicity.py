@@ -1,22 +1,26 @@
-"""Flag toxic comments in the live stream with a model, in place of the outside service."""
+"""Flag toxic comments in the live stream: by a service's stored replies, or by a model."""
 
-from typing import Protocol
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.functions.text import clean_stream_text
-from tonewatch.models.classifier import TOXIC_ABOVE
 from tonewatch.operators.alerts import toxic_comments
 from tonewatch.operators.moderation import with_uuid
 from tonewatch.operators.stop_words import StopWords
+from tonewatch.operators.toxicity import (
+    ToxicityCheck,
+    ToxicityModel,
+    flag_by_model,
+    flag_by_replies,
+)
 from tonewatch.schemas import COMMENTS
+from tonewatch.sources.folders import exists, make_folder
 from tonewatch.sources.store import LogTable
-from tonewatch.sources.topics import Topics
-from tonewatch.streaming.moderation import Outputs, start_moderation
+from tonewatch.sources.tables import read_as
+from tonewatch.streaming.moderation import ModerationJob, Outputs
 from tonewatch.streaming.runner import Schedule
-from tonewatch.workspace import exists, make_folder
 
 _FLAG = {
     "message_id": "bigint",
@@ -27,49 +31,46 @@ _FLAG = {
 }
 
 
-class ToxicityModel(Protocol):
-    """Anything that can tell how toxic a prepared text is."""
+def check_by_replies(path: str) -> ToxicityCheck:
+    """Go by the toxicity service's replies under ``path``.
 
-    @property
-    def identity(self) -> str:
-        """A name that changes whenever the model does, and is fit to name a folder."""
+    They are read anew for each batch. The batch's range of message ids reaches the scan, so the
+    replies to earlier batches are skipped.
+    """
 
-    def with_toxic_score(self, rows: DataFrame) -> DataFrame:
-        """Add ``toxic_score`` from 0 to 1 for ``text``; null if there is no text or no answer."""
+    def flag_toxic(comments: DataFrame) -> DataFrame:
+        first, last = comments.agg(F.min("message_id"), F.max("message_id")).first()
+        replies = read_as(comments.sparkSession, path, "classifier_replies")
+        return flag_by_replies(comments, replies.where(F.col("message_id").between(first, last)))
 
+    return flag_toxic
 
-def flag_table(path: str) -> LogTable:
-    """The table that :func:`start_toxicity_flagging` fills."""
-    return LogTable(path, _FLAG)
 
+def check_by_model(
+    spark: SparkSession, model: ToxicityModel, stop_words: StopWords, schedule: Schedule
+) -> ToxicityCheck:
+    """Go by a model, which is recorded with the schedule's progress.
 
-def start_toxicity_flagging(
-    spark: SparkSession,
-    source: Topics,
-    model: ToxicityModel,
-    stop_words: StopWords,
-    outputs: Outputs,
-    schedule: Schedule,
-) -> list[StreamingQuery]:
-    """Store a toxicity score for every comment message, and alert on the toxic ones.
-
-    Bodies are prepared exactly like the training texts. A comment without a score is not toxic.
+    A job cannot resume with another model, since a redone batch would then differ from the first.
     """
-    _pin_model(spark, model, schedule)
+    record = f"{schedule.checkpoint}/toxicity_model"
+    if exists(spark, record) and not exists(spark, f"{record}/{model.identity}"):
+        raise ValueError(f"{schedule.checkpoint} was begun with another model; use a new one")
+    make_folder(spark, f"{record}/{model.identity}")
+    return partial(flag_by_model, model=model, stop_words=stop_words)
 
-    def flag(comments: DataFrame) -> DataFrame:
-        scored = model.with_toxic_score(stop_words.prepare(comments, "body")).drop("text", "topic")
-        is_toxic = (F.col("toxic_score") > TOXIC_ABOVE).eqNullSafe(True)
-        alert_body = F.when(is_toxic, clean_stream_text("body"))
-        return with_uuid(scored.withColumns({"is_toxic": is_toxic, "body": alert_body}), COMMENTS)
 
-    rules = [toxic_comments()]
-    return start_moderation(spark, "toxicity", COMMENTS, source, flag, rules, outputs, schedule)
+def flag_table(path: str) -> LogTable:
+    """The table that :func:`toxicity_flagging` fills."""
+    return LogTable(path, _FLAG)
+
 
+def toxicity_flagging(by_model: ToxicityCheck, outputs: Outputs) -> ModerationJob:
+    """Store a model's score for every comment message, and alert on the toxic ones."""
+
+    def flag(comments: DataFrame) -> DataFrame:
+        flagged = by_model(comments.withColumnRenamed("body", "raw_body"))
+        alert_body = F.when(F.col("is_toxic"), clean_stream_text("raw_body"))
+        return with_uuid(flagged.withColumn("body", alert_body), COMMENTS).drop("raw_body", "topic")
 
-def _pin_model(spark: SparkSession, model: ToxicityModel, schedule: Schedule) -> None:
-    """Refuse to resume with another model, which would make a redone batch differ from the first."""
-    pins = f"{schedule.checkpoint}/toxicity_model"
-    if exists(spark, pins) and not exists(spark, f"{pins}/{model.identity}"):
-        raise ValueError(f"{schedule.checkpoint} was begun with another model; use a new checkpoint")
-    make_folder(spark, f"{pins}/{model.identity}")
+    return ModerationJob("toxicity", COMMENTS, flag, [toxic_comments()], outputs)

@@ -10,7 +10,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tonewatch-"))
     return context.getCheckpointDir()
@@ -37,6 +38,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_and_read(rows, new_folder(rows.sparkSession, purpose))
 
 
+def materialize_counting(rows: DataFrame, purpose: str, counted: Column) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, also giving the number of rows that meet ``counted``."""
+    tally = Observation()
+    saved = materialize(rows.observe(tally, F.count_if(counted).alias("n")), purpose)
+    return saved, tally.get["n"]
+
+
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and continue from the written files."""
     rows.write.parquet(path)
@@ -51,20 +59,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whichever file system it names."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create ``path`` and its parents unless they exist."""
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
