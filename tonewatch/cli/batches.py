@@ -110,7 +110,8 @@ def merge_fetches(spark: SparkSession, given: Namespace) -> None:
 )
 def create_store(spark: SparkSession, given: Namespace) -> None:
     """Create the three stored tables in the catalog, backfill them, and list them."""
-    store.create_and_load_store(spark, given.data, given.namespace, given.location).show()
+    tables = store.create_and_load_store(spark, given.data, given.namespace, given.location)
+    tables.show(truncate=False)
 
 
 @COMMANDS.taking(

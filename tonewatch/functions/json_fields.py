@@ -5,6 +5,9 @@ and cannot tell a broken document from one unfit field. Here a payload is either
 object or nothing, and a field of the wrong type spoils only itself.
 """
 
+import secrets
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,12 +18,17 @@ _OPTIONS = (
     " 'columnNameOfCorruptRecord', 'flawed')"
 )
 
-# The types of variant that fit a field of each type.
-_FITTING_VARIANTS = {
+# A payload is read as the first of two items in a list. The parser reaches the second, this mark,
+# only if the payload is a single value. The mark is random so that no payload can imitate it.
+_MARK = f"_{secrets.token_hex(6)}"
+
+# The kinds of JSON value, as Spark's variants name them, that fit a field of each type.
+_FITTING_VALUES = {
     "int": "^BIGINT",
     "bigint": "^BIGINT",
     "double": "^(BIGINT|DECIMAL|DOUBLE)",
     "boolean": "^BOOLEAN",
+    "array<string>": "^ARRAY",
 }
 
 
@@ -30,33 +38,32 @@ def read_object(payload: str, fields: Schema) -> Column:
     A field that is missing or does not fit its type is null, and of a field given twice the last
     counts. Text fields take any JSON value, giving its compact JSON text unless it is a string.
 
-    A sound payload is parsed once, straight into the declared types. Only a flawed one is parsed
-    again with variants, which are slower but let every field be checked on its own.
+    A sound payload is parsed once. Spark passes over an unfit value and would keep an earlier one
+    of the same name, so a flawed payload is parsed again to see each field's last value.
     """
-    raw = {name: "variant" if kind in _FITTING_VARIANTS else kind for name, kind in fields.items()}
-    fitted = ", ".join(f"{_fit('raw', name, kind)} AS `{name}`" for name, kind in fields.items())
-    items = f"transform({_parse(payload, raw)}.items, raw -> nvl2(raw, struct({fitted}), NULL))"
-    salvaged = _let("items", items, _only_item("items"))
-    choice = f"nvl2(parsed.flawed, {salvaged}, {_only_item('parsed.items')})"
-    return F.expr(_let("parsed", _parse(payload, fields), choice))
-
+    wrapped = f"""concat('{{"{_MARK}":[', `{payload}`, ',{{"{_MARK}":true}}]}}')"""
+    schema = f"{_MARK} array<struct<{ddl(fields)}, {_MARK} boolean>>, flawed string"
+    items = f"parsed.{_MARK}"
+    complete = f"size({items}) = 2 AND get({items}, 0) IS NOT NULL AND get({items}, 1).{_MARK}"
+    typed = {name: f"get({items}, 0).`{name}`" for name in fields}
 
-def _parse(payload: str, fields: Schema) -> str:
-    """Read the list ``[payload,null]``, whose end the parser reaches only after a single value."""
-    wrapped = f"""concat('{{"items":[', `{payload}`, ',null]}}')"""
-    return f"from_json({wrapped}, 'items array<struct<{ddl(fields)}>>, flawed string', {_OPTIONS})"
+    last_values = f"from_json(`{payload}`, '{ddl(dict.fromkeys(fields, 'variant'))}')"
+    checked = {name: _if_fitting(f"last.`{name}`", fields[name], typed[name]) for name in fields}
+    choice = f"nvl2(parsed.flawed, {_let('last', last_values, _struct(checked))}, {_struct(typed)})"
+    parsed = f"from_json({wrapped}, '{schema}', {_OPTIONS})"
+    return F.expr(_let("parsed", parsed, f"CASE WHEN {complete} THEN {choice} END"))
 
 
-def _only_item(items: str) -> str:
-    return f"CASE WHEN size({items}) = 2 AND get({items}, 1) IS NULL THEN get({items}, 0) END"
+def _if_fitting(variant: str, sql_type: str, value: str) -> str:
+    if sql_type == "string":
+        return value
+    right_kind = f"schema_of_variant({variant}) RLIKE '{_FITTING_VALUES[sql_type]}'"
+    in_range = f"try_cast({variant} AS {sql_type}) IS NOT NULL"
+    return f"CASE WHEN {right_kind} AND {in_range} THEN {value} END"
 
 
-def _fit(record: str, name: str, sql_type: str) -> str:
-    value = f"{record}.`{name}`"
-    if sql_type not in _FITTING_VARIANTS:
-        return value
-    fits = f"schema_of_variant({value}) RLIKE '{_FITTING_VARIANTS[sql_type]}'"
-    return f"CASE WHEN {fits} THEN try_cast({value} AS {sql_type}) END"
+def _struct(values: Mapping[str, str]) -> str:
+    return f"struct({', '.join(f'{value} AS `{name}`' for name, value in values.items())})"
 
 
 def _let(name: str, value: str, result: str) -> str:

@@ -79,16 +79,22 @@ def score_windows(
     for windows in by_length.values():
         for start in range(0, len(windows), _WINDOWS_PER_CALL):
             numbers, ids = zip(*windows[start : start + _WINDOWS_PER_CALL])
-            try:
-                logits = classify(np.array(ids, np.int64)).astype(np.float64)
-            except Exception:
-                logging.getLogger(__name__).exception("the model failed on %d windows", len(ids))
-                continue
-            toxic = np.exp(logits[:, 1] - np.logaddexp(logits[:, 0], logits[:, 1]))
-            np.fmax.at(scores, list(numbers), toxic)
+            np.fmax.at(scores, list(numbers), _probabilities(np.array(ids, np.int64), classify))
     return scores
 
 
+def _probabilities(ids: np.ndarray, classify: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Score windows together or, if that fails, one by one, so that none spoils its neighbours."""
+    try:
+        logits = classify(ids).astype(np.float64)
+    except Exception:
+        if len(ids) > 1:
+            return np.concatenate([_probabilities(window[None], classify) for window in ids])
+        logging.getLogger(__name__).exception("the model failed on a window")
+        return np.array([np.nan])
+    return np.exp(logits[:, 1] - np.logaddexp(logits[:, 0], logits[:, 1]))
+
+
 def _read_file(spark: SparkSession, path: str) -> bytes:
     found = spark.read.format("binaryFile").load(path).where(F.col("length") <= MAX_MODEL_BYTES)
     file = found.select("content").first()

@@ -6,9 +6,17 @@ cancel itself out. The upper-case names are lists of common table expressions un
 
 from tonewatch.schemas import ALERT_FIELDS, COMMENTS, SUBMISSIONS, Feed, Schema
 
-# Expressions: the inside of the white space class, and the test for one complete JSON object.
+# The inside of the white space class.
 SPACE = r"\p{Z}\t-\r\x{85}\x1c-\x1f"
-IS_OBJECT = "CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END"
+
+# An expression: the payload if it is one complete JSON object. DuckDB finds the first mention of a
+# field where the last must count, so the fields are put in reverse order.
+DOCUMENT = """
+    CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN
+        concat('{', array_to_string(list_reverse([
+            concat(to_json(field[1]), ':', coalesce(field[2], 'null'))
+            FOR field IN list_zip(json_keys(payload), payload -> '$.*')]), ','), '}')
+    END END"""
 
 _JSON_TYPES = {
     "int": ("'BIGINT', 'UBIGINT'", "INTEGER"),
@@ -39,7 +47,7 @@ def _replace_in_turn(text: str, steps: list[tuple[str, str]]) -> str:
 
 def with_document(table: str) -> str:
     """A subquery: the table with ``doc``, its payload if that is one complete JSON object."""
-    return f"(SELECT *, CASE WHEN {IS_OBJECT} THEN payload END AS doc FROM {table})"
+    return f"(SELECT *, {DOCUMENT} AS doc FROM {table})"
 
 
 def stream_cleaned(text: str) -> str:

@@ -40,8 +40,8 @@ class Namespace:
         quoted = location.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name} LOCATION '{quoted}'")
         for table, (schema, _) in STORE_TABLES.items():
-            columns = ddl(schema)
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._of(table)} ({columns}) USING parquet")
+            definition = f"{self._of(table)} ({ddl(schema)}) USING parquet"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition}")
 
     def backfill(self, table: str, rows: DataFrame) -> None:
         """Add the rows whose keys the table lacks, so that a rerun adds nothing."""

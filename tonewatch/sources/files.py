@@ -54,16 +54,17 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, **options: str) ->
     return spark.read.schema(ddl(schema)).options(**settings).csv(path)
 
 
-def read_corpus_csv(spark: SparkSession, path: str, corpus: str, **options: str) -> DataFrame:
+def read_corpus_csv(spark: SparkSession, path: str, corpus: str) -> DataFrame:
     """Read the ``toxicity`` or ``sentiment`` corpus. An empty comment counts as a missing one.
 
     Columns are found by their header and read with the corpus's declared types. Files without a
     ``row_id`` get one that rises, with gaps, in the order of reading.
     """
     declared = TABLES[f"{corpus}_corpus"]
-    header = spark.read.options(**{**CSV_FORMAT, **options}).csv(path).columns or declared
-    rows = read_csv(spark, path, {name: declared.get(name, "string") for name in header}, **options)
-    if "row_id" not in header:
+    header = spark.read.options(**CSV_FORMAT).csv(path).columns or list(declared)
+    schema = {name: declared.get(name, "string") for name in map(str.strip, header)}
+    rows = read_csv(spark, path, schema, lineSep="\r\n" if header[-1].endswith("\r") else "\n")
+    if "row_id" not in schema:
         rows = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
     return rows.withColumn("comment", F.nullif("comment", F.lit(""))).select(*declared)
 
