@@ -24,9 +24,9 @@ FRAGMENTS = [
     *["http://x.example/a", "http", "www.x.example", '<a href="', "http '", "|----------|"],
     *["café", "добро", "好", "👍", "👩‍💻", "3️⃣", "क्‍ष", '"', "\\", ",", "!"],
 ]
-GAPS = [" "] * 12 + ["", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", " ", "\x01"]
+GAPS = [" "] * 12 + ["", "  ", "\r\n", *"\n\r\t\x00\x01\x0b\x1c\x85\xa0\u2028\ufeff"]
 SPECIAL_TEXTS = [None, "", " ", "NA", "null", "👍", "BAD IDIOT", "not not bad " * 400]
-COMMUNITIES = ["AskTheLantern"] * 4 + ["gigglewick", "cats", "Cats", "cats ", "a/b=c%", ""]
+COMMUNITIES = ["AskTheLantern"] * 4 + ["gigglewick", "cats", "Cats", "cats ", "a/b=%", "", "猫" * 99]
 AUTHORS = ["ann", "Ann", "bo", "", None]
 
 NOT_OBJECTS = [

@@ -62,9 +62,10 @@ def test_reports_take_their_period(run, site, inbox):
     assert Path(site.reports, f"report_epoch={EPOCH + 60}", "sheet=Comments").is_dir()
 
 
-def test_a_replay_can_go_to_the_console(run, site, inbox):
-    deliver(inbox.path, [comment(1)])
+def test_a_replay_can_go_to_the_console(run, site, inbox, capsys):
+    deliver(inbox.path, [comment(1, "long " * 100)])
     run("replay --topic Subreddit_Comments_cats --console " + ONCE)
+    assert "long " * 100 in capsys.readouterr().out
     assert [path.name for path in Path(site.root).iterdir()] == ["progress"]
 
 

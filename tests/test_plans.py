@@ -2,6 +2,7 @@
 
 import pytest
 
+from tonewatch.operators.layout import spread
 from tonewatch.plans import averages, corpus, dashboard, insights, scoring, store
 from tonewatch.session import defaults_while
 from tonewatch.workspace import SHARED_FOLDER_SETTING, materialize
@@ -49,6 +50,14 @@ def test_filters_reach_the_scan(plan, query, pushed):
     assert pushed in plan(query)
 
 
+def test_only_inputs_that_would_leave_cores_idle_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    even, large = spark.range(0, 100, 1, cores), spark.range(0, 2**40, 1, 9 * cores)
+    assert spread(even, "id") is even and spread(large, "id") is large
+    for splits in (1, 9 * cores):
+        assert spread(spark.range(0, 100, 1, splits), "id").rdd.getNumPartitions() == cores
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)

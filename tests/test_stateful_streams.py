@@ -102,7 +102,7 @@ def test_trailing_shares_take_messages_in_any_order(spark, scorer, site, inbox):
 @pytest.mark.parametrize(("remember", "passed"), [(None, [1, 3, 4, 5]), (60, [1, 3, 4, 5, 6])])
 def test_a_submission_passes_once_while_it_is_remembered(spark, site, inbox, remember, passed):
     table = dedup.passed_table(f"{site.root}/passed")
-    run_with_a_crash(
+    stream = run_with_a_crash(
         lambda table: dedup.start_submission_dedup(spark, inbox, table, site.schedule(), remember),
         table,
         inbox,
@@ -113,6 +113,7 @@ def test_a_submission_passes_once_while_it_is_remembered(spark, site, inbox, rem
         [submission(6, id="s1", sent=DAY)],
     )
     assert values(table.read(spark), "message_id") == passed
+    assert "rocksdbGetCount" in stream.lastProgress.stateOperators[0].customMetrics
 
 
 @pytest.mark.parametrize("max_disorder", [None, 600])

@@ -56,6 +56,21 @@ def test_compaction_keeps_only_the_current_rows(spark, tmp_path):
     assert values(compacted.read(spark), "id", "fetched_at") == [("a", at(3)), ("b", at(2))]
 
 
+def test_compacted_and_catalog_tables_index_their_uuids(spark, tmp_path):
+    rows = frame(spark, "community_snapshots", [snapshot("cats", n, 1.0) for n in range(500)])
+    table = store.averages_table(str(tmp_path / "old"))
+    table.write(rows.withColumn("n_messages", F.lit(1).cast("bigint")), "first")
+    table.compact_to(spark, str(tmp_path / "compacted"))
+    namespace = Namespace(spark, f"test_{uuid.uuid4().hex}")
+    namespace.create(str(tmp_path / "catalog"))
+    namespace.backfill("subreddit_sentiment_avg", rows)
+    for folder in ("compacted", "catalog"):
+        sql = f"""
+            SELECT DISTINCT path_in_schema FROM parquet_metadata('{tmp_path}/{folder}/*/*.parquet')
+            WHERE bloom_filter_offset IS NOT NULL"""
+        assert run_sql(sql, str(tmp_path))["path_in_schema"].to_pylist() == ["uuid"]
+
+
 def test_a_merge_reports_each_key_and_can_be_repeated(spark, tmp_path):
     table = store.fetched_table(str(tmp_path / "posts"), versions(spark))
     table.write(versions(spark, *(fetch(post, 5, score=1) for post in "abc")), "existing")

@@ -93,12 +93,16 @@ def publish(spark: SparkSession, given: Namespace) -> None:
     *_CONSUME,
     Option("--topic", "the name of the comment topic", required=True),
     Option("--console", "print the messages instead of writing them", action="store_true"),
+    Option("--rows", "how many messages to print per micro-batch", type=int, default=20),
 )
 def replay(spark: SparkSession, given: Namespace) -> None:
     """Show every message of one comment topic beside its parsed fields."""
     replayed = publishing.replayed_topic(spark, _topics(given), given.topic)
-    path = None if given.console else f"{given.output}/replayed"
-    publishing.start_replay(replayed, _schedule(given), path).awaitTermination()
+    if given.console:
+        stream = publishing.start_console(replayed, _schedule(given), given.rows)
+    else:
+        stream = publishing.start_replay(replayed, _schedule(given), f"{given.output}/replayed")
+    stream.awaitTermination()
 
 
 @COMMANDS.taking(*_MODERATE_COMMENTS)

@@ -38,6 +38,16 @@ def _delete(text: Column | str, pattern: str) -> Column:
     return F.regexp_replace(text, pattern, "")
 
 
+def _delete_if(possible: Column, text: Column | str, pattern: str) -> Column:
+    """Spare most texts a costly pattern, by a cheap test of whether a match is ``possible``."""
+    unchanged = F.col(text) if isinstance(text, str) else text
+    return F.when(possible, _delete(text, pattern)).otherwise(unchanged)
+
+
+def _beyond_ascii(text: Column | str) -> Column:
+    return F.octet_length(text) > F.length(text)
+
+
 def _swap(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
@@ -64,10 +74,8 @@ def clean_training_text(text: Column | str) -> Column:
     Links go first. Punctuation and line feeds then vanish without a trace, so ``don't`` becomes
     ``dont``. Cleaning twice equals cleaning once.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    # Most texts hold no link, and a plain search tells so at a third of the pattern's cost.
-    unlinked = _delete(text, rf"(?:https?://|www\.)[^{WHITE_SPACE}]+")
-    text = F.when(text.contains("://") | text.contains("www."), unlinked).otherwise(text)
+    may_have_link = F.contains(text, F.lit("://")) | F.contains(text, F.lit("www."))
+    text = _delete_if(may_have_link, text, rf"(?:https?://|www\.)[^{WHITE_SPACE}]+")
     text = _delete(text, f"[^{_listed(_KEPT_IN_TRAINING)}]")
     return F.regexp_replace(_swap(F.lower(text), "\t", " "), "  +", " ")
 
@@ -85,12 +93,12 @@ def is_number(word: Column) -> Column:
 
 def strip_emoji(text: Column | str) -> Column:
     """Remove emoji and the joiners that follow them. Joiners inside other scripts stay."""
-    return _delete(text, rf"[{EMOJI}]\x{{200D}}?")
+    return _delete_if(_beyond_ascii(text), text, rf"[{EMOJI}]\x{{200D}}?")
 
 
 def has_emoji(text: Column | str) -> Column:
     """Whether :func:`strip_emoji` would change the text."""
-    return F.regexp_like(text, F.lit(f"[{EMOJI}]"))
+    return _beyond_ascii(text) & F.regexp_like(text, F.lit(f"[{EMOJI}]"))
 
 
 def clean_title(title: Column | str) -> Column:

@@ -80,7 +80,8 @@ def newest_snapshots(snapshots: DataFrame, k: int) -> DataFrame:
 def find_by_uuid(rows: DataFrame, uuids: Iterable[str]) -> DataFrame:
     """Look up stored rows of any table; a uuid that matches nothing comes back not ``found``.
 
-    The uuids reach the scan as a filter, so Parquet's statistics can rule out most row groups.
+    The uuids reach the scan as a filter. Compacted tables and those in the catalog have an index
+    for it, which rules out nearly all row groups.
     """
     wanted = sorted(set(uuids))
     listed = F.explode(F.lit(wanted).cast("array<string>")).alias("uuid")

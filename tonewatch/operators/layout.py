@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
+_FULL_SPLIT_BYTES = 128 * 2**20
+
 
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is computed once per row, however often later filters mention it.
@@ -21,8 +23,16 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
 
 
 def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a scan has splits for at most half of the cluster's cores."""
-    return scan.rdd.getNumPartitions() * 2 <= scan.sparkSession.sparkContext.defaultParallelism
+    """Whether most of a scan's rows would fall to a few of the cluster's cores.
+
+    That is so if it has few splits. It is also so if many files hold little data, since Spark then
+    packs all of the largest files into one split.
+    """
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if splits <= 2 * cores:
+        return 2 * splits <= cores
+    estimated_bytes = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimated_bytes) < cores * _FULL_SPLIT_BYTES
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

@@ -16,7 +16,7 @@ def merge_into(table: KeyedTable, updates: DataFrame) -> DataFrame:
     """Upsert the updates that are newer than the table's rows, and report on every key.
 
     The report holds the merged table's rows, the ``action`` taken, and for updated keys the
-    replaced row as the struct ``previous``. Repeating a merge keeps every row as it is.
+    replaced row as the struct ``previous``. Repeating a merge writes nothing to the table.
     """
     key = list(table.key)
     values = [column for column in table.schema if column not in key]
@@ -37,5 +37,7 @@ def merge_into(table: KeyedTable, updates: DataFrame) -> DataFrame:
         F.when(action == UPDATED, F.col("stored")).alias("previous"),
     )
     report = materialize(merged.select(*key, "winner.*", "action", "previous"), "merge")
-    table.write(report.where(F.col("action") != KEPT), new_batch("merge"))
+    changes = report.where(F.col("action") != KEPT)
+    if not changes.isEmpty():
+        table.write(changes, new_batch("merge"))
     return report

@@ -58,8 +58,12 @@ PHRASE_KINDS = {
 }
 
 _PHRASES = "|".join(phrase for phrase in (*IDIOMS, *PHRASE_KINDS) if " " in phrase)
-_PIECE = rf"(?i)\p{{Punct}}*+(?:{_PHRASES})\b[^ ]*|[^ ]+"
-_CLAUSE_END = r"[.!?,;]++(?= |$)|\n"
+# Captures a phrase or a word without the signs around it. A piece without two letters or digits
+# may be an emoticon, and is captured whole.
+_LETTER = r"[\p{L}\p{N}]"
+_WORD = rf"{_LETTER}[^ ]*{_LETTER}"
+_PIECE = rf"(?=[^ ])(?:[^\p{{L}}\p{{N}} ]++(?={_WORD}))?((?i:{_PHRASES})\b|{_WORD}|[^ ]+)[^ ]*"
+_CLAUSE_END = r"(?<![.!?,;])[.!?,;]++(?= |$)|\n"
 # Clauses lie this far apart in a text's positions, so that no rule reaches from one to the next.
 _CLAUSE_STRIDE = 2**32
 
@@ -112,11 +116,12 @@ def _matched_words(rows: DataFrame, key: str, text: str, lexicon: DataFrame) ->
     unlinked = F.regexp_replace(text, f"https?://[^{WHITE_SPACE}]+", " ")
     spaced = F.regexp_replace(unlinked, rf"[{WHITE_SPACE}&&[^\n]]+", " ")
     plain = F.col("plain")
-    token = _token(F.col("piece"))
+    lowered = F.lower("piece")
+    token = F.when(lowered.endswith(_CONTRACTION), _CONTRACTION).otherwise(lowered)
     position = F.col("clause_no").cast("bigint") * _CLAUSE_STRIDE + F.zeroifnull("piece_no")
     matters = F.col("negates").isNotNull() | (F.col("token") == rules.CONTRAST_WORD)
     return (
-        rows.select(key, F.regexp_replace(spaced, r"\x{2019}", "'").alias("plain"))
+        rows.select(key, F.replace(spaced, F.lit("\u2019"), F.lit("'")).alias("plain"))
         .select(
             key,
             F.split(plain, _CLAUSE_END).alias("clauses"),
@@ -124,7 +129,7 @@ def _matched_words(rows: DataFrame, key: str, text: str, lexicon: DataFrame) ->
             _punctuation_boost(plain).alias("punctuation"),
         )
         .select("*", F.posexplode_outer("clauses").alias("clause_no", "clause"))
-        .withColumn("pieces", F.regexp_extract_all("clause", F.lit(_PIECE), 0))
+        .withColumn("pieces", F.regexp_extract_all("clause", F.lit(_PIECE), 1))
         .select("*", F.posexplode_outer("pieces").alias("piece_no", "piece"))
         .withColumns({"token": token, "position": F.zeroifnull(position)})
         .join(_entries(lexicon), "token", "left")
@@ -133,13 +138,6 @@ def _matched_words(rows: DataFrame, key: str, text: str, lexicon: DataFrame) ->
     )
 
 
-def _token(piece: Column) -> Column:
-    """A piece without the signs around it. One without a word may be an emoticon, and stays."""
-    word = F.regexp_extract(piece, r"[\p{L}\p{N}].*[\p{L}\p{N}]", 0)
-    token = F.lower(F.coalesce(F.nullif(word, F.lit("")), piece))
-    return F.when(token.endswith(_CONTRACTION), _CONTRACTION).otherwise(token)
-
-
 def _entries(lexicon: DataFrame) -> DataFrame:
     """The lexicon's entries together with those for the fixed phrases."""
 
@@ -156,7 +154,9 @@ def _entries(lexicon: DataFrame) -> DataFrame:
 
 
 def _punctuation_boost(text: Column) -> Column:
-    exclamations, questions = (F.regexp_count(text, F.lit(mark)) for mark in ("!", r"\?"))
+    exclamations, questions = (
+        F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark))) for mark in "!?"
+    )
     for_questions = (
         F.when(questions > MAX_QUESTIONS, MANY_QUESTIONS_BOOST)
         .when(questions > 1, questions * QUESTION_BOOST)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.operators.alerts import MOSTLY_NEGATIVE_FROM
 from tonewatch.session import HOT_JOIN_KEYS, defaults_while
-from tonewatch.workspace import materialize, materialize_counting
+from tonewatch.workspace import materialize
 
 # What a parent_id starts with if the parent is a comment, or a submission.
 COMMENT_PREFIX = "t1_"
@@ -134,7 +134,8 @@ def _with_known_parent(comments: DataFrame) -> DataFrame:
 def _save_step(rows: DataFrame, climbing: Column) -> tuple[DataFrame, int]:
     """Write one step in files of even size, and count the rows that are still ``climbing``."""
     with defaults_while(rows.sparkSession, HOT_JOIN_KEYS):
-        return materialize_counting(rows.hint("rebalance"), "thread-step", climbing)
+        saved = materialize(rows.hint("rebalance"), "thread-step")
+    return saved, saved.where(climbing).count()
 
 
 def _totals(rows: DataFrame, owner: str, ancestor: Column, *totals: Column) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.functions.time import coarse_event_time, utc_text
+from tonewatch.operators.layout import spread
 from tonewatch.operators.messages import rejected, screen, with_payload_fields
 from tonewatch.operators.moderation import with_uuid
 from tonewatch.plans.inputs import Inputs
@@ -43,7 +44,7 @@ def _publish(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     fetched, topics = Inputs(spark, data_dir).path(f"api_{feed.name}"), site.topics(feed)
     skipped = site.skipped(feed)
     await_all(publishing.start_publisher(spark, feed, fetched, topics, skipped, site.schedule()))
-    return topics.read(spark)
+    return spread(topics.read(spark), "message_id")
 
 
 def topic_replay_job(

@@ -21,14 +21,24 @@ LARGE_STATE = {
 # few bytes must not be merged into one task, and on local disks no file gets a hidden ".crc" twin.
 MANY_FILES = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
 
+# For rows that are cached for one micro-batch only, which is too brief for compression to pay.
+BRIEF_CACHING = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 # For joins in which one key can own much of a side: split it even if that takes another shuffle.
 HOT_JOIN_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
+def listing_by_cores(spark: SparkSession) -> dict[str, str]:
+    """For reading thousands of folders, which Spark would list with one task each."""
+    tasks = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
+
+
 @contextmanager
 def defaults_while(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those ``settings`` that the session leaves open, for the length of a block.

@@ -14,7 +14,7 @@ from tonewatch.schemas import (
     STORED_SUBMISSION,
     ddl,
 )
-from tonewatch.sources.store import newest_first
+from tonewatch.sources.store import UUID_INDEX, newest_first
 
 # Each table's columns and key. The second part of every key is the row's time.
 STORE_TABLES = {
@@ -39,8 +39,9 @@ class Namespace:
         """Create the namespace at ``location`` and its tables, as far as they do not exist."""
         quoted = location.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name} LOCATION '{quoted}'")
+        options = ", ".join(f"'{key}' = '{value}'" for key, value in UUID_INDEX.items())
         for table, (schema, _) in STORE_TABLES.items():
-            definition = f"{self._of(table)} ({ddl(schema)}) USING parquet"
+            definition = f"{self._of(table)} ({ddl(schema)}) USING parquet OPTIONS ({options})"
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition}")
 
     def backfill(self, table: str, rows: DataFrame) -> None:

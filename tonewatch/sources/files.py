@@ -48,9 +48,15 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, **options: str) ->
 
     Quoted line breaks make a file unsplittable, so parallelism comes from the number of files.
     """
-    # Spark reads a quoted empty text as null unless some other text stands for null.
-    unused_text = uuid.uuid4().hex
-    settings = {**CSV_FORMAT, "multiLine": "true", "nullValue": unused_text, **options}
+    settings = {
+        **CSV_FORMAT,
+        "multiLine": "true",
+        # Spark reads a quoted empty text as null unless some other text stands for null.
+        "nullValue": uuid.uuid4().hex,
+        # Left unset, this is the NUL character, which would then vanish from quoted texts.
+        "charToEscapeQuoteEscaping": '"',
+        **options,
+    }
     return spark.read.schema(ddl(schema)).options(**settings).csv(path)
 
 

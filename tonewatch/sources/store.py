@@ -21,10 +21,17 @@ from tonewatch.schemas import (
     Schema,
     ddl,
 )
+from tonewatch.session import defaults_while
 from tonewatch.sources.folders import exists, hidden_folder, rename
 
 CONNECTOR_SCHEME = "connector:"
 
+# Parquet options that index the uuids. They are random, so their ranges tell a reader nothing.
+UUID_INDEX = {
+    "parquet.bloom.filter.enabled#uuid": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
 _BOOKKEEPING = (*POST_VERSION, "n_messages")
 
 
@@ -102,9 +109,11 @@ class KeyedTable:
         return latest_per_key(versions, self.key, [*self.version, "written_at"]).drop("written_at")
 
     def compact_to(self, spark: SparkSession, path: str) -> "KeyedTable":
-        """Copy the current rows to a new table, with fewer files and no replaced versions."""
+        """Copy the current rows to a new table, in which reads by key or uuid skip most files."""
         compacted = replace(self, path=path)
-        compacted.write(newest_first(self.read(spark), self.key), new_batch("compacted"))
+        clustered = newest_first(self.read(spark).repartitionByRange(*self.key), self.key)
+        with defaults_while(spark, UUID_INDEX):
+            compacted.write(clustered, new_batch("compacted"))
         return compacted
 
     @property

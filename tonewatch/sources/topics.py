@@ -20,6 +20,9 @@ KAFKA_SCHEME = "kafka://"
 # A backlog of files is worked off in micro-batches of at most 128 GiB.
 BOUNDED_BATCHES = {"maxBytesPerTrigger": str(128 * 2**30)}
 
+# Topic names that every file system takes. The folder of any other topic is named by a digest.
+_FIT_FOR_A_FOLDER = r"\A[ -~]{1,80}\z"
+
 
 @dataclass(frozen=True)
 class Subscription:
@@ -76,7 +79,9 @@ class FolderTopics:
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """Write exactly once. Rebalancing gives quiet topics one file and splits busy ones."""
-        routed = messages.withColumn("name", F.col("topic")).hint("rebalance", "name")
+        topic = F.col("topic")
+        name = F.when(topic.rlike(_FIT_FOR_A_FOLDER), topic).otherwise(F.sha2(topic, 256))
+        routed = messages.withColumn("name", name).hint("rebalance", "name")
         return routed.writeStream.format("parquet").partitionBy("name").option("path", self.path)
 
     def publish(self, messages: DataFrame, topic: str, batch: str) -> None:

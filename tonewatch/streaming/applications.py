@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tonewatch.operators.alerts import parse_alerts
 from tonewatch.operators.sentiment import SentimentScorer
 from tonewatch.schemas import AVERAGED, COMPOUND, NEGATIVE_COMMENTS, TOXIC_COMMENTS, Feed
+from tonewatch.session import defaults_while, listing_by_cores
 from tonewatch.sources import store
 from tonewatch.sources.folders import make_folder
 from tonewatch.sources.topics import FolderTopics, Topics
@@ -155,5 +156,6 @@ def run_whole_chain(
         yield from start_reports(spark, site.alerts, site.reports, site.quarantine, schedule)
 
     stages = [publish(), moderate(), report()]
-    for streams in [chain(*stages)] if schedule.interval else stages:
-        await_all(streams)
+    with defaults_while(spark, listing_by_cores(spark)):
+        for streams in [chain(*stages)] if schedule.interval else stages:
+            await_all(streams)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.operators import alerts
-from tonewatch.operators.layout import side_by_side
+from tonewatch.operators.layout import side_by_side, spread
 from tonewatch.operators.messages import accepted, rejected, screen
 from tonewatch.operators.moderation import (
     moderate_comments,
@@ -23,6 +23,7 @@ from tonewatch.operators.moderation import (
 from tonewatch.operators.sentiment import SentimentScorer
 from tonewatch.operators.toxicity import ToxicityCheck, flag_nothing
 from tonewatch.schemas import COMMENTS, SUBMISSIONS, Feed
+from tonewatch.session import BRIEF_CACHING
 from tonewatch.sources.store import Table
 from tonewatch.sources.topics import Subscription, Topics
 from tonewatch.streaming.runner import Schedule
@@ -51,7 +52,8 @@ class ModerationJob:
     def start(self, spark: SparkSession, source: Topics, schedule: Schedule) -> StreamingQuery:
         """Start the stream, or resume it from the schedule's checkpoint."""
         messages = source.read_stream(spark, Subscription(self.feed.topic_prefix))
-        return schedule.start_batches(self.name, with_ingest_time(messages), self.write)
+        stamped = with_ingest_time(messages)
+        return schedule.start_batches(self.name, stamped, self.write, settings=BRIEF_CACHING)
 
     def write(self, messages: DataFrame, batch: str) -> None:
         """Moderate one batch of messages, from a stream or for a backfill.
@@ -59,7 +61,8 @@ class ModerationJob:
         Posts are stored before their alerts go out, so an alert's uuid always finds its row.
         """
         payload_if_rejected = F.when(F.isnotnull("reason"), F.col("payload"))
-        screened = screen(messages, self.feed).withColumn("payload", payload_if_rejected)
+        screened = screen(spread(messages, "message_id"), self.feed)
+        screened = screened.withColumn("payload", payload_if_rejected)
         with cached(screened), cached(self.moderate(accepted(screened))) as posts:
             self.outputs.table.write(posts, batch)
             send = partial(send_alerts, posts, topics=self.outputs.alerts, batch=batch)

@@ -43,13 +43,14 @@ def replayed_topic(spark: SparkSession, source: Topics, topic: str) -> DataFrame
     return inspect_comments(messages).drop("is_object")
 
 
-def start_replay(replayed: DataFrame, schedule: Schedule, path: str | None) -> StreamingQuery:
-    """Write a replayed topic to ``path`` as Parquet or, without a path, to the console.
+def start_replay(replayed: DataFrame, schedule: Schedule, path: str) -> StreamingQuery:
+    """Write a replayed topic to ``path`` as Parquet."""
+    return schedule.start("replay", replayed.writeStream.format("parquet").option("path", path))
 
-    The console shows the first rows of every micro-batch, with values unshortened.
+
+def start_console(stream: DataFrame, schedule: Schedule, n_rows: int) -> StreamingQuery:
+    """Print the first ``n_rows`` of every micro-batch, with values unshortened.
+
+    Spark's console sink would gather each whole batch in one process to print the same rows.
     """
-    if path is None:
-        writer = replayed.writeStream.format("console").option("truncate", "false")
-    else:
-        writer = replayed.writeStream.format("parquet").option("path", path)
-    return schedule.start("replay", writer)
+    return schedule.start_batches("console", stream, lambda rows, _: rows.show(n_rows, False))
