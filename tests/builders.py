@@ -31,6 +31,7 @@ LEXICON = [
         ("plain", "word", 0.0, 0.0, 0.1),
         ("vague", "word", NAN, NAN, 0.5),
         (":)", "word", 2.0, 0.5, 1.0),
+        ("", "word", 1.0, 1.0, 1.0),
         ("very", "booster"),
         ("slightly", "dampener"),
         ("not", "negation"),

@@ -13,33 +13,33 @@ from tests.crashes import CrashAfterWriting, expect_crash
 from tonewatch import schemas
 from tonewatch.operators.alerts import parse_alerts
 from tonewatch.plans import moderation
-from tonewatch.plans.shared_sql import STORED_COMMENTS, STORED_SUBMISSIONS
-from tonewatch.schemas import COMPOUND, NEGATIVE_COMMENTS, NEGATIVE_SUBMISSIONS, TOXIC_COMMENTS
+from tonewatch.plans.moderation_sql import (
+    NEGATIVE_COMMENT_ROWS,
+    NEGATIVE_SUBMISSION_ROWS,
+    TOXIC_COMMENT_ROWS,
+)
+from tonewatch.schemas import NEGATIVE_COMMENTS, NEGATIVE_SUBMISSIONS, TOXIC_COMMENTS
 from tonewatch.sources.topics import FolderTopics
 from tonewatch.streaming.applications import reconcile, run_comment_application
 from tonewatch.streaming.moderation import comment_moderation, submission_moderation
 from tonewatch.streaming.runner import await_all
 from tonewatch.streaming.toxicity import check_by_replies
 
-RATE = "negative_comment_rate"
 BROKEN = message(99, "Subreddit_Comments_cats", '{"id": "cut off on purpose')
 
 
 @pytest.mark.parametrize(
-    ("query", "topic", "condition"),
+    ("query", "topic", "sql"),
     [
-        (moderation.negative_comment_alerts, NEGATIVE_COMMENTS, f"{COMPOUND} < 0"),
-        (moderation.toxic_comment_alerts, TOXIC_COMMENTS, "is_toxic"),
-        (moderation.negative_submission_alerts, NEGATIVE_SUBMISSIONS, f"{RATE} >= 0.5"),
+        (moderation.negative_comment_alerts, NEGATIVE_COMMENTS, NEGATIVE_COMMENT_ROWS),
+        (moderation.toxic_comment_alerts, TOXIC_COMMENTS, TOXIC_COMMENT_ROWS),
+        (moderation.negative_submission_alerts, NEGATIVE_SUBMISSIONS, NEGATIVE_SUBMISSION_ROWS),
     ],
+    ids=["negative comments", "toxic comments", "negative submissions"],
 )
-def test_alerts_carry_the_stored_row_without_its_nulls(spark, data_dir, query, topic, condition):
-    source, stored = (
-        (f"{STORED_SUBMISSIONS} FROM moderated_submissions", schemas.STORED_SUBMISSION)
-        if topic == NEGATIVE_SUBMISSIONS
-        else (f"{STORED_COMMENTS} FROM moderated_comments", schemas.STORED_COMMENT)
-    )
-    posts = run_sql(f"WITH {source} WHERE {condition} ORDER BY message_id", data_dir).to_pylist()
+def test_alerts_carry_the_stored_row_without_its_nulls(spark, data_dir, query, topic, sql):
+    stored = schemas.STORED_SUBMISSION if topic == NEGATIVE_SUBMISSIONS else schemas.STORED_COMMENT
+    posts = run_sql(sql, data_dir).sort_by("message_id").to_pylist()
     alerts = records(query(spark, data_dir), "message_id")
 
     assert [row["message_id"] for row in alerts] == [post["message_id"] for post in posts] != []

@@ -10,21 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import alert, comment, deliver, fetch, frame, records, values
 from tests.comparison import run_sql
-from tonewatch.plans import messages
-from tonewatch.plans.shared_sql import PUBLISHED
+from tonewatch.plans import messages, messages_sql
 from tonewatch.schemas import ALERT_TOPICS, COMMENTS, SUBMISSIONS
 from tonewatch.sources import topics
 from tonewatch.streaming.publishing import replayed_topic, start_publisher
 from tonewatch.streaming.runner import await_all
 
-SHARED_FIELDS = "id, name, author, subreddit, permalink, trunc(created_utc)::BIGINT AS timestamp"
-COMMENT_FIELDS = """
-    body, over_18, score AS upvotes, is_submitter, created_utc, distinguished, edited, parent_id,
-    saved, stickied"""
-SUBMISSION_FIELDS = """
-    title, ups AS upvotes, upvote_ratio, url AS submission_url, num_comments, num_reports,
-    num_duplicates, epoch_us(fetched_at) // 1000000 AS insertion_timestamp, comments"""
-
 
 def as_bag(payloads):
     def frozen(name, value):
@@ -34,15 +25,14 @@ def as_bag(payloads):
 
 
 @pytest.mark.parametrize(
-    ("job", "feed", "fields"),
+    ("job", "feed", "sql"),
     [
-        (messages.comment_publish_job, COMMENTS, COMMENT_FIELDS),
-        (messages.submission_publish_job, SUBMISSIONS, SUBMISSION_FIELDS),
+        (messages.comment_publish_job, COMMENTS, messages_sql.PUBLISHED_COMMENT_FIELDS),
+        (messages.submission_publish_job, SUBMISSIONS, messages_sql.PUBLISHED_SUBMISSION_FIELDS),
     ],
     ids=["comments", "submissions"],
 )
-def test_payloads_give_back_every_fetched_value(spark, data_dir, job, feed, fields):
-    sql = f"WITH {PUBLISHED} SELECT {SHARED_FIELDS}, {fields} FROM published_{feed.name}"
+def test_payloads_give_back_every_fetched_value(spark, data_dir, job, feed, sql):
     expected = run_sql(sql, data_dir).to_pylist()
     if feed is COMMENTS:
         expected = [{**post, "edited": post["edited"] or False} for post in expected]

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import records, values
 from tests.comparison import run_sql
 from tonewatch.operators import sketches
-from tonewatch.plans import insights
-from tonewatch.plans import shared_sql as shared
+from tonewatch.plans import insights, insights_sql
 from tonewatch.schemas import COMPOUND
 
 
@@ -35,17 +34,12 @@ def assert_dominant_words(reported: list[dict], counts: Counter):
 
 
 def test_authors_of_both_logs(spark, data_dir):
-    sql = f"""
-        WITH {shared.PARSED_COMMENTS}, {shared.PARSED_SUBMISSIONS}
-        SELECT subreddit, count(*) AS n_messages, count(DISTINCT author) AS approx_authors
-        FROM (SELECT subreddit, author FROM parsed_comments
-              UNION ALL SELECT subreddit, author FROM parsed_submissions)
-        WHERE subreddit IS NOT NULL GROUP BY subreddit ORDER BY subreddit"""
-    expected = [
-        {**row, "approx_authors": pytest.approx(row["approx_authors"], rel=0.05)}
-        for row in run_sql(sql, data_dir).to_pylist()
+    exact = run_sql(insights_sql.EXACT_AUTHOR_COUNTS, data_dir).to_pylist()
+    estimates = insights.approx_community_authors(spark, data_dir)
+    assert values(estimates, "subreddit", "n_messages", "approx_authors") == [
+        (row["subreddit"], row["n_messages"], pytest.approx(row["n_authors"], rel=0.05))
+        for row in exact
     ]
-    assert records(insights.approx_community_authors(spark, data_dir), "subreddit") == expected
 
 
 def test_many_authors_and_none(spark):
@@ -56,12 +50,9 @@ def test_many_authors_and_none(spark):
 
 
 def test_quantiles_of_each_community(spark, data_dir):
-    sql = f"""
-        WITH {shared.SCORED_COMMENTS}
-        SELECT list_sort(list({COMPOUND})) AS scores FROM scored_comments
-        WHERE subreddit IS NOT NULL AND body IS NOT NULL GROUP BY subreddit ORDER BY subreddit"""
     estimates = records(insights.approx_sentiment_quantiles(spark, data_dir), "subreddit")
-    for estimate, scores in zip(estimates, run_sql(sql, data_dir)["scores"], strict=True):
+    exact = run_sql(insights_sql.SORTED_SCORES, data_dir)
+    for estimate, scores in zip(estimates, exact["scores"], strict=True):
         assert_quantiles(estimate, scores.as_py())
 
 
@@ -73,11 +64,7 @@ def test_quantiles_of_many_scores(spark):
 
 @pytest.mark.parametrize("topic", ["Negative_Comments", "Toxic_Comments"])
 def test_dominant_alert_words(spark, data_dir, topic):
-    sql = f"""
-        WITH {shared.PARSED_ALERTS}
-        FROM (SELECT unnest({shared.words_of(shared.training_cleaned("body"))}) AS word
-              FROM parsed_alerts WHERE topic = '{topic}')
-        ANTI JOIN stop_words USING (word)"""
+    sql = f"{insights_sql.ALERT_WORDS} WHERE topic = '{topic}'"
     reported = records(insights.approx_alert_words(spark, data_dir).where(F.col("topic") == topic))
     assert_dominant_words(reported, Counter(run_sql(sql, data_dir)["word"].to_pylist()))
 

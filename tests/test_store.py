@@ -13,8 +13,8 @@ from tonewatch.operators.dashboard import find_by_uuid
 from tonewatch.operators.merge import merge_into
 from tonewatch.operators.publishing import comment_versions
 from tonewatch.plans import averages
-from tonewatch.plans.shared_sql import PARSED_SUBMISSIONS
 from tonewatch.plans.store import create_and_load_store, stream_dedup_submissions
+from tonewatch.plans.store_sql import SUBMISSION_COPIES
 from tonewatch.schemas import STORED_COMMENT
 from tonewatch.sources import store
 from tonewatch.sources.catalog import Namespace
@@ -128,8 +128,7 @@ def test_a_namespace_notices_a_repeated_key(spark, tmp_path):
 
 def test_one_whole_copy_of_each_submission_is_passed_on(spark, data_dir):
     passed = stream_dedup_submissions(spark, data_dir)
-    sql = f"WITH {PARSED_SUBMISSIONS} SELECT {', '.join(passed.columns)} FROM parsed_submissions"
-    copies = run_sql(sql, data_dir).to_pylist()
+    copies = run_sql(SUBMISSION_COPIES, data_dir).to_pylist()
     keys = {(copy["id"], copy["api_timestamp"]) for copy in copies}
     assert values(passed, "id", "api_timestamp") == sorted(keys)
     assert all(row in copies for row in records(passed))

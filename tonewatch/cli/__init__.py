@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 import tonewatch
 from tonewatch.cli import batches, streams
 from tonewatch.cli.options import CONF, UsageError
+from tonewatch.session import defaults_while, listing_by_cores
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -27,7 +28,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     given = parser.parse_args(arguments)
     builder = SparkSession.builder.appName(f"tonewatch {given.command}")
+    spark = builder.config(map=dict(given.conf)).getOrCreate()
     try:
-        given.run(builder.config(map=dict(given.conf)).getOrCreate(), given)
+        with defaults_while(spark, listing_by_cores(spark)):
+            given.run(spark, given)
     except UsageError as error:
         parser.error(str(error))

@@ -23,7 +23,7 @@ from tonewatch.models.classifier import (
 )
 from tonewatch.operators import corpus as corpora
 from tonewatch.operators import metrics, splits
-from tonewatch.operators.layout import side_by_side
+from tonewatch.operators.layout import side_by_side, spread
 from tonewatch.operators.profiles import shares, text_length_histogram
 from tonewatch.operators.splits import TRAIN, VALIDATION
 from tonewatch.operators.stop_words import StopWords
@@ -63,9 +63,7 @@ class TrainingRun:
         seed: int = splits.SPLIT_SEED,
     ):
         self._task, self._folder, self._seed = task, folder, seed
-        self._spark = corpus.sparkSession
-        cleaned = corpora.clean_corpus(corpus).withColumn("corpus", F.lit(task.name))
-        self._prepared = materialize(corpora.without_stop_words(cleaned, stop_words), task.name)
+        self._spark, self._corpus, self._stop_words = corpus.sparkSession, corpus, stop_words
         self.model_path = f"{folder}/model"
 
     @cached_property
@@ -84,7 +82,8 @@ class TrainingRun:
 
     def run(self) -> DataFrame:
         """Profile and export the corpus, train, evaluate, save, and predict every example."""
-        side_by_side(self._spark, [self._describe_corpus, self._train_and_evaluate])
+        describe = partial(self._describe_corpus, self._prepared)
+        side_by_side(self._spark, [describe, self._train_and_evaluate])
         return self.classifier.predict(self.examples)
 
     def evaluation(self, *also: Column) -> DataFrame:
@@ -137,6 +136,12 @@ class TrainingRun:
             .withColumn("is_best", F.col("epoch") == best)
         )
 
+    @cached_property
+    def _prepared(self) -> DataFrame:
+        cleaned = corpora.clean_corpus(spread(self._corpus, "row_id"))
+        prepared = corpora.without_stop_words(cleaned, self._stop_words)
+        return materialize(prepared.withColumn("corpus", F.lit(self._task.name)), "prepared")
+
     def _fit(self, estimators: Mapping[str | int, Estimator]) -> Candidates:
         return Candidates.fit(self._split(TRAIN), self._task.n_classes, estimators)
 
@@ -149,8 +154,7 @@ class TrainingRun:
     def _split(self, *names: str) -> DataFrame:
         return self.examples.where(F.col("split").isin(*names))
 
-    def _describe_corpus(self) -> None:
-        prepared = self._prepared
+    def _describe_corpus(self, prepared: DataFrame) -> None:
         examples = self._task.examples(prepared).withColumn("corpus", F.lit(self._task.name))
         reports = self._reports(
             label_counts=prepared.groupBy("label").agg(F.count("*").alias("n_examples")),

@@ -16,7 +16,7 @@ def rule_entries(lexicon: DataFrame) -> DataFrame:
     """The lexicon as the rules use it: unusable values are null, and kinds are effects."""
     kind, valence = F.col("kind"), nan_to_null(F.col("valence"))
     direction = F.when(kind == "booster", 1).when(kind == "dampener", -1).otherwise(0)
-    return lexicon.select(
+    return lexicon.where(F.col("token") != "").select(
         "token",
         F.when(valence != 0, valence).alias("valence"),
         nan_to_null(F.col("polarity")).alias("polarity"),

@@ -99,3 +99,30 @@ SELECT id, count(*) AS n_descendants,
        negative_rate >= 0.5 AS mostly_negative
 FROM beneath GROUP BY id
 """
+
+# The exact values behind the three estimates.
+EXACT_AUTHOR_COUNTS = f"""
+WITH {shared.PARSED_COMMENTS}, {shared.PARSED_SUBMISSIONS}
+SELECT subreddit, count(*) AS n_messages, count(DISTINCT author) AS n_authors
+FROM (
+    SELECT subreddit, author FROM parsed_comments
+    UNION ALL
+    SELECT subreddit, author FROM parsed_submissions
+)
+WHERE subreddit IS NOT NULL GROUP BY subreddit ORDER BY subreddit
+"""
+
+SORTED_SCORES = f"""
+WITH {shared.SCORED_COMMENTS}
+SELECT subreddit, list_sort(list(sentiment_score_compound)) AS scores FROM scored_comments
+WHERE subreddit IS NOT NULL AND body IS NOT NULL GROUP BY subreddit ORDER BY subreddit
+"""
+
+ALERT_WORDS = f"""
+WITH {shared.PARSED_ALERTS},
+words AS (
+    SELECT topic, unnest({shared.words_of(shared.training_cleaned("body"))}) AS word
+    FROM parsed_alerts
+)
+FROM words ANTI JOIN stop_words USING (word)
+"""

@@ -40,3 +40,20 @@ SELECT message_id, id, api_timestamp,
        (coarse - "timestamp")::INTEGER AS shift_seconds
 FROM rounded
 """
+
+# The fields that the published payloads must give back, whatever their layout.
+_POST_FIELDS = "id, name, author, subreddit, permalink, trunc(created_utc)::BIGINT AS timestamp"
+
+PUBLISHED_COMMENT_FIELDS = f"""
+WITH {shared.PUBLISHED}
+SELECT {_POST_FIELDS}, body, over_18, score AS upvotes, is_submitter, created_utc, distinguished,
+       edited, parent_id, saved, stickied
+FROM published_comments
+"""
+
+PUBLISHED_SUBMISSION_FIELDS = f"""
+WITH {shared.PUBLISHED}
+SELECT {_POST_FIELDS}, title, ups AS upvotes, upvote_ratio, url AS submission_url, num_comments,
+       num_reports, num_duplicates, epoch_us(fetched_at) // 1000000 AS insertion_timestamp, comments
+FROM published_submissions
+"""

@@ -133,7 +133,7 @@ def _scored_toxicity_corpus(inputs: Inputs) -> DataFrame:
 
 def _training_run(inputs: Inputs, task: Task) -> TrainingRun:
     folder = new_folder(inputs.spark, f"train-{task.name}")
-    return TrainingRun(task, inputs.corpus(task.name), inputs.stop_words, folder)
+    return TrainingRun(task, inputs.table(f"{task.name}_corpus"), inputs.stop_words, folder)
 
 
 def _saved_classifier(inputs: Inputs, task: Task) -> TextClassifier:

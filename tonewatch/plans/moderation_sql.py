@@ -67,3 +67,14 @@ SELECT {shared.period_of("fetched_at", 180)} + 180 AS report_epoch, sheet, count
        count(DISTINCT id) AS n_posts, count(DISTINCT subreddit) AS n_communities
 FROM lines GROUP BY ALL
 """
+
+# The moderated messages that raise each kind of alert.
+NEGATIVE_COMMENT_ROWS = f"""
+WITH {shared.STORED_COMMENTS} FROM moderated_comments WHERE sentiment_score_compound < 0
+"""
+
+TOXIC_COMMENT_ROWS = f"WITH {shared.STORED_COMMENTS} FROM moderated_comments WHERE is_toxic"
+
+NEGATIVE_SUBMISSION_ROWS = f"""
+WITH {shared.STORED_SUBMISSIONS} FROM moderated_submissions WHERE negative_comment_rate >= 0.5
+"""

@@ -39,3 +39,9 @@ WITH wanted AS (
 SELECT uuid, subreddit IS NOT NULL AS found, subreddit, ingest_timestamp, {_WIDENED}
 FROM wanted LEFT JOIN community_snapshots USING (uuid)
 """
+
+# The copies among which deduplication chooses.
+SUBMISSION_COPIES = f"""
+WITH {shared.PARSED_SUBMISSIONS}
+SELECT id, api_timestamp, message_id, subreddit, title, upvotes FROM parsed_submissions
+"""

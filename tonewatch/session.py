@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # For streams with state per post: kept on disk, where it can outgrow an executor's heap, and
@@ -33,6 +34,22 @@ BRIEF_CACHING = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 HOT_JOIN_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on a single machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def state_by_cores(spark: SparkSession) -> dict[str, str]:
+    """For streams, whose first start fixes the partitions of their state for good.
+
+    Every partition is saved in every batch, so one per core is best. A cluster may still be
+    growing when a stream starts, and gets no fewer than Spark would give it.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return {_SHUFFLE_PARTITIONS: str(cores if is_local(spark) else max(cores, usual))}
+
+
 def listing_by_cores(spark: SparkSession) -> dict[str, str]:
     """For reading thousands of folders, which Spark would list with one task each."""
     tasks = spark.sparkContext.defaultParallelism

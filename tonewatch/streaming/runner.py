@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tonewatch.session import defaults_while
+from tonewatch.session import defaults_while, state_by_cores
 
 _POLL_SECONDS = 1
 
@@ -52,7 +52,8 @@ class Schedule:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             write(rows, f"{stream_id}-{number:010d}")
 
-        with defaults_while(stream.sparkSession, settings or {}):
+        spark = stream.sparkSession
+        with defaults_while(spark, {**state_by_cores(spark), **(settings or {})}):
             return self.start(name, stream.writeStream.outputMode(mode).foreachBatch(write_named))
 
 
