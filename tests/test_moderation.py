@@ -1,13 +1,25 @@
 """The moderation jobs and their alerts, on made-up posts."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.builders import comment, deliver, frame, message, records, reply, submission, values
+from tests.builders import (
+    comment,
+    deliver,
+    fetch,
+    frame,
+    message,
+    records,
+    reply,
+    submission,
+    values,
+)
 from tests.comparison import run_sql
 from tests.crashes import CrashAfterWriting, expect_crash
 from tonewatch import schemas
@@ -20,10 +32,10 @@ from tonewatch.plans.moderation_sql import (
 )
 from tonewatch.schemas import NEGATIVE_COMMENTS, NEGATIVE_SUBMISSIONS, TOXIC_COMMENTS
 from tonewatch.sources.topics import FolderTopics
-from tonewatch.streaming.applications import reconcile, run_comment_application
+from tonewatch.streaming.applications import reconcile, run_comment_application, run_whole_chain
 from tonewatch.streaming.moderation import comment_moderation, submission_moderation
 from tonewatch.streaming.runner import await_all
-from tonewatch.streaming.toxicity import check_by_replies
+from tonewatch.streaming.toxicity import check_by_arriving_replies
 
 BROKEN = message(99, "Subreddit_Comments_cats", '{"id": "cut off on purpose')
 
@@ -54,17 +66,18 @@ def test_alerts_carry_the_stored_row_without_its_nulls(spark, data_dir, query, t
 
 
 def test_a_crash_between_outputs_loses_and_doubles_nothing(spark, scorer, site, inbox, tmp_path):
-    replies = deliver(tmp_path / "replies", [reply(1), reply(1), reply(4)], "classifier_replies")
+    replies = deliver(tmp_path / "replies", [reply(1), reply(1)], "classifier_replies")
     outputs = site.outputs(site.comments)
 
     def run(outputs):
-        job = comment_moderation(scorer, outputs, check_by_replies(replies))
+        job = comment_moderation(scorer, outputs, check_by_arriving_replies(replies))
         job.start(spark, inbox, site.schedule()).awaitTermination()
 
     deliver(inbox.path, [comment(1, "bad!", sent=5), comment(2, "bad", sent=5), BROKEN])
     with expect_crash():
         run(replace(outputs, quarantine=CrashAfterWriting(site.quarantine)))
     deliver(inbox.path, [comment(3, "bad old", id="c1", sent=4), comment(4, None, id="c2", sent=5)])
+    deliver(replies, [reply(4)], "classifier_replies")
     run(outputs)
 
     stored = site.comments.read(spark)
@@ -132,3 +145,22 @@ def test_a_stream_that_cannot_start_stops_the_earlier_ones(spark, scorer, site,
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         await_all(job.start(spark, source, site.schedule("1 second")) for source in sources)
     assert spark.streams.active == []
+
+
+def test_a_running_chain_reports_posts_as_they_are_fetched(spark, scorer, site, tmp_path):
+    comments = deliver(tmp_path / "comments", [], "api_comments")
+    submissions = deliver(tmp_path / "submissions", [], "api_submissions")
+    schedule, deadline = site.schedule("1 second"), time.monotonic() + 120
+    with ThreadPoolExecutor() as pool:
+        chain = pool.submit(run_whole_chain, spark, comments, submissions, scorer, site, schedule)
+        try:
+            for n_reports in (1, 2):
+                deliver(comments, [fetch("a", 180 * n_reports, body="bad")], "api_comments")
+                while len(list(Path(site.reports).glob("*/sheet=Comments/*.csv"))) < n_reports:
+                    assert time.monotonic() < deadline and not chain.done()
+                    time.sleep(0.2)
+        finally:
+            for stream in spark.streams.active:
+                stream.processAllAvailable()
+                stream.stop()
+        chain.result()

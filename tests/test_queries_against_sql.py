@@ -64,6 +64,8 @@ STATEMENTS = {
     insights.community_daily_summary: insights_sql.DAILY_SUMMARY,
     insights.top_toxic_authors: insights_sql.MOST_TOXIC_AUTHORS,
     insights.scorer_agreement: insights_sql.AGREEMENT_TABLE,
+    insights.outdated_alerts: insights_sql.OVERTAKEN_ALERTS,
+    insights.toxicity_service_health: insights_sql.HOURLY_SERVICE_HEALTH,
     insights.title_versus_comments: insights_sql.TITLES_AGAINST_DISCUSSIONS,
     insights.reply_thread_depths: insights_sql.THREAD_POSITIONS,
     insights.reply_tree_negativity: insights_sql.SUBTREE_NEGATIVITY,

@@ -285,14 +285,18 @@ def _outbox(given: Namespace) -> Table:
 
 
 def _comment_job(spark: SparkSession, given: Namespace, scorer: SentimentScorer) -> ModerationJob:
-    if given.replies and _model_count(given):
-        raise UsageError("give either --replies or a model")
-    if _model_count(given):
-        check = _model_check(spark, given)
-    else:
-        check = toxicity.check_by_replies(given.replies) if given.replies else flag_nothing
     outputs = _outputs(given, _table(given.table, Site(given.output).comments))
-    return comment_moderation(scorer, outputs, check, given.threshold)
+    return comment_moderation(scorer, outputs, _toxicity_check(spark, given), given.threshold)
+
+
+def _toxicity_check(spark: SparkSession, given: Namespace) -> ToxicityCheck:
+    if not given.replies:
+        return _model_check(spark, given) if _model_count(given) else flag_nothing
+    if _model_count(given):
+        raise UsageError("give either --replies or a model")
+    if given.once:
+        return toxicity.check_by_replies(read_as(spark, given.replies, "classifier_replies"))
+    return toxicity.check_by_arriving_replies(given.replies)
 
 
 def _model_count(given: Namespace) -> int:

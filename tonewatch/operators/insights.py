@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.numbers import sign
-from tonewatch.functions.time import MICROS_PER_SECOND, micros_between, utc_day
+from tonewatch.functions.time import HOUR, MICROS_PER_SECOND, micros_between, period_start, utc_day
+from tonewatch.functions.verdicts import best_entry
 from tonewatch.operators.alerts import MOSTLY_NEGATIVE_FROM
 from tonewatch.operators.averages import LATE_AFTER_SECONDS, sent_later_than
 from tonewatch.operators.profiles import shares
 from tonewatch.operators.ranking import top_per_group
-from tonewatch.schemas import COMPOUND, POLARITY, POST_KEY
+from tonewatch.schemas import COMPOUND, POLARITY, POST_KEY, POST_VERSION
 
 # Differences below this are noise from summing floating-point numbers.
 _NOISE = 1e-9
@@ -94,3 +95,44 @@ def lateness_by_topic(comments: DataFrame, allowed_seconds: int = LATE_AFTER_SEC
         F.avg(lag).alias("mean_lag_seconds"),
         F.max(lag).alias("max_lag_seconds"),
     )
+
+
+def outdated_alerts(scored: DataFrame) -> DataFrame:
+    """The comments that raised negative alerts, but are no longer negative in their last version.
+
+    An alert cannot be taken back, so moderators can strike these from their reports.
+    """
+    last = F.max_by(F.struct("subreddit", "sent_at", COMPOUND), F.struct(*POST_VERSION))
+    return (
+        scored.groupBy(*POST_KEY)
+        .agg(
+            last["subreddit"].alias("subreddit"),
+            F.count_if(_is_negative()).alias("n_alerts"),
+            F.min(COMPOUND).alias("lowest_compound"),
+            last[COMPOUND].alias("last_compound"),
+            last["sent_at"].alias("last_sent_at"),
+        )
+        .where((F.col("n_alerts") > 0) & (F.zeroifnull("last_compound") >= 0))
+    )
+
+
+def service_health(messages: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per hour of sending, how the toxicity service coped with the messages.
+
+    A comment without a usable reply passes as not toxic, so an outage shows nowhere else.
+    """
+    usable = best_entry("scores").isNotNull().alias("usable")
+    answers = replies.select("message_id", "replied_at", usable).distinct()
+    latency = micros_between("sent_at", "replied_at") / MICROS_PER_SECOND
+    return (
+        messages.join(answers, "message_id", "left")
+        .groupBy(period_start("sent_at", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.count_if(F.isnull("usable")).alias("n_unanswered"),
+            F.count_if(~F.col("usable")).alias("n_unusable"),
+            (F.count_if("usable") / F.count("*")).alias("checked_share"),
+            F.avg(latency).alias("mean_latency_seconds"),
+            F.max(latency).alias("max_latency_seconds"),
+        )
+    )

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions import sentiment as rules
 from tonewatch.functions.text import WHITE_SPACE
-from tonewatch.operators.sentiment import contrast_weight, in_capitals, normalised, rule_entries
+from tonewatch.operators.sentiment import (
+    in_capitals,
+    normalised,
+    preceding,
+    rule_entries,
+    with_weighted_valence,
+)
 from tonewatch.schemas import COMPOUND, POLARITY, SUBJECTIVITY
 
 # Emphasis by punctuation, from the same paper as the other rule weights.
@@ -75,29 +81,14 @@ def score_raw_text(rows: DataFrame, key: str, text: str, lexicon: DataFrame) ->
     """
     whole = Window.partitionBy(key)
     reading = whole.orderBy("position")
-
-    def earlier(value: Column, farthest: int, nearest: int) -> Column:
-        return F.zeroifnull(F.sum(value).over(reading.rangeBetween(-farthest, -nearest)))
-
-    shouting = F.col("shouted").cast("int") * rules.CAPITALS_BOOST
-    boost = F.col("boost") + F.signum("boost") * shouting
-    emphasis = shouting + sum(
-        weight * earlier(boost, distance, distance)
-        for distance, weight in rules.WEIGHT_BY_DISTANCE.items()
-    )
     turn = F.min(F.when(F.col("token") == rules.CONTRAST_WORD, F.col("position"))).over(whole)
-    in_context = _matched_words(rows, key, text, lexicon).withColumns(
-        {
-            "emphasis": emphasis,
-            "intensity": 1 + earlier(F.col("boost"), 1, 1),
-            "negations": earlier(F.col("negates"), max(rules.WEIGHT_BY_DISTANCE), 1),
-            "contrast": contrast_weight(F.col("position"), turn),
-        }
+    matches = _matched_words(rows, key, text, lexicon).withColumns(
+        {"turn": turn, "intensity": 1 + preceding(F.col("boost"), reading, 1)}
     )
+    boost = F.col("boost") + F.signum("boost") * F.col("shouted").cast("int") * rules.CAPITALS_BOOST
+    in_context = with_weighted_valence(matches, reading, boost)
 
-    valence = F.col("valence") + F.signum("valence") * F.col("emphasis")
-    negated = valence * F.pow(rules.NEGATION_FACTOR, "negations")
-    total = F.zeroifnull(F.sum(negated * F.col("contrast")))
+    total = F.zeroifnull(F.sum("value"))
     polarity = _intensified("polarity") * F.pow(POLARITY_NEGATION, "negations")
     punctuation = F.max("punctuation")
     scores = {

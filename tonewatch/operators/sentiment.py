@@ -1,6 +1,6 @@
 """Score cleaned texts against a lexicon table of any size."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tonewatch.functions import sentiment as rules
@@ -31,10 +31,29 @@ def in_capitals(word: Column) -> Column:
     return (word == F.upper(word)) & (word != F.lower(word))
 
 
-def contrast_weight(position: Column, turn: Column) -> Column:
-    """What follows a text's first "but", at ``turn``, outweighs what precedes it."""
-    before, after = position < turn, position > turn
-    return F.when(before, rules.BEFORE_CONTRAST).when(after, rules.AFTER_CONTRAST).otherwise(1.0)
+def preceding(value: Column, reading: WindowSpec, farthest: int, nearest: int = 1) -> Column:
+    """The sum of ``value`` over the words from ``nearest`` to ``farthest`` positions earlier."""
+    return F.zeroifnull(F.sum(value).over(reading.rangeBetween(-farthest, -nearest)))
+
+
+def with_weighted_valence(matches: DataFrame, reading: WindowSpec, boost: Column) -> DataFrame:
+    """Apply the rules to words joined with their entries, adding ``negations`` and ``value``.
+
+    ``reading`` orders each text's words by ``position``. A word also knows whether it is
+    ``shouted``, and the ``turn``: the position of its text's first "but".
+    """
+    emphasis = F.col("shouted").cast("int") * rules.CAPITALS_BOOST
+    for distance, weight in rules.WEIGHT_BY_DISTANCE.items():
+        emphasis += weight * preceding(boost, reading, distance, distance)
+    before, after = F.col("position") < F.col("turn"), F.col("position") > F.col("turn")
+    value = (
+        (F.col("valence") + F.signum("valence") * F.col("emphasis"))
+        * F.pow(rules.NEGATION_FACTOR, "negations")
+        * F.when(before, rules.BEFORE_CONTRAST).when(after, rules.AFTER_CONTRAST).otherwise(1.0)
+    )
+    negations = preceding(F.col("negates"), reading, max(rules.WEIGHT_BY_DISTANCE))
+    in_context = matches.withColumns({"emphasis": emphasis, "negations": negations})
+    return in_context.withColumn("value", value)
 
 
 def normalised(total: Column) -> Column:
@@ -92,26 +111,13 @@ def _score_by_join(rows: DataFrame, text: Column, entries: DataFrame, name: str)
         )
         .select("_digest", "mixed_case", "turn", F.posexplode("words").alias("position", "word"))
         .join(entries, F.lower("word") == F.col("token"))
+        .withColumn("shouted", F.col("mixed_case") & in_capitals(F.col("word")))
     )
 
-    in_text = Window.partitionBy("_digest").orderBy("position")
-
-    def earlier(column: str, farthest: int, nearest: int) -> Column:
-        return F.coalesce(F.sum(column).over(in_text.rangeBetween(-farthest, -nearest)), F.lit(0))
-
-    shouted = (F.col("mixed_case") & in_capitals(F.col("word"))).cast("int")
-    emphasis = shouted * rules.CAPITALS_BOOST + sum(
-        weight * earlier("boost", distance, distance)
-        for distance, weight in rules.WEIGHT_BY_DISTANCE.items()
-    )
-    value = (
-        (F.col("valence") + F.signum("valence") * emphasis)
-        * F.pow(rules.NEGATION_FACTOR, earlier("negates", max(rules.WEIGHT_BY_DISTANCE), 1))
-        * contrast_weight(F.col("position"), F.col("turn"))
-    )
+    reading = Window.partitionBy("_digest").orderBy("position")
     measures = (normalised(F.sum("value")), F.avg("polarity"), F.avg("subjectivity"))
     scores = (
-        matches.withColumn("value", value)
+        with_weighted_valence(matches, reading, F.col("boost"))
         .groupBy("_digest")
         .agg(_score_struct(*map(F.zeroifnull, measures)).alias(name))
     )

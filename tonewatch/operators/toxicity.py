@@ -48,10 +48,14 @@ def flag_nothing(comments: DataFrame) -> DataFrame:
     return comments.withColumn("is_toxic", F.lit(False))
 
 
-def flag_by_replies(comments: DataFrame, replies: DataFrame) -> DataFrame:
-    """Add the ``is_toxic`` of :func:`with_verdicts`, joining just the ids of the toxic minority."""
-    toxic = replies.where(is_toxic(best_entry("scores"))).select("message_id").distinct()
-    flagged = comments.join(toxic.withColumn("is_toxic", F.lit(True)), "message_id", "left")
+def toxic_message_ids(replies: DataFrame) -> DataFrame:
+    """The ``message_id`` of each message found toxic: all that a job needs of the replies."""
+    return replies.where(is_toxic(best_entry("scores"))).select("message_id").distinct()
+
+
+def flag_by_ids(comments: DataFrame, toxic_ids: DataFrame) -> DataFrame:
+    """Add ``is_toxic``, which holds for the messages among :func:`toxic_message_ids`."""
+    flagged = comments.join(toxic_ids.withColumn("is_toxic", F.lit(True)), "message_id", "left")
     return flagged.withColumn("is_toxic", F.isnotnull("is_toxic"))
 
 

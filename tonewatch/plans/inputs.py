@@ -1,7 +1,7 @@
 """The tables of one data folder, in the forms that queries start from."""
 
 from collections.abc import Collection
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tonewatch.operators.moderation import current_posts, moderate_comments, mod
 from tonewatch.operators.ranking import latest_per_key
 from tonewatch.operators.sentiment import SentimentScorer
 from tonewatch.operators.stop_words import StopWords
-from tonewatch.operators.toxicity import flag_by_replies
+from tonewatch.operators.toxicity import flag_by_ids, toxic_message_ids
 from tonewatch.sources.tables import read_table, table_path
 from tonewatch.sources.topics import FolderTopics
 
@@ -62,10 +62,13 @@ class Inputs:
         """The accepted submission messages."""
         return parse_submissions(self.messages("submission_messages"), only)
 
+    def flag_toxic(self, messages: DataFrame) -> DataFrame:
+        """Add ``is_toxic`` by the folder's classifier replies."""
+        return flag_by_ids(messages, toxic_message_ids(self.table("classifier_replies")))
+
     def moderated_comments(self) -> DataFrame:
         """The row to store for every accepted comment message."""
-        flag_toxic = partial(flag_by_replies, replies=self.table("classifier_replies"))
-        return moderate_comments(self.comments(), self.scorer, flag_toxic)
+        return moderate_comments(self.comments(), self.scorer, self.flag_toxic)
 
     def moderated_submissions(self) -> DataFrame:
         """The row to store for every accepted submission message."""

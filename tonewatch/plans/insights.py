@@ -37,6 +37,20 @@ def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.agreement_table(with_verdicts(scored, inputs.table("classifier_replies")))
 
 
+def outdated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comments whose negative alerts were overtaken by a version that is not negative."""
+    inputs = Inputs(spark, data_dir)
+    scored = score_bodies(inputs.comments(only=["subreddit", "body"]), inputs.scorer)
+    return insights.outdated_alerts(scored)
+
+
+def toxicity_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, how many messages the toxicity service left unchecked, and how slow it was."""
+    inputs = Inputs(spark, data_dir)
+    messages, replies = inputs.table("comment_messages"), inputs.table("classifier_replies")
+    return insights.service_health(messages, replies)
+
+
 def title_versus_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per community, how well a title's sentiment foretells that of its comments."""
     return insights.titles_against_discussions(Inputs(spark, data_dir).stored_submissions())

@@ -48,6 +48,33 @@ SELECT sign(sentiment_score_compound)::INTEGER AS compound_sign,
 FROM moderated_comments WHERE body IS NOT NULL GROUP BY compound_sign, polarity_sign, verdict
 """
 
+OVERTAKEN_ALERTS = f"""
+WITH {shared.STORED_COMMENTS},
+alerted AS (
+    SELECT id, api_timestamp, count(*) AS n_alerts, min(sentiment_score_compound) AS lowest_compound
+    FROM moderated_comments WHERE sentiment_score_compound < 0 GROUP BY ALL
+)
+SELECT id, api_timestamp, subreddit, n_alerts, lowest_compound,
+       sentiment_score_compound AS last_compound, sent_at AS last_sent_at
+FROM alerted JOIN stored_comments USING (id, api_timestamp)
+WHERE last_compound >= 0 OR last_compound IS NULL
+"""
+
+HOURLY_SERVICE_HEALTH = f"""
+WITH {shared.VERDICTS},
+calls AS (
+    SELECT sent_at, verdict, (epoch_us(replied_at) - epoch_us(sent_at)) / 1e6 AS latency
+    FROM comment_messages JOIN verdicts USING (message_id)
+    LEFT JOIN (SELECT DISTINCT message_id, replied_at FROM classifier_replies) USING (message_id)
+)
+SELECT to_timestamp({shared.period_of("sent_at", 3600)}) AS hour_start, count(*) AS n_messages,
+       count(*) - count(latency) AS n_unanswered,
+       count(latency) FILTER (verdict = 'Error') AS n_unusable,
+       1 - (n_unanswered + n_unusable) / n_messages AS checked_share,
+       avg(latency) AS mean_latency_seconds, max(latency) AS max_latency_seconds
+FROM calls GROUP BY hour_start
+"""
+
 TITLES_AGAINST_DISCUSSIONS = f"""
 WITH {shared.STORED_SUBMISSIONS},
 pairs AS (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tonewatch.operators import alerts
 from tonewatch.operators.messages import parse_comments
 from tonewatch.operators.moderation import as_stored_comments, score_bodies
-from tonewatch.operators.toxicity import ToxicityCheck, flag_by_replies
+from tonewatch.operators.toxicity import ToxicityCheck
 from tonewatch.plans.inputs import Inputs
 from tonewatch.schemas import COMPOUND, POST_VERSION
 from tonewatch.sources.store import new_batch
@@ -24,7 +24,7 @@ _BOOKKEEPING = ("uuid", "ingest_timestamp", *POST_VERSION)
 def comment_moderation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the comment topics through moderation, and show the comments table that results."""
     inputs, site = Inputs(spark, data_dir), Site(new_folder(spark, "moderate-comments"))
-    return moderate_comment_log(inputs, site, check_by_replies(inputs.path("classifier_replies")))
+    return moderate_comment_log(inputs, site, check_by_replies(inputs.table("classifier_replies")))
 
 
 def moderate_comment_log(inputs: Inputs, site: Site, flag_toxic: ToxicityCheck) -> DataFrame:
@@ -51,8 +51,7 @@ def negative_comment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_comment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send an alert for every comment message found toxic. Only those are parsed and scored."""
     inputs = Inputs(spark, data_dir)
-    replies = inputs.table("classifier_replies")
-    toxic = flag_by_replies(inputs.messages("comment_messages"), replies).where("is_toxic")
+    toxic = inputs.flag_toxic(inputs.messages("comment_messages")).where("is_toxic")
     comments = as_stored_comments(score_bodies(parse_comments(toxic), inputs.scorer))
     return _send(comments, alerts.toxic_comments(), shown=["id", "author", "subreddit", "body"])
 

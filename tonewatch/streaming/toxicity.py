@@ -12,8 +12,9 @@ from tonewatch.operators.stop_words import StopWords
 from tonewatch.operators.toxicity import (
     ToxicityCheck,
     ToxicityModel,
+    flag_by_ids,
     flag_by_model,
-    flag_by_replies,
+    toxic_message_ids,
 )
 from tonewatch.schemas import COMMENTS
 from tonewatch.sources.folders import exists, make_folder
@@ -21,6 +22,7 @@ from tonewatch.sources.store import LogTable
 from tonewatch.sources.tables import read_as
 from tonewatch.streaming.moderation import ModerationJob, Outputs
 from tonewatch.streaming.runner import Schedule
+from tonewatch.workspace import materialize
 
 _FLAG = {
     "message_id": "bigint",
@@ -31,17 +33,22 @@ _FLAG = {
 }
 
 
-def check_by_replies(path: str) -> ToxicityCheck:
-    """Go by the toxicity service's replies under ``path``.
+def check_by_replies(replies: DataFrame) -> ToxicityCheck:
+    """Go by replies that have all arrived. They are reduced to ids once, for all batches."""
+    toxic_ids = materialize(toxic_message_ids(replies), "toxic-ids")
+    return partial(flag_by_ids, toxic_ids=toxic_ids)
 
-    They are read anew for each batch. The batch's range of message ids reaches the scan, so the
-    replies to earlier batches are skipped.
+
+def check_by_arriving_replies(path: str) -> ToxicityCheck:
+    """Go by the replies that lie under ``path`` when a batch runs.
+
+    The batch's range of message ids reaches the scan, so replies to earlier batches are skipped.
     """
 
     def flag_toxic(comments: DataFrame) -> DataFrame:
         first, last = comments.agg(F.min("message_id"), F.max("message_id")).first()
-        replies = read_as(comments.sparkSession, path, "classifier_replies")
-        return flag_by_replies(comments, replies.where(F.col("message_id").between(first, last)))
+        toxic_ids = toxic_message_ids(read_as(comments.sparkSession, path, "classifier_replies"))
+        return flag_by_ids(comments, toxic_ids.where(F.col("message_id").between(first, last)))
 
     return flag_toxic
 
