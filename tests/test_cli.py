@@ -1,11 +1,12 @@
 """The command line, from arguments to written outputs, on made-up posts."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from tests.builders import EPOCH, alert, comment, deliver, fetch, reply, submission, values
-from tonewatch.cli import build_parser, main, streams
+from tonewatch.cli import batches, build_parser, main, streams
 from tonewatch.sources.store import comments_table
 from tonewatch.sources.topics import FolderTopics
 
@@ -134,3 +135,12 @@ def test_every_stream_explains_itself(capsys):
         with pytest.raises(SystemExit, match="0"):
             build_parser().parse_args([command.name, "--help"])
         assert "--once" in capsys.readouterr().out
+
+
+def test_every_command_and_query_is_documented():
+    def listed(file: str) -> set[str]:
+        text = (Path(__file__).parents[1] / file).read_text(encoding="utf-8")
+        return set(re.findall(r"^\| `(\S+)` \|", text, re.MULTILINE))
+
+    assert listed("docs/queries.md") == set(batches.QUERIES)
+    assert listed("README.md") >= {command.name for command in streams.COMMANDS + batches.COMMANDS}

@@ -108,6 +108,8 @@ class Candidates:
         examples = train.select("text", "class_index").union(every_class)
         featurizer = _fit_featurizer(examples)
         with cached(featurizer.transform(examples).select("_features", "class_index")) as features:
+            # Fill the cache first, or every fit would compute the features for itself.
+            features.count()
             fits = [partial(estimator.fit, features) for estimator in estimators.values()]
             return cls(featurizer, dict(zip(estimators, side_by_side(train.sparkSession, fits))))
 
