@@ -49,6 +49,14 @@ def test_many_authors_and_none(spark):
     assert estimates == [0, pytest.approx(200_000, rel=0.05)]
 
 
+@pytest.mark.parametrize("n_authors", [1000, 3000, 50_000])
+def test_repeats_and_order_do_not_change_an_estimate_of_authors(spark, n_authors):
+    posts = spark.range(n_authors).selectExpr("'busy' AS subreddit", "string(id) AS author")
+    layouts = [posts, posts.coalesce(1), posts.union(posts).repartition(5)]
+    estimates = [values(sketches.distinct_authors(rows), "approx_authors") for rows in layouts]
+    assert estimates[0] == estimates[1] == estimates[2]
+
+
 def test_quantiles_of_each_community(spark, data_dir):
     estimates = records(insights.approx_sentiment_quantiles(spark, data_dir), "subreddit")
     exact = run_sql(insights_sql.SORTED_SCORES, data_dir)

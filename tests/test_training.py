@@ -49,6 +49,22 @@ def test_the_sentiment_model_beats_the_commonest_class(spark, training_dir):
     assert {row["prediction"] for row in rows} == {0, 1, 2}
 
 
+@pytest.mark.parametrize("task", [TOXICITY, SENTIMENT], ids=lambda task: task.name)
+def test_a_flood_of_one_text_does_not_spoil_a_model(spark, training_dir, tmp_path, task):
+    inputs = Inputs(spark, training_dir)
+    corpus = inputs.table(f"{task.name}_corpus")
+    # A made-up bot writes a third of all rows, the same thirty words with a few wrong labels.
+    notice = " ".join(f"bot{number}" for number in range(30))
+    label = (F.col("id") % 10 == 0).cast("int")
+    flood = spark.range(-corpus.count() // 2, 0).select("id", F.lit(notice), label)
+    run = TrainingRun(task, corpus.union(flood), inputs.stop_words, str(tmp_path))
+    rows = records(run.classifier.predict(run.examples))
+    bots = [row for row in rows if row["text"] == notice]
+    assert bots[0]["prediction"] == statistics.mode(row["class_index"] for row in bots)
+    others = [row for row in rows if row["text"] != notice]
+    assert gain_over_baseline(others, "class_index", {"validation", "test", "holdout"}) >= 0.1
+
+
 def test_the_comparison_covers_every_unseen_split(spark, training_dir):
     holdout, *others = records(models.toxicity_model_vs_baseline(spark, training_dir), "split")
     assert [row["split"] for row in others] == ["test", "validation"]
@@ -79,8 +95,9 @@ def test_a_model_learns_only_from_the_train_split(spark, stop_words, tmp_path):
     assert learnt == {word for word, n in in_train.items() if n == 2}
 
 
-def test_the_best_epoch_becomes_the_model(spark, training_dir, tmp_path):
-    run = toxicity_run(spark, training_dir, tmp_path)
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_the_best_epoch_becomes_the_model(spark, training_dir, tmp_path, size):
+    run = toxicity_run(spark, str(Path(training_dir).with_name(size)), tmp_path)
     epochs = records(run.train_by_epoch(), "epoch")
     assert sorted(path.name for path in tmp_path.glob("epochs/*")) == list("12345")
     losses = [row["train_loss"] for row in epochs]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.operators import metrics
 from tonewatch.operators.layout import side_by_side
-from tonewatch.workspace import cached
+from tonewatch.workspace import materialize
 
 TOXIC_CLASS = 1
 
@@ -74,8 +74,16 @@ class TextClassifier:
 
 
 def naive_bayes_candidates() -> dict[str, Estimator]:
-    """Naive Bayes at three strengths of smoothing. Each takes a single pass over the examples."""
-    return {f"smoothing {s}": NaiveBayes(smoothing=s, **_COLUMNS) for s in (0.5, 1.0, 2.0)}
+    """Naive Bayes at two strengths of smoothing. Each takes a single pass over the examples.
+
+    Copies count either in full or damped. In full, a bot's text can make every other word look
+    unlikely in its class.
+    """
+    return {
+        f"{weight} {smoothing}": NaiveBayes(weightCol=weight, smoothing=smoothing, **_COLUMNS)
+        for weight in ("_damped_copies", "_copies")
+        for smoothing in (1.0, 2.0)
+    }
 
 
 def epoch_candidates(n_epochs: int) -> dict[int, Estimator]:
@@ -83,9 +91,10 @@ def epoch_candidates(n_epochs: int) -> dict[int, Estimator]:
 
     An epoch is one step of the optimiser, which takes at least one pass over all examples. MLlib
     cannot resume a fit, but it is deterministic, so a longer fit goes through the very states at
-    which the shorter ones stop.
+    which the shorter ones stop. There is no penalty on the weights, so every step lowers the
+    training loss; choosing the epoch on validation is what guards against overfitting.
     """
-    settings = {"regParam": 0.001, "standardization": False, "tol": 0.0, **_COLUMNS}
+    settings = {"weightCol": "_copies", "tol": 0.0, **_COLUMNS}
     return {n: LogisticRegression(maxIter=n, **settings) for n in range(1, n_epochs + 1)}
 
 
@@ -107,11 +116,10 @@ class Candidates:
         every_class = train.sparkSession.range(0, n_classes, 1, 1).select(F.lit(""), "id")
         examples = train.select("text", "class_index").union(every_class)
         featurizer = _fit_featurizer(examples)
-        with cached(featurizer.transform(examples).select("_features", "class_index")) as features:
-            # Fill the cache first, or every fit would compute the features for itself.
-            features.count()
-            fits = [partial(estimator.fit, features) for estimator in estimators.values()]
-            return cls(featurizer, dict(zip(estimators, side_by_side(train.sparkSession, fits))))
+        weighted = featurizer.transform(_merge_copies(examples, n_classes))
+        features = materialize(weighted.drop("text", "_terms"), "features")
+        fits = [partial(estimator.fit, features) for estimator in estimators.values()]
+        return cls(featurizer, dict(zip(estimators, side_by_side(train.sparkSession, fits))))
 
     def classifier(self, name: str | int) -> TextClassifier:
         """One candidate, ready for use."""
@@ -139,6 +147,23 @@ def _likeliest_class() -> Column:
     return (F.array_position("probabilities", F.array_max("probabilities")) - 1).cast("int")
 
 
+def _merge_copies(examples: DataFrame, n_classes: int) -> DataFrame:
+    """One row per text and class, with its number of ``_copies``.
+
+    The ``_damped_copies`` of a text add up to one plus the logarithm of its copies, and keep the
+    proportions of its labels.
+    """
+    by_class = F.array(*(F.count_if(F.col("class_index") == index) for index in range(n_classes)))
+    damping = (1 + F.log(F.count("*"))) / F.count("*")
+    return (
+        examples.groupBy("text")
+        .agg(by_class.alias("_by_class"), damping.alias("_damping"))
+        .select("text", "_damping", F.posexplode("_by_class").alias("class_index", "_copies"))
+        .where(F.col("_copies") > 0)
+        .withColumn("_damped_copies", F.col("_copies") * F.col("_damping"))
+    )
+
+
 def _fit_featurizer(examples: DataFrame) -> PipelineModel:
     """Find the commonest terms among those that occur in two or more texts.
 

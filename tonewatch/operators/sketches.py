@@ -21,13 +21,13 @@ def distinct_authors(posts: DataFrame) -> DataFrame:
     """Each community's exact number of posts and estimated number of different authors."""
     # The sketch skips empty strings, so it gets the names' hashes.
     author = F.when(F.col("author").isNotNull(), F.xxhash64("author"))
+    sketch = F.hll_sketch_agg(author, _HLL_BITS)
+    # A sketch's own estimate depends on the order of its input; that of a union does not.
+    estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
     return (
         posts.where(F.col("subreddit").isNotNull())
         .groupBy("subreddit")
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(author, _HLL_BITS)).alias("approx_authors"),
-        )
+        .agg(F.count("*").alias("n_messages"), estimate.alias("approx_authors"))
     )
 
 
