@@ -106,6 +106,13 @@ def test_fetches_can_be_published_merged_and_run_through_the_chain(spark, run, s
     assert len(list(Path(site.reports).glob("*/sheet=Comments/*.csv"))) == 1
 
 
+def test_a_query_takes_its_own_options_only(spark, run, tmp_path):
+    run("query newest_averages --data {data} --option k=2 --output {tmp}/newest")
+    assert set(values(spark.read.parquet(f"{tmp_path}/newest"), "recency")) == {1, 2}
+    with pytest.raises(SystemExit, match="2"):
+        run("query newest_averages --data {data} --option colour=red")
+
+
 def test_results_are_printed_without_an_output(run, tmp_path, capsys):
     (tmp_path / "lines.json").write_text('{"id": "from-a-file"}')
     run("load-comments --files {tmp}/lines.json --quarantine {tmp}/broken")

@@ -74,7 +74,8 @@ def test_another_shuffle_seed_changes_the_order_but_not_the_splits(spark, odd_di
     sizes = Counter(values(shuffled, "split"))
     every_place = [(split, place) for split in sorted(sizes) for place in range(sizes[split])]
     assert values(shuffled, "split", "position") == every_place
-    assert values(splits.example_at(shuffled, "test", 3), "split", "position") == [("test", 3)]
+    (fetched,) = records(corpus.shuffle_examples(spark, odd_dir, at=("test", 3)))
+    assert (fetched["split"], fetched["position"]) == ("test", 3) and fetched in records(shuffled)
 
 
 def test_numbering_copes_with_bursts_and_huge_gaps(spark):

@@ -1,11 +1,20 @@
 """The commands that run once: training, dashboards, loading, upkeep and ready-made queries."""
 
 import inspect
+import json
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonewatch.cli.options import FEED, FETCHED, Commands, Option, instant
+from tonewatch.cli.options import (
+    FEED,
+    FETCHED,
+    Commands,
+    Option,
+    UsageError,
+    instant,
+    settings_option,
+)
 from tonewatch.models.training import SENTIMENT, TOXICITY, TrainingRun
 from tonewatch.operators import publishing
 from tonewatch.operators.dashboard import METRICS, PANEL_GROUPS, legend_means, panel_points
@@ -127,11 +136,24 @@ def compact(spark: SparkSession, given: Namespace) -> None:
 @COMMANDS.taking(
     Option("name", "one of: %(choices)s", choices=QUERIES, metavar="NAME"),
     Option("--data", "the folder of input tables", required=True),
+    settings_option("--option", "an option of the query, with a value in JSON or as plain text"),
     _RESULT,
 )
 def query(spark: SparkSession, given: Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
-    _deliver(QUERIES[given.name](spark, given.data), given.output)
+    run, options = QUERIES[given.name], {key: _value(text) for key, text in given.option}
+    try:
+        inspect.signature(run).bind(spark, given.data, **options)
+    except TypeError as error:
+        raise UsageError(f"{given.name} {error}") from error
+    _deliver(run(spark, given.data, **options), given.output)
+
+
+def _value(text: str):
+    try:
+        return json.loads(text)
+    except json.JSONDecodeError:
+        return text
 
 
 def _deliver(result: DataFrame, folder: str | None) -> None:

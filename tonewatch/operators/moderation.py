@@ -82,7 +82,7 @@ def score_joined_discussions(submissions: DataFrame, scorer: SentimentScorer) ->
     """Add ``joined_compound`` and the all-or-nothing ``legacy_rate`` found in older stores.
 
     Those stores cleaned the packed comments once for storage and again for scoring. That
-    destroys the separators, so a whole discussion was judged as a single text.
+    destroys the separators, so a whole discussion was scored as a single text.
     """
     text = clean_stream_text(clean_stream_text(join_comments("comments")))
     return scorer.score(submissions, text).select(

@@ -130,13 +130,17 @@ def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffle_examples(
-    spark: SparkSession, data_dir: str, seed: int = splits.SHUFFLE_SEED
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = splits.SHUFFLE_SEED,
+    at: tuple[str, int] | None = None,
 ) -> DataFrame:
     """The sentiment examples with their position in a random order of each split.
 
-    :func:`tonewatch.operators.splits.example_at` fetches an example by its position.
+    ``at`` names a split and a position, to fetch just the example that stands there.
     """
-    return splits.shuffle_splits(sentiment_stratified_split(spark, data_dir), seed)
+    shuffled = splits.shuffle_splits(sentiment_stratified_split(spark, data_dir), seed)
+    return splits.example_at(shuffled, *at) if at else shuffled
 
 
 def encode_examples(

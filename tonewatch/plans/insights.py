@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.functions.text import clean_training_text, words
+from tonewatch.functions.text import clean_training_text
 from tonewatch.operators import insights, sketches, threads
 from tonewatch.operators.alerts import parse_alerts
 from tonewatch.operators.averages import community_scores
@@ -16,7 +16,7 @@ from tonewatch.schemas import COMPOUND, NEGATIVE_COMMENTS, TOXIC_COMMENTS
 
 
 def late_comment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic, how late and how often repeated comments arrive, to judge a lateness allowance."""
+    """Per topic, how late comments arrive and how often again, for choosing how long to wait."""
     return insights.lateness_by_topic(Inputs(spark, data_dir).comments(only=()))
 
 
@@ -88,10 +88,9 @@ def approx_sentiment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_alert_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words, stop words aside, that dominate each of the two comment alert topics."""
     inputs = Inputs(spark, data_dir)
-    alert_words = (
-        parse_alerts(inputs.messages("alert_messages"), only=["body"])
-        .where(F.col("topic").isin(NEGATIVE_COMMENTS, TOXIC_COMMENTS))
-        .select("topic", F.explode(words(clean_training_text("body"))).alias("word"))
-        .join(inputs.table("stop_words"), "word", "left_anti")
-    )
-    return sketches.dominant_words(alert_words, "topic")
+    on_comments = F.col("topic").isin(NEGATIVE_COMMENTS, TOXIC_COMMENTS)
+    alerts = parse_alerts(inputs.messages("alert_messages").where(on_comments), only=["body"])
+    kept = inputs.stop_words.with_kept_words(alerts, clean_training_text("body"), "words")
+    # For a plain explode, Spark would clean each body twice more to filter out the empty ones.
+    each_word = kept.select("topic", F.explode_outer("words").alias("word")).dropna()
+    return sketches.dominant_words(each_word, "topic")
