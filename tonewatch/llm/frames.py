@@ -28,12 +28,16 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def broadcast_if_short(ids: DataFrame) -> DataFrame:
+    """Stored rows of a few fixed-width columns, marked for broadcast only if there are few of them."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """The documents whose ``doc_id`` is (``semi``) or is not (``anti``) among the stored ``ids``.
 
     A short list is broadcast, so that no text moves. A long one is joined by a shuffle.
     """
-    ids = ids.select("doc_id")
-    side = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
     listed = spare_name(docs, "listed")
-    return docs.join(side.toDF(listed), F.col("doc_id") == F.col(listed), how)
+    ids = broadcast_if_short(ids.select(F.col("doc_id").alias(listed)))
+    return docs.join(ids, F.col("doc_id") == F.col(listed), how)

@@ -8,6 +8,7 @@ This gives the matches of the usual pattern, from comparisons of neighbouring by
 import re
 import sys
 from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 # Unicode's White_Space property.
 _WHITE_SPACE = r"[\t-\r\x{85}\p{Z}]"
 _MAX_CHARACTER_BYTES = 4
+_NEVER = rb"(?!)"
 
 
 class Pretokenizer:
@@ -27,7 +29,8 @@ class Pretokenizer:
 
     def __init__(self, special: Iterable[bytes]):
         self._classes = _code_point_classes()
-        self._special = b"|".join(map(re.escape, sorted(special, key=len, reverse=True)))
+        longest_first = sorted(special, key=len, reverse=True)
+        self._special = re.compile(b"|".join(map(re.escape, longest_first)) or _NEVER)
 
     def word_offsets(self, texts: Texts) -> np.ndarray:
         """Where each word begins in ``texts.data``, and where the last one ends."""
@@ -45,8 +48,12 @@ class Pretokenizer:
         return np.flatnonzero(begins)
 
     def _special_spans(self, texts: Texts) -> np.ndarray:
-        matches = re.finditer(self._special, texts.data) if self._special else ()
-        return np.array([match.span() for match in matches], np.int64).reshape(-1, 2).T
+        spans = [
+            match.span()
+            for start, end in pairwise(texts.offsets.tolist())
+            for match in self._special.finditer(texts.data, start, end)
+        ]
+        return np.array(spans, np.int64).reshape(-1, 2).T
 
     def _byte_classes(self, texts: Texts) -> np.ndarray:
         """The class of the character that each byte belongs to."""

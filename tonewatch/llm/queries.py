@@ -8,23 +8,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.llm.bpe import BytePairTokenizer, encode_and_decode
+from tonewatch.llm.credential_formats import made_up_credentials
 from tonewatch.llm.decontamination import mark_contamination
 from tonewatch.llm.language import fit_language_filters, identify_languages
 from tonewatch.llm.line_dedup import drop_repeated_lines
+from tonewatch.llm.near_dedup import near_duplicate_groups
 from tonewatch.llm.quality import resample
+from tonewatch.llm.search import quantize, top_inner_products
+from tonewatch.llm.secret_scan import RULES, find_secrets, learn_formats, rule_credentials
 from tonewatch.llm.tables import read_table
 
 LANGUAGE_FOLDS = 5
+VECTOR_SCALE, QUERY_EVERY, NEIGHBOURS = 64, 20, 20
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of their decoded text."""
-    docs = read_table(spark, data_dir, "documents")
+    return tokenized(read_table(spark, data_dir, "documents"), tokenizer).drop("token_ids")
+
+
+def tokenized(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """The columns of :func:`token_round_trip` for any documents, and their ``token_ids``."""
     return encode_and_decode(docs, BytePairTokenizer.from_file(tokenizer)).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         _list_digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),
         _digest("decoded").alias("decoded_sha256"),
+        "token_ids",
     )
 
 
@@ -41,6 +51,40 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest quantised inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding", VECTOR_SCALE).alias("vector"))
+    return top_inner_products(vectors, F.col("vec_id") % QUERY_EVERY == 0, NEIGHBOURS)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, by the rules and by learned formats.
+
+    The formats are learned from what the rules find in the corpus, and from well-known layouts.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    formats = learn_formats(rule_credentials(docs).union(made_up_credentials(spark)), docs)
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    def written(spans: Column | str) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+
+    return find_secrets(docs, formats).select(
+        "doc_id",
+        *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in RULES),
+        _list_digest(written(of_kinds(*RULES))).alias("base_sha256"),
+        F.array_join(written("secrets"), ",").alias("spans"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one that the group keeps."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight, and whether the sample of good documents keeps it."""
     return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
