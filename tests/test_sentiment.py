@@ -109,6 +109,11 @@ def test_raw_text_rules(spark):
         "good?????": GOOD + 0.96,
         "plain!!!": 0,
         "fine :)": 2.0,
+        "good:)": GOOD + 2.0,
+        ":)good": 2.0 + GOOD,
+        "bad...bad": 2 * BAD,
+        "not,good": GOOD,
+        "good/bad": GOOD + BAD,
         "isn't good": GOOD * -0.74,
         "isn’t\xa0good": GOOD * -0.74,
         "it is not. good": GOOD,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions import sentiment as rules
 from tonewatch.functions.text import WHITE_SPACE
+from tonewatch.operators.lookup import look_up
 from tonewatch.operators.sentiment import (
     in_capitals,
     normalised,
@@ -69,6 +70,11 @@ _PHRASES = "|".join(phrase for phrase in (*IDIOMS, *PHRASE_KINDS) if " " in phra
 _LETTER = r"[\p{L}\p{N}]"
 _WORD = rf"{_LETTER}[^ ]*{_LETTER}"
 _PIECE = rf"(?=[^ ])(?:[^\p{{L}}\p{{N}} ]++(?={_WORD}))?((?i:{_PHRASES})\b|{_WORD}|[^ ]+)[^ ]*"
+# Signs that stick to a word, as in "bad...bad" or "good:)". Hyphens and apostrophes belong to it.
+_EMOTICON = r"[:;=][-'^]?(?:[()\[\]/|*]|[DPp]\b)|</?3\b"
+_STUCK_AFTER_WORD = rf"(?<={_LETTER}{{2}})(?:{_EMOTICON})"
+_SIGNS = r"[^\p{L}\p{N}\p{M}\s'_-]++"
+_STUCK_BEFORE_WORD = rf"(?:(?<={_LETTER}){_SIGNS}|{_EMOTICON})(?={_LETTER}{{2}})"
 _CLAUSE_END = r"(?<![.!?,;])[.!?,;]++(?= |$)|\n"
 # Clauses lie this far apart in a text's positions, so that no rule reaches from one to the next.
 _CLAUSE_STRIDE = 2**32
@@ -106,13 +112,15 @@ def _matched_words(rows: DataFrame, key: str, text: str, lexicon: DataFrame) ->
     """The words that matter, with their entries. Every text keeps at least its first row."""
     unlinked = F.regexp_replace(text, f"https?://[^{WHITE_SPACE}]+", " ")
     spaced = F.regexp_replace(unlinked, rf"[{WHITE_SPACE}&&[^\n]]+", " ")
+    straight = F.replace(spaced, F.lit("\u2019"), F.lit("'"))
+    apart = F.regexp_replace(straight, _STUCK_AFTER_WORD, " $0")
     plain = F.col("plain")
     lowered = F.lower("piece")
     token = F.when(lowered.endswith(_CONTRACTION), _CONTRACTION).otherwise(lowered)
     position = F.col("clause_no").cast("bigint") * _CLAUSE_STRIDE + F.zeroifnull("piece_no")
     matters = F.col("negates").isNotNull() | (F.col("token") == rules.CONTRAST_WORD)
-    return (
-        rows.select(key, F.replace(spaced, F.lit("\u2019"), F.lit("'")).alias("plain"))
+    each_word = (
+        rows.select(key, F.regexp_replace(apart, _STUCK_BEFORE_WORD, "$0 ").alias("plain"))
         .select(
             key,
             F.split(plain, _CLAUSE_END).alias("clauses"),
@@ -123,7 +131,10 @@ def _matched_words(rows: DataFrame, key: str, text: str, lexicon: DataFrame) ->
         .withColumn("pieces", F.regexp_extract_all("clause", F.lit(_PIECE), 1))
         .select("*", F.posexplode_outer("pieces").alias("piece_no", "piece"))
         .withColumns({"token": token, "position": F.zeroifnull(position)})
-        .join(_entries(lexicon), "token", "left")
+        .drop("clauses", "clause", "pieces")
+    )
+    return (
+        look_up(each_word, _entries(lexicon), ["token"])
         .where(matters | (F.col("position") == 0))
         .withColumn("shouted", F.col("mixed_case") & in_capitals(F.col("piece")))
     )

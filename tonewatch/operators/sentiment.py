@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tonewatch.functions import sentiment as rules
 from tonewatch.functions.numbers import nan_to_null
 from tonewatch.functions.text import words
+from tonewatch.operators.lookup import look_up, occurrence_key
 from tonewatch.schemas import SCORES
 
 # A lexicon of this many entries takes about 10 MB on every executor.
@@ -70,8 +71,8 @@ class SentimentScorer:
     scores 0, and a null text null.
 
     A lexicon of up to ``max_shipped`` entries travels with the tasks, and scoring is a plain
-    projection. A larger one is joined with the words instead. That shuffles, so a stream can use
-    it only inside ``foreachBatch``.
+    projection. A larger one is joined with the words instead. That shuffles, which is why
+    streams are scored batch by batch, inside ``foreachBatch``.
     """
 
     def __init__(self, lexicon: DataFrame, max_shipped: int = MAX_SHIPPED_ENTRIES):
@@ -96,21 +97,19 @@ class SentimentScorer:
 
 
 def _score_by_join(rows: DataFrame, text: Column, entries: DataFrame, name: str) -> DataFrame:
-    """Score every distinct text once. A window never holds more than the words of one text."""
-    if rows.isStreaming:
-        raise ValueError("the lexicon is too large to ship; score this stream in foreachBatch")
-    keyed = rows.withColumn("_text", text).withColumn("_digest", F.sha2("_text", 256))
+    """Score the texts word by word. A window never holds more than the words of one text."""
+    keyed = rows.withColumn("_text", text).withColumn("_digest", occurrence_key(rows, "_text"))
     texts = keyed.select("_digest", "_text").distinct().withColumn("words", words("_text"))
     turn = F.array_position(words(F.lower("_text")), rules.CONTRAST_WORD)
+    each_word = texts.select(
+        "_digest",
+        "words",
+        F.exists("words", lambda word: ~in_capitals(word)).alias("mixed_case"),
+        (F.nullif(turn, F.lit(0)) - 1).alias("turn"),
+    ).select("_digest", "mixed_case", "turn", F.posexplode("words").alias("position", "word"))
     matches = (
-        texts.select(
-            "_digest",
-            "words",
-            F.exists("words", lambda word: ~in_capitals(word)).alias("mixed_case"),
-            (F.nullif(turn, F.lit(0)) - 1).alias("turn"),
-        )
-        .select("_digest", "mixed_case", "turn", F.posexplode("words").alias("position", "word"))
-        .join(entries, F.lower("word") == F.col("token"))
+        look_up(each_word.withColumn("token", F.lower("word")), entries, ["token"])
+        .where(F.col("boost").isNotNull())
         .withColumn("shouted", F.col("mixed_case") & in_capitals(F.col("word")))
     )
 
@@ -136,7 +135,8 @@ def _score_struct(*scores: Column) -> Column:
 def _score_lists_by_join(
     rows: DataFrame, texts: Column, entries: DataFrame, name: str
 ) -> DataFrame:
-    keyed = rows.withColumn("_texts", texts).withColumn("_list", F.sha2(F.to_json("_texts"), 256))
+    key = occurrence_key(rows, F.to_json("_texts"))
+    keyed = rows.withColumn("_texts", texts).withColumn("_list", key)
     elements = (
         keyed.select("_list", "_texts")
         .dropDuplicates(["_list"])

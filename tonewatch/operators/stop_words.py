@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.text import clean_training_text, words
+from tonewatch.operators.lookup import look_up, occurrence_key
 
 MAX_INLINE_WORDS = 5_000
 
@@ -12,7 +13,7 @@ class StopWords:
     """Removes the words of a table's ``word`` column from cleaned texts.
 
     A list of up to ``max_inline`` words becomes a set inside the plan, which needs no shuffle and
-    works on streams. A longer one is anti-joined with the texts' words.
+    works on streams. A longer one is joined with the texts' words.
     """
 
     def __init__(self, table: DataFrame, max_inline: int = MAX_INLINE_WORDS):
@@ -32,13 +33,14 @@ class StopWords:
         return kept.withColumn("text", F.array_join("text", " "))
 
     def _kept_by_join(self, rows: DataFrame, cleaned: Column, name: str) -> DataFrame:
-        keyed = rows.withColumn("_text", cleaned).withColumn("_digest", F.sha2("_text", 256))
+        key = occurrence_key(rows, "_text")
+        keyed = rows.withColumn("_text", cleaned).withColumn("_digest", key)
+        texts = keyed.select("_digest", "_text").distinct()
+        each_word = texts.select("_digest", F.posexplode(words("_text")).alias("position", "word"))
         in_order = F.array_sort(F.collect_list(F.struct("position", "word")))["word"]
         kept = (
-            keyed.select("_digest", "_text")
-            .distinct()
-            .select("_digest", F.posexplode(words("_text")).alias("position", "word"))
-            .join(self.table, "word", "left_anti")
+            look_up(each_word, self.table.distinct().withColumn("stops", F.lit(True)), ["word"])
+            .where(F.col("stops").isNull())
             .groupBy("_digest")
             .agg(in_order.alias(name))
         )

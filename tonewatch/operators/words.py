@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewatch.functions.text import clean_stream_text, clean_training_text, is_number, words
+from tonewatch.operators.lookup import look_up
 from tonewatch.operators.ranking import top_per_group
 from tonewatch.workspace import materialize
 
@@ -60,16 +61,15 @@ def cloud_terms(
     occurrences are taken away from both words.
     """
     pairs = materialize(_fold_plurals(_neighbour_counts(cleaned, stop_words)), "word-pairs")
-    singles = pairs.groupBy("corpus", "word").agg(F.sum("n").alias("n_word"))
-    totals = pairs.groupBy("corpus").agg(F.sum("n").alias("n_all"))
+    singles = materialize(pairs.groupBy("corpus", "word").agg(F.sum("n").alias("n_word")), "words")
+    one_per_corpus = F.broadcast(singles.groupBy("corpus").agg(F.sum("n_word").alias("n_all")))
     both, first, second, total = (
         F.col(name).cast("double") for name in ("n", "n_word", "n_next", "n_all")
     )
+    with_first = look_up(pairs.where(F.col("word") != F.col("next")), singles, ["corpus", "word"])
     phrases = (
-        pairs.where(F.col("word") != F.col("next"))
-        .join(singles, ["corpus", "word"])
-        .join(singles.toDF("corpus", "next", "n_next"), ["corpus", "next"])
-        .join(totals, "corpus")
+        look_up(with_first, singles.toDF("corpus", "next", "n_next"), ["corpus", "next"])
+        .join(one_per_corpus, "corpus")
         .where(both * total > first * second)
         .where(_log_likelihood_ratio(both, first, second, total) > threshold)
     )
