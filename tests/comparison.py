@@ -1,6 +1,7 @@
 """Compare a query's result with that of a SQL statement in DuckDB."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -9,11 +10,11 @@ import pyarrow as pa
 from tonewatch.sources.tables import TABLES, table_path
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = TABLES) -> pa.Table:
     """Run a statement over the tables of a data folder."""
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
-        for table in TABLES:
+        for table in tables:
             path = table_path(data_dir, table)
             if Path(path).exists():
                 files = f"{path}/*.parquet" if Path(path).is_dir() else path
