@@ -63,11 +63,32 @@ def test_reports_take_their_period(run, site, inbox):
     assert Path(site.reports, f"report_epoch={EPOCH + 60}", "sheet=Comments").is_dir()
 
 
-def test_a_replay_can_go_to_the_console(run, site, inbox, capsys):
-    deliver(inbox.path, [comment(1, "long " * 100)])
+def test_a_replay_on_the_console_is_still_written_in_full(spark, run, site, inbox, capsys):
+    deliver(inbox.path, [comment(number, "long " * 100) for number in range(30)])
     run("replay --topic Subreddit_Comments_cats --console " + ONCE)
     assert "long " * 100 in capsys.readouterr().out
-    assert [path.name for path in Path(site.root).iterdir()] == ["progress"]
+    assert spark.read.parquet(f"{site.root}/replayed").count() == 30
+
+
+def test_alerts_and_single_uuids_are_traced(spark, run, site, inbox, tmp_path):
+    deliver(inbox.path, [comment(1, "bad"), comment(2, "good", id="c1"), comment(3)])
+    run("moderate-comments --lexicon {lexicon} " + ONCE)
+    (key,) = values(site.alerts.read(spark), "alert_key")
+    trace = "trace --comments {site}/comments --submissions {site}/submissions"
+    run(trace + " --alerts {site}/topics/alerts --output {tmp}/all")
+    run(trace + " --output {tmp}/one --uuids " + key)
+    for result in ("all", "one"):
+        assert values(spark.read.parquet(f"{tmp_path}/{result}"), "uuid", "text") == [(key, "good")]
+
+
+def test_only_the_first_start_skips_the_backlog(spark, run, site, inbox):
+    both = "--comments {inbox} --submissions {inbox} --output {site} --once"
+    for number in (1, 2):
+        deliver(inbox.path, [comment(number, sent=number), submission(10 + number, sent=number)])
+        run(f"intake --from-latest --tolerate-loss {both}")
+    assert values(spark.read.parquet(f"{site.root}/intake/comments/parsed"), "message_id") == [2]
+    run("live-discussions --from-latest --lexicon {lexicon} " + both)
+    assert values(spark.read.parquet(f"{site.root}/discussions"), "id") == ["s12"]
 
 
 @pytest.mark.parametrize(

@@ -20,7 +20,7 @@ from tests.builders import (
     submission,
     values,
 )
-from tests.comparison import run_sql
+from tests.comparison import assert_same_table, run_sql
 from tests.crashes import CrashAfterWriting, expect_crash
 from tonewatch import schemas
 from tonewatch.operators.alerts import parse_alerts
@@ -29,13 +29,17 @@ from tonewatch.plans.moderation_sql import (
     NEGATIVE_COMMENT_ROWS,
     NEGATIVE_SUBMISSION_ROWS,
     TOXIC_COMMENT_ROWS,
+    TRACED_ALERTS,
 )
 from tonewatch.schemas import NEGATIVE_COMMENTS, NEGATIVE_SUBMISSIONS, TOXIC_COMMENTS
 from tonewatch.sources.topics import FolderTopics
 from tonewatch.streaming.applications import reconcile, run_comment_application, run_whole_chain
-from tonewatch.streaming.moderation import comment_moderation, submission_moderation
+from tonewatch.streaming.moderation import (
+    comment_moderation,
+    comment_moderation_by_replies,
+    submission_moderation,
+)
 from tonewatch.streaming.runner import await_all
-from tonewatch.streaming.toxicity import check_by_arriving_replies
 
 BROKEN = message(99, "Subreddit_Comments_cats", '{"id": "cut off on purpose')
 
@@ -70,7 +74,7 @@ def test_a_crash_between_outputs_loses_and_doubles_nothing(spark, scorer, site,
     outputs = site.outputs(site.comments)
 
     def run(outputs):
-        job = comment_moderation(scorer, outputs, check_by_arriving_replies(replies))
+        job = comment_moderation_by_replies(scorer, outputs, replies)
         job.start(spark, inbox, site.schedule()).awaitTermination()
 
     deliver(inbox.path, [comment(1, "bad!", sent=5), comment(2, "bad", sent=5), BROKEN])
@@ -89,6 +93,42 @@ def test_a_crash_between_outputs_loses_and_doubles_nothing(spark, scorer, site,
     assert values(site.quarantine.read(spark), "message_id", "reason") == [(99, "not_an_object")]
 
 
+def test_replies_count_before_with_and_after_their_comment(spark, scorer, site, inbox, tmp_path):
+    def run(comments, answers, table=site.comments):
+        deliver(inbox.path, comments)
+        replies = deliver(tmp_path / "replies", answers, "classifier_replies")
+        job = comment_moderation_by_replies(scorer, site.outputs(table), replies)
+        stream = job.start(spark, inbox, site.schedule())
+        stream.awaitTermination()
+        return job, stream
+
+    early, punctual, late, replaced, edit, harmless = 1, 2, 2**40, 4, 5, 6
+    first = [comment(number, "bad") for number in (punctual, late, replaced, harmless)]
+    run([*first, BROKEN], [reply(early), reply(punctual)])
+    second = [comment(early, "bad"), comment(edit, "good", sent=1, id=f"c{replaced}")]
+    answers = [reply(late), reply(late), reply(replaced), reply(harmless, 0.1), reply(99)]
+    with expect_crash():
+        run(second, answers, CrashAfterWriting(site.comments))
+    job, stream = run([], [reply(edit, 0.1)])
+
+    flags = dict(values(site.comments.read(spark), "message_id", "is_toxic"))
+    assert flags == {early: True, punctual: True, late: True, edit: False, harmless: False}
+    assert values(site.alerts.read(spark), "topic", "message_id") == [
+        *((NEGATIVE_COMMENTS, number) for number in (early, punctual, replaced, harmless, late)),
+        *((TOXIC_COMMENTS, number) for number in (early, punctual, replaced, late)),
+    ]
+    assert site.quarantine.read(spark).count() == 1
+    assert job.score_log(site.schedule()).read(spark).count() == 6
+    # The last batch read only its own reply, and every pair has left the state.
+    assert stream.lastProgress.numInputRows == 1
+    assert stream.lastProgress.stateOperators[0].numRowsRemoved == 1
+
+
+def test_every_alert_is_traced_to_its_posts_current_row(spark, data_dir):
+    traced = moderation.alert_trace_job(spark, data_dir).toArrow()
+    assert_same_table(traced.drop_columns("uuid"), run_sql(TRACED_ALERTS, data_dir))
+
+
 def test_a_redone_alert_has_the_stamps_of_the_row_stored_before(spark, scorer, site, inbox):
     deliver(inbox.path, [comment(1, "bad")])
     with expect_crash():
@@ -127,11 +167,11 @@ def test_the_application_ends_when_a_stream_fails_and_then_resumes(spark, scorer
     job.start(spark, inbox, site.schedule()).awaitTermination()
     with expect_crash():
         crashing = CrashAfterWriting(site.averages)
-        run_comment_application(spark, inbox, job, scorer, crashing, site.schedule("1 second"))
+        run_comment_application(spark, inbox, job, crashing, site.schedule("1 second"))
     assert spark.streams.active == []
 
     deliver(inbox.path, [comment(3, "plain")])
-    run_comment_application(spark, inbox, job, scorer, site.averages, site.schedule())
+    run_comment_application(spark, inbox, job, site.averages, site.schedule())
     outputs = reconcile(spark, site)
     expected = [("cats", 2, 1, 0, pytest.approx(-0.5423 / 2)), (None, 1, 1, 0, None)]
     assert values(outputs, *outputs.columns) == expected

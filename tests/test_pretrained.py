@@ -8,7 +8,8 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.builders import comment, deliver, values
 from tests.crashes import CrashAfterWriting, expect_crash
-from tonewatch.models.pretrained import RemoteToxicityModel, score_windows
+from tests.tiny_model import export_tiny_model
+from tonewatch.models.pretrained import OnnxToxicityModel, RemoteToxicityModel, score_windows
 from tonewatch.streaming.toxicity import check_by_model, flag_table, toxicity_flagging
 
 
@@ -73,3 +74,12 @@ def test_a_long_text_is_read_to_its_end(tokenizer):
 def test_a_failed_call_leaves_the_other_texts_their_scores(tokenizer):
     scores = score_windows(["fails", "idiot", "calm"], tokenizer, classify)
     assert list(np.isnan(scores)) == [True, False, False]
+
+
+def test_an_onnx_model_finds_a_made_up_insult_at_the_end_of_a_long_text(spark, tmp_path):
+    texts = ["calm " * 2000, "calm " * 2000 + "idiot", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    model = OnnxToxicityModel(spark, export_tiny_model(tmp_path), max_tokens=64)
+    low, high = (pytest.approx(score, abs=1e-3) for score in (0.119, 0.953))
+    scores = values(model.with_toxic_score(rows), "n", "toxic_score")
+    assert scores == list(enumerate([low, high, low, None]))

@@ -78,11 +78,33 @@ def test_kafka_subscriptions_match_whole_topic_names():
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribePattern": "Subreddit_Comments_.*",
         "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": str(topics.MAX_BATCH_MESSAGES),
     }
     by_name = cluster.reader_options(topics.Subscription(names=ALERT_TOPICS))
     assert by_name["subscribe"].split(",") == list(ALERT_TOPICS)
 
 
+def test_kafka_starts_at_the_beginning_and_fails_on_loss_unless_told_otherwise(spark):
+    cluster, wanted = topics.open_topics("kafka://broker.example:9092"), topics.Subscription("x")
+    strict = cluster.reader_options(wanted)
+    assert strict["startingOffsets"] == "earliest" and "failOnDataLoss" not in strict
+    lenient = cluster.from_latest(spark, "unused").tolerating_loss().reader_options(wanted)
+    assert lenient == {**strict, "startingOffsets": "latest", "failOnDataLoss": "false"}
+
+
+def test_batches_stay_bounded_whatever_other_options_are_given(spark, site, inbox, monkeypatch):
+    monkeypatch.setattr(topics, "MAX_BATCH_BYTES", 1)
+    for number in (1, 2):
+        deliver(inbox.path, [comment(number)])
+    source, sizes = topics.open_topics(inbox.path, {"maxFileAge": "30d"}), []
+    messages = source.read_stream(spark, topics.Subscription())
+    stream = site.schedule().start_batches(
+        "sizes", messages, lambda rows, _: sizes.append(rows.count())
+    )
+    stream.awaitTermination()
+    assert sizes == [1, 1]
+
+
 def test_messages_survive_the_form_of_kafka_records(spark):
     sent = frame(spark, "alert_messages", [alert(1, uuid="u1", body="好"), alert(2)])
     place = {"partition": F.lit(0), "offset": F.length("value"), "timestamp": F.now()}

@@ -45,10 +45,12 @@ STATEMENTS = {
     moderation.union_alert_topics: moderation_sql.TYPED_ALERTS,
     moderation.stream_alert_digest: moderation_sql.ALERT_DIGESTS,
     moderation.stream_reply_matching: moderation_sql.TIMELY_VERDICTS,
+    moderation.live_discussion_job: moderation_sql.LIVE_DISCUSSIONS,
     moderation.source_to_report: moderation_sql.SHEETS_FROM_FETCHED_POSTS,
     averages.community_sentiment_avg: averages_sql.COMMUNITY_MEANS,
     averages.community_average_job: averages_sql.LAST_RUNNING_MEANS,
     averages.running_average_history: averages_sql.RUNNING_MEANS_BY_PERIOD,
+    averages.comments_to_dashboard: averages_sql.PANELS_OF_RUNNING_MEANS,
     averages.stream_window_averages: averages_sql.CLOSED_WINDOW_MEANS,
     averages.stream_event_time_averages: averages_sql.HOURLY_MEANS,
     averages.stream_trailing_negative_share: averages_sql.TRAILING_NEGATIVE_SHARES,

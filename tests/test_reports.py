@@ -5,21 +5,25 @@ import email
 import email.policy
 import io
 import json
+import re
+import time
 import uuid
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from pathlib import Path
 from types import SimpleNamespace
 
-from tests.builders import EPOCH, alert, deliver, frame, message, records, values
+import pytest
+
+from tests.builders import EPOCH, alert, deliver, message, records, values
 from tests.comparison import run_sql
-from tonewatch.operators.alerts import parse_alerts, report_lines
-from tonewatch.operators.mails import report_mails
+from tests.crashes import CrashAfterWriting
 from tonewatch.plans import moderation, moderation_sql
 from tonewatch.schemas import NEGATIVE_SUBMISSIONS, REPORT_LINE, TOXIC_COMMENTS
 from tonewatch.sources.mail import MailServer
-from tonewatch.streaming.reports import read_reports, start_mails, start_reports
-from tonewatch.streaming.runner import await_all
+from tonewatch.streaming.mailing import MailJob, outbox_table
+from tonewatch.streaming.reports import ReportJob, read_reports
 
 AWKWARD = ' "quoted", back\\slash\r\nand 好 '
 
@@ -28,13 +32,24 @@ def csv_rows(content: str) -> list[dict]:
     return list(csv.DictReader(io.StringIO(content, newline="")))
 
 
+@pytest.fixture
+def reports(site):
+    return ReportJob(site.reports, site.quarantine, site.schedule())
+
+
+@pytest.fixture
+def outbox(site):
+    return outbox_table(f"{site.root}/outbox")
+
+
 def test_reports_have_a_sheet_per_topic_and_survive_a_restart(spark, site, inbox):
     for alerts in (
         [alert(1, body=AWKWARD), alert(2, TOXIC_COMMENTS, 59), message(3, TOXIC_COMMENTS, "{")],
         [alert(4, NEGATIVE_SUBMISSIONS, 60), alert(5, sent=1, body=""), alert(6, "Stray")],
     ):
         deliver(inbox.path, alerts)
-        await_all(start_reports(spark, inbox, site.reports, site.quarantine, site.schedule(), 60))
+        job = ReportJob(site.reports, site.quarantine, site.schedule(), 60)
+        job.start(spark, inbox).awaitTermination()
 
     lines = values(read_reports(spark, site.reports), "message_id", "report_epoch", "sheet", "body")
     assert lines == [
@@ -65,18 +80,52 @@ def test_mails_hold_every_line_of_every_report(spark, data_dir):
     )
 
 
-def test_a_large_report_is_announced_instead_of_attached(spark):
-    body = "x" * 600
-    alerts = [alert(1, body=body), alert(2, TOXIC_COMMENTS, body=body), alert(3, sent=180)]
-    lines = report_lines(parse_alerts(frame(spark, "alert_messages", alerts)))
-    large, small = records(report_mails(lines, "/reports", max_attached_bytes=1000), "report_epoch")
-    assert large["subject"] == "Moderation alerts until 2024-03-09 00:03:00 UTC: 2"
-    assert large["text"].startswith("Submissions: 0\nComments: 1\nToxic_Comments: 1")
-    assert f"/reports/report_epoch={EPOCH + 180}" in large["text"]
-    assert (len(large["attachments"]), len(small["attachments"])) == (0, 1)
-
+def test_every_line_of_a_large_report_lies_where_its_mail_says(spark, inbox, reports, outbox):
+    flood = [alert(number, body="x" * 1000) for number in range(7500)]
+    deliver(inbox.path, [*flood, alert(7500, TOXIC_COMMENTS), alert(7501, sent=180)])
+    MailJob(reports, outbox).run(spark, inbox)
 
-def test_mails_reach_the_server_with_their_sheets(spark, site, inbox, tmp_path):
+    large, small = records(outbox.read(spark), "report_epoch")
+    assert large["subject"] == "Moderation alerts until 2024-03-09 00:03:00 UTC: 7501"
+    assert large["text"].startswith("Submissions: 0\nComments: 7500\nToxic_Comments: 1")
+    assert (len(large["attachments"]), len(small["attachments"])) == (0, 1)
+    for mail, numbers in ((large, range(7501)), (small, [7501])):
+        sheets = Path(re.search("lies in (.*)", mail["text"])[1]).glob("*/*.csv")
+        lines = [line for sheet in sheets for line in csv_rows(sheet.read_text())]
+        assert sorted(int(line["message_id"]) for line in lines) == list(numbers)
+
+
+def test_two_batches_make_one_mail_and_a_late_alert_a_supplement(spark, inbox, reports, outbox):
+    still_open = alert(9, sent=time.time() - EPOCH + 3600)
+    deliver(inbox.path, [alert(1, sent=1), still_open])
+    deliver(inbox.path, [alert(2, sent=2)])
+    with pytest.raises(RuntimeError, match="crash"):
+        MailJob(reports, CrashAfterWriting(outbox)).run(spark, inbox)
+    deliver(inbox.path, [alert(3, sent=3)])
+    for _ in range(2):
+        MailJob(reports, outbox).run(spark, inbox)
+    subjects = [subject.partition("UTC: ")[2] for subject in values(outbox.read(spark), "subject")]
+    assert subjects == ["2", "3 (supplement: 1 new)"]
+
+
+def test_a_running_job_mails_the_last_report_without_further_alerts(spark, site, inbox, outbox):
+    deliver(inbox.path, [alert(1)])
+    job = MailJob(ReportJob(site.reports, site.quarantine, site.schedule("1 second"), 1), outbox)
+    deadline = time.monotonic() + 120
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job.run, spark, inbox)
+        try:
+            while not list(Path(outbox.path).glob("batch=*")):
+                assert time.monotonic() < deadline and not running.done()
+                time.sleep(0.2)
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+        running.result()
+    assert values(outbox.read(spark), "n_alerts") == [1]
+
+
+def test_mails_reach_the_server_with_their_sheets(spark, inbox, reports, tmp_path):
     def connect(host, port):
         def login(*credentials):
             (tmp_path / "login.json").write_text(json.dumps([host, port, *credentials]))
@@ -89,7 +138,7 @@ def test_mails_reach_the_server_with_their_sheets(spark, site, inbox, tmp_path):
     recipients = ["a@forum.example", "b@forum.example"]
     server = MailServer("mail.example", "bot@forum.example", recipients, "made-up", connect=connect)
     deliver(inbox.path, [alert(1, body=AWKWARD)])
-    start_mails(spark, inbox, site.reports, server, site.schedule()).awaitTermination()
+    MailJob(reports, server).run(spark, inbox)
 
     login = json.loads((tmp_path / "login.json").read_text())
     assert login == ["mail.example", 465, "bot@forum.example", "made-up"]

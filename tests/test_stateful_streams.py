@@ -5,11 +5,15 @@ from collections.abc import Callable
 import pytest
 
 from tests.builders import EPOCH, alert, at, comment, deliver, reply, submission, values
+from tests.comparison import assert_same_table, run_sql
 from tests.crashes import CrashAfterWriting, expect_crash
 from tonewatch.functions.time import DAY, HOUR
+from tonewatch.plans.averages import comments_to_dashboard, stream_window_averages
+from tonewatch.plans.averages_sql import CLOSED_WINDOW_MEANS, PANELS_OF_RUNNING_MEANS
 from tonewatch.schemas import COMPOUND
+from tonewatch.session import defaults_while
 from tonewatch.streaming import averages, dedup, replies, reports
-from tonewatch.streaming.runner import await_all
+from tonewatch.streaming.discussions import discussion_table, start_live_discussions
 
 
 def run_with_a_crash(start: Callable, table, inbox, first: list, *later: list):
@@ -44,6 +48,59 @@ def test_running_averages_store_only_changed_communities(spark, scorer, site, in
     assert values(last, "subreddit", "upvotes_avg") == [("cats", 3), ("dogs", 7)]
 
 
+def test_refreshes_by_sending_time_go_on_across_batches(spark, scorer, site, inbox):
+    run_with_a_crash(
+        lambda table: averages.start_average_history(spark, inbox, scorer, table, site.schedule()),
+        site.averages,
+        inbox,
+        [comment(1, upvotes=2), comment(2, sent=120, upvotes=4), comment(3, subreddit="dogs")],
+        [
+            comment(4, sent=239, upvotes=9),
+            comment(5, upvotes=None),
+            comment(6, sent=600, upvotes=1),
+        ],
+    )
+    assert values(
+        site.averages.read(spark), "subreddit", "ingest_timestamp", "n_messages", "upvotes_avg"
+    ) == [
+        ("cats", at(120), 1, 2),
+        ("cats", at(240), 4, 5),
+        ("cats", at(720), 5, 4),
+        ("dogs", at(120), 1, 1),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (stream_window_averages, CLOSED_WINDOW_MEANS),
+        (comments_to_dashboard, PANELS_OF_RUNNING_MEANS),
+    ],
+    ids=["windows", "panels"],
+)
+def test_an_unordered_log_gives_the_same_rows_in_several_batches(spark, sample_dir, query, sql):
+    with defaults_while(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = query(spark, sample_dir, files_per_batch=3)
+    assert_same_table(rows.toArrow(), run_sql(sql, sample_dir))
+
+
+def test_edits_move_and_change_a_discussions_comments(spark, scorer, site, inbox):
+    def on(post: str, number: int, body: str | None, **fields) -> dict:
+        return comment(number, body, permalink=f"/r/cats/comments/{post}/title/", **fields)
+
+    table = discussion_table(f"{site.root}/discussions")
+    run_with_a_crash(
+        lambda table: start_live_discussions(spark, inbox, inbox, scorer, table, site.schedule()),
+        table,
+        inbox,
+        [submission(1, ["bad"]), on("s1", 11, "bad"), on("s1", 12, "bad"), on("s2", 13, "good")],
+        [on("s1", 14, "good", id="c11"), on("s2", 15, "bad", id="c12"), on("s1", 16, None)],
+        [submission(2), submission(3, ["good"], id="s1"), on("s1", 10, "bad", id="c11")],
+    )
+    shown = ("id", "embedded_rate", "n_comments", "n_negative", "mostly_negative")
+    assert values(table.read(spark), *shown) == [("s1", 0, 1, 0, False), ("s2", 0, 2, 1, True)]
+
+
 def test_windows_are_appended_once_and_then_forgotten(spark, scorer, site, inbox):
     table = averages.window_table(f"{site.root}/windows")
     stream = run_with_a_crash(
@@ -55,7 +112,7 @@ def test_windows_are_appended_once_and_then_forgotten(spark, scorer, site, inbox
         [comment(4, sent=240)],
     )
     assert values(table.read(spark), "window_start", "n_messages", "upvotes_avg") == [(at(0), 2, 3)]
-    assert n_forgotten(stream) == 1
+    assert n_forgotten(stream.follower) == 1
 
 
 @pytest.mark.parametrize("max_disorder", [None, 60])
@@ -67,9 +124,9 @@ def test_late_comments_correct_their_hour(spark, scorer, site, inbox, max_disord
     ):
         deliver(inbox.path, messages)
         outputs = table, site.quarantine
-        await_all(
-            averages.start_hourly_averages(spark, inbox, scorer, *outputs, schedule, max_disorder)
-        )
+        averages.start_hourly_averages(
+            spark, inbox, scorer, *outputs, schedule, max_disorder
+        ).awaitTermination()
     hours = values(table.read(spark), "hour_start", "n_messages", "n_late", "upvotes_avg")
     assert hours == [(at(0), 2, 1, 3), (at(DAY), 1, 0, 1)]
     assert values(site.quarantine.read(spark), "message_id", "reason") == [(4, "expired")]
@@ -80,7 +137,8 @@ def test_a_comment_dated_far_ahead_closes_no_hours(spark, scorer, site, inbox):
     for number, written in enumerate([EPOCH + 100 * DAY, EPOCH, EPOCH]):
         deliver(inbox.path, [comment(number, timestamp=written)])
     outputs = table, site.quarantine
-    await_all(averages.start_hourly_averages(spark, inbox, scorer, *outputs, site.schedule(), 60))
+    stream = averages.start_hourly_averages(spark, inbox, scorer, *outputs, site.schedule(), 60)
+    stream.awaitTermination()
     assert values(table.read(spark), "hour_start", "n_messages") == [(at(0), 2)]
     assert values(site.quarantine.read(spark), "reason") == ["dated_ahead"]
 
@@ -155,3 +213,22 @@ def test_replies_match_whichever_stream_runs_ahead(spark, site, inbox, tmp_path,
         (2, True, 120_000, "Non-toxic comment"),
         *((number, False, None, "Error") for number in (3, 4, 5)),
     ]
+
+
+@pytest.mark.parametrize(("max_disorder", "n_removed"), [(None, 1), (60, 2)])
+def test_only_what_waits_for_its_partner_is_kept(
+    spark, site, inbox, tmp_path, max_disorder, n_removed
+):
+    table, answered, unanswered = replies.match_table(f"{site.root}/matches"), 1, 2**20
+    for comments, answers in (
+        ([comment(answered), comment(unanswered)], []),
+        ([comment(2**30, sent=DAY)], [reply(answered), reply(2**30, replied=DAY)]),
+    ):
+        deliver(inbox.path, comments)
+        folder = deliver(tmp_path / "replies", answers, "classifier_replies")
+        stream = replies.start_reply_matching(
+            spark, inbox, folder, table, site.schedule(), max_disorder=max_disorder
+        )
+        stream.awaitTermination()
+    assert sum(progress.stateOperators[0].numRowsUpdated for progress in stream.recentProgress) == 0
+    assert n_forgotten(stream) == n_removed

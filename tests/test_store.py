@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, comment, fetch, frame, records, snapshot, values
 from tests.comparison import assert_same_table, run_sql
-from tonewatch.operators.dashboard import find_by_uuid
+from tonewatch.functions.time import DAY, HOUR
+from tonewatch.operators.dashboard import find_by_uuid, stored_panel_points
 from tonewatch.operators.merge import merge_into
 from tonewatch.operators.publishing import comment_versions
 from tonewatch.plans import averages
 from tonewatch.plans.store import create_and_load_store, stream_dedup_submissions
 from tonewatch.plans.store_sql import SUBMISSION_COPIES
 from tonewatch.schemas import STORED_COMMENT
+from tonewatch.session import defaults_while
 from tonewatch.sources import store
 from tonewatch.sources.catalog import Namespace
+from tonewatch.sources.topics import from_kafka_records, to_kafka_records
 from tonewatch.streaming.moderation import comment_moderation
 
 
@@ -25,6 +28,13 @@ def versions(spark, *fetches):
     return comment_versions(frame(spark, "api_comments", fetches))
 
 
+def scan_of(rows, capsys) -> str:
+    with defaults_while(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        rows.explain()
+    (scan,) = [step for step in capsys.readouterr().out.splitlines() if "FileScan" in step]
+    return scan
+
+
 def test_an_interrupted_batch_stays_unseen_and_a_repeated_one_adds_nothing(spark, tmp_path):
     table = store.LogTable(str(tmp_path / "log"), {"id": "bigint"})
     assert table.read(spark).isEmpty()
@@ -56,7 +66,7 @@ def test_compaction_keeps_only_the_current_rows(spark, tmp_path):
     assert values(compacted.read(spark), "id", "fetched_at") == [("a", at(3)), ("b", at(2))]
 
 
-def test_compacted_and_catalog_tables_index_their_uuids(spark, tmp_path):
+def test_written_compacted_and_catalog_tables_index_their_uuids(spark, tmp_path):
     rows = frame(spark, "community_snapshots", [snapshot("cats", n, 1.0) for n in range(500)])
     table = store.averages_table(str(tmp_path / "old"))
     table.write(rows.withColumn("n_messages", F.lit(1).cast("bigint")), "first")
@@ -64,9 +74,9 @@ def test_compacted_and_catalog_tables_index_their_uuids(spark, tmp_path):
     namespace = Namespace(spark, f"test_{uuid.uuid4().hex}")
     namespace.create(str(tmp_path / "catalog"))
     namespace.backfill("subreddit_sentiment_avg", rows)
-    for folder in ("compacted", "catalog"):
+    for folder in ("old", "compacted", "catalog"):
         sql = f"""
-            SELECT DISTINCT path_in_schema FROM parquet_metadata('{tmp_path}/{folder}/*/*.parquet')
+            SELECT DISTINCT path_in_schema FROM parquet_metadata('{tmp_path}/{folder}/**/*.parquet')
             WHERE bloom_filter_offset IS NOT NULL"""
         assert run_sql(sql, str(tmp_path))["path_in_schema"].to_pylist() == ["uuid"]
 
@@ -95,14 +105,53 @@ def test_a_connector_gets_one_row_per_key_and_only_the_stored_columns(spark, sco
     assert values(table.read(spark), "id", "body") == [("c1", "new")]
 
 
-def test_an_alerts_key_finds_the_stored_comment(spark, scorer, site):
+def test_an_older_message_in_a_later_batch_does_not_reach_a_connector(spark, scorer, site):
+    table = store.open_table(f"connector:parquet?path={site.root}/outside", like=site.comments)
+    job = comment_moderation(scorer, site.outputs(table))
+    versions = [
+        comment(2, "new", 5, id="c"), comment(1, "old", 5, id="c"), comment(0, "newest", 6, id="c")
+    ]
+    for number, version in enumerate(versions):
+        job.write(frame(spark, "comment_messages", [version]), str(number))
+    assert values(table.read(spark), "body") == ["new", "newest"]
+
+
+def test_the_higher_kafka_offset_wins_at_the_same_time(spark, scorer, site):
+    versions = [comment(n, ["old", "new"][n % 2], id=f"c{n // 2}", upvotes=n) for n in range(100)]
+    offset = F.get_json_object(F.col("value").cast("string"), "$.upvotes").cast("bigint")
+    place = {"partition": F.lit(3), "offset": offset, "timestamp": F.lit(at(0))}
+    records = to_kafka_records(frame(spark, "comment_messages", versions)).withColumns(place)
+    comment_moderation(
+        scorer, site.outputs(site.comments)
+    ).write(from_kafka_records(records), "all")
+    assert values(site.comments.read(spark), "body") == ["new"] * 50
+
+
+def test_an_alerts_key_finds_the_stored_comment_at_the_scan(spark, scorer, site, capsys):
     messages = frame(spark, "comment_messages", [comment(1, "bad"), comment(2)])
     comment_moderation(scorer, site.outputs(site.comments)).write(messages, "backfill")
     keys = values(site.alerts.read(spark), "alert_key")
     found = find_by_uuid(site.comments.read(spark), [*keys, *keys, "unknown"])
+    assert "PushedFilters: [In(uuid" in scan_of(found, capsys)
     assert values(found, "found", "id") == [(False, None), (True, "c1")]
 
 
+@pytest.mark.parametrize("address", ["{}", "connector:parquet?path={}"])
+def test_panels_read_only_their_communities_and_hours(spark, site, capsys, address):
+    table = store.open_table(address.format(f"{site.root}/elsewhere"), like=site.averages)
+    times = [0, DAY, 2 * DAY - 5 * HOUR, 2 * DAY - HOUR, 2 * DAY, 2 * DAY + HOUR]
+    rows = [snapshot(name, time, 1.0) for name in ("cats", "dogs") for time in times]
+    snapshots = frame(spark, "community_snapshots", rows)
+    table.write(snapshots.withColumn("n_messages", F.lit(1).cast("bigint")), "all")
+    communities = frame(spark, "communities", [{"subreddit": "cats", "panel_group": "general"}])
+    points = stored_panel_points(table, communities, metrics=["compound"])
+
+    scan = scan_of(points, capsys)
+    assert "EqualTo(subreddit,cats)" in scan and "GreaterThan(ingest_timestamp" in scan
+    assert not any(f"day={int(at(0).timestamp()) // DAY}" in file for file in points.inputFiles())
+    assert values(points, "ingest_timestamp") == [at(time) for time in times[3:5]]
+
+
 def test_rebuilding_the_history_replaces_its_rows(spark, odd_dir, tmp_path):
     first, second = (
         averages.running_average_history(spark, odd_dir, str(tmp_path)).toArrow() for _ in range(2)

@@ -1,10 +1,11 @@
 """Training the classifiers, and their accuracy on examples that they have not seen."""
 
 import statistics
-from collections import Counter, defaultdict
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -88,20 +89,20 @@ def test_a_run_leaves_its_reports_and_a_model_that_can_be_loaded(spark, odd_dir,
 
 
 def test_a_model_learns_only_from_the_train_split(spark, stop_words, tmp_path):
-    corpus = [{"row_id": n, "comment": f"word{n // 2}", "label": n % 2} for n in range(200)]
+    corpus = [{"row_id": n, "comment": f"word{n}", "label": n % 2} for n in range(200)]
     run = TrainingRun(TOXICITY, frame(spark, "toxicity_corpus", corpus), stop_words, str(tmp_path))
-    in_train = Counter(values(run.examples.where("split = 'train'"), "text"))
-    learnt = {term for term in run.classifier.model.stages[1].vocabulary if term.startswith("word")}
-    assert learnt == {word for word, n in in_train.items() if n == 2}
+    for row in records(run.classifier.predict(run.examples)):
+        # Even a word that occurs once is learnt, but only if its example is in the train split.
+        assert (row["probabilities"][row["class_index"]] > 0.51) == (row["split"] == "train")
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_the_best_epoch_becomes_the_model(spark, training_dir, tmp_path, size):
     run = toxicity_run(spark, str(Path(training_dir).with_name(size)), tmp_path)
-    epochs = records(run.train_by_epoch(), "epoch")
+    epochs = records(run.train_by_epoch(5), "epoch")
     assert sorted(path.name for path in tmp_path.glob("epochs/*")) == list("12345")
     losses = [row["train_loss"] for row in epochs]
-    assert losses == sorted(losses, reverse=True) and losses[4] < 0.5
+    assert losses == sorted(set(losses), reverse=True) and losses[4] < 0.5
     (best,) = [row for row in epochs if row["is_best"]]
     assert best["validation_loss"] == min(row["validation_loss"] for row in epochs)
     validation = run.examples.where("split = 'validation'")
@@ -109,6 +110,31 @@ def test_the_best_epoch_becomes_the_model(spark, training_dir, tmp_path, size):
     assert delivered.agg(metrics.log_loss()).first()[0] == pytest.approx(best["validation_loss"])
 
 
+def test_three_classes_are_trained_through_their_epochs(spark, training_dir):
+    epochs = records(models.sentiment_best_epoch(spark, training_dir), "epoch")
+    losses = [row["train_loss"] for row in epochs]
+    assert len(losses) == 4 and losses == sorted(set(losses), reverse=True)
+    (best,) = [row for row in epochs if row["is_best"]]
+    confusion, n = best["confusion"], best["n_validation"]
+    assert (sum(confusion), sum(confusion[::4]) / n) == (n, pytest.approx(best["accuracy"]))
+    assert best["accuracy"] >= max(sum(confusion[i : i + 3]) for i in (0, 3, 6)) / n + 0.1
+
+
+def test_each_epoch_is_saved_before_the_next_and_reported(spark, odd_dir, tmp_path, monkeypatch):
+    saved_at_each_fit, fit = [], LogisticRegression.fit
+
+    def watched_fit(estimator, features):
+        saved_at_each_fit.append(len(list(tmp_path.glob("epochs/*"))))
+        return fit(estimator, features)
+
+    monkeypatch.setattr(LogisticRegression, "fit", watched_fit)
+    toxicity_run(spark, odd_dir, tmp_path).run(n_epochs=2)
+    assert saved_at_each_fit == [0, 1]
+    reports = {path.parent.name for path in tmp_path.glob("reports/*/*.csv")}
+    assert reports >= {"epochs", "top_words", "evaluation"}
+    assert list(tmp_path.glob("clean_corpus/corpus=toxicity/*.csv"))
+
+
 @pytest.mark.parametrize("labels", [[], [1.0], [1.0] * 20], ids=len)
 def test_a_corpus_that_lacks_classes_still_gives_a_model(spark, stop_words, tmp_path, labels):
     rows = [{"row_id": n, "comment": "", "label": label} for n, label in enumerate(labels)]

@@ -15,9 +15,17 @@ from tonewatch.cli.options import (
     instant,
     settings_option,
 )
+from tonewatch.models.classifier import N_FEATURES
 from tonewatch.models.training import SENTIMENT, TOXICITY, TrainingRun
 from tonewatch.operators import publishing
-from tonewatch.operators.dashboard import METRICS, PANEL_GROUPS, legend_means, panel_points
+from tonewatch.operators.alerts import stored_posts, trace_alerts
+from tonewatch.operators.dashboard import (
+    METRICS,
+    PANEL_GROUPS,
+    find_by_uuid,
+    legend_means,
+    stored_panel_points,
+)
 from tonewatch.operators.merge import merge_into
 from tonewatch.operators.splits import SPLIT_SEED
 from tonewatch.operators.stop_words import StopWords
@@ -33,8 +41,15 @@ from tonewatch.plans import (
     store,
 )
 from tonewatch.sources.files import read_comment_lines, read_corpus_csv
-from tonewatch.sources.store import averages_table, comments_table, fetched_table, submissions_table
+from tonewatch.sources.store import (
+    averages_table,
+    comments_table,
+    fetched_table,
+    open_table,
+    submissions_table,
+)
 from tonewatch.sources.tables import read_as
+from tonewatch.sources.topics import FolderTopics
 
 COMMANDS = Commands()
 
@@ -60,6 +75,7 @@ _RESULT = Option("--output", "a new folder for the result as Parquet; else its s
     Option("--output", "a new folder for the model, the splits and the reports", required=True),
     Option("--seed", "the seed of the split", type=int, default=SPLIT_SEED),
     Option("--epochs", "train a logistic regression this long, and keep its best epoch", type=int),
+    Option("--features", "how many features the terms are hashed to", type=int, default=N_FEATURES),
 )
 def train(spark: SparkSession, given: Namespace) -> None:
     """Clean, profile and split a labelled corpus, then train, evaluate and save a classifier."""
@@ -68,16 +84,14 @@ def train(spark: SparkSession, given: Namespace) -> None:
     else:
         texts = read_as(spark, given.corpus, f"{given.task}_corpus")
     stop_words = StopWords(read_as(spark, given.stop_words, "stop_words"))
-    run = TrainingRun(_TASKS[given.task], texts, stop_words, given.output, given.seed)
-    if given.epochs:
-        run.train_by_epoch(given.epochs).orderBy("epoch").show(given.epochs)
-    else:
-        run.run()
+    settings = given.output, given.seed, given.features
+    run = TrainingRun(_TASKS[given.task], texts, stop_words, *settings)
+    run.run(given.epochs)
     run.evaluation().show()
 
 
 @COMMANDS.taking(
-    Option("--averages", "the stored averages", required=True),
+    Option("--averages", "the stored averages: a folder, or connector:FORMAT?...", required=True),
     Option("--communities", "the Parquet table of communities and their groups", required=True),
     Option("--start", "where the range starts; else six hours before its end", type=instant),
     Option("--end", "where the range ends; else at the newest average", type=instant),
@@ -88,13 +102,32 @@ def train(spark: SparkSession, given: Namespace) -> None:
 )
 def panels(spark: SparkSession, given: Namespace) -> None:
     """Give the points of the dashboard's panels."""
-    snapshots = averages_table(given.averages).read(spark)
+    table = open_table(given.averages, like=averages_table(given.averages))
     communities = read_as(spark, given.communities, "communities")
     choice = given.start, given.end, given.metrics, given.groups
-    points = panel_points(snapshots, communities, *choice)
+    points = stored_panel_points(table, communities, *choice)
     _deliver(legend_means(points) if given.legend else points, given.output)
 
 
+@COMMANDS.taking(
+    Option("--comments", "the stored comments: a folder, or connector:FORMAT?...", required=True),
+    Option("--submissions", "the stored submissions, likewise", required=True),
+    Option("--alerts", "the folder of alert topics, all of whose alerts are traced"),
+    Option("--uuids", "the keys of single alerts, instead of --alerts", nargs="+"),
+    _RESULT,
+)
+def trace(spark: SparkSession, given: Namespace) -> None:
+    """Find the current rows of the posts that alerts are about."""
+    if bool(given.alerts) == bool(given.uuids):
+        raise UsageError("give either --alerts or --uuids")
+    addresses = {comments_table: given.comments, submissions_table: given.submissions}
+    tables = [open_table(address, kind(address)).read(spark) for kind, address in addresses.items()]
+    if given.uuids:
+        _deliver(find_by_uuid(stored_posts(*tables), given.uuids), given.output)
+    else:
+        _deliver(trace_alerts(FolderTopics(given.alerts).read(spark), *tables), given.output)
+
+
 @COMMANDS.taking(
     Option("--files", "the files with one JSON comment per line", required=True),
     Option("--quarantine", "the folder for lines that cannot be read", required=True),

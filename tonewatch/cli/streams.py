@@ -2,6 +2,7 @@
 
 import smtplib
 from argparse import Namespace
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -28,13 +29,17 @@ from tonewatch.sources.tables import read_as
 from tonewatch.sources.topics import Topics, open_topics
 from tonewatch.streaming import averages, dedup, publishing, replies, reports, toxicity
 from tonewatch.streaming.applications import Site, run_comment_application, run_whole_chain
+from tonewatch.streaming.discussions import discussion_table, start_live_discussions
+from tonewatch.streaming.intake import Intake
+from tonewatch.streaming.mailing import MailJob, outbox_table
 from tonewatch.streaming.moderation import (
     ModerationJob,
     Outputs,
     comment_moderation,
+    comment_moderation_by_replies,
     submission_moderation,
 )
-from tonewatch.streaming.runner import Schedule, await_all
+from tonewatch.streaming.runner import Schedule, Stream, await_all
 
 COMMANDS = Commands()
 
@@ -48,7 +53,20 @@ _RUN = (
     Option("--interval", "how often to run, such as '30 seconds'; each job has a fitting default"),
     settings_option("--topic-option", "an option for the Kafka connector or the file source"),
 )
-_CONSUME = (Option("--topics", f"the topics to read: {_ADDRESS}", required=True), *_RUN)
+_READ = (
+    Option("--from-latest", "at the first start, skip what has arrived", action="store_true"),
+    Option("--tolerate-loss", "go on if unread messages have expired", action="store_true"),
+    *_RUN,
+)
+_CONSUME = (Option("--topics", f"the topics to read: {_ADDRESS}", required=True), *_READ)
+_CONSUME_BOTH = (
+    Option("--comments", f"the comment topics: {_ADDRESS}", required=True),
+    Option("--submissions", f"the submission topics: {_ADDRESS}", required=True),
+    *_READ,
+)
+_MOSTLY_NEGATIVE = Option(
+    "--threshold", "the negative rate that is too high", type=float, default=MOSTLY_NEGATIVE_FROM
+)
 _LEXICON = Option("--lexicon", "the Parquet table of rated words", required=True)
 _ALERTS = Option("--alerts", f"where alerts go instead of --output: {_ADDRESS}")
 _TABLE = Option("--table", f"where posts go instead of --output: {_TABLE_ADDRESS}")
@@ -84,7 +102,7 @@ _MODERATE_COMMENTS = (
 def publish(spark: SparkSession, given: Namespace) -> None:
     """Publish fetched posts as JSON messages, each to its community's topic."""
     site, feed = Site(given.output), FEEDS[given.feed]
-    topics = _topics(given) if given.topics else site.topics(feed)
+    topics = _open(given, given.topics) if given.topics else site.topics(feed)
     skipped, schedule = site.skipped(feed), _schedule(given)
     await_all(publishing.start_publisher(spark, feed, given.fetched, topics, skipped, schedule))
 
@@ -92,55 +110,75 @@ def publish(spark: SparkSession, given: Namespace) -> None:
 @COMMANDS.taking(
     *_CONSUME,
     Option("--topic", "the name of the comment topic", required=True),
-    Option("--console", "print the messages instead of writing them", action="store_true"),
+    Option("--console", "also print the start of every micro-batch", action="store_true"),
     Option("--rows", "how many messages to print per micro-batch", type=int, default=20),
 )
 def replay(spark: SparkSession, given: Namespace) -> None:
-    """Show every message of one comment topic beside its parsed fields."""
-    replayed = publishing.replayed_topic(spark, _topics(given), given.topic)
-    if given.console:
-        stream = publishing.start_console(replayed, _schedule(given), given.rows)
-    else:
-        stream = publishing.start_replay(replayed, _schedule(given), f"{given.output}/replayed")
-    stream.awaitTermination()
+    """Write every message of one comment topic beside its parsed fields."""
+    replayed = publishing.replayed_topic(spark, _topics(spark, given), given.topic)
+
+    def streams() -> Iterator[Stream]:
+        yield publishing.start_replay(replayed, _schedule(given), f"{given.output}/replayed")
+        if given.console:
+            yield publishing.start_console(replayed, _schedule(given), given.rows)
+
+    await_all(streams())
 
 
 @COMMANDS.taking(*_MODERATE_COMMENTS)
 def moderate_comments(spark: SparkSession, given: Namespace) -> None:
     """Score and store comments, and alert on the negative and the toxic ones."""
-    job = _comment_job(spark, given, _scorer(spark, given))
-    job.start(spark, _topics(given), _schedule(given)).awaitTermination()
+    job = _comment_job(spark, given)
+    job.start(spark, _topics(spark, given), _schedule(given)).awaitTermination()
 
 
-@COMMANDS.taking(*_CONSUME, _LEXICON, _AVERAGES, _REFRESH)
+@COMMANDS.taking(
+    *_CONSUME,
+    _LEXICON,
+    _AVERAGES,
+    _REFRESH,
+    Option("--by-sent-at", "refresh by the messages' time, not by the clock", action="store_true"),
+)
 def running_averages(spark: SparkSession, given: Namespace) -> None:
     """Keep storing each community's all-time means of votes and sentiment."""
-    table = _table(given.averages, Site(given.output).averages)
-    averages.start_running_averages(
-        spark, _topics(given), _scorer(spark, given), table, _schedule(given, given.refresh)
-    ).awaitTermination()
+    start = averages.start_average_history if given.by_sent_at else averages.start_running_averages
+    source, table = _topics(spark, given), _table(given.averages, Site(given.output).averages)
+    schedule = _schedule(given, given.refresh)
+    start(spark, source, _scorer(spark, given), table, schedule).awaitTermination()
 
 
 @COMMANDS.taking(*_MODERATE_COMMENTS, _AVERAGES, _REFRESH)
 def comment_application(spark: SparkSession, given: Namespace) -> None:
     """Run moderate-comments and running-averages together, until either fails."""
-    scorer, table = _scorer(spark, given), _table(given.averages, Site(given.output).averages)
-    job, schedule = _comment_job(spark, given, scorer), _schedule(given)
-    run_comment_application(spark, _topics(given), job, scorer, table, schedule, given.refresh)
+    job, source = _comment_job(spark, given), _topics(spark, given)
+    table = _table(given.averages, Site(given.output).averages)
+    run_comment_application(spark, source, job, table, _schedule(given), given.refresh)
 
 
-@COMMANDS.taking(
-    *_CONSUME,
-    _LEXICON,
-    _ALERTS,
-    _TABLE,
-    Option("--threshold", "negative rate to alert from", type=float, default=MOSTLY_NEGATIVE_FROM),
-)
+@COMMANDS.taking(*_CONSUME, _LEXICON, _ALERTS, _TABLE, _MOSTLY_NEGATIVE)
 def moderate_submissions(spark: SparkSession, given: Namespace) -> None:
     """Score and store submissions, and alert on mostly negative discussions."""
     outputs = _outputs(given, _table(given.table, Site(given.output).submissions))
     job = submission_moderation(_scorer(spark, given), outputs, given.threshold)
-    job.start(spark, _topics(given), _schedule(given)).awaitTermination()
+    job.start(spark, _topics(spark, given), _schedule(given)).awaitTermination()
+
+
+@COMMANDS.taking(*_CONSUME_BOTH, _LEXICON, _TABLE, _MOSTLY_NEGATIVE)
+def live_discussions(spark: SparkSession, given: Namespace) -> None:
+    """Keep each submission's share of negative comments current, from the live comments."""
+    table = _table(given.table, discussion_table(f"{given.output}/discussions"))
+    sources, scorer = _both_topics(spark, given), _scorer(spark, given)
+    start_live_discussions(
+        spark, *sources, scorer, table, _schedule(given), given.threshold
+    ).awaitTermination()
+
+
+@COMMANDS.taking(*_CONSUME_BOTH)
+def intake(spark: SparkSession, given: Namespace) -> None:
+    """Copy the comments and submissions off their topics, parsed or quarantined."""
+    jobs = (Intake(feed, f"{given.output}/intake") for feed in FEEDS.values())
+    sources, schedule = _both_topics(spark, given), _schedule(given)
+    await_all(job.start(spark, source, schedule) for job, source in zip(jobs, sources))
 
 
 @COMMANDS.taking(*_CONSUME, _ALERTS, *_MODEL)
@@ -148,7 +186,7 @@ def flag_toxic(spark: SparkSession, given: Namespace) -> None:
     """Store a model's toxicity score for every comment, and alert on the toxic ones."""
     outputs = _outputs(given, toxicity.flag_table(f"{given.output}/toxicity_flags"))
     job = toxicity.toxicity_flagging(_model_check(spark, given), outputs)
-    job.start(spark, _topics(given), _schedule(given)).awaitTermination()
+    job.start(spark, _topics(spark, given), _schedule(given)).awaitTermination()
 
 
 @COMMANDS.taking(
@@ -160,7 +198,7 @@ def flag_toxic(spark: SparkSession, given: Namespace) -> None:
 def match_replies(spark: SparkSession, given: Namespace) -> None:
     """Match comments with the toxicity service's replies, giving up on slow ones."""
     table = replies.match_table(f"{given.output}/matched_replies")
-    source, schedule = _topics(given), _schedule(given)
+    source, schedule = _topics(spark, given), _schedule(given)
     replies.start_reply_matching(
         spark, source, given.replies, table, schedule, given.patience, given.max_disorder
     ).awaitTermination()
@@ -172,8 +210,8 @@ def match_replies(spark: SparkSession, given: Namespace) -> None:
 def dedup_submissions(spark: SparkSession, given: Namespace) -> None:
     """Pass each submission on only once."""
     table, schedule = dedup.passed_table(f"{given.output}/passed_submissions"), _schedule(given)
-    stream = dedup.start_submission_dedup(spark, _topics(given), table, schedule, given.remember)
-    stream.awaitTermination()
+    source = _topics(spark, given)
+    dedup.start_submission_dedup(spark, source, table, schedule, given.remember).awaitTermination()
 
 
 @COMMANDS.taking(
@@ -184,36 +222,36 @@ def dedup_submissions(spark: SparkSession, given: Namespace) -> None:
 def window_averages(spark: SparkSession, given: Namespace) -> None:
     """Append each community's means for every closed two-minute window of arrival."""
     table = averages.window_table(f"{given.output}/window_averages")
+    source, scorer = _topics(spark, given), _scorer(spark, given)
     averages.start_window_averages(
-        spark, _topics(given), _scorer(spark, given), table, _schedule(given), given.max_disorder
+        spark, source, scorer, table, _schedule(given), given.max_disorder
     ).awaitTermination()
 
 
 @COMMANDS.taking(*_CONSUME, _LEXICON, _MAX_DISORDER)
 def hourly_averages(spark: SparkSession, given: Namespace) -> None:
     """Keep each community's means per hour of writing, corrected as late comments arrive."""
-    source, scorer, schedule = _topics(given), _scorer(spark, given), _schedule(given)
+    source, scorer, schedule = _topics(spark, given), _scorer(spark, given), _schedule(given)
     tables = averages.hourly_table(f"{given.output}/hourly_averages"), Site(given.output).quarantine
-    await_all(
-        averages.start_hourly_averages(spark, source, scorer, *tables, schedule, given.max_disorder)
-    )
+    averages.start_hourly_averages(
+        spark, source, scorer, *tables, schedule, given.max_disorder
+    ).awaitTermination()
 
 
 @COMMANDS.taking(*_CONSUME, _LEXICON, _MAX_DISORDER)
 def negative_share(spark: SparkSession, given: Namespace) -> None:
     """Keep each community's share of negative comments over the trailing six hours."""
     table = averages.negative_share_table(f"{given.output}/negative_share")
+    source, scorer = _topics(spark, given), _scorer(spark, given)
     averages.start_negative_share(
-        spark, _topics(given), _scorer(spark, given), table, _schedule(given), given.max_disorder
+        spark, source, scorer, table, _schedule(given), given.max_disorder
     ).awaitTermination()
 
 
 @COMMANDS.taking(*_CONSUME, _PERIOD)
 def report(spark: SparkSession, given: Namespace) -> None:
     """Collect the alert topics into one report per period, with a sheet per topic."""
-    site, schedule = Site(given.output), _schedule(given, f"{given.period} seconds")
-    outputs = site.reports, site.quarantine
-    await_all(reports.start_reports(spark, _topics(given), *outputs, schedule, given.period))
+    _report_job(given).start(spark, _topics(spark, given)).awaitTermination()
 
 
 @COMMANDS.taking(
@@ -226,10 +264,8 @@ def report(spark: SparkSession, given: Namespace) -> None:
     Option("--recipients", "the moderators' addresses", nargs="+"),
 )
 def mail(spark: SparkSession, given: Namespace) -> None:
-    """Mail each period's alerts to the moderators, with the sheets attached."""
-    folder, schedule = Site(given.output).reports, _schedule(given, f"{given.period} seconds")
-    source, outbox = _topics(given), _outbox(given)
-    reports.start_mails(spark, source, folder, outbox, schedule, given.period).awaitTermination()
+    """Write the reports as the command report does, and mail each when its period has closed."""
+    MailJob(_report_job(given), _outbox(given)).run(spark, _topics(spark, given))
 
 
 @COMMANDS.taking(*_CONSUME, _PERIOD, _MAX_DISORDER)
@@ -237,7 +273,7 @@ def digest(spark: SparkSession, given: Namespace) -> None:
     """Keep a summary of each alert topic per period."""
     table = reports.digest_table(f"{given.output}/digests")
     reports.start_digests(
-        spark, _topics(given), table, _schedule(given), given.period, given.max_disorder
+        spark, _topics(spark, given), table, _schedule(given), given.period, given.max_disorder
     ).awaitTermination()
 
 
@@ -257,8 +293,24 @@ def _schedule(given: Namespace, usual_interval: str = _PROMPTLY) -> Schedule:
     return Site(given.output).schedule(None if given.once else given.interval or usual_interval)
 
 
-def _topics(given: Namespace) -> Topics:
-    return open_topics(given.topics, dict(given.topic_option))
+def _open(given: Namespace, address: str) -> Topics:
+    return open_topics(address, dict(given.topic_option))
+
+
+def _topics(spark: SparkSession, given: Namespace, address: str | None = None) -> Topics:
+    topics = _open(given, address or given.topics)
+    if given.from_latest:
+        topics = topics.from_latest(spark, _schedule(given).checkpoint)
+    return topics.tolerating_loss() if given.tolerate_loss else topics
+
+
+def _both_topics(spark: SparkSession, given: Namespace) -> list[Topics]:
+    return [_topics(spark, given, address) for address in (given.comments, given.submissions)]
+
+
+def _report_job(given: Namespace) -> reports.ReportJob:
+    site, schedule = Site(given.output), _schedule(given, f"{given.period} seconds")
+    return reports.ReportJob(site.reports, site.quarantine, schedule, given.period)
 
 
 def _scorer(spark: SparkSession, given: Namespace) -> SentimentScorer:
@@ -271,32 +323,28 @@ def _table(address: str | None, standard: KeyedTable) -> Table:
 
 def _outputs(given: Namespace, table: Table) -> Outputs:
     site = Site(given.output)
-    alerts = open_topics(given.alerts, dict(given.topic_option)) if given.alerts else site.alerts
+    alerts = _open(given, given.alerts) if given.alerts else site.alerts
     return Outputs(table, alerts, site.quarantine)
 
 
 def _outbox(given: Namespace) -> Table:
     if not given.smtp_host:
-        return reports.outbox_table(f"{given.output}/outbox")
+        return outbox_table(f"{given.output}/outbox")
     if not (given.sender and given.recipients):
         raise UsageError("--smtp-host needs --sender and --recipients")
     password = read_secret(given.password_file)
     return MailServer(given.smtp_host, given.sender, given.recipients, password, given.smtp_port)
 
 
-def _comment_job(spark: SparkSession, given: Namespace, scorer: SentimentScorer) -> ModerationJob:
-    outputs = _outputs(given, _table(given.table, Site(given.output).comments))
-    return comment_moderation(scorer, outputs, _toxicity_check(spark, given), given.threshold)
-
-
-def _toxicity_check(spark: SparkSession, given: Namespace) -> ToxicityCheck:
-    if not given.replies:
-        return _model_check(spark, given) if _model_count(given) else flag_nothing
-    if _model_count(given):
+def _comment_job(spark: SparkSession, given: Namespace) -> ModerationJob:
+    if given.replies and _model_count(given):
         raise UsageError("give either --replies or a model")
-    if given.once:
-        return toxicity.check_by_replies(read_as(spark, given.replies, "classifier_replies"))
-    return toxicity.check_by_arriving_replies(given.replies)
+    scorer = _scorer(spark, given)
+    outputs = _outputs(given, _table(given.table, Site(given.output).comments))
+    if given.replies:
+        return comment_moderation_by_replies(scorer, outputs, given.replies, given.threshold)
+    check = _model_check(spark, given) if _model_count(given) else flag_nothing
+    return comment_moderation(scorer, outputs, check, given.threshold)
 
 
 def _model_count(given: Namespace) -> int:

@@ -1,12 +1,13 @@
-"""Text classifiers on MLlib, over the words and word pairs of a prepared ``text``."""
+"""Text classifiers on MLlib, over the hashed words and word pairs of a prepared ``text``."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Estimator, Model, PipelineModel
+import numpy as np
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,12 @@ from tonewatch.workspace import materialize
 
 TOXIC_CLASS = 1
 
-# The vocabulary, and with it the model that every executor gets, has a fixed greatest size.
-VOCABULARY_SIZE = 2**18
-_MOST_RANKED_TERMS = 16 * VOCABULARY_SIZE
+# Every term is hashed to one of so many features. None is dropped, however large the corpus, and
+# the model that every executor gets has a fixed size.
+N_FEATURES = 2**18
+
+_SMOOTHINGS = (0.5, 2.0)
+_STEPS_PER_EPOCH = 2
 
 # Every text starts with a mark that cleaning never leaves, so even an empty one has a term.
 _TERMS = """
@@ -50,7 +54,7 @@ class TextClassifier:
         return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:
-        """Save the vocabulary and the weights to a new folder, in MLlib's format."""
+        """Save the model to a new folder, in MLlib's format."""
         self.model.save(path)
 
     @property
@@ -73,29 +77,71 @@ class TextClassifier:
         return self.predict(rows).select(*rows.columns, score)
 
 
-def naive_bayes_candidates() -> dict[str, Estimator]:
-    """Naive Bayes at two strengths of smoothing. Each takes a single pass over the examples.
+class Learner:
+    """Fits models to the ``train`` examples, whose features are computed once for all of them.
 
-    Copies count either in full or damped. In full, a bot's text can make every other word look
-    unlikely in its class.
+    An empty text is added for each class, so that a model knows even a class without examples.
     """
-    return {
-        f"{weight} {smoothing}": NaiveBayes(weightCol=weight, smoothing=smoothing, **_COLUMNS)
-        for weight in ("_damped_copies", "_copies")
-        for smoothing in (1.0, 2.0)
-    }
 
+    def __init__(self, train: DataFrame, n_classes: int, n_features: int = N_FEATURES):
+        hashing = HashingTF(inputCol="_terms", outputCol="_features", binary=True)
+        stages = [SQLTransformer(statement=_TERMS), hashing.setNumFeatures(n_features)]
+        self._featurizer = PipelineModel(stages)
+        every_class = train.sparkSession.range(0, n_classes, 1, 1).select(F.lit(""), "id")
+        examples = train.select("text", "class_index").union(every_class)
+        weighted = self._featurizer.transform(_merge_copies(examples, n_classes))
+        sized = weighted.withColumn("_n_terms", F.size(F.array_distinct("_terms")))
+        self._features = materialize(sized.drop("text", "_terms"), "features")
 
-def epoch_candidates(n_epochs: int) -> dict[int, Estimator]:
-    """One logistic regression as it stands after 1, 2, ... ``n_epochs`` epochs.
+    def naive_bayes(self) -> "Candidates":
+        """Naive Bayes at two strengths of smoothing. Each takes a single pass over the examples.
 
-    An epoch is one step of the optimiser, which takes at least one pass over all examples. MLlib
-    cannot resume a fit, but it is deterministic, so a longer fit goes through the very states at
-    which the shorter ones stop. There is no penalty on the weights, so every step lowers the
-    training loss; choosing the epoch on validation is what guards against overfitting.
-    """
-    settings = {"weightCol": "_copies", "tol": 0.0, **_COLUMNS}
-    return {n: LogisticRegression(maxIter=n, **settings) for n in range(1, n_epochs + 1)}
+        Copies count either in full or damped. In full, a bot's text can make every other word look
+        unlikely in its class.
+        """
+        fits = {}
+        for copies in ("_damped_copies", "_copies"):
+            balanced = self._balanced(copies)
+            for smoothing in _SMOOTHINGS:
+                estimator = NaiveBayes(weightCol="_weight", smoothing=smoothing, **_COLUMNS)
+                fits[f"{copies} {smoothing}"] = partial(estimator.fit, balanced)
+        models = side_by_side(self._features.sparkSession, fits.values())
+        return Candidates(self._featurizer, dict(zip(fits, models)))
+
+    def epochs(self) -> Iterator[TextClassifier]:
+        """One logistic regression after each further epoch, which is trained when it is asked for.
+
+        An epoch goes on from the weights of the one before, with at least one more pass over all
+        examples. There is no penalty on the weights, so every epoch lowers the training loss;
+        choosing one on validation is what guards against overfitting.
+        """
+        settings = {"weightCol": "_copies", "maxIter": _STEPS_PER_EPOCH, "tol": 0.0}
+        estimator = LogisticRegression(**settings, **_COLUMNS)
+        while True:
+            model = estimator.fit(self._features)
+            yield TextClassifier(PipelineModel([*self._featurizer.stages, model]))
+            # MLlib offers its warm start only on the JVM's side.
+            estimator._java_obj.setInitialModel(model._java_obj)
+
+    def _balanced(self, copies: str) -> DataFrame:
+        """The features with a ``_weight`` under which all classes have equally many terms.
+
+        Smoothing gives a count to every feature, used or not. In a small corpus those counts
+        outweigh the real ones, and every known word would speak for the class with the most text. A
+        row without any terms then gives each class its share of the examples back.
+        """
+        sizes = F.sum(copies), F.sum(F.col(copies) * F.col("_n_terms"))
+        by_class = self._features.groupBy("class_index").agg(*sizes).collect()
+        _, n_examples, n_terms = np.array(sorted(by_class), float).T
+        factors = n_terms.mean() / n_terms
+        weight = F.col(copies) * F.get(F.lit(factors), "class_index")
+        shortfalls = F.posexplode(F.lit(n_examples * (factors.max() - factors)))
+        no_terms = F.array().cast("array<string>").alias("_terms")
+        make_weights = self._features.sparkSession.range(0, 1, 1, 1).select(
+            shortfalls.alias("class_index", "_weight"), no_terms
+        )
+        weighted = self._features.select("class_index", weight.alias("_weight"), "_features")
+        return weighted.union(self._featurizer.stages[-1].transform(make_weights).drop("_terms"))
 
 
 @dataclass(frozen=True)
@@ -103,25 +149,9 @@ class Candidates:
     """Models that compete to become a classifier. They share one ``featurizer``."""
 
     featurizer: PipelineModel
-    models: Mapping[str | int, Model]
-
-    @classmethod
-    def fit(
-        cls, train: DataFrame, n_classes: int, estimators: Mapping[str | int, Estimator]
-    ) -> "Candidates":
-        """Learn the vocabulary from ``train``, then fit all estimators on the same features.
+    models: Mapping[str, Model]
 
-        An empty text is added for each class, so that a model knows even a class without examples.
-        """
-        every_class = train.sparkSession.range(0, n_classes, 1, 1).select(F.lit(""), "id")
-        examples = train.select("text", "class_index").union(every_class)
-        featurizer = _fit_featurizer(examples)
-        weighted = featurizer.transform(_merge_copies(examples, n_classes))
-        features = materialize(weighted.drop("text", "_terms"), "features")
-        fits = [partial(estimator.fit, features) for estimator in estimators.values()]
-        return cls(featurizer, dict(zip(estimators, side_by_side(train.sparkSession, fits))))
-
-    def classifier(self, name: str | int) -> TextClassifier:
+    def classifier(self, name: str) -> TextClassifier:
         """One candidate, ready for use."""
         return TextClassifier(PipelineModel([*self.featurizer.stages, self.models[name]]))
 
@@ -162,22 +192,3 @@ def _merge_copies(examples: DataFrame, n_classes: int) -> DataFrame:
         .where(F.col("_copies") > 0)
         .withColumn("_damped_copies", F.col("_copies") * F.col("_damping"))
     )
-
-
-def _fit_featurizer(examples: DataFrame) -> PipelineModel:
-    """Find the commonest terms among those that occur in two or more texts.
-
-    MLlib ranks all such terms in one place. In a large corpus, the number of texts that a term
-    needs is therefore raised until no more than ``_MOST_RANKED_TERMS`` can have it.
-    """
-    to_terms = SQLTransformer(statement=_TERMS)
-    terms = to_terms.transform(examples).select("_terms")
-    n_terms = terms.agg(F.sum(F.size("_terms"))).first()[0]
-    vectorizer = CountVectorizer(
-        inputCol="_terms",
-        outputCol="_features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=max(2, n_terms / _MOST_RANKED_TERMS),
-        binary=True,
-    )
-    return PipelineModel([to_terms, vectorizer.fit(terms)])

@@ -6,21 +6,15 @@ A training run fills a new folder::
     reports/       one small CSV per report      model/   the chosen classifier
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
-from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewatch.models.classifier import (
-    Candidates,
-    TextClassifier,
-    epoch_candidates,
-    naive_bayes_candidates,
-)
+from tonewatch.models.classifier import N_FEATURES, Learner, TextClassifier
 from tonewatch.operators import corpus as corpora
 from tonewatch.operators import metrics, splits
 from tonewatch.operators.layout import side_by_side, spread
@@ -31,8 +25,6 @@ from tonewatch.operators.words import top_words
 from tonewatch.sources.files import export_texts, write_csv
 from tonewatch.workspace import materialize
 
-N_EPOCHS = 5
-
 
 @dataclass(frozen=True)
 class Task:
@@ -61,8 +53,9 @@ class TrainingRun:
         stop_words: StopWords,
         folder: str,
         seed: int = splits.SPLIT_SEED,
+        n_features: int = N_FEATURES,
     ):
-        self._task, self._folder, self._seed = task, folder, seed
+        self._task, self._folder, self._seed, self._n_features = task, folder, seed, n_features
         self._spark, self._corpus, self._stop_words = corpus.sparkSession, corpus, stop_words
         self.model_path = f"{folder}/model"
 
@@ -76,14 +69,17 @@ class TrainingRun:
     @cached_property
     def classifier(self) -> TextClassifier:
         """The candidate with the lowest loss on the validation split."""
-        candidates = self._fit(naive_bayes_candidates())
-        results = candidates.compare(self._split(VALIDATION))
-        return candidates.classifier(_best(results, default=next(iter(candidates.models))))
+        candidates = self._learner.naive_bayes()
+        best = candidates.compare(self._split(VALIDATION)).orderBy("loss", "candidate").first()
+        return candidates.classifier(best.candidate if best else next(iter(candidates.models)))
 
-    def run(self) -> DataFrame:
-        """Profile and export the corpus, train, evaluate, save, and predict every example."""
+    def run(self, n_epochs: int | None = None) -> DataFrame:
+        """Profile and export the corpus, train, evaluate, save, and predict every example.
+
+        With ``n_epochs`` the model is that of :meth:`train_by_epoch`, which adds its own report.
+        """
         describe = partial(self._describe_corpus, self._prepared)
-        side_by_side(self._spark, [describe, self._train_and_evaluate])
+        side_by_side(self._spark, [describe, partial(self._train_and_evaluate, n_epochs)])
         return self.classifier.predict(self.examples)
 
     def evaluation(self, *also: Column) -> DataFrame:
@@ -106,35 +102,28 @@ class TrainingRun:
             )
         )
 
-    def train_by_epoch(self, n_epochs: int = N_EPOCHS) -> DataFrame:
-        """Train a logistic regression, saving it after each epoch under ``epochs/``.
+    def train_by_epoch(self, n_epochs: int) -> DataFrame:
+        """Train one logistic regression, saving it under ``epochs/`` and measuring it after each.
 
-        The epoch with the lowest validation loss becomes the run's model. Gives one row per epoch,
-        or none if there is nothing to train or to validate on.
+        The epoch with the lowest validation loss, the earliest on ties, becomes the run's model.
+        Gives one row per epoch, or none if there is nothing to train or to validate on. The
+        ``confusion`` matrix and the task's measures are those of the validation split.
         """
-        fitted = self._fit(epoch_candidates(n_epochs))
-        saves = [partial(self._save_epoch, fitted, epoch) for epoch in fitted.models]
-        saved = replace(fitted, models=dict(zip(fitted.models, side_by_side(self._spark, saves))))
-        results = materialize(saved.compare(self._split(TRAIN, VALIDATION)), "epochs")
-        best = _best(results, default=n_epochs)
-        self.classifier = saved.classifier(best)
-        self.classifier.save(self.model_path)
+        trained = zip(range(1, n_epochs + 1), self._learner.epochs())
+        results = reduce(DataFrame.union, [self._finish_epoch(*epoch) for epoch in trained])
 
-        def on(split: str, column: str) -> Column:
-            return F.max(F.when(F.col("split") == split, F.col(column)))
+        def on(split: str) -> DataFrame:
+            names = {"n_examples": f"n_{split}", "loss": f"{split}_loss"}
+            return results.where(F.col("split") == split).drop("split").withColumnsRenamed(names)
 
-        return (
-            results.groupBy(F.col("candidate").alias("epoch"))
-            .agg(
-                on(TRAIN, "n_examples").alias("n_train"),
-                on(VALIDATION, "n_examples").alias("n_validation"),
-                on(TRAIN, "loss").alias("train_loss"),
-                on(VALIDATION, "loss").alias("validation_loss"),
-                on(VALIDATION, "accuracy").alias("validation_accuracy"),
-            )
-            .dropna(subset=["n_train", "n_validation"])
-            .withColumn("is_best", F.col("epoch") == best)
-        )
+        best = on(VALIDATION).orderBy("validation_loss", "epoch").first()
+        best_epoch = best.epoch if best else n_epochs
+        self.classifier = TextClassifier.load(f"{self._folder}/epochs/{best_epoch}")
+        self.classifier.save(self.model_path)
+        leading = ["epoch", "n_train", "n_validation", "train_loss", "validation_loss"]
+        epochs = on(TRAIN).select("epoch", "n_train", "train_loss").join(on(VALIDATION), "epoch")
+        is_best = (F.col("epoch") == best_epoch).alias("is_best")
+        return epochs.select(*leading, *epochs.drop(*leading).columns, is_best)
 
     @cached_property
     def _prepared(self) -> DataFrame:
@@ -142,14 +131,23 @@ class TrainingRun:
         prepared = corpora.without_stop_words(cleaned, self._stop_words)
         return materialize(prepared.withColumn("corpus", F.lit(self._task.name)), "prepared")
 
-    def _fit(self, estimators: Mapping[str | int, Estimator]) -> Candidates:
-        return Candidates.fit(self._split(TRAIN), self._task.n_classes, estimators)
+    @cached_property
+    def _learner(self) -> Learner:
+        return Learner(self._split(TRAIN), self._task.n_classes, self._n_features)
 
-    def _save_epoch(self, fitted: Candidates, epoch: int) -> Model:
-        """Go on with the saved copy. A fresh one holds the session, which no task can take."""
+    def _finish_epoch(self, epoch: int, classifier: TextClassifier) -> DataFrame:
+        """Save a model and measure the copy. A fresh one holds the session, unfit for a task."""
         path = f"{self._folder}/epochs/{epoch}"
-        fitted.classifier(epoch).save(path)
-        return TextClassifier.load(path).model.stages[-1]
+        classifier.save(path)
+        predictions = TextClassifier.load(path).predict(self._split(TRAIN, VALIDATION))
+        measured = predictions.groupBy("split").agg(
+            F.lit(epoch).alias("epoch"),
+            F.count("*").alias("n_examples"),
+            metrics.log_loss().alias("loss"),
+            metrics.confusion_matrix(self._task.n_classes).alias("confusion"),
+            *self._task.measures(),
+        )
+        return materialize(measured, "epoch")
 
     def _split(self, *names: str) -> DataFrame:
         return self.examples.where(F.col("split").isin(*names))
@@ -166,19 +164,17 @@ class TrainingRun:
         export = partial(export_texts, corpora.with_row_index(prepared), self._folder)
         side_by_side(self._spark, [*reports, export])
 
-    def _train_and_evaluate(self) -> None:
-        reports = self._reports(
+    def _train_and_evaluate(self, n_epochs: int | None) -> None:
+        if n_epochs:
+            writes = self._reports(epochs=self.train_by_epoch(n_epochs).drop("confusion"))
+        else:
+            writes = [partial(self.classifier.save, self.model_path)]
+        writes += self._reports(
             split_sizes=shares(self.examples, ["class_index"], "n_examples", within=["split"]),
             evaluation=self.evaluation(),
         )
-        side_by_side(self._spark, [*reports, partial(self.classifier.save, self.model_path)])
+        side_by_side(self._spark, writes)
 
     def _reports(self, **reports: DataFrame) -> list[Callable[[], None]]:
         folder = f"{self._folder}/reports"
         return [partial(write_csv, rows, f"{folder}/{name}") for name, rows in reports.items()]
-
-
-def _best(results: DataFrame, default: str | int) -> str | int:
-    """The candidate with the lowest validation loss, the earliest on ties."""
-    best = results.where(F.col("split") == VALIDATION).orderBy("loss", "candidate").first()
-    return best.candidate if best else default

@@ -15,6 +15,7 @@ from tonewatch.schemas import (
     COMPOUND,
     NEGATIVE_COMMENTS,
     NEGATIVE_SUBMISSIONS,
+    POST_KEY,
     POST_VERSION,
     REPORT_LINE,
     TOXIC_COMMENTS,
@@ -81,6 +82,24 @@ def parse_alerts(messages: DataFrame, only: Collection[str] = ALERT_FIELDS) -> D
     return readable.select("message_id", "topic", "sent_at", "alert_key", *only)
 
 
+def stored_posts(comments: DataFrame, submissions: DataFrame) -> DataFrame:
+    """What a moderator wants to see of both tables' rows, with a body or title as ``text``."""
+    shown = ["uuid", *POST_KEY, "subreddit", "author", "permalink", "upvotes", COMPOUND]
+    bodies = comments.select(*shown, F.col("body").alias("text"))
+    return bodies.union(submissions.select(*shown, "title"))
+
+
+def trace_alerts(messages: DataFrame, comments: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Per alert topic and key, the number of alerts and the current row of the post they are about.
+
+    No payload is read. A uuid is derived from its table's name too, so it names a single post.
+    """
+    keys = messages.where(F.col("topic").isin(*ALERT_TOPICS)).groupBy("topic", "alert_key")
+    counts = keys.agg(F.count("*").alias("n_alerts")).withColumnRenamed("alert_key", "uuid")
+    posts = stored_posts(comments, submissions)
+    return counts.join(posts, "uuid", "left").select(*counts.columns, *posts.drop("uuid").columns)
+
+
 def report_lines(alerts: DataFrame, period_seconds: int = REPORT_SECONDS) -> DataFrame:
     """Assign each parsed alert to a report, named by the end of its period, and to a sheet."""
     sheets = F.create_map(*(F.lit(name) for pair in ALERT_SHEETS.items() for name in pair))

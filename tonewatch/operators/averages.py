@@ -29,6 +29,13 @@ TRAILING_SECONDS = 6 * HOUR
 
 AVERAGED_FIELDS = ("subreddit", "body", "upvotes")
 
+_ADDED_UP = {
+    "n_messages": "bigint",
+    **{f"{column}_sum": "double" for column in AVERAGED},
+    **{f"{column}_count": "bigint" for column in AVERAGED},
+}
+TOTALS = {"subreddit": "string", "ingest_timestamp": "timestamp", **_ADDED_UP}
+
 
 def community_scores(messages: DataFrame, scorer: SentimentScorer) -> DataFrame:
     """The votes and scores of every comment message that names its community."""
@@ -57,29 +64,48 @@ def with_snapshot_uuid(averages: DataFrame) -> DataFrame:
 
 
 def average_history(scored: DataFrame, refresh_seconds: int = REFRESH_SECONDS) -> DataFrame:
-    """The all-time means as they stood at the end of each period with a message.
+    """The all-time means as they stood at the end of each period with a message."""
+    return means_of_totals(running_totals(scored, None, refresh_seconds))
+
+
+def running_totals(
+    scored: DataFrame, earlier: DataFrame | None, refresh_seconds: int = REFRESH_SECONDS
+) -> DataFrame:
+    """Each community's all-time ``TOTALS`` at each period's end, and whether it ``is_changed``.
 
-    The running totals go over one row per community and period, however many messages it has.
+    They go on from ``earlier``, each community's last row so far, which is among the results. The
+    running sums go over one row per community and period, however many messages it has.
     """
     period = period_end("sent_at", refresh_seconds).alias("ingest_timestamp")
-    totals = scored.groupBy("subreddit", period).agg(
+    periods = scored.groupBy("subreddit", period).agg(
         F.count("*").alias("n_messages"),
         *(F.sum(F.col(column).cast("double")).alias(f"{column}_sum") for column in AVERAGED),
         *(F.count(column).alias(f"{column}_count") for column in AVERAGED),
+        F.lit(True).alias("is_changed"),
     )
-    in_order = Window.partitionBy("subreddit").orderBy("ingest_timestamp")
-
-    def so_far(column: str) -> Column:
-        return F.sum(column).over(in_order)
-
-    return totals.select(
-        *SNAPSHOT_KEY,
-        so_far("n_messages").alias("n_messages"),
-        *(
-            F.try_divide(so_far(f"{column}_sum"), so_far(f"{column}_count")).alias(name)
-            for column, name in AVERAGED.items()
-        ),
+    community = Window.partitionBy("subreddit")
+    if earlier is not None:
+        reached = F.max(F.when(~F.col("is_changed"), F.col("ingest_timestamp"))).over(community)
+        periods = (
+            periods.unionByName(earlier.withColumn("is_changed", F.lit(False)))
+            .withColumn("ingest_timestamp", F.greatest("ingest_timestamp", reached))
+            .groupBy(*SNAPSHOT_KEY)
+            .agg(
+                *(F.sum(column).alias(column) for column in _ADDED_UP),
+                F.bool_or("is_changed").alias("is_changed"),
+            )
+        )
+    in_order = community.orderBy("ingest_timestamp")
+    return periods.withColumns({column: F.sum(column).over(in_order) for column in _ADDED_UP})
+
+
+def means_of_totals(totals: DataFrame) -> DataFrame:
+    """The means that ``TOTALS`` stand for."""
+    means = (
+        F.try_divide(f"{column}_sum", f"{column}_count").alias(name)
+        for column, name in AVERAGED.items()
     )
+    return totals.select(*SNAPSHOT_KEY, "n_messages", *means)
 
 
 def window_averages(scored: DataFrame, seconds: int = REFRESH_SECONDS) -> DataFrame:

@@ -1,19 +1,21 @@
 """Reads of the stored averages, as a dashboard makes them."""
 
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.numbers import nan_to_null
-from tonewatch.functions.time import HOUR, shifted
-from tonewatch.operators.ranking import top_per_group
+from tonewatch.operators.ranking import greatest_time, top_per_group
 from tonewatch.schemas import AVERAGES
+from tonewatch.sources.store import StoredTable
 
 METRICS = ("compound", "polarity", "subjectivity")
 PANEL_GROUPS = ("general", "countries")
-DEFAULT_RANGE_SECONDS = 6 * HOUR
+DEFAULT_RANGE = timedelta(hours=6)
+
+_MAX_LISTED_COMMUNITIES = 1000
 
 
 def metric_column(metric: str) -> Column:
@@ -31,19 +33,18 @@ def panel_points(
 ) -> DataFrame:
     """The points of every panel, one panel per metric and group of communities, in one scan.
 
-    Both ends of the range are excluded, and reach the scan as constants. It ends at the newest
-    snapshot and spans six hours unless told otherwise.
+    Both ends of the range are excluded. It ends at the newest snapshot and spans six hours unless
+    told otherwise. The range reaches the scan as a filter, and so do the communities' names if
+    there are no more than a dashboard can show.
     """
-    if end is None:
-        newest = snapshots.agg(F.unix_micros(F.max("ingest_timestamp"))).first()[0]
-        until = F.timestamp_micros(F.lit(newest).cast("bigint"))
-    else:
-        until = F.lit(end)
-    since = shifted(until, -DEFAULT_RANGE_SECONDS) if start is None else F.lit(start)
-    time = F.col("ingest_timestamp")
+    start, end = _range(start, end or greatest_time(snapshots, "ingest_timestamp"))
     shown = communities.where(F.col("panel_group").isin(*groups))
+    names = [row.subreddit for row in shown.take(_MAX_LISTED_COMMUNITIES + 1)]
+    if len(names) <= _MAX_LISTED_COMMUNITIES:
+        snapshots, shown = snapshots.where(F.col("subreddit").isin(names)), F.broadcast(shown)
+    time = F.col("ingest_timestamp")
     return (
-        snapshots.where((time > since) & (time < until))
+        snapshots.where((time > start) & (time < end))
         .join(shown, "subreddit")
         .unpivot(
             ["panel_group", "subreddit", "ingest_timestamp"],
@@ -55,6 +56,26 @@ def panel_points(
     )
 
 
+def stored_panel_points(
+    table: StoredTable,
+    communities: DataFrame,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    metrics: Sequence[str] = METRICS,
+    groups: Sequence[str] = PANEL_GROUPS,
+) -> DataFrame:
+    """:func:`panel_points` from a table that a job keeps, opening only the range's part of it."""
+    spark = communities.sparkSession
+    start, end = _range(start, end or table.newest_time(spark))
+    snapshots = table.read_between(spark, start, end)
+    return panel_points(snapshots, communities, start, end, metrics, groups)
+
+
+def _range(start: datetime | None, end: datetime | None) -> tuple[datetime, datetime]:
+    end = (end or datetime.now()).astimezone(UTC)
+    return start or end - DEFAULT_RANGE, end
+
+
 def legend_means(points: DataFrame) -> DataFrame:
     """The plain mean of each line of :func:`panel_points`, without null and NaN values."""
     value = nan_to_null(F.col("metric_value"))
@@ -80,7 +101,7 @@ def newest_snapshots(snapshots: DataFrame, k: int) -> DataFrame:
 def find_by_uuid(rows: DataFrame, uuids: Iterable[str]) -> DataFrame:
     """Look up stored rows of any table; a uuid that matches nothing comes back not ``found``.
 
-    The uuids reach the scan as a filter. Compacted tables and those in the catalog have an index
+    The uuids reach the scan as a filter. The jobs' tables and those in the catalog have an index
     for it, which rules out nearly all row groups.
     """
     wanted = sorted(set(uuids))

@@ -20,12 +20,14 @@ MAIL = {
 
 
 def report_mails(
-    lines: DataFrame, folder: str, max_attached_bytes: int = MAX_ATTACHED_BYTES
+    lines: DataFrame, due: DataFrame, folder: str, max_attached_bytes: int = MAX_ATTACHED_BYTES
 ) -> DataFrame:
-    """One mail per report among the report ``lines``, with each sheet attached as a CSV file.
+    """One mail for each report that is ``due``, naming the place of its sheets in ``folder``.
 
-    A report is measured before its lines are gathered. One that is too large for a mail is only
-    announced, with its place in the reports ``folder``, so no task ever holds a flood of alerts.
+    ``due`` has the ``report_epoch`` and its ``n_mailed`` alerts so far; if there are any, the mail
+    is a supplement. Copies of the sheets are attached as far as a mail server would take them. A
+    report is measured before its ``lines`` are gathered for that, so no task ever holds a flood of
+    alerts.
     """
     written = lines.withColumn("line", F.to_csv(F.struct(*REPORT_LINE), CSV_FORMAT))
     sheet_sizes = (
@@ -37,18 +39,21 @@ def report_mails(
         F.concat_ws("\n", *sheet_sizes).alias("summary"),
         (F.sum(F.octet_length("line") + 1) <= max_attached_bytes).alias("fits"),
     )
-    attached = _attachments(written.join(reports.where("fits"), "report_epoch", "left_semi"))
+    reports = reports.join(due.select("report_epoch", "n_mailed"), "report_epoch")
+    # There is one row per period, which makes a few megabytes for a backlog of years.
+    fitting = F.broadcast(reports.where("fits").select("report_epoch"))
+    attached = _attachments(written.join(fitting, "report_epoch", "left_semi"))
 
     until = utc_text(F.timestamp_seconds("report_epoch"))
-    too_large = "The report is too large to attach. It lies in %s/report_epoch=%d."
-    note = F.when(F.col("fits"), "The report is attached.").otherwise(
-        F.format_string(too_large, F.lit(folder), "report_epoch")
-    )
+    subject = F.format_string("Moderation alerts until %s UTC: %d", until, "n_alerts")
+    supplement = F.format_string(" (supplement: %d new)", F.col("n_alerts") - F.col("n_mailed"))
+    place = F.format_string("The report lies in %s/report_epoch=%d", F.lit(folder), "report_epoch")
+    note = F.when(F.col("fits"), "It is also attached.").otherwise("It is too large to attach.")
     return reports.join(attached, "report_epoch", "left").select(
         "report_epoch",
         "n_alerts",
-        F.format_string("Moderation alerts until %s UTC: %d", until, "n_alerts").alias("subject"),
-        F.concat_ws("\n\n", "summary", note).alias("text"),
+        F.concat_ws("", subject, F.when(F.col("n_mailed") > 0, supplement)).alias("subject"),
+        F.concat_ws("\n\n", "summary", place, note).alias("text"),
         F.coalesce("attachments", F.array()).alias("attachments"),
     )
 

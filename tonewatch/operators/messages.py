@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tonewatch.functions.json_fields import read_object
 from tonewatch.functions.time import event_time
 from tonewatch.operators.layout import with_column_once
-from tonewatch.schemas import COMMENTS, QUARANTINE, SUBMISSIONS, Feed, Schema
+from tonewatch.schemas import COMMENTS, MARKS, QUARANTINE, REJECTION, SUBMISSIONS, Feed, Schema
 
 _REQUIRED_FIELDS = ("id", "timestamp")
 
@@ -59,9 +59,26 @@ def unreadable_reason() -> Column:
 
 def accepted(screened: DataFrame) -> DataFrame:
     """The posts among screened messages, with their time as the instant ``api_timestamp``."""
+    return _as_posts(screened.where(F.col("reason").isNull()))
+
+
+def marked(screened: DataFrame, feed: Feed) -> DataFrame:
+    """All screened messages as posts. One that is none has no fields, but a ``rejection``."""
+    fit = F.col("reason").isNull()
+    fields = {name: F.when(fit, F.col(name)) for name in feed.fields if name in screened.columns}
+    rejection = {REJECTION: F.when(~fit, F.struct(*QUARANTINE))}
+    return _as_posts(screened.withColumns(fields | rejection))
+
+
+def unmarked(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The posts among :func:`marked` rows, and the others as rows for the quarantine."""
+    fit = F.col(REJECTION).isNull()
+    return rows.where(fit).drop(*MARKS), rows.where(~fit).select(f"{REJECTION}.*")
+
+
+def _as_posts(screened: DataFrame) -> DataFrame:
     return (
-        screened.where(F.col("reason").isNull())
-        .drop("source", "reason", "partition_no", "alert_key", "payload")
+        screened.drop("source", "reason", "partition_no", "alert_key", "payload")
         .withColumn("timestamp", event_time(F.col("timestamp")))
         .withColumnRenamed("timestamp", "api_timestamp")
     )

@@ -59,6 +59,12 @@ def confusion_counts() -> list[Column]:
     return _named(_confusion(1))
 
 
+def confusion_matrix(n_classes: int) -> Column:
+    """The number of rows for each class and prediction, at ``n_classes * class + prediction``."""
+    cell = n_classes * F.col("class_index") + F.col("prediction")
+    return F.array(*(F.count_if(cell == number) for number in range(n_classes**2)))
+
+
 def binary_measures() -> list[Column]:
     """The overall measures, and ``precision``, ``recall`` and ``f1`` of class 1."""
     return overall_measures() + _named(_class_measures(1))

@@ -13,6 +13,7 @@ from tonewatch.operators.toxicity import ToxicityCheck
 from tonewatch.schemas import (
     COMMENTS,
     COMPOUND,
+    MARKS,
     POST_KEY,
     POST_VERSION,
     SCORES,
@@ -20,6 +21,7 @@ from tonewatch.schemas import (
     STORED_SUBMISSION,
     SUBMISSIONS,
     Feed,
+    Schema,
 )
 
 
@@ -53,7 +55,12 @@ def moderate_comments(
 
 def as_stored_comments(flagged: DataFrame) -> DataFrame:
     """Stamp comments that have their scores and ``is_toxic``, and keep what is stored."""
-    return with_ingest_time(with_uuid(flagged, COMMENTS)).select(*POST_VERSION, *STORED_COMMENT)
+    return _as_stored(flagged, COMMENTS, STORED_COMMENT)
+
+
+def _as_stored(posts: DataFrame, feed: Feed, stored: Schema) -> DataFrame:
+    marks = [name for name in MARKS if name in posts.columns]
+    return with_ingest_time(with_uuid(posts, feed)).select(*POST_VERSION, *stored, *marks)
 
 
 def score_discussions(submissions: DataFrame, scorer: SentimentScorer) -> DataFrame:
@@ -97,8 +104,7 @@ def moderate_submissions(submissions: DataFrame, scorer: SentimentScorer) -> Dat
     titled = submissions.withColumn("title", clean_stream_text("title"))
     scored = score_discussions(scorer.score(titled, F.col("title")), scorer)
     packed = scored.withColumn("comments", clean_stream_text(join_comments("comments")))
-    stamped = with_ingest_time(with_uuid(packed, SUBMISSIONS))
-    return stamped.select(*POST_VERSION, *STORED_SUBMISSION)
+    return _as_stored(packed, SUBMISSIONS, STORED_SUBMISSION)
 
 
 def current_posts(posts: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Ranking and numbering that never sort a whole group in one task."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +33,11 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     return top_per_group(rows, key, newest_first, 1, "_age").drop("_age")
 
 
+def greatest_time(rows: DataFrame, column: str) -> datetime | None:
+    """The greatest instant of a column, with its time zone; None if there is none."""
+    return rows.agg(F.max(column)).toArrow()[0][0].as_py()
+
+
 def _slice_count(rows: DataFrame) -> int:
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

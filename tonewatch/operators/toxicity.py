@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewatch.functions.verdicts import best_entry, is_toxic, verdict
+from tonewatch.functions.verdicts import TOXIC, best_entry, is_toxic, verdict
 from tonewatch.operators.stop_words import StopWords
 
 TOXIC_ABOVE = 0.5
@@ -48,6 +48,11 @@ def flag_nothing(comments: DataFrame) -> DataFrame:
     return comments.withColumn("is_toxic", F.lit(False))
 
 
+def flag_by_verdict(comments: DataFrame) -> DataFrame:
+    """The check for comments that were paired with their replies and have a ``verdict``."""
+    return comments.withColumn("is_toxic", F.col("verdict").eqNullSafe(TOXIC))
+
+
 def toxic_message_ids(replies: DataFrame) -> DataFrame:
     """The ``message_id`` of each message found toxic: all that a job needs of the replies."""
     return replies.where(is_toxic(best_entry("scores"))).select("message_id").distinct()

@@ -5,12 +5,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.operators import averages
+from tonewatch.operators.dashboard import stored_panel_points
 from tonewatch.plans.inputs import Inputs
 from tonewatch.schemas import AVERAGES, SNAPSHOT_KEY
 from tonewatch.sources.store import averages_table, new_batch
+from tonewatch.sources.topics import FolderTopics
 from tonewatch.streaming import averages as streams
 from tonewatch.streaming.applications import Site
-from tonewatch.streaming.runner import await_all
 from tonewatch.workspace import new_folder
 
 
@@ -41,13 +42,23 @@ def running_average_history(
     return table.read(spark).select(*SNAPSHOT_KEY, "n_messages", *AVERAGES)
 
 
-def stream_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the comments into means per community and closed two-minute window of arrival.
+def comments_to_dashboard(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the comments in order into stored averages, and serve the panels from that table."""
+    inputs, site = Inputs(spark, data_dir), Site(new_folder(spark, "dashboard"))
+    source, table = _in_order(inputs, site, files_per_batch), site.averages
+    stream = streams.start_average_history(spark, source, inputs.scorer, table, site.schedule())
+    stream.awaitTermination()
+    return stored_panel_points(table, inputs.table("communities"))
+
 
-    The files of a stored log are in no order of time, so they make one batch and none is late.
-    """
+def stream_window_averages(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the comments into means per community and closed two-minute window of arrival."""
     inputs, site = Inputs(spark, data_dir), Site(new_folder(spark, "window-averages"))
-    source = replace(inputs.topics("comment_messages"), options={})
+    source = _in_order(inputs, site, files_per_batch)
     table = streams.window_table(f"{site.root}/windows")
     stream = streams.start_window_averages(spark, source, inputs.scorer, table, site.schedule())
     stream.awaitTermination()
@@ -58,11 +69,9 @@ def stream_event_time_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the comments into means per community and hour of writing, late ones included."""
     inputs, site = Inputs(spark, data_dir), Site(new_folder(spark, "hourly-averages"))
     source, table = inputs.topics("comment_messages"), streams.hourly_table(f"{site.root}/hours")
-    await_all(
-        streams.start_hourly_averages(
-            spark, source, inputs.scorer, table, site.quarantine, site.schedule()
-        )
-    )
+    streams.start_hourly_averages(
+        spark, source, inputs.scorer, table, site.quarantine, site.schedule()
+    ).awaitTermination()
     return table.read(spark)
 
 
@@ -74,3 +83,10 @@ def stream_trailing_negative_share(spark: SparkSession, data_dir: str) -> DataFr
     stream = streams.start_negative_share(spark, source, inputs.scorer, table, site.schedule())
     stream.awaitTermination()
     return table.read(spark)
+
+
+def _in_order(inputs: Inputs, site: Site, files_per_batch: int | None) -> FolderTopics:
+    """The comment log in slices of time. As it is stored, its files are in no such order."""
+    log = inputs.topics("comment_messages").in_order_of_sending(inputs.spark, f"{site.root}/log")
+    bound = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
+    return replace(log, options=bound)

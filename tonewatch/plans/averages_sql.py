@@ -1,6 +1,7 @@
 """The results of :mod:`tonewatch.plans.averages` in DuckDB's SQL."""
 
 from tonewatch.plans import shared_sql as shared
+from tonewatch.plans.dashboard_sql import PANEL_POINTS
 
 _COUNTED = f"""{shared.SCORED_COMMENTS},
 counted AS (SELECT * FROM scored_comments WHERE subreddit IS NOT NULL)"""
@@ -32,6 +33,10 @@ FROM periods
 WINDOW so_far AS (PARTITION BY subreddit ORDER BY ingest_timestamp)
 """
 
+PANELS_OF_RUNNING_MEANS = f"""
+WITH community_snapshots AS ({RUNNING_MEANS_BY_PERIOD}) FROM ({PANEL_POINTS})
+"""
+
 CLOSED_WINDOW_MEANS = f"""
 WITH {_COUNTED}
 SELECT subreddit, to_timestamp({shared.period_of("sent_at", 120)}) AS window_start,

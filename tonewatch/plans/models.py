@@ -16,9 +16,10 @@ from tonewatch.operators.profiles import complete_rows
 from tonewatch.operators.ranking import latest_per_key
 from tonewatch.operators.toxicity import TOXIC_ABOVE, ToxicityModel
 from tonewatch.plans.inputs import Inputs
-from tonewatch.plans.moderation import moderate_comment_log
+from tonewatch.plans.moderation import moderate_log
 from tonewatch.schemas import COMPOUND
 from tonewatch.streaming.applications import Site
+from tonewatch.streaming.moderation import comment_moderation
 from tonewatch.streaming.toxicity import check_by_model, flag_table, toxicity_flagging
 from tonewatch.workspace import new_folder
 
@@ -80,9 +81,18 @@ def toxicity_model_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return _training_run(Inputs(spark, data_dir), TOXICITY).evaluation(n_toxic)
 
 
-def toxicity_best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_best_epoch(spark: SparkSession, data_dir: str, n_epochs: int = 5) -> DataFrame:
     """Train a toxicity model for five epochs, and keep the one that does best on validation."""
-    return _training_run(Inputs(spark, data_dir), TOXICITY).train_by_epoch()
+    epochs = _training_run(Inputs(spark, data_dir), TOXICITY).train_by_epoch(n_epochs)
+    accuracy = F.col("accuracy").alias("validation_accuracy")
+    losses = "train_loss", "validation_loss"
+    return epochs.select("epoch", "n_train", "n_validation", *losses, accuracy, "is_best")
+
+
+def sentiment_best_epoch(spark: SparkSession, data_dir: str, n_epochs: int = 4) -> DataFrame:
+    """Train a sentiment model for four epochs, and keep the one that does best on validation."""
+    epochs = _training_run(Inputs(spark, data_dir), SENTIMENT).train_by_epoch(n_epochs)
+    return epochs.drop("weighted_precision", "weighted_recall")
 
 
 def stream_model_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +116,8 @@ def model_moderation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, site = Inputs(spark, data_dir), Site(new_folder(spark, "moderate-by-model"))
     model = _saved_classifier(inputs, TOXICITY)
     by_model = check_by_model(spark, model, inputs.stop_words, site.schedule())
-    return moderate_comment_log(inputs, site, by_model)
+    job = comment_moderation(inputs.scorer, site.outputs(site.comments), by_model)
+    return moderate_log(inputs, site, job)
 
 
 def sentiment_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.operators import alerts
 from tonewatch.operators.messages import parse_comments
 from tonewatch.operators.moderation import as_stored_comments, score_bodies
-from tonewatch.operators.toxicity import ToxicityCheck
 from tonewatch.plans.inputs import Inputs
-from tonewatch.schemas import COMPOUND, POST_VERSION
+from tonewatch.schemas import COMMENTS, COMPOUND, POST_VERSION
 from tonewatch.sources.store import new_batch
 from tonewatch.sources.topics import FolderTopics
 from tonewatch.streaming import replies, reports
 from tonewatch.streaming.applications import Site, run_whole_chain
-from tonewatch.streaming.moderation import comment_moderation, send_alerts, submission_moderation
+from tonewatch.streaming.discussions import discussion_table, start_live_discussions
+from tonewatch.streaming.mailing import MailJob, outbox_table
+from tonewatch.streaming.moderation import (
+    ModerationJob,
+    comment_moderation_by_replies,
+    send_alerts,
+    submission_moderation,
+)
 from tonewatch.streaming.runner import await_all
-from tonewatch.streaming.toxicity import check_by_replies
 from tonewatch.workspace import cached, new_folder
 
 _BOOKKEEPING = ("uuid", "ingest_timestamp", *POST_VERSION)
@@ -24,22 +30,41 @@ _BOOKKEEPING = ("uuid", "ingest_timestamp", *POST_VERSION)
 def comment_moderation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the comment topics through moderation, and show the comments table that results."""
     inputs, site = Inputs(spark, data_dir), Site(new_folder(spark, "moderate-comments"))
-    return moderate_comment_log(inputs, site, check_by_replies(inputs.table("classifier_replies")))
-
-
-def moderate_comment_log(inputs: Inputs, site: Site, flag_toxic: ToxicityCheck) -> DataFrame:
-    """Run the comment job over the whole log with any toxicity check, and read its table."""
-    job = comment_moderation(inputs.scorer, site.outputs(site.comments), flag_toxic)
-    job.start(inputs.spark, inputs.topics("comment_messages"), site.schedule()).awaitTermination()
-    return site.comments.read(inputs.spark).drop(*_BOOKKEEPING)
+    return moderate_log(inputs, site, _comment_job(inputs, site))
 
 
 def submission_moderation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the submission topics through moderation, and show the table that results."""
     inputs, site = Inputs(spark, data_dir), Site(new_folder(spark, "moderate-submissions"))
-    job = submission_moderation(inputs.scorer, site.outputs(site.submissions))
-    job.start(spark, inputs.topics("submission_messages"), site.schedule()).awaitTermination()
-    return site.submissions.read(spark).drop(*_BOOKKEEPING)
+    return moderate_log(inputs, site, _submission_job(inputs, site))
+
+
+def alert_trace_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both moderation jobs, and trace every alert by its uuid to the post's current row."""
+    inputs, site = Inputs(spark, data_dir), Site(new_folder(spark, "trace-alerts"))
+    await_all(_start(inputs, site, job(inputs, site)) for job in (_comment_job, _submission_job))
+    tables = site.comments.read(spark), site.submissions.read(spark)
+    return alerts.trace_alerts(site.alerts.read(spark), *tables)
+
+
+def moderate_log(inputs: Inputs, site: Site, job: ModerationJob) -> DataFrame:
+    """Run a moderation job over the whole log of its feed, and read its table."""
+    _start(inputs, site, job).awaitTermination()
+    return job.outputs.table.read(inputs.spark).drop(*_BOOKKEEPING)
+
+
+def _comment_job(inputs: Inputs, site: Site) -> ModerationJob:
+    answers = inputs.path("classifier_replies")
+    return comment_moderation_by_replies(inputs.scorer, site.outputs(site.comments), answers)
+
+
+def _submission_job(inputs: Inputs, site: Site) -> ModerationJob:
+    return submission_moderation(inputs.scorer, site.outputs(site.submissions))
+
+
+def _start(inputs: Inputs, site: Site, job: ModerationJob) -> StreamingQuery:
+    log = "comment_messages" if job.feed is COMMENTS else "submission_messages"
+    return job.start(inputs.spark, inputs.topics(log), site.schedule())
 
 
 def negative_comment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +107,16 @@ def stream_reply_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def live_discussion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both logs into each submission's live share of negative comments."""
+    inputs, site = Inputs(spark, data_dir), Site(new_folder(spark, "live-discussions"))
+    sources = inputs.topics("comment_messages"), inputs.topics("submission_messages")
+    table = discussion_table(f"{site.root}/discussions")
+    stream = start_live_discussions(spark, *sources, inputs.scorer, table, site.schedule())
+    stream.awaitTermination()
+    return table.read(spark)
+
+
 def union_alert_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three alert topics as one typed table."""
     return alerts.parse_alerts(Inputs(spark, data_dir).messages("alert_messages"))
@@ -91,7 +126,8 @@ def alert_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the alert topics into three-minute reports, and show the lines that were written."""
     site = Site(new_folder(spark, "reports"))
     source = Inputs(spark, data_dir).topics("alert_messages")
-    await_all(reports.start_reports(spark, source, site.reports, site.quarantine, site.schedule()))
+    job = reports.ReportJob(site.reports, site.quarantine, site.schedule())
+    job.start(spark, source).awaitTermination()
     return reports.read_reports(spark, site.reports).select(
         "message_id",
         "report_epoch",
@@ -110,11 +146,12 @@ def alert_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_mail_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the alert topics into one mail per report, and show the outbox."""
+    """Stream the alert topics into reports, mail each one, and show the outbox."""
     site = Site(new_folder(spark, "mails"))
     source = Inputs(spark, data_dir).topics("alert_messages")
-    outbox = reports.outbox_table(f"{site.root}/outbox")
-    reports.start_mails(spark, source, site.reports, outbox, site.schedule()).awaitTermination()
+    outbox = outbox_table(f"{site.root}/outbox")
+    writing = reports.ReportJob(site.reports, site.quarantine, site.schedule())
+    MailJob(writing, outbox).run(spark, source)
     return outbox.read(spark).select(
         "report_epoch",
         "n_alerts",

@@ -18,6 +18,41 @@ SELECT id, api_timestamp, name, author, title, subreddit, submission_url, upvote
 FROM stored_submissions
 """
 
+TRACED_ALERTS = f"""
+WITH {shared.STORED_COMMENTS}, {shared.STORED_SUBMISSIONS},
+raised AS (
+    SELECT 'Negative_Comments' AS topic, true AS is_comment, id, api_timestamp
+    FROM moderated_comments WHERE sentiment_score_compound < 0
+    UNION ALL SELECT 'Toxic_Comments', true, id, api_timestamp
+    FROM moderated_comments WHERE is_toxic
+    UNION ALL SELECT 'Negative_Submissions', false, id, api_timestamp
+    FROM moderated_submissions WHERE negative_comment_rate >= 0.5
+),
+posts AS (
+    SELECT true AS is_comment, body AS text, * EXCLUDE (topic) FROM stored_comments
+    UNION ALL BY NAME
+    SELECT false AS is_comment, title AS text, * EXCLUDE (topic) FROM stored_submissions
+)
+SELECT topic, count(*) AS n_alerts, id, api_timestamp, subreddit, author, permalink, upvotes,
+       sentiment_score_compound, text
+FROM raised JOIN posts USING (is_comment, id, api_timestamp) GROUP BY ALL
+"""
+
+LIVE_DISCUSSIONS = f"""
+WITH {shared.SCORED_COMMENTS}, {shared.DISCUSSIONS},
+live AS (
+    SELECT regexp_extract(permalink, '/comments/([^/]*)', 1) AS id, count(body) AS n_live,
+           count(*) FILTER (sentiment_score_compound < 0) AS n_bad
+    FROM (FROM scored_comments {shared.LAST_MESSAGE}) WHERE contains(permalink, '/comments/')
+    GROUP BY 1
+)
+SELECT id, api_timestamp, subreddit, negative_comment_rate AS embedded_rate,
+       coalesce(n_live, 0) AS n_comments, coalesce(n_bad, 0) AS n_negative,
+       coalesce(n_bad / nullif(n_live, 0), 0) AS live_rate, live_rate >= 0.5 AS mostly_negative
+FROM (FROM parsed_submissions JOIN discussions USING (message_id) {shared.LAST_MESSAGE})
+LEFT JOIN live USING (id)
+"""
+
 TIMELY_VERDICTS = f"""
 WITH {shared.PARSED_COMMENTS}, {shared.VERDICTS},
 timed AS (

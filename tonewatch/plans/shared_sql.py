@@ -192,7 +192,8 @@ verdicts AS (
     FROM comment_messages LEFT JOIN best USING (message_id)
 )"""
 
-_LAST_MESSAGE = """
+# A clause that keeps each post's last message.
+LAST_MESSAGE = """
     QUALIFY row_number() OVER (
         PARTITION BY id, api_timestamp ORDER BY sent_at DESC, message_id DESC) = 1"""
 
@@ -201,7 +202,7 @@ moderated_comments AS (
     SELECT scored_comments.* REPLACE (scored_text AS body), is_toxic, verdict
     FROM scored_comments JOIN verdicts USING (message_id)
 ),
-stored_comments AS (SELECT * FROM moderated_comments {_LAST_MESSAGE})"""
+stored_comments AS (SELECT * FROM moderated_comments {LAST_MESSAGE})"""
 
 
 def discussions_of(submissions: str) -> str:
@@ -232,7 +233,7 @@ moderated_submissions AS (
     SELECT * REPLACE (scored_text AS title, {stream_cleaned(JOINED_COMMENTS)} AS comments)
     FROM scored_titles JOIN discussions USING (message_id)
 ),
-stored_submissions AS (SELECT * FROM moderated_submissions {_LAST_MESSAGE})"""
+stored_submissions AS (SELECT * FROM moderated_submissions {LAST_MESSAGE})"""
 
 PREPARED_CORPORA = f"""
 complete_rows AS (

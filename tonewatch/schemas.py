@@ -126,6 +126,10 @@ QUARANTINE = {
     "payload": "string",
 }
 
+# Marks that a message can bring through moderation: its row for the quarantine if it is no post,
+# and whether it was passed on before and comes again only because its reply was late.
+REJECTION, IS_CORRECTION = MARKS = ("rejection", "is_correction")
+
 # A post is identified by POST_KEY. Of its messages, the greatest by POST_VERSION is current.
 POST_KEY = ("id", "api_timestamp")
 POST_VERSION = {"sent_at": "timestamp", "message_id": "bigint"}
@@ -170,6 +174,15 @@ STORED_SUBMISSION = {
 AVERAGED = {column: f"{column}_avg" for column in ("upvotes", *SCORES)}
 AVERAGES = dict.fromkeys(AVERAGED.values(), "double")
 
+# All that the averaging streams need of a comment.
+SCORED_COMMENT = {
+    "subreddit": "string",
+    "sent_at": "timestamp",
+    "api_timestamp": "timestamp",
+    "upvotes": "int",
+    **dict.fromkeys(SCORES, "double"),
+}
+
 SNAPSHOT_KEY = ("subreddit", "ingest_timestamp")
 STORED_SNAPSHOT = {
     "uuid": "string",

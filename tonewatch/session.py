@@ -19,14 +19,15 @@ LARGE_STATE = {
 }
 
 # For writes to thousands of folders. Their cost lies in the number of files, so partitions with
-# few bytes must not be merged into one task, and on local disks no file gets a hidden ".crc" twin.
+# few bytes must not be merged into one task.
 MANY_FILES = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
 }
 
+# For tables that are read by time. Spark's default type for instants has no statistics to skip by.
+SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 # For rows that are cached for one micro-batch only, which is too brief for compression to pay.
 BRIEF_CACHING = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 

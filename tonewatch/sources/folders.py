@@ -1,5 +1,6 @@
 """Folders on whichever file system a path names. Nothing here deletes anything."""
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of what lies directly in a folder, hidden entries aside; none without it."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` and its parents unless they exist."""
     file_system, location = _locate(spark, path)
@@ -32,6 +41,14 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}")
 
 
+def date_in_order_of_names(spark: SparkSession, path: str) -> None:
+    """Give the files of a folder modification times that rise with their names."""
+    file_system, location = _locate(spark, path)
+    names, keep_access_time = child_names(spark, path), -1
+    for millis, name in enumerate(names, time.time_ns() // 10**6 - len(names)):
+        file_system.setTimes(location.suffix(f"/{name}"), millis, keep_access_time)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,15 +1,17 @@
 """Tables that jobs fill batch by batch, and that a repeated batch cannot double."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 from typing import Protocol
 from urllib.parse import parse_qsl
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.operators.ranking import latest_per_key
+from tonewatch.functions.time import DAY
+from tonewatch.operators.ranking import greatest_time, latest_per_key
 from tonewatch.schemas import (
     POST_KEY,
     POST_VERSION,
@@ -21,8 +23,9 @@ from tonewatch.schemas import (
     Schema,
     ddl,
 )
-from tonewatch.session import defaults_while
-from tonewatch.sources.folders import exists, hidden_folder, rename
+from tonewatch.session import SKIPPABLE_TIMES, defaults_while
+from tonewatch.sources.folders import child_names, exists, hidden_folder, make_folder, rename
+from tonewatch.workspace import cached
 
 CONNECTOR_SCHEME = "connector:"
 
@@ -42,6 +45,17 @@ class Table(Protocol):
         """Store ``rows``. A batch that is written again has the same name and the same rows."""
 
 
+def write_if_any(table: Table, rows: DataFrame, batch: str) -> None:
+    """Write rows that are cached and mostly absent, without leaving a file for every batch."""
+    if not rows.isEmpty():
+        table.write(rows, batch)
+
+
+def stream_batch(stream_id: str, number: int) -> str:
+    """The name of a stream's micro-batch."""
+    return f"{stream_id}-{number:010d}"
+
+
 def new_batch(purpose: str) -> str:
     """A batch name for a write that does not come from a stream."""
     return f"{purpose}-{uuid.uuid4().hex}"
@@ -62,11 +76,16 @@ def write_batch(rows: DataFrame, path: str, batch: str) -> None:
         rename(spark, attempt, folder)
 
 
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty table with these columns."""
+    nulls = (F.lit(None).cast(sql_type).alias(name) for name, sql_type in schema.items())
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def read_batches(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """All rows under ``path``; none if nothing was written yet."""
     if not exists(spark, path):
-        nulls = (F.lit(None).cast(sql_type).alias(name) for name, sql_type in schema.items())
-        return spark.range(0).select(*nulls)
+        return no_rows(spark, schema)
     return spark.read.schema(ddl(schema)).option("recursiveFileLookup", "true").parquet(path)
 
 
@@ -85,13 +104,28 @@ class LogTable:
         """All rows written so far."""
         return read_batches(spark, self.path, self.schema)
 
+    def read_previous(self, spark: SparkSession, batch: str) -> DataFrame:
+        """What the stream that is now at ``batch`` wrote in the batch before, if there was one."""
+        stream_id, _, number = batch.rpartition("-")
+        previous = stream_batch(stream_id, int(number) - 1)
+        return read_batches(spark, f"{self.path}/batch={previous}", self.schema)
+
+    def follow(self, spark: SparkSession) -> DataFrame:
+        """Stream the rows as they are written. A written batch is never cut in two."""
+        make_folder(spark, self.path)
+        reader = spark.readStream.schema(ddl(self.schema)).option("recursiveFileLookup", "true")
+        return reader.parquet(self.path)
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table with one current row per ``key``.
+    """A Parquet table with one current row per ``key``, in folders ``day=<number>/batch=<name>``.
 
     The row with the greatest ``version`` wins, and among equals the one written last. A write
     only appends its own rows, so its cost does not grow with the table; reading picks the winners.
+
+    The day is that of the time in the key, counted from 1970, so a read by time lists only its own
+    days. Files are sorted by key and index their ``uuid``, and filters on either reach the scan.
     """
 
     path: str
@@ -100,25 +134,65 @@ class KeyedTable:
     version: Sequence[str] = ()
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        """Upsert one batch."""
-        self._log.write(rows.withColumn("written_at", F.current_timestamp()), batch)
+        """Upsert one batch. A repeated one adds only the days that an interruption left out."""
+        spark, attempt = rows.sparkSession, hidden_folder(f"{self.path}/_attempts", batch)
+        stamps = F.current_timestamp().alias("written_at"), self._day.alias("day")
+        ordered = newest_first(rows.select(*self.schema, *stamps), self.key, "day")
+        with defaults_while(spark, SKIPPABLE_TIMES):
+            ordered.write.options(**UUID_INDEX).partitionBy("day").parquet(attempt)
+        for day in child_names(spark, attempt):
+            if not exists(spark, folder := f"{self.path}/{day}/batch={batch}"):
+                make_folder(spark, f"{self.path}/{day}")
+                rename(spark, f"{attempt}/{day}", folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key."""
-        versions = self._log.read(spark)
-        return latest_per_key(versions, self.key, [*self.version, "written_at"]).drop("written_at")
+        return self._current(self._versions(spark))
+
+    def read_between(self, spark: SparkSession, start: datetime, end: datetime) -> DataFrame:
+        """The current rows whose time lies from ``start`` to ``end``."""
+        first, last = (int(instant.timestamp() // DAY) for instant in (start, end))
+        rows = self._current(self._versions(spark, range(first, last + 1)))
+        return rows.where(F.col(self.key[-1]).between(start, end))
+
+    def read_before(self, rows: DataFrame, batch: str) -> DataFrame:
+        """The rows that are current without ``batch``, on the days of the keys of ``rows``."""
+        days = {day for (day,) in rows.select(self._day).distinct().collect()}
+        return self._current(self._versions(rows.sparkSession, days).where(F.col("batch") != batch))
+
+    def newest_time(self, spark: SparkSession) -> datetime | None:
+        """The greatest time in any key, for which only the last day is read."""
+        return greatest_time(self._versions(spark, self._days(spark)[-1:]), self.key[-1])
 
     def compact_to(self, spark: SparkSession, path: str) -> "KeyedTable":
-        """Copy the current rows to a new table, in which reads by key or uuid skip most files."""
+        """Copy the current rows to a new table, in which each file holds its own range of keys."""
         compacted = replace(self, path=path)
-        clustered = newest_first(self.read(spark).repartitionByRange(*self.key), self.key)
-        with defaults_while(spark, UUID_INDEX):
-            compacted.write(clustered, new_batch("compacted"))
+        clustered = self.read(spark).repartitionByRange(self._day, *self.key)
+        compacted.write(clustered, new_batch("compacted"))
         return compacted
 
     @property
-    def _log(self) -> LogTable:
-        return LogTable(self.path, {**self.schema, "written_at": "timestamp"})
+    def _day(self) -> Column:
+        time = self.key[-1]
+        seconds = F.unix_seconds(time) if self.schema[time] == "timestamp" else F.lit(0)
+        return F.zeroifnull(F.floor(seconds / DAY))
+
+    def _days(self, spark: SparkSession) -> list[int]:
+        return sorted(int(name.removeprefix("day=")) for name in child_names(spark, self.path))
+
+    def _versions(self, spark: SparkSession, days: Container[int] | None = None) -> DataFrame:
+        schema = {**self.schema, "written_at": "timestamp", "day": "bigint", "batch": "string"}
+        chosen = [day for day in self._days(spark) if days is None or day in days]
+        if not chosen:
+            return no_rows(spark, schema)
+        reader = spark.read.schema(ddl(schema)).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/day={day}" for day in chosen))
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        # The uuid follows from the key. Naming it lets Spark apply a filter on it before ranking.
+        identity = [*self.key, *self.schema.keys() & {"uuid"}]
+        current = latest_per_key(versions, identity, [*self.version, "written_at"])
+        return current.select(*self.schema)
 
 
 @dataclass(frozen=True)
@@ -126,41 +200,66 @@ class ConnectorTable:
     """A table in a store that upserts by primary key itself, such as a wide-column database.
 
     The connector named by ``format`` must be on Spark's class path, and ``options`` go to it
-    unchanged. Each batch sends one row per key; across batches the store's last write wins.
+    unchanged. In such a store the last write wins. Where rows have versions, the table ``sent``
+    therefore records each key's, and an older one is not sent after it.
     """
 
     format: str
     schema: Schema
     key: Sequence[str]
-    version: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
+    sent: KeyedTable | None = None
 
     def write(self, rows: DataFrame, batch: str) -> None:
         """Upsert one batch."""
-        winners = latest_per_key(rows, self.key, self.version) if self.version else rows
-        writer = winners.select(*self.schema).write.format(self.format)
-        writer.options(**self.options).mode("append").save()
+        if not self.sent:
+            self._send(rows)
+            return
+        version = F.struct(*self.sent.version)
+        with cached(latest_per_key(rows, self.key, self.sent.version)) as offered:
+            known = self.sent.read_before(offered, batch).select(*self.key, version.alias("known"))
+            outdated = (version < F.col("known")).eqNullSafe(True)
+            self._send(offered.join(known, list(self.key), "left").where(~outdated))
+            self.sent.write(offered, batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows that the store holds."""
         return spark.read.format(self.format).options(**self.options).load().select(*self.schema)
 
+    def read_between(self, spark: SparkSession, start: datetime, end: datetime) -> DataFrame:
+        """The rows whose time lies from ``start`` to ``end``."""
+        return self.read(spark).where(F.col(self.key[-1]).between(start, end))
+
+    def newest_time(self, spark: SparkSession) -> datetime | None:
+        """The greatest time in any key."""
+        return greatest_time(self.read(spark), self.key[-1])
+
+    def _send(self, rows: DataFrame) -> None:
+        writer = rows.select(*self.schema).write.format(self.format)
+        writer.options(**self.options).mode("append").save()
+
+
+StoredTable = KeyedTable | ConnectorTable
+
 
-def open_table(address: str, like: KeyedTable) -> KeyedTable | ConnectorTable:
+def open_table(address: str, like: KeyedTable) -> StoredTable:
     """A table with the key of ``like``, in a folder or at ``connector:<format>?<options>``.
 
-    A store that upserts by itself does not get the columns that only tell versions apart.
+    A store that upserts by itself does not get the columns that only tell versions apart. They are
+    kept beside the folder of ``like``.
     """
     if not address.startswith(CONNECTOR_SCHEME):
         return replace(like, path=address)
     name, _, options = address.removeprefix(CONNECTOR_SCHEME).partition("?")
     schema = {column: kind for column, kind in like.schema.items() if column not in _BOOKKEEPING}
-    return ConnectorTable(name, schema, like.key, like.version, dict(parse_qsl(options)))
+    versions = {column: like.schema[column] for column in (*like.key, *like.version)}
+    sent = replace(like, path=f"{like.path}_versions", schema=versions) if like.version else None
+    return ConnectorTable(name, schema, like.key, dict(parse_qsl(options)), sent)
 
 
-def newest_first(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Order each partition for storage: by the key's first column, then newest first."""
-    return rows.sortWithinPartitions(key[0], *(F.desc(column) for column in key[1:]))
+def newest_first(rows: DataFrame, key: Sequence[str], *folders: str) -> DataFrame:
+    """Order each partition for storage: by ``folders``, the key's first column, newest first."""
+    return rows.sortWithinPartitions(*folders, key[0], *(F.desc(column) for column in key[1:]))
 
 
 def comments_table(path: str) -> KeyedTable:

@@ -4,8 +4,9 @@ Both give and take rows of :data:`tonewatch.schemas.MESSAGE`, so a job runs on e
 """
 
 import re
+import zlib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tonewatch.schemas import MESSAGE, Schema, ddl
-from tonewatch.sources.store import read_batches, write_batch
+from tonewatch.sources.folders import date_in_order_of_names
+from tonewatch.sources.store import LogTable, read_batches, write_batch
 
 KAFKA_SCHEME = "kafka://"
 
-# A backlog of files is worked off in micro-batches of at most 128 GiB.
-BOUNDED_BATCHES = {"maxBytesPerTrigger": str(128 * 2**30)}
+# A backlog is worked off in micro-batches of at most 128 GiB, or about as many messages.
+MAX_BATCH_BYTES = 128 * 2**30
+MAX_BATCH_MESSAGES = 200_000_000
 
 # Topic names that every file system takes. The folder of any other topic is named by a digest.
 _FIT_FOR_A_FOLDER = r"\A[ -~]{1,80}\z"
@@ -36,7 +39,13 @@ class Topics(Protocol):
     """A set of topics that jobs read from and publish to."""
 
     def read_stream(self, spark: SparkSession, wanted: Subscription) -> DataFrame:
-        """A stream that holds at least the wanted topics, from their earliest message."""
+        """A stream that holds at least the wanted topics, by default from their start."""
+
+    def from_latest(self, spark: SparkSession, checkpoint: str) -> "Topics":
+        """The same topics without what they hold when the job with this checkpoint first starts."""
+
+    def tolerating_loss(self) -> "Topics":
+        """The same topics, for a job that goes on although unread messages have expired."""
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that sends each message of a stream to the topic that it names."""
@@ -45,12 +54,18 @@ class Topics(Protocol):
         """Send one batch of messages to one topic."""
 
 
+def bounded_file_options(options: Mapping[str, str]) -> dict[str, str]:
+    """Options for Spark's file source, with a bound on batches unless they have their own."""
+    own_bound = {"maxfilespertrigger", "maxbytespertrigger"} & set(map(str.lower, options))
+    return dict(options) if own_bound else {"maxBytesPerTrigger": str(MAX_BATCH_BYTES), **options}
+
+
 def stream_folder(
-    spark: SparkSession, path: str, schema: Schema, options: Mapping[str, str] = BOUNDED_BATCHES
+    spark: SparkSession, path: str, schema: Schema, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Stream the Parquet files that are, or come to be, anywhere under ``path``."""
     reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", "true")
-    return reader.options(**options).parquet(path)
+    return reader.options(**bounded_file_options(options or {})).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -59,12 +74,14 @@ class FolderTopics:
 
     A folder takes either one stream writer or the batches of any number of jobs. ``options`` go
     to Spark's file stream source. ``partitions`` spreads each micro-batch over that many tasks,
-    for folders that get fewer files at a time than there are cores.
+    for folders that get fewer files at a time than there are cores. A stream leaves out what was
+    sent up to the epoch microsecond ``skipped_until``.
     """
 
     path: str
-    options: Mapping[str, str] = field(default_factory=BOUNDED_BATCHES.copy)
+    options: Mapping[str, str] = field(default_factory=dict)
     partitions: int | None = None
+    skipped_until: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
@@ -75,8 +92,32 @@ class FolderTopics:
         messages = stream_folder(spark, self.path, MESSAGE, self.options)
         if wanted.names:
             messages = messages.where(F.col("topic").isin(*wanted.names))
+        if self.skipped_until is not None:
+            skipped_until = F.timestamp_micros(F.lit(self.skipped_until))
+            messages = messages.where(F.col("sent_at") > skipped_until)
         return messages.repartition(self.partitions, "message_id") if self.partitions else messages
 
+    def from_latest(self, spark: SparkSession, checkpoint: str) -> "FolderTopics":
+        """A folder's latest position is its greatest ``sent_at``, which is saved the first time."""
+        name = f"start_{zlib.crc32(self.path.encode()):08x}"
+        saved = LogTable(f"{checkpoint}/{name}", {"micros": "bigint"})
+        if saved.read(spark).isEmpty():
+            saved.write(self.read(spark).agg(F.unix_micros(F.max("sent_at")).alias("micros")), "0")
+        return replace(self, skipped_until=saved.read(spark).first().micros)
+
+    def tolerating_loss(self) -> "FolderTopics":
+        """Pass over files that vanish between being listed and being read."""
+        return replace(self, options={**self.options, "ignoreMissingFiles": "true"})
+
+    def in_order_of_sending(self, spark: SparkSession, path: str) -> "FolderTopics":
+        """A copy at ``path`` that streams in order of ``sent_at``, wherever its batches are cut.
+
+        Each file is a slice of time, and Spark reads files in the order of their dates.
+        """
+        self.read(spark).repartitionByRange("sent_at", "message_id").write.parquet(path)
+        date_in_order_of_names(spark, path)
+        return replace(self, path=path)
+
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """Write exactly once. Rebalancing gives quiet topics one file and splits busy ones."""
         topic = F.col("topic")
@@ -106,13 +147,22 @@ class KafkaTopics:
             choice = {"subscribe": ",".join(wanted.names)}
         else:
             choice = {"subscribePattern": f"{re.escape(wanted.prefix)}.*"}
-        return {**choice, "startingOffsets": "earliest", **self._connection}
+        defaults = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": str(MAX_BATCH_MESSAGES)}
+        return {**choice, **defaults, **self._connection}
 
     def read_stream(self, spark: SparkSession, wanted: Subscription) -> DataFrame:
         """Subscribe to the wanted topics, including ones that are created later."""
         reader = spark.readStream.format("kafka").options(**self.reader_options(wanted))
         return from_kafka_records(reader.load())
 
+    def from_latest(self, spark: SparkSession, checkpoint: str) -> "KafkaTopics":
+        """The connector itself applies this only without saved progress, and not to new topics."""
+        return replace(self, options={**self.options, "startingOffsets": "latest"})
+
+    def tolerating_loss(self) -> "KafkaTopics":
+        """Go on at the earliest offset that the broker still has."""
+        return replace(self, options={**self.options, "failOnDataLoss": "false"})
+
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """Send each message to the topic that it names."""
         return to_kafka_records(messages).writeStream.format("kafka").options(**self._connection)
@@ -128,9 +178,14 @@ class KafkaTopics:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka's records as messages. The id is a hash of a record's place in the cluster."""
+    """Kafka's records as messages.
+
+    Each partition's ids count up with its offsets, from a start that is drawn by its name. So they
+    order the versions of a post as the log does.
+    """
+    partition_start = F.shiftright(F.xxhash64("topic", "partition"), 1)
     return records.select(
-        F.xxhash64("topic", "partition", "offset").alias("message_id"),
+        (partition_start + F.col("offset")).alias("message_id"),
         "topic",
         F.col("partition").alias("partition_no"),
         F.col("timestamp").alias("sent_at"),
@@ -150,4 +205,4 @@ def open_topics(address: str, options: Mapping[str, str] | None = None) -> Topic
     """The topics at ``kafka://host:port[,host:port]`` or in a folder."""
     if address.startswith(KAFKA_SCHEME):
         return KafkaTopics(address.removeprefix(KAFKA_SCHEME), options or {})
-    return FolderTopics(address, options or BOUNDED_BATCHES)
+    return FolderTopics(address, options or {})

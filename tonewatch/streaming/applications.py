@@ -6,7 +6,6 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.operators.alerts import parse_alerts
 from tonewatch.operators.sentiment import SentimentScorer
@@ -15,7 +14,11 @@ from tonewatch.session import defaults_while, listing_by_cores
 from tonewatch.sources import store
 from tonewatch.sources.folders import make_folder
 from tonewatch.sources.topics import FolderTopics, Topics
-from tonewatch.streaming.averages import REFRESH_INTERVAL, last_averages, start_running_averages
+from tonewatch.streaming.averages import (
+    REFRESH_INTERVAL,
+    follow_with_running_averages,
+    last_averages,
+)
 from tonewatch.streaming.moderation import (
     ModerationJob,
     Outputs,
@@ -23,8 +26,8 @@ from tonewatch.streaming.moderation import (
     submission_moderation,
 )
 from tonewatch.streaming.publishing import start_publisher
-from tonewatch.streaming.reports import start_reports
-from tonewatch.streaming.runner import Schedule, await_all
+from tonewatch.streaming.reports import ReportJob
+from tonewatch.streaming.runner import Schedule, Stream, await_all
 
 
 @dataclass(frozen=True)
@@ -84,22 +87,19 @@ def run_comment_application(
     spark: SparkSession,
     source: Topics,
     moderation: ModerationJob,
-    scorer: SentimentScorer,
     averages: store.Table,
     schedule: Schedule,
     refresh: str = REFRESH_INTERVAL,
 ) -> None:
-    """Moderate comments and keep the running averages, until both end or either fails.
+    """Moderate comments and keep their running averages, until both end or either fails.
 
-    On a schedule with an interval, averages are stored every ``refresh`` instead.
+    A comment is parsed and scored once, for both. On a schedule with an interval, averages are
+    stored every ``refresh`` instead.
     """
-
-    def streams() -> Iterator[StreamingQuery]:
-        yield moderation.start(spark, source, schedule)
-        slower = replace(schedule, interval=refresh) if schedule.interval else schedule
-        yield start_running_averages(spark, source, scorer, averages, slower)
-
-    await_all(streams())
+    slower = replace(schedule, interval=refresh) if schedule.interval else schedule
+    scored = moderation.start(spark, source, schedule), moderation.score_log(schedule)
+    relay = follow_with_running_averages(spark, *scored, averages, slower, "application_averages")
+    relay.awaitTermination()
 
 
 def reconcile(spark: SparkSession, site: Site) -> DataFrame:
@@ -142,18 +142,18 @@ def run_whole_chain(
         (fetched_submissions, submission_moderation(scorer, site.outputs(site.submissions))),
     ]
 
-    def publish() -> Iterator[StreamingQuery]:
+    def publish() -> Iterator[Stream]:
         for fetched, job in jobs:
             topics, skipped = site.topics(job.feed), site.skipped(job.feed)
             yield from start_publisher(spark, job.feed, fetched, topics, skipped, schedule)
 
-    def moderate() -> Iterator[StreamingQuery]:
+    def moderate() -> Iterator[Stream]:
         for _, job in jobs:
             yield job.start(spark, site.topics(job.feed), schedule)
 
-    def report() -> Iterator[StreamingQuery]:
+    def report() -> Iterator[Stream]:
         make_folder(spark, site.alerts.path)
-        yield from start_reports(spark, site.alerts, site.reports, site.quarantine, schedule)
+        yield ReportJob(site.reports, site.quarantine, schedule).start(spark, site.alerts)
 
     stages = [publish(), moderate(), report()]
     with defaults_while(spark, listing_by_cores(spark)):

@@ -1,24 +1,30 @@
 """Streams that keep per-community averages of the comment topics.
 
+Each job is a relay. One stream parses and scores every micro-batch once, with a lexicon of any
+size, and logs the few columns that averages need. A second stream aggregates that log.
+
 Jobs that take ``max_disorder`` never drop a message without it, and so keep every window they
 have seen. Give it to a job that runs for good; see :func:`tonewatch.streaming.state.forget_after`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.functions.time import event_time
 from tonewatch.operators import averages
-from tonewatch.operators.messages import rejected, screen
-from tonewatch.operators.moderation import with_ingest_time
+from tonewatch.operators.messages import marked, screen, unmarked
+from tonewatch.operators.moderation import score_bodies, with_ingest_time
 from tonewatch.operators.ranking import latest_per_key
 from tonewatch.operators.sentiment import SentimentScorer
-from tonewatch.schemas import AVERAGES, COMMENTS
-from tonewatch.sources.store import KeyedTable, LogTable, Table
+from tonewatch.schemas import AVERAGES, COMMENTS, SCORED_COMMENT
+from tonewatch.sources.store import KeyedTable, LogTable, Table, write_if_any
 from tonewatch.sources.topics import Subscription, Topics
-from tonewatch.streaming.runner import Schedule
+from tonewatch.streaming.runner import Relay, Schedule
 from tonewatch.streaming.state import forget_after
+from tonewatch.workspace import cached
 
 REFRESH_INTERVAL = f"{averages.REFRESH_SECONDS} seconds"
 
@@ -27,17 +33,76 @@ def _comment_messages(spark: SparkSession, source: Topics) -> DataFrame:
     return source.read_stream(spark, Subscription(COMMENTS.topic_prefix))
 
 
-def _scored(spark: SparkSession, source: Topics, scorer: SentimentScorer) -> DataFrame:
-    return averages.community_scores(_comment_messages(spark, source), scorer)
+def _start_scoring(
+    spark: SparkSession, source: Topics, scorer: SentimentScorer, schedule: Schedule, job: str
+) -> tuple[StreamingQuery, LogTable]:
+    """A stream that scores the comments for one job, and the log that it fills."""
+    log = schedule.log(f"{job}_scores", SCORED_COMMENT)
+
+    def score(messages: DataFrame, batch: str) -> None:
+        log.write(averages.community_scores(messages, scorer), batch)
+
+    return schedule.start_batches(f"{job}_scoring", _comment_messages(spark, source), score), log
+
+
+def _follow(
+    spark: SparkSession,
+    scoring: StreamingQuery,
+    log: LogTable,
+    start: Callable[[DataFrame], StreamingQuery],
+) -> Relay:
+    return Relay(scoring, lambda: start(log.follow(spark).where(F.col("subreddit").isNotNull())))
 
 
 def start_running_averages(
     spark: SparkSession, source: Topics, scorer: SentimentScorer, table: Table, schedule: Schedule
-) -> StreamingQuery:
+) -> Relay:
     """At every refresh, store the all-time means of each community that got new comments."""
-    means = averages.community_averages(_scored(spark, source, scorer))
-    snapshots = averages.with_snapshot_uuid(with_ingest_time(means))
-    return schedule.start_batches("running_averages", snapshots, table.write, "update")
+    name = "running_averages"
+    scoring, log = _start_scoring(spark, source, scorer, schedule, name)
+    return follow_with_running_averages(spark, scoring, log, table, schedule, name)
+
+
+def follow_with_running_averages(
+    spark: SparkSession,
+    scoring: StreamingQuery,
+    log: LogTable,
+    table: Table,
+    schedule: Schedule,
+    name: str,
+) -> Relay:
+    """Keep the running averages of the comments that another stream scores into ``log``."""
+
+    def start(scored: DataFrame) -> StreamingQuery:
+        means = with_ingest_time(averages.community_averages(scored))
+        snapshots = averages.with_snapshot_uuid(means)
+        return schedule.following().start_batches(name, snapshots, table.write, "update")
+
+    return _follow(spark, scoring, log, start)
+
+
+def start_average_history(
+    spark: SparkSession, source: Topics, scorer: SentimentScorer, table: Table, schedule: Schedule
+) -> Relay:
+    """Like :func:`start_running_averages`, with refreshes that follow ``sent_at``, not the clock.
+
+    A backlog that is read in order thus leaves the series that a live job would have stored. A
+    message that is read out of order counts from its community's latest refresh on.
+    """
+    name = "average_history"
+    totals = schedule.log(f"{name}_totals", averages.TOTALS)
+
+    def refresh(scored: DataFrame, batch: str) -> None:
+        earlier = totals.read_previous(scored.sparkSession, batch)
+        with cached(averages.running_totals(scored, earlier)) as running:
+            changed = averages.means_of_totals(running.where("is_changed"))
+            table.write(averages.with_snapshot_uuid(changed), batch)
+            totals.write(latest_per_key(running, ["subreddit"], ["ingest_timestamp"]), batch)
+
+    def start(scored: DataFrame) -> StreamingQuery:
+        return schedule.following().start_batches(name, scored, refresh)
+
+    return _follow(spark, *_start_scoring(spark, source, scorer, schedule, name), start)
 
 
 def last_averages(snapshots: DataFrame) -> DataFrame:
@@ -58,14 +123,19 @@ def start_window_averages(
     table: Table,
     schedule: Schedule,
     max_disorder: int = averages.LATE_AFTER_SECONDS,
-) -> StreamingQuery:
+) -> Relay:
     """Append the means of each two-minute window of arrival time once, when it has closed.
 
     A window closes when a message has arrived ``max_disorder`` seconds after its end. Its state
     is then dropped, and so is any message that still turns up for it.
     """
-    scored = forget_after(_scored(spark, source, scorer), "sent_at", max_disorder)
-    return schedule.start_batches("window_averages", averages.window_averages(scored), table.write)
+    name = "window_averages"
+
+    def start(scored: DataFrame) -> StreamingQuery:
+        windows = averages.window_averages(forget_after(scored, "sent_at", max_disorder))
+        return schedule.following().start_batches(name, windows, table.write)
+
+    return _follow(spark, *_start_scoring(spark, source, scorer, schedule, name), start)
 
 
 def hourly_table(path: str) -> KeyedTable:
@@ -83,13 +153,14 @@ def start_hourly_averages(
     set_aside: Table,
     schedule: Schedule,
     max_disorder: int | None = None,
-) -> list[StreamingQuery]:
+) -> Relay:
     """Keep means per hour of writing, correcting past hours as late comments arrive.
 
     A message sent over a day after it was written has expired and goes to ``set_aside``. With
     ``max_disorder``, so does one dated over a day ahead, which would close all open hours.
     """
-    limit = averages.EXPIRED_AFTER_SECONDS
+    name, limit = "hourly_averages", averages.EXPIRED_AFTER_SECONDS
+    log = schedule.log(f"{name}_scores", SCORED_COMMENT)
 
     def reason(written: Column) -> Column:
         expired = F.when(averages.sent_later_than(limit, written), "expired")
@@ -97,15 +168,21 @@ def start_hourly_averages(
             return expired
         return expired.when(~averages.sent_later_than(-limit, written), "dated_ahead")
 
-    counted = _scored(spark, source, scorer).where(reason(F.col("api_timestamp")).isNull())
-    counted = forget_after(counted, "api_timestamp", max_disorder, slack=2 * limit)
-    hours = averages.hourly_averages(counted)
-    readable = screen(_comment_messages(spark, source), COMMENTS, only=()).where(F.isnull("reason"))
-    left_out = rejected(readable.withColumn("reason", reason(event_time(F.col("timestamp")))))
-    return [
-        schedule.start_batches("hourly_averages", hours, table.write, "update"),
-        schedule.start_batches("expired_comments", left_out, set_aside.write),
-    ]
+    def score(messages: DataFrame, batch: str) -> None:
+        readable = screen(messages, COMMENTS, averages.AVERAGED_FIELDS).where(F.isnull("reason"))
+        judged = readable.withColumn("reason", reason(event_time(F.col("timestamp"))))
+        with cached(score_bodies(marked(judged, COMMENTS), scorer).drop("body")) as rows:
+            counted, left_out = unmarked(rows)
+            write_if_any(set_aside, left_out, batch)
+            log.write(counted, batch)
+
+    def start(scored: DataFrame) -> StreamingQuery:
+        recent = forget_after(scored, "api_timestamp", max_disorder, slack=2 * limit)
+        hours = averages.hourly_averages(recent)
+        return schedule.following().start_batches(name, hours, table.write, "update")
+
+    scoring = schedule.start_batches(f"{name}_scoring", _comment_messages(spark, source), score)
+    return _follow(spark, scoring, log, start)
 
 
 def negative_share_table(path: str) -> KeyedTable:
@@ -127,8 +204,12 @@ def start_negative_share(
     table: Table,
     schedule: Schedule,
     max_disorder: int | None = None,
-) -> StreamingQuery:
+) -> Relay:
     """Keep each community's share of negative comments over the six hours before every hour."""
-    scored = forget_after(_scored(spark, source, scorer), "sent_at", max_disorder)
-    windows = averages.trailing_negative_share(scored)
-    return schedule.start_batches("negative_share", windows, table.write, "update")
+    name = "negative_share"
+
+    def start(scored: DataFrame) -> StreamingQuery:
+        windows = averages.trailing_negative_share(forget_after(scored, "sent_at", max_disorder))
+        return schedule.following().start_batches(name, windows, table.write, "update")
+
+    return _follow(spark, *_start_scoring(spark, source, scorer, schedule, name), start)

@@ -5,27 +5,36 @@ ignores a batch that it already has, so a crash between two writes loses and dou
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tonewatch.functions.verdicts import TOXIC
 from tonewatch.operators import alerts
 from tonewatch.operators.layout import side_by_side, spread
-from tonewatch.operators.messages import accepted, rejected, screen
+from tonewatch.operators.messages import marked, screen, unmarked
 from tonewatch.operators.moderation import (
     moderate_comments,
     moderate_submissions,
     with_ingest_time,
 )
 from tonewatch.operators.sentiment import SentimentScorer
-from tonewatch.operators.toxicity import ToxicityCheck, flag_nothing
-from tonewatch.schemas import COMMENTS, SUBMISSIONS, Feed
-from tonewatch.session import BRIEF_CACHING
-from tonewatch.sources.store import Table
+from tonewatch.operators.toxicity import ToxicityCheck, flag_by_verdict, flag_nothing
+from tonewatch.schemas import (
+    COMMENTS,
+    IS_CORRECTION,
+    SCORED_COMMENT,
+    SUBMISSIONS,
+    TOXIC_COMMENTS,
+    Feed,
+)
+from tonewatch.session import BRIEF_CACHING, LARGE_STATE
+from tonewatch.sources.store import LogTable, Table, write_if_any
 from tonewatch.sources.topics import Subscription, Topics
+from tonewatch.streaming.pairing import pair_with_replies, stream_verdicts
 from tonewatch.streaming.runner import Schedule
 from tonewatch.workspace import cached
 
@@ -41,38 +50,55 @@ class Outputs:
 
 @dataclass(frozen=True)
 class ModerationJob:
-    """Runs a ``moderate`` step, from parsed posts to rows to store, over the topics of a feed."""
+    """Runs a ``moderate`` step, from parsed posts to rows to store, over the topics of a feed.
+
+    With a folder of ``replies``, each message comes to that step with its ``verdict``. A stream
+    that ``logs_scores`` also enters every accepted message in its :meth:`score_log`, exactly once.
+    """
 
     name: str
     feed: Feed
     moderate: Callable[[DataFrame], DataFrame]
     rules: Sequence[alerts.AlertRule]
     outputs: Outputs
+    replies: str | None = None
+    logs_scores: bool = False
+
+    def score_log(self, schedule: Schedule) -> LogTable:
+        """The log from which another stream can average the posts without scoring them again."""
+        return schedule.log(f"{self.name}_scores", SCORED_COMMENT)
 
     def start(self, spark: SparkSession, source: Topics, schedule: Schedule) -> StreamingQuery:
         """Start the stream, or resume it from the schedule's checkpoint."""
-        messages = source.read_stream(spark, Subscription(self.feed.topic_prefix))
-        stamped = with_ingest_time(messages)
-        return schedule.start_batches(self.name, stamped, self.write, settings=BRIEF_CACHING)
-
-    def write(self, messages: DataFrame, batch: str) -> None:
+        messages = with_ingest_time(source.read_stream(spark, Subscription(self.feed.topic_prefix)))
+        if self.replies:
+            paired = pair_with_replies(messages, stream_verdicts(spark, self.replies))
+            messages = paired.where(~F.col(IS_CORRECTION) | (F.col("verdict") == TOXIC))
+        write = partial(self.write, scores=self.score_log(schedule) if self.logs_scores else None)
+        settings = BRIEF_CACHING | LARGE_STATE
+        return schedule.start_batches(self.name, messages, write, settings=settings)
+
+    def write(self, messages: DataFrame, batch: str, scores: Table | None = None) -> None:
         """Moderate one batch of messages, from a stream or for a backfill.
 
-        Posts are stored before their alerts go out, so an alert's uuid always finds its row.
+        Posts are stored before their alerts go out, so an alert's uuid always finds its row. A
+        correction is stored under its message's version, and so replaces only that message's row.
+        It raises the toxic alert, and nothing that the message has caused before.
         """
-        payload_if_rejected = F.when(F.isnotnull("reason"), F.col("payload"))
         screened = screen(spread(messages, "message_id"), self.feed)
-        screened = screened.withColumn("payload", payload_if_rejected)
-        with cached(screened), cached(self.moderate(accepted(screened))) as posts:
+        with cached(self.moderate(marked(screened, self.feed))) as rows:
+            posts, _ = unmarked(rows)
+            is_new = ~F.col(IS_CORRECTION) if IS_CORRECTION in rows.columns else F.lit(True)
+            new_posts, rejections = unmarked(rows.where(is_new))
             self.outputs.table.write(posts, batch)
-            send = partial(send_alerts, posts, topics=self.outputs.alerts, batch=batch)
-            writes = [partial(send, rule) for rule in self.rules]
-            writes.append(partial(self._quarantine, rejected(screened), batch))
-            side_by_side(messages.sparkSession, writes)
 
-    def _quarantine(self, messages: DataFrame, batch: str) -> None:
-        if not messages.isEmpty():
-            self.outputs.quarantine.write(messages, batch)
+            writes = [partial(write_if_any, self.outputs.quarantine, rejections, batch)]
+            if scores:
+                writes.append(partial(scores.write, new_posts, batch))
+            for rule in self.rules:
+                judged = posts if rule.topic == TOXIC_COMMENTS else new_posts
+                writes.append(partial(send_alerts, judged, rule, self.outputs.alerts, batch))
+            side_by_side(messages.sparkSession, writes)
 
 
 def send_alerts(posts: DataFrame, rule: alerts.AlertRule, topics: Topics, batch: str) -> None:
@@ -90,7 +116,17 @@ def comment_moderation(
     """Store every comment, and alert on those that are negative or toxic."""
     moderate = partial(moderate_comments, scorer=scorer, flag_toxic=flag_toxic)
     rules = [alerts.negative_comments(threshold), alerts.toxic_comments()]
-    return ModerationJob("comments", COMMENTS, moderate, rules, outputs)
+    return ModerationJob("comments", COMMENTS, moderate, rules, outputs, logs_scores=True)
+
+
+def comment_moderation_by_replies(
+    scorer: SentimentScorer,
+    outputs: Outputs,
+    replies: str,
+    threshold: float = alerts.NEGATIVE_BELOW,
+) -> ModerationJob:
+    """:func:`comment_moderation` by a toxicity service's ``replies``, which count however late."""
+    return replace(comment_moderation(scorer, outputs, flag_by_verdict, threshold), replies=replies)
 
 
 def submission_moderation(

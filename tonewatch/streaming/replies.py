@@ -1,9 +1,7 @@
-"""Match the stream of comments with the stream of the toxicity service's replies.
+"""Keep the toxicity service's verdict on every comment, as far as it came in time.
 
-An outer join of two streams holds back an unanswered comment until later traffic moves the
-watermark, and drops whatever comes after that. Here both streams feed one aggregation per message
-instead. A comment is stored at once as unanswered and corrected when its reply is read, whichever
-stream runs ahead. Repeated replies collapse before the shuffle.
+A comment is stored at once as unanswered and corrected when its reply is read, whichever stream
+runs ahead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.functions import verdicts
-from tonewatch.functions.time import MICROS_PER_SECOND, MINUTE, micros_between, shifted
+from tonewatch.functions.time import MICROS_PER_SECOND, MINUTE, micros_between
 from tonewatch.operators.messages import parse_comments
 from tonewatch.schemas import COMMENTS
 from tonewatch.session import LARGE_STATE
 from tonewatch.sources.store import KeyedTable, Table
-from tonewatch.sources.tables import TABLES
-from tonewatch.sources.topics import Subscription, Topics, stream_folder
+from tonewatch.sources.topics import Subscription, Topics
+from tonewatch.streaming.pairing import pair_with_replies, stream_verdicts
 from tonewatch.streaming.runner import Schedule
-from tonewatch.streaming.state import forget_after
 
 PATIENCE_SECONDS = 2 * MINUTE
 
@@ -49,43 +46,22 @@ def start_reply_matching(
 ) -> StreamingQuery:
     """Keep a verdict per comment, counting only replies within ``patience`` seconds of sending."""
     messages = source.read_stream(spark, Subscription(COMMENTS.topic_prefix))
-    replies = stream_folder(spark, replies_path, TABLES["classifier_replies"])
-    matches = match_replies(parse_comments(messages, only=()), replies, patience, max_disorder)
-    return schedule.start_batches("reply_matching", matches, table.write, "update", LARGE_STATE)
+    asked = parse_comments(messages, only=()).select("message_id", "id", "sent_at")
+    paired = pair_with_replies(asked, stream_verdicts(spark, replies_path), max_disorder, patience)
+    matches = timely_verdicts(paired, patience)
+    return schedule.start_batches("reply_matching", matches, table.write, settings=LARGE_STATE)
 
 
-def match_replies(
-    comments: DataFrame, replies: DataFrame, patience: int, max_disorder: int | None
-) -> DataFrame:
-    """One row per comment, with the latency and verdict of its reply if that came in time."""
-    asked = comments.select("message_id", "id", "sent_at")
-    verdict = verdicts.verdict(verdicts.best_entry("scores")).alias("verdict")
-    answers = replies.select("message_id", "replied_at", verdict)
-    key = [F.col("message_id")]
-    if max_disorder is not None:
-        # State can only expire by a time in its key. A timely reply's comment was sent in one of
-        # two periods, so the reply is entered under both.
-        possible = F.explode(F.array("replied_at", shifted("replied_at", -patience)))
-        asked = asked.withColumn("asked_at", F.col("sent_at"))
-        asked = forget_after(asked, "asked_at", max_disorder)
-        answers = answers.withColumn("asked_at", possible)
-        answers = forget_after(answers, "asked_at", max_disorder, slack=patience)
-        key.append(F.window("asked_at", f"{patience} seconds"))
-
+def timely_verdicts(paired: DataFrame, patience: int) -> DataFrame:
+    """Each comment with the latency and verdict of its reply, if that came in time."""
     latency = micros_between("sent_at", "replied_at")
     answered = latency.between(0, patience * MICROS_PER_SECOND).eqNullSafe(True)
     timely_verdict = F.when(answered, F.col("verdict")).otherwise(verdicts.FAILED)
-    return (
-        asked.unionByName(answers, allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(*(F.max(name).alias(name) for name in ("id", "sent_at", "replied_at", "verdict")))
-        .where(F.col("id").isNotNull())
-        .select(
-            "message_id",
-            "id",
-            answered.alias("answered"),
-            F.when(answered, F.floor(latency / 1000)).alias("latency_ms"),
-            timely_verdict.alias("verdict"),
-            (timely_verdict == verdicts.TOXIC).alias("is_toxic"),
-        )
+    return paired.select(
+        "message_id",
+        "id",
+        answered.alias("answered"),
+        F.when(answered, F.floor(latency / 1000)).alias("latency_ms"),
+        timely_verdict.alias("verdict"),
+        (timely_verdict == verdicts.TOXIC).alias("is_toxic"),
     )

@@ -1,4 +1,7 @@
-"""What moderators get from the alert topics: a report, a mail and a digest every three minutes."""
+"""What moderators get from the alert topics: a report and a digest every three minutes."""
+
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.functions.time import period_start
 from tonewatch.operators.alerts import REPORT_SECONDS, parse_alerts, report_lines, screen_alerts
-from tonewatch.operators.mails import MAIL, report_mails
+from tonewatch.operators.layout import side_by_side
 from tonewatch.operators.messages import rejected
 from tonewatch.schemas import ALERT_TOPICS, COMPOUND, REPORT_LINE
 from tonewatch.session import LARGE_STATE, MANY_FILES, defaults_while
 from tonewatch.sources.files import CSV_FORMAT, read_csv
-from tonewatch.sources.store import KeyedTable, LogTable, Table
+from tonewatch.sources.store import KeyedTable, LogTable, Table, write_if_any
 from tonewatch.sources.topics import Subscription, Topics
-from tonewatch.streaming.runner import Schedule
+from tonewatch.streaming.runner import Relay, Schedule
 from tonewatch.streaming.state import first_seen, forget_after
 from tonewatch.workspace import cached
 
@@ -21,29 +24,55 @@ _SHEET = {"report_epoch": "bigint", "sheet": "string"}
 _DIGEST_KEY = {"topic": "string", "window_start": "timestamp"}
 
 
-def start_reports(
-    spark: SparkSession,
-    source: Topics,
-    folder: str,
-    quarantine: Table,
-    schedule: Schedule,
-    period_seconds: int = REPORT_SECONDS,
-) -> list[StreamingQuery]:
-    """Write every alert as a line of ``<folder>/report_epoch=<end>/sheet=<sheet>/*.csv``.
+@dataclass(frozen=True)
+class ReportJob:
+    """Writes every alert as a line of ``<folder>/report_epoch=<end>/sheet=<sheet>/*.csv``.
 
     All sheets have a header and the same fixed columns. An alert's ``sent_at`` decides its report,
-    so a late one is added to the report that it belongs to. Rebalancing gives a quiet sheet a
-    single file per batch, and splits a flooded one among tasks.
+    so a late one is added to the report that it belongs to.
     """
-    messages = source.read_stream(spark, Subscription(names=ALERT_TOPICS))
-    lines = report_lines(parse_alerts(messages), period_seconds).hint("rebalance", *_SHEET)
-    sheets = lines.writeStream.format("csv").options(path=folder, **CSV_FORMAT).partitionBy(*_SHEET)
-    unreadable = rejected(screen_alerts(messages, only=["id"]))
-    with defaults_while(spark, MANY_FILES):
-        return [
-            schedule.start("reports", sheets),
-            schedule.start_batches("unreadable_alerts", unreadable, quarantine.write),
-        ]
+
+    folder: str
+    quarantine: Table
+    schedule: Schedule
+    period_seconds: int = REPORT_SECONDS
+
+    def start(self, spark: SparkSession, source: Topics) -> Relay:
+        """Start one stream that parses and routes the alerts, and one that writes the sheets."""
+        messages = source.read_stream(spark, Subscription(names=ALERT_TOPICS))
+        routing = self.schedule.start_batches("alert_routing", messages, self._route)
+        return Relay(routing, partial(self._start_sheets, spark))
+
+    @property
+    def lines(self) -> LogTable:
+        """The lines of all reports, from which the sheets are written."""
+        return self.schedule.log("report_lines", {**_SHEET, **REPORT_LINE})
+
+    def sizes(self, spark: SparkSession) -> DataFrame:
+        """The ``n_alerts`` that each ``report_epoch`` has by now, without reading its lines."""
+        tallies = self._tallies.read(spark)
+        return tallies.groupBy("report_epoch").agg(F.sum("count").alias("n_alerts"))
+
+    @property
+    def _tallies(self) -> LogTable:
+        return self.schedule.log("report_tallies", {"report_epoch": "bigint", "count": "bigint"})
+
+    def _route(self, messages: DataFrame, batch: str) -> None:
+        readable = F.col("reason").isNull()
+        screened = screen_alerts(messages)
+        with cached(screened.withColumn("payload", F.when(~readable, F.col("payload")))) as rows:
+            lines = report_lines(rows.where(readable), self.period_seconds)
+            self.lines.write(lines, batch)
+            tally = partial(self._tallies.write, lines.groupBy("report_epoch").count(), batch)
+            set_aside = partial(write_if_any, self.quarantine, rejected(rows), batch)
+            side_by_side(messages.sparkSession, [tally, set_aside])
+
+    def _start_sheets(self, spark: SparkSession) -> StreamingQuery:
+        # Rebalancing gives a quiet sheet a single file per batch, and splits a flooded one.
+        lines = self.lines.follow(spark).hint("rebalance", *_SHEET)
+        sheets = lines.writeStream.format("csv").options(path=self.folder, **CSV_FORMAT)
+        with defaults_while(spark, MANY_FILES):
+            return self.schedule.following().start("reports", sheets.partitionBy(*_SHEET))
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,29 +80,6 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, folder, {**REPORT_LINE, **_SHEET})
 
 
-def outbox_table(path: str) -> LogTable:
-    """A table that takes the mails of :func:`start_mails` in place of a mail server."""
-    return LogTable(path, MAIL)
-
-
-def start_mails(
-    spark: SparkSession,
-    source: Topics,
-    reports_folder: str,
-    outbox: Table,
-    schedule: Schedule,
-    period_seconds: int = REPORT_SECONDS,
-) -> StreamingQuery:
-    """Mail each report. Alerts that reach it in a later micro-batch follow in a further mail."""
-
-    def send(lines: DataFrame, batch: str) -> None:
-        with cached(lines):
-            outbox.write(report_mails(lines, reports_folder), batch)
-
-    alerts = parse_alerts(source.read_stream(spark, Subscription(names=ALERT_TOPICS)))
-    return schedule.start_batches("mails", report_lines(alerts, period_seconds), send)
-
-
 def digest_table(path: str) -> KeyedTable:
     """The table that :func:`start_digests` keeps."""
     values = {

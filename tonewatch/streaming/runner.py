@@ -1,15 +1,21 @@
 """Starting, checkpointing and awaiting streams."""
 
+import math
+import time
 import zlib
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tonewatch.schemas import Schema
 from tonewatch.session import defaults_while, state_by_cores
+from tonewatch.sources.store import LogTable, stream_batch
 
 _POLL_SECONDS = 1
+_CLOSE_BEHIND = "100 milliseconds"
 
 
 @dataclass(frozen=True)
@@ -23,6 +29,14 @@ class Schedule:
     checkpoint: str
     interval: str | None = None
 
+    def log(self, name: str, schema: Schema) -> LogTable:
+        """A table that is part of the job's progress, such as what one stream hands to another."""
+        return LogTable(f"{self.checkpoint}/{name}", schema)
+
+    def following(self) -> "Schedule":
+        """The schedule of a :class:`Relay`'s follower, which runs as long as its leader."""
+        return self if self.interval else replace(self, interval=_CLOSE_BEHIND)
+
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start one stream, with its progress in the subfolder ``name`` of the checkpoint."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -50,19 +64,58 @@ class Schedule:
 
         def write_named(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            write(rows, f"{stream_id}-{number:010d}")
+            write(rows, stream_batch(stream_id, number))
 
         spark = stream.sparkSession
         with defaults_while(spark, {**state_by_cores(spark), **(settings or {})}):
             return self.start(name, stream.writeStream.outputMode(mode).foreachBatch(write_named))
 
 
-def await_all(streams: Iterable[StreamingQuery]) -> None:
+class Relay:
+    """A stream that fills a log and one that follows that log, awaited and stopped as one.
+
+    Spark cannot go on streaming from ``foreachBatch``, where a batch can be joined freely and
+    routed to several outputs. A log bridges that gap. The follower keeps up with the leader, so its
+    batches are about as large as the leader's.
+    """
+
+    def __init__(self, leader: StreamingQuery, start_follower: Callable[[], StreamingQuery]):
+        self.leader = leader
+        with ExitStack() as on_failure:
+            on_failure.callback(leader.stop)
+            self.follower = start_follower()
+            on_failure.pop_all()
+
+    def awaitTermination(self, timeout: int | None = None) -> bool:
+        """Wait until the leader has ended and the follower has caught up; false after ``timeout``.
+
+        If either stream fails, the other is stopped and the error is raised.
+        """
+        with ExitStack() as at_the_end:
+            at_the_end.callback(self.stop)
+            deadline = time.monotonic() + (timeout or math.inf)
+            while not self.leader.awaitTermination(_POLL_SECONDS) and self.follower.isActive:
+                if time.monotonic() >= deadline:
+                    at_the_end.pop_all()
+                    return False
+            self.follower.processAllAvailable()
+        return True
+
+    def stop(self) -> None:
+        """Stop both streams."""
+        self.leader.stop()
+        self.follower.stop()
+
+
+Stream = StreamingQuery | Relay
+
+
+def await_all(streams: Iterable[Stream]) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error.
 
     ``streams`` may start them one by one; a failure to start also stops the earlier ones.
     """
-    running: list[StreamingQuery] = []
+    running: list[Stream] = []
     try:
         running.extend(streams)
         while running:

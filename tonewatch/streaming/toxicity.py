@@ -1,4 +1,4 @@
-"""Flag toxic comments in the live stream: by a service's stored replies, or by a model."""
+"""Flag toxic comments in the live stream by a model."""
 
 from functools import partial
 
@@ -9,20 +9,12 @@ from tonewatch.functions.text import clean_stream_text
 from tonewatch.operators.alerts import toxic_comments
 from tonewatch.operators.moderation import with_uuid
 from tonewatch.operators.stop_words import StopWords
-from tonewatch.operators.toxicity import (
-    ToxicityCheck,
-    ToxicityModel,
-    flag_by_ids,
-    flag_by_model,
-    toxic_message_ids,
-)
+from tonewatch.operators.toxicity import ToxicityCheck, ToxicityModel, flag_by_model
 from tonewatch.schemas import COMMENTS
 from tonewatch.sources.folders import exists, make_folder
 from tonewatch.sources.store import LogTable
-from tonewatch.sources.tables import read_as
 from tonewatch.streaming.moderation import ModerationJob, Outputs
 from tonewatch.streaming.runner import Schedule
-from tonewatch.workspace import materialize
 
 _FLAG = {
     "message_id": "bigint",
@@ -33,26 +25,6 @@ _FLAG = {
 }
 
 
-def check_by_replies(replies: DataFrame) -> ToxicityCheck:
-    """Go by replies that have all arrived. They are reduced to ids once, for all batches."""
-    toxic_ids = materialize(toxic_message_ids(replies), "toxic-ids")
-    return partial(flag_by_ids, toxic_ids=toxic_ids)
-
-
-def check_by_arriving_replies(path: str) -> ToxicityCheck:
-    """Go by the replies that lie under ``path`` when a batch runs.
-
-    The batch's range of message ids reaches the scan, so replies to earlier batches are skipped.
-    """
-
-    def flag_toxic(comments: DataFrame) -> DataFrame:
-        first, last = comments.agg(F.min("message_id"), F.max("message_id")).first()
-        toxic_ids = toxic_message_ids(read_as(comments.sparkSession, path, "classifier_replies"))
-        return flag_by_ids(comments, toxic_ids.where(F.col("message_id").between(first, last)))
-
-    return flag_toxic
-
-
 def check_by_model(
     spark: SparkSession, model: ToxicityModel, stop_words: StopWords, schedule: Schedule
 ) -> ToxicityCheck:
