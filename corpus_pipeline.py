@@ -30,7 +30,8 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave every repeated line only in its first document, and count the characters anew."""
     shortened = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
-    return shortened.select([changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
+    columns = [changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns]
+    return shortened.select(columns)
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +61,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the documents, and return the last one's table.
 
-    Each stage's table is written below ``output``, by default a new place in the shared folder. A run
-    that is given the output of an interrupted one goes on after the last finished stage.
+    Each stage's table is written below ``output``, by default a new place in the shared folder. A
+    run that is given the output of an interrupted one goes on after the last finished stage.
     """
     output = output or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")

@@ -40,7 +40,9 @@ def by_id(rows: DataFrame) -> list:
     return sorted(rows.collect(), key=lambda row: (row.doc_id is None, row.doc_id))
 
 
-def made_up_words(draw: random.Random, n: int, syllables: str = "ka lo mi ren tu sa vi dor") -> list[str]:
+def made_up_words(
+    draw: random.Random, n: int, syllables: str = "ka lo mi ren tu sa vi dor"
+) -> list[str]:
     """Words of a language that has only these syllables."""
     return ["".join(draw.choices(syllables.split(), k=draw.randint(1, 4))) for _ in range(n)]
 

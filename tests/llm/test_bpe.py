@@ -15,7 +15,19 @@ from tonewatch.llm import bpe
 
 PIECES = [
     *("'", "s", "t", "re", "ll", "'d", "a", "aaa", "The", "é", "漢", "1", "²", "!", "🙂", "\u0301"),
-    *(" ", "  ", "\n", "\t", "\x1c", "\x85", "\u00a0", "\u3000", "<|endoftext|>", "<|endof", "text|>"),
+    *(
+        " ",
+        "  ",
+        "\n",
+        "\t",
+        "\x1c",
+        "\x85",
+        "\u00a0",
+        "\u3000",
+        "<|endoftext|>",
+        "<|endof",
+        "text|>",
+    ),
 ]
 TRICKY_TEXTS = st.lists(st.sampled_from(PIECES), max_size=12).map("".join)
 
@@ -80,7 +92,9 @@ def test_odd_and_repeated_rows_go_there_and_back(spark, tokenizer, library):
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark, tokenizer):
-    rows = table(spark, "doc_id int, token_ids array<bigint>", enumerate([None, [], [None, -1, 64, 2**40]]))
+    rows = table(
+        spark, "doc_id int, token_ids array<bigint>", enumerate([None, [], [None, -1, 64, 2**40]])
+    )
     assert [row.decoded for row in by_id(bpe.decode_tokens(rows, tokenizer))] == ["", "", "a"]
 
 

@@ -47,7 +47,9 @@ def test_odd_rows_are_read_back_in_order(spark, turns_per_part):
         (7, "assistant", "[REPLY] 🙂\n" * 50_000),
         (None, "user", ""),
     ]
-    rows = [(5, *turn) for turn in reversed(in_order)] + [(None, 0, "user", "stray"), (6, 0, "user", "x")]
+    rows = [(5, *turn) for turn in reversed(in_order)] + [
+        (None, 0, "user", "stray"), (6, 0, "user", "x")
+    ]
     turns = with_clashes(table(spark, TURNS, rows), "part", "messages", "formatted")
     parts = chat.format_conversations(turns, turns_per_part=turns_per_part)
     odd, plain = sorted(chat.conversation_digests(parts).collect())
@@ -59,11 +61,17 @@ def test_odd_rows_are_read_back_in_order(spark, turns_per_part):
 
 
 def test_a_long_conversation_is_rendered_in_bounded_parts(spark):
-    numbered = chat.ChatFormat("<{% for m in messages %}{{ loop.index }}{{ m.content }}{% endfor %}>")
+    numbered = chat.ChatFormat(
+        "<{% for m in messages %}{{ loop.index }}{{ m.content }}{% endfor %}>"
+    )
     turns = table(spark, TURNS, [(1, 3 * i, "user", ",") for i in range(100)])
-    parts = chat.format_conversations(turns, numbered, turns_per_part=30).orderBy("n_before").collect()
+    parts = chat.format_conversations(
+        turns, numbered, turns_per_part=30
+    ).orderBy("n_before").collect()
     assert len(parts) == 10
-    assert "".join(part.formatted for part in parts) == f"<{''.join(f'{i},' for i in range(1, 101))}>"
+    assert "".join(
+        part.formatted for part in parts
+    ) == f"<{''.join(f'{i},' for i in range(1, 101))}>"
 
 
 def test_a_template_that_looks_around_gets_whole_conversations(spark):
@@ -73,4 +81,6 @@ def test_a_template_that_looks_around_gets_whole_conversations(spark):
 
 
 def test_no_rows_give_no_rows(spark):
-    assert chat.conversation_digests(chat.format_conversations(table(spark, TURNS, []))).collect() == []
+    assert chat.conversation_digests(
+        chat.format_conversations(table(spark, TURNS, []))
+    ).collect() == []

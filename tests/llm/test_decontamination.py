@@ -37,17 +37,23 @@ def test_findings_equal_brute_force_in_one_shard_or_several(spark, max_broadcast
     draw = random.Random(1)
 
     def text(n: int) -> str:
-        return "".join(draw.choice("aAbcéÉ7") + draw.choice([" ", ", ", "\n", "_"]) for _ in range(n))
+        return "".join(
+            draw.choice("aAbcéÉ7") + draw.choice([" ", ", ", "\n", "_"]) for _ in range(n)
+        )
 
     items = [(i * 5, text(n)) for i, n in enumerate([2, 3, 4, 9, 12, 20, 30])]
     items += [items[3], (15, text(6)), (99, items[4][1]), (None, text(7)), (7, None), (8, "?!")]
     texts = [*ODD_TEXTS, *(text(draw.randint(1, 40)) for _ in range(80)), text(20_000)]
     texts += [items[5][1]] * 2
     docs = with_clashes(documents(spark, texts), "n_hit", "item_ids")
-    marked = decontamination.mark_contamination(docs, table(spark, ITEMS, items), 4, max_broadcast_bytes)
+    marked = decontamination.mark_contamination(
+        docs, table(spark, ITEMS, items), 4, max_broadcast_bytes
+    )
     rows = by_id(marked)
 
-    assert [(r.n_words, r.n_hit, r.item_ids) for r in rows] == [brute_force(t, items, 4) for t in texts]
+    assert [
+        (r.n_words, r.n_hit, r.item_ids) for r in rows
+    ] == [brute_force(t, items, 4) for t in texts]
     assert all(row.contaminated == (row.n_hit > 0) for row in rows)
     for row in rows:
         own = words_of(row.text)
@@ -59,13 +65,19 @@ def test_findings_equal_brute_force_in_one_shard_or_several(spark, max_broadcast
 def test_a_hit_is_confirmed_on_the_words_even_if_all_hashes_collide(monkeypatch):
     monkeypatch.setattr(Words, "hashes", lambda words: np.zeros(len(words.starts), np.uint64))
     items = pa.table({"item_id": ["1", "2"], "text": ["red fox", "old owl"]})
-    _, _, found = decontamination.WindowSet(items, 2).find(pa.array(["red owl", "an old owl", "red", "fox"]))
+    _, _, found = decontamination.WindowSet(items, 2).find(
+        pa.array(["red owl", "an old owl", "red", "fox"])
+    )
     assert found.to_pylist() == [[], ["2"], [], []]
 
 
 def test_spans_or_documents_are_removed(spark):
     benchmark = table(spark, ITEMS, [(1, "What is two plus two?")])
-    rows = [(0, "Ö! WHAT is two, plus two? Four. what is two plus two"), (1, "two plus two"), (None, None)]
+    rows = [
+        (0, "Ö! WHAT is two, plus two? Four. what is two plus two"),
+        (1, "two plus two"),
+        (None, None),
+    ]
     docs = with_clashes(table(spark, "doc_id bigint, text string", rows), "contaminated")
 
     kept = decontamination.drop_contaminated(docs, benchmark)

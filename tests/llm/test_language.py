@@ -24,7 +24,9 @@ def sample(lang: str, draw: random.Random, n_words: int = 30) -> str:
 def examples(spark):
     """Every text quotes a few words of the first language, as web pages quote English."""
     draw = random.Random(11)
-    rows = [(lang, f"{sample(lang, draw, 200)} {sample('l00', draw, 10)}") for lang in [*SYLLABLES] * 30]
+    rows = [
+        (lang, f"{sample(lang, draw, 200)} {sample('l00', draw, 10)}") for lang in [*SYLLABLES] * 30
+    ]
     return table(spark, EXAMPLES, [*rows, rows[0], (None, "no label"), ("l00", None), ("l01", "")])
 
 
@@ -54,7 +56,9 @@ def test_false_positives_of_crowded_filters_are_taken_out(examples):
     assert crowded.false_positive_rates.max() > 0.3
     draw = random.Random(13)
     unknown = "".join(draw.choices("jqvwxyzαβγδεζηθ", k=20_000))
-    names, scores = crowded.predict(pa.array([unknown, *(sample(lang, draw) for lang in SYLLABLES)]))
+    names, scores = crowded.predict(
+        pa.array([unknown, *(sample(lang, draw) for lang in SYLLABLES)])
+    )
     assert scores[0] < 0.1
     assert names.to_pylist()[1:] == list(SYLLABLES)
 

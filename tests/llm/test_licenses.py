@@ -28,7 +28,12 @@ def test_the_nearest_licence_file_decides_unless_a_file_states_its_own(spark):
         ("lib/deep/er/a.c", "", "Apache-2.0", "lib/LICENSE.txt"),
         ("lib/deep/er/a.c", "", "Apache-2.0", "lib/LICENSE.txt"),
         ("lib/deep/gpl.c", GPL_HEADER, "GPL-2.0", "lib/deep/gpl.c"),
-        ("lib/deep/tag.py", "# SPDX-License-Identifier: MPL-2.0\nx = 1", "MPL-2.0", "lib/deep/tag.py"),
+        (
+            "lib/deep/tag.py",
+            "# SPDX-License-Identifier: MPL-2.0\nx = 1",
+            "MPL-2.0",
+            "lib/deep/tag.py",
+        ),
         ("library/a.c", "My driving licence ran out last week.", "MIT", "LICENSE"),
         ("odd/COPYING", "Ask the marmot first.", "MIT", "LICENSE"),
         ("tie/LICENSE-A", "Licensed under CC BY 4.0.", "CC-BY-4.0", "tie/LICENSE-A"),
@@ -59,17 +64,25 @@ def test_every_template_is_nearest_to_its_own_licence(spark):
 
 def test_the_cosine_is_that_of_tf_idf_vectors_also_without_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(licenses, "MAX_BROADCAST_TEMPLATE_BYTES", 0)
-    given = [("A", "shared alpha"), ("A", "shared alpha"), ("B", "shared beta"), (None, "x"), ("C", None)]
+    given = [
+        ("A", "shared alpha"), ("A", "shared alpha"), ("B", "shared beta"), (None, "x"), ("C", None)
+    ]
     files = table(spark, FILES, [("LICENSE", "Alpha shared alpha unknown")])
-    row = licenses.stated_licenses(files, table(spark, "license string, text string", given), 0).first()
+    row = licenses.stated_licenses(
+        files, table(spark, "license string, text string", given), 0
+    ).first()
 
     shared, alpha, unknown = (1 + math.log(3 / (1 + n_using)) for n_using in (2, 1, 0))
     twice = (1 + math.log(2)) * alpha
-    cosine = (shared**2 + twice * alpha) / math.hypot(shared, twice, unknown) / math.hypot(shared, alpha)
+    cosine = (
+        shared**2 + twice * alpha
+    ) / math.hypot(shared, twice, unknown) / math.hypot(shared, alpha)
     assert row == ("LICENSE", "A", pytest.approx(cosine, abs=1e-6))
 
 
 def test_empty_tables(spark):
     assert licenses.scan_licenses(table(spark, FILES, [])).collect() == []
     no_templates = table(spark, "license string, text string", [])
-    assert licenses.scan_licenses(table(spark, FILES, [("LICENSE", "MIT")]), no_templates).first().license is None
+    assert licenses.scan_licenses(
+        table(spark, FILES, [("LICENSE", "MIT")]), no_templates
+    ).first().license is None

@@ -32,12 +32,22 @@ def brute_force(rows: list) -> list[tuple]:
 
 def test_odd_rows_and_a_flood_of_one_line_equal_brute_force(spark):
     draw = random.Random(2)
-    pool = ["", "nine char", "ten chars!", " TEN CHARS!\r", "\x0bten chars!\x0c", "\u00a0ten chars!"]
+    pool = [
+        "", "nine char", "ten chars!", " TEN CHARS!\r", "\x0bten chars!\x0c", "\u00a0ten chars!"
+    ]
     pool += ["ÉÉÉÉÉÉÉÉÉÉ", "éééééééééé", "ééééé", *(f"line number {i}" for i in range(300))]
     pool += ["the footer of a third of all lines"] * 150
-    texts = [*ODD_TEXTS, *("\n".join(draw.choices(pool, k=k)) for k in [1, 2, 63, 64, 65, 129] * 12)]
+    texts = [
+        *ODD_TEXTS, *("\n".join(draw.choices(pool, k=k)) for k in [1, 2, 63, 64, 65, 129] * 12)
+    ]
     rows = [*zip(draw.sample(range(-50, 50), len(texts)), texts), (60, "\n".join(pool * 40))]
-    rows += [(61, "ten chars!"), (None, "ten chars!"), rows[9], (-99, "only mine here"), (-99, "only mine here")]
+    rows += [
+        (61, "ten chars!"),
+        (None, "ten chars!"),
+        rows[9],
+        (-99, "only mine here"),
+        (-99, "only mine here"),
+    ]
     rows += [(62, "ten chars!\nits own first text"), (62, "its own second text\nten chars!")]
 
     docs = with_clashes(table(spark, "doc_id bigint, text string", rows), "n_lines", "text_hash")

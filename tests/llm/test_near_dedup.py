@@ -61,7 +61,9 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     rows += [(5, "first of two"), (5, "second of two"), (6, "second of two"), (None, "same text")]
     docs = with_clashes(table(spark, "doc_id int, text string", rows), "kept")
     expected = [row for row in by_id(docs) if row.doc_id not in (2, 6)]
-    assert sorted(near_dedup.drop_near_duplicates(docs).collect(), key=repr) == sorted(expected, key=repr)
+    assert sorted(
+        near_dedup.drop_near_duplicates(docs).collect(), key=repr
+    ) == sorted(expected, key=repr)
 
 
 def test_no_rows_give_no_rows(spark):

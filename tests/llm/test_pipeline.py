@@ -13,7 +13,9 @@ JUNK, FOOTED, COPY, NEAR_COPY, LEAK, NULL = range(200, 206)
 
 
 def write_inputs(spark, folder, docs: list, labels: list, items: list) -> str:
-    with_clashes(table(spark, DOCUMENTS, docs), "n_lines", "kept").write.parquet(f"{folder}/documents.parquet")
+    with_clashes(
+        table(spark, DOCUMENTS, docs), "n_lines", "kept"
+    ).write.parquet(f"{folder}/documents.parquet")
     table(spark, "doc_id bigint, quality int", labels).write.parquet(f"{folder}/labels.parquet")
     table(spark, "item_id bigint, text string", items).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -38,7 +40,9 @@ def test_every_stage_takes_effect_and_an_interrupted_run_resumes(spark, tmp_path
     }
     docs = [(i, text, None, "forum", text and len(text)) for i, text in texts.items()]
     labels = [(i, int(i >= 20)) for i in range(80)]
-    data_dir, output = write_inputs(spark, tmp_path, docs, labels, [(1, question)]), f"{tmp_path}/out"
+    data_dir, output = write_inputs(
+        spark, tmp_path, docs, labels, [(1, question)]
+    ), f"{tmp_path}/out"
 
     def lost(*_):
         raise ConnectionError
@@ -47,7 +51,9 @@ def test_every_stage_takes_effect_and_an_interrupted_run_resumes(spark, tmp_path
     monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], (stages[2][0], lost)])
     with pytest.raises(ConnectionError):
         corpus_pipeline.run(spark, data_dir, output)
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, lost) for name, _ in stages[:2]), *stages[2:]])
+    monkeypatch.setattr(
+        corpus_pipeline, "STAGES", [*((name, lost) for name, _ in stages[:2]), *stages[2:]]
+    )
     tokens = by_id(corpus_pipeline.run(spark, data_dir, output))
 
     # The copy's only line stays with its original, which leaves it empty.

@@ -25,8 +25,12 @@ def is_junk(doc_id: int) -> bool:
 @pytest.fixture(scope="module")
 def texts():
     draw = random.Random(10)
-    worded = [made_up_words(draw, 50_000 if i == 599 else draw.randint(20, 200)) for i in range(600)]
-    return [SPOILERS[i % 3](words) if is_junk(i) else " ".join(words) for i, words in enumerate(worded)]
+    worded = [
+        made_up_words(draw, 50_000 if i == 599 else draw.randint(20, 200)) for i in range(600)
+    ]
+    return [
+        SPOILERS[i % 3](words) if is_junk(i) else " ".join(words) for i, words in enumerate(worded)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -36,16 +40,24 @@ def labels(spark):
 
 
 def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark, texts, labels):
-    rows = [*enumerate(texts), (1, texts[1]), (700, None), (701, ""), (702, " \n"), (None, texts[0])]
+    rows = [
+        *enumerate(texts), (1, texts[1]), (700, None), (701, ""), (702, " \n"), (None, texts[0])
+    ]
     docs = with_clashes(table(spark, "doc_id bigint, text string", rows), "kept", "good")
-    expected = [r for r in by_id(docs) if r.doc_id is None or r.doc_id < 600 and not is_junk(r.doc_id)]
+    expected = [
+        r for r in by_id(docs) if r.doc_id is None or r.doc_id < 600 and not is_junk(r.doc_id)
+    ]
     assert by_id(quality.drop_low_quality(docs, labels)) == expected
 
 
-def test_a_sample_of_a_given_size_has_the_largest_keys_however_it_is_partitioned(spark, texts, labels):
+def test_a_sample_of_a_given_size_has_the_largest_keys_however_it_is_partitioned(
+    spark, texts, labels
+):
     docs = documents(spark, texts)
     rows = by_id(quality.resample(docs, labels, size=100, max_labels=150))
-    assert [row.kept for row in sorted(rows, key=lambda row: -row.sample_key)] == [True] * 100 + [False] * 500
+    assert [
+        row.kept for row in sorted(rows, key=lambda row: -row.sample_key)
+    ] == [True] * 100 + [False] * 500
     assert by_id(quality.resample(docs.repartition(5), labels, size=100, max_labels=150)) == rows
 
 

@@ -1,14 +1,11 @@
 """The ready-made queries on the sample tables."""
 
-import duckdb
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, run_sql
 from tonewatch.llm import queries, queries_sql
 from tonewatch.llm.tables import read_table
-from tonewatch.sources.tables import table_path
 
 STATEMENTS = {
     queries.benchmark_contamination: queries_sql.BENCHMARK_HITS,
@@ -18,16 +15,10 @@ STATEMENTS = {
 }
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as database:
-        for name in ("documents", "benchmark", "embeddings", "conversations"):
-            database.read_parquet(table_path(data_dir, name)).create_view(name)
-        return pa.table(database.sql(sql))
-
-
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_a_query_equals_its_sql(spark, sample_dir, query):
-    assert_same_table(query(spark, sample_dir).toArrow(), run_sql(STATEMENTS[query], sample_dir))
+    expected = run_sql(STATEMENTS[query], sample_dir, ["documents", "benchmark", "embeddings"])
+    assert_same_table(query(spark, sample_dir).toArrow(), expected)
 
 
 def test_held_out_languages_are_predicted(spark, sample_dir):
@@ -37,8 +28,12 @@ def test_held_out_languages_are_predicted(spark, sample_dir):
 
 
 def test_the_quality_sample_agrees_with_the_labels(spark, sample_dir):
-    judged = queries.quality_sample(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
-    assert judged.agg(F.avg((F.col("kept").cast("int") == F.col("quality")).cast("int"))).first()[0] >= 0.97
+    judged = queries.quality_sample(spark, sample_dir).join(
+        read_table(spark, sample_dir, "labels"), "doc_id"
+    )
+    assert judged.agg(
+        F.avg((F.col("kept").cast("int") == F.col("quality")).cast("int"))
+    ).first()[0] >= 0.97
 
 
 def test_secret_spans_agree_with_their_counts(spark, sample_dir):
@@ -46,5 +41,7 @@ def test_secret_spans_agree_with_their_counts(spark, sample_dir):
     assert len(rows) == read_table(spark, sample_dir, "documents").count()
     for row in rows:
         kinds = [span.split(":")[0] for span in row.spans.split(",")]
-        assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(kinds.count, ["assign", "access", "hex"]))
+        assert (row.n_assign, row.n_access, row.n_hex) == tuple(
+            map(kinds.count, ["assign", "access", "hex"])
+        )
     assert any(row.spans for row in rows)

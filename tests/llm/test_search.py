@@ -42,7 +42,9 @@ POINTS = {
     "clusters": clustered(500),
     "ties": np.random.default_rng(1).integers(-1, 2, (300, 3)),
     "copies": np.ones((200, 4), np.int64),
-    "lengths of all sizes": (np.random.default_rng(2).standard_cauchy((300, 20)) * 9).astype(np.int64),
+    "lengths of all sizes": (
+        np.random.default_rng(2).standard_cauchy((300, 20)) * 9
+    ).astype(np.int64),
     "beyond floats": 2**29 + np.random.default_rng(3).integers(0, 3, (100, 8)),
 }
 
@@ -83,7 +85,9 @@ def test_many_cells_and_blocks_equal_brute_force_and_most_pairs_are_pruned(spark
     points[::3] = points[0]
     rows = dict(enumerate(points.tolist(), -100))
     vectors = table(spark, VECTORS, rows.items())
-    found = search.top_inner_products(vectors, F.col("vec_id") % 2 == 0, 4, block_components=16 * 60)
+    found = search.top_inner_products(
+        vectors, F.col("vec_id") % 2 == 0, 4, block_components=16 * 60
+    )
     assert sorted(found.collect()) == brute_force(rows, range(-100, 800, 2), 4)
     n_cells, n_unpruned = n_pairs
     assert n_unpruned < n_cells**2 / 2
@@ -99,14 +103,20 @@ def test_odd_rows(spark):
 
 @pytest.mark.parametrize("rows", [[], [(0, [1])], [(1, [1]), (3, [2])]])
 def test_no_queries_or_no_candidates_give_no_rows(spark, rows):
-    assert search.top_inner_products(table(spark, VECTORS, rows), F.col("vec_id") == 0, 3).collect() == []
+    assert search.top_inner_products(
+        table(spark, VECTORS, rows), F.col("vec_id") == 0, 3
+    ).collect() == []
 
 
 def test_scores_that_might_overflow_are_refused(spark):
     with pytest.raises(ValueError, match="64 bits"):
-        search.top_inner_products(table(spark, VECTORS, [(0, [2**40]), (1, [2**40])]), F.lit(True), 1)
+        search.top_inner_products(
+            table(spark, VECTORS, [(0, [2**40]), (1, [2**40])]), F.lit(True), 1
+        )
 
 
 def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
     rows = table(spark, "x array<float>", [([0.5, -0.001, math.nan, -math.inf, None],), (None,)])
-    assert rows.select(search.quantize("x", 64)).collect() == [([32, -1, None, None, None],), (None,)]
+    assert rows.select(search.quantize("x", 64)).collect() == [
+        ([32, -1, None, None, None],), (None,)
+    ]

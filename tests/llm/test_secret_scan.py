@@ -23,7 +23,11 @@ from tonewatch.llm.automata import infer_automaton
 from tonewatch.llm.credential_formats import LAYOUTS, made_up_credential, made_up_credentials
 
 PLAIN_RULES = [
-    ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    (
+        "assign",
+        r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        6,
+    ),
     ("access", "(AKIA[A-Z0-9]+)", 20),
     ("hex", "([0-9a-f]+)", 24),
 ]
@@ -31,7 +35,9 @@ PLAIN_RULES = [
 
 def accepts(automaton, *candidates: str) -> list[bool]:
     flat = Texts(pa.array(candidates))
-    return np.isfinite(automaton.log_likelihoods(flat.data, flat.offsets[:-1], flat.offsets[1:])).tolist()
+    return np.isfinite(
+        automaton.log_likelihoods(flat.data, flat.offsets[:-1], flat.offsets[1:])
+    ).tolist()
 
 
 def digits(draw: random.Random, n: int) -> str:
@@ -59,7 +65,9 @@ def test_a_free_length_becomes_a_loop():
 
 def test_the_rules_equal_plain_matching(spark):
     draw = random.Random(8)
-    pieces = ["token", "API_Key", "paſſword", "toKen", "=", " : ", '"', "'", "abc12", "é🙂", " ", "\n"]
+    pieces = [
+        "token", "API_Key", "paſſword", "toKen", "=", " : ", '"', "'", "abc12", "é🙂", " ", "\n"
+    ]
     pieces += ["AKIA", "Q7" * 4, "0123456789ab", "secret=", "."]
     texts = [*ODD_TEXTS, *("".join(draw.choices(pieces, k=60)) for _ in range(300))]
     texts += [texts[-1], "é " * 300_000 + "f" * 100_000, "token=token:abcdefg"]
@@ -80,11 +88,15 @@ def test_the_rules_equal_plain_matching(spark):
 def test_unseen_credentials_are_found_by_format_and_long_words_are_not(spark):
     draw = random.Random(9)
     planted = [(kind, made_up_credential(kind, draw)) for kind in LAYOUTS for _ in range(20)]
-    own_layout = [f"tw-{digits(draw, 6)}-" + "".join(draw.choices("XYZWQ", k=12)) for _ in range(220)]
+    own_layout = [
+        f"tw-{digits(draw, 6)}-" + "".join(draw.choices("XYZWQ", k=12)) for _ in range(220)
+    ]
     planted += [("assign", secret) for secret in own_layout[:20]]
 
     def prose() -> str:
-        return " ".join(["".join(made_up_words(draw, 6)), *made_up_words(draw, 40), digits(draw, 16)])
+        return " ".join(
+            ["".join(made_up_words(draw, 6)), *made_up_words(draw, 40), digits(draw, 16)]
+        )
 
     texts = [f"é {prose()} key={secret}, {prose().upper()}" for _, secret in planted]
     docs = documents(spark, [*texts, *(f"password: {secret} " for secret in own_layout[20:]), None])
@@ -97,9 +109,13 @@ def test_unseen_credentials_are_found_by_format_and_long_words_are_not(spark):
 
 
 def test_too_few_or_unusable_examples_teach_nothing(spark):
-    rows = [("few", "a" * 20), (None, "b" * 20), ("null", None), *(("short", str(i)) for i in range(50))]
+    rows = [
+        ("few", "a" * 20), (None, "b" * 20), ("null", None), *(("short", str(i)) for i in range(50))
+    ]
     nothing = documents(spark, [])
-    formats = secret_scan.learn_formats(table(spark, "kind string, secret string", rows * 30), nothing)
+    formats = secret_scan.learn_formats(
+        table(spark, "kind string, secret string", rows * 30), nothing
+    )
     assert formats.by_kind == {}
     assert secret_scan.find_secrets(nothing, formats).collect() == []
     assert secret_scan.find_secrets(documents(spark, ["a" * 20]), formats).first().secrets == []

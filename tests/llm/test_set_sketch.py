@@ -22,7 +22,9 @@ def test_merged_sketches_are_the_sketch_of_the_union():
     assert (merged == sketch([*range(900), 5000])[0]).all()
 
 
-@pytest.mark.parametrize(("n_shared", "n_own", "n_other"), [(3, 1, 0), (300, 50, 50), (50, 20, 900)])
+@pytest.mark.parametrize(
+    ("n_shared", "n_own", "n_other"), [(3, 1, 0), (300, 50, 50), (50, 20, 900)]
+)
 def test_estimates_centre_on_the_true_similarity(n_shared, n_own, n_other):
     total = n_shared + n_own + n_other
     estimates = []
@@ -36,8 +38,12 @@ def test_estimates_centre_on_the_true_similarity(n_shared, n_own, n_other):
 
 def test_pairs_at_the_threshold_share_a_band_and_disjoint_ones_do_not():
     starts = range(0, 200_000, 100)
-    ones, others = (sketch(*(range(s + shift, s + shift + 70) for s in starts)) for shift in (0, 10))
-    ones, others = (set_sketch.band_keys(side, set_sketch.band_width(0.75)) for side in (ones, others))
+    ones, others = (
+        sketch(*(range(s + shift, s + shift + 70) for s in starts)) for shift in (0, 10)
+    )
+    ones, others = (
+        set_sketch.band_keys(side, set_sketch.band_width(0.75)) for side in (ones, others)
+    )
     assert (ones == others).any(axis=1).all()
     assert (ones == others).mean() == pytest.approx(0.75**5, abs=0.01)
     assert len(np.unique(ones)) == ones.size

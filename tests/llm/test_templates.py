@@ -38,7 +38,8 @@ def test_renders(source, expected):
 
 
 def test_constants_are_folded_away():
-    source = "{{ bos ~ '[' }}{% if mode == 'a' %}{{ 'x' | upper }}{% else %}{{ y }}{% endif %}]{{ z }}"
+    choice = "{% if mode == 'a' %}{{ 'x' | upper }}{% else %}{{ y }}{% endif %}"
+    source = "{{ bos ~ '[' }}" + choice + "]{{ z }}"
     template = Template(source, {"bos": "<s>", "mode": "a"})
     assert template.tree == (Output(Constant("<s>[X]")), Output(Name("z")))
 
@@ -53,7 +54,9 @@ def test_a_branch_that_is_never_taken_cannot_fail():
 
 def test_generation_is_marked_in_code_points_and_only_once():
     inner = "{% generation %}{{ messages[2].content }}{% endgeneration %}"
-    rendering = Template("é{% generation %}" + inner + "!{% endgeneration %}." + inner).render(MESSAGES)
+    rendering = Template(
+        "é{% generation %}" + inner + "!{% endgeneration %}." + inner
+    ).render(MESSAGES)
     assert rendering.generated == [(1, 9), (10, 17)]
 
 

@@ -1,9 +1,9 @@
 """Learn the format of a kind of string as a probabilistic automaton, and score strings by it.
 
-The learner is ALERGIA (Carrasco and Oncina, "Learning Stochastic Regular Grammars by Means of a State
-Merging Method", 1994): states of the examples' prefix tree are merged unless a Hoeffding test tells
-their futures apart. Random strings share hardly any prefixes, so only a character that is common at a
-state gets a branch of its own there, and all others share one. Symbols are ASCII bytes.
+The learner is ALERGIA (Carrasco and Oncina, "Learning Stochastic Regular Grammars by Means of a
+State Merging Method", 1994): states of the examples' prefix tree are merged unless a Hoeffding test
+tells their futures apart. Random strings share hardly any prefixes, so only a character that is
+common at a state gets a branch of its own there, and all others share one. Symbols are ASCII bytes.
 """
 
 import math
@@ -35,7 +35,7 @@ _IN_CLASS = np.array([[chr(symbol) in own for own in _CLASSES] for symbol in ran
 
 @dataclass(frozen=True)
 class Automaton:
-    """For each state and symbol, the next state and the symbol's log probability. State 0 starts."""
+    """For each state and symbol, the next state and the log probability. State 0 is the start."""
 
     next_states: np.ndarray
     log_probabilities: np.ndarray
@@ -117,7 +117,7 @@ class _PrefixTree:
         return bool((abs(gaps) < bounds).all() and (abs(gaps @ _IN_CLASS) < bounds).all())
 
     def fold(self, state: int, subtree: int) -> None:
-        """Add a subtree's counts and branches to the states that the same paths reach from another."""
+        """Add a subtree's counts and branches to what the same paths reach from ``state``."""
         pairs = [(state, subtree)]
         for one, other in pairs:
             self.counts[one] += self.counts[other]

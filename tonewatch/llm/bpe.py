@@ -46,11 +46,12 @@ class BytePairTokenizer:
         self._pretokenizer = Pretokenizer(special)
         self._special = pa.array(special.keys(), pa.large_binary())
         self._special_ids = np.array(list(special.values()), np.int32)
-        self._tokens = pa.array([by_id.get(i, b"") for i in range(max(by_id) + 2)], pa.large_binary())
+        tokens = [by_id.get(number, b"") for number in range(max(by_id) + 2)]
+        self._tokens = pa.array(tokens, pa.large_binary())
         self._byte_ids = np.array([vocabulary[bytes([byte])] for byte in range(256)], np.int32)
         self._merged_ids = np.array([vocabulary[a + b] for a, b in merges], np.int32)
 
-        keys = np.array([vocabulary[a] * MAX_VOCABULARY + vocabulary[b] for a, b in merges], np.int64)
+        keys = np.array([vocabulary[a] * MAX_VOCABULARY + vocabulary[b] for a, b in merges], int)
         # A last key above all others gives every search a place to land.
         self._pair_keys = np.append(np.sort(keys), MAX_VOCABULARY**2)
         self._pair_ranks = np.append(np.argsort(keys), _NO_MERGE).astype(np.int32)

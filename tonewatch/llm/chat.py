@@ -8,7 +8,7 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewatch.llm.tasks import slices, with_results
@@ -30,7 +30,7 @@ _DIGESTS_PER_BATCH = 4096
 
 @dataclass(frozen=True)
 class ChatFormat:
-    """A template over ``messages``, each with a ``role`` and a ``content``, and its control strings.
+    """A template over ``messages``, each with ``role`` and ``content``, and its control strings.
 
     The template's ``escape`` filter breaks up control strings with a backslash after their first
     character, and doubles backslashes, so no text can pass for the start or end of a turn.
@@ -84,21 +84,22 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    The result has ``conv_id``, the ``formatted`` text, and ``loss_spans``: the ``start`` and ``end``
-    of what the template marks as generation, in code points. An ordinary conversation is one row. A
-    long one has a row for every ``turns_per_part`` turn numbers, each rendered by a task of its own;
-    ``n_before`` and ``n_after`` count the turns in the other parts, and joined in that order they are
-    the whole text. Only a template that looks at other messages than the current one gets its
-    conversations whole.
+    The result has ``conv_id``, the ``formatted`` text, and ``loss_spans``: the ``start`` and
+    ``end`` of what the template marks as generation, in code points. An ordinary conversation is
+    one row. A long one has a row for every ``turns_per_part`` turn numbers, each rendered by a task
+    of its own; ``n_before`` and ``n_after`` count the turns in the other parts, and joined in that
+    order they are the whole text. Only a template that looks at other messages than the current one
+    gets its conversations whole.
 
-    A null role or text is empty, and texts may be of any length. Rows are ordered by turn with nulls
-    last, then by role and text. A repeated row is rendered again. A row without a ``conv_id`` is in
-    no conversation, other columns are ignored, and no rows give no rows.
+    A null role or text is empty, and texts may be of any length. Rows are ordered by turn with
+    nulls last, then by role and text. A repeated row is rendered again. A row without a ``conv_id``
+    is in no conversation, other columns are ignored, and no rows give no rows.
     """
     template = chat_format.compile()
     number = F.floor(F.col("turn") / turns_per_part) if template.renders_in_parts else F.lit(0)
     role, content = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    message = F.struct(F.isnull("turn"), "turn", role.alias("role"), content.alias("content"))
+    unnumbered = F.isnull("turn").alias("unnumbered")
+    message = F.struct(unnumbered, "turn", role.alias("role"), content.alias("content"))
     by_part = turns.filter(F.col("conv_id").isNotNull()).select(
         F.struct("conv_id", number.alias("number")).alias("part"), message.alias("message")
     )
@@ -107,36 +108,30 @@ def format_conversations(
         .agg(F.sort_array(F.collect_list("message")).alias("messages"))
         .join(_places_of_parts(by_part), "part", "left")
         .fillna(0)
-        .select("part.conv_id", "n_before", "n_after", "messages.role", "messages.content")
+        .select("part.conv_id", "n_before", "n_after", "messages")
     )
 
     def render(batch: pa.StructArray) -> list[pa.Array]:
-        renderings = [
-            template.render(
-                [{"role": role, "content": text} for role, text in zip(part["role"], part["content"])],
-                part["n_before"],
-                part["n_after"],
-            )
-            for part in batch.to_pylist()
-        ]
+        renderings = [template.render(**part) for part in batch.to_pylist()]
         spans = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
         texts = pa.array([rendering.text for rendering in renderings])
         return [texts, pa.array([rendering.generated for rendering in renderings], spans)]
 
     fields = {"formatted": "string", "loss_spans": "array<struct<start: bigint, end: bigint>>"}
-    source = F.struct("role", "content", "n_before", "n_after")
-    return with_results(parts, source, render, fields).drop("role", "content")
+    shown = F.transform("messages", lambda message: message.dropFields("unnumbered", "turn"))
+    source = F.struct(shown.alias("messages"), "n_before", "n_after")
+    return with_results(parts, source, render, fields).drop("messages")
 
 
 def read_back(parts: DataFrame) -> DataFrame:
     """Add the ``turns`` that ``INSTRUCT`` text holds, and the ``loss_text`` under its mask."""
 
     def read(batch: pa.StructArray) -> list[pa.Array]:
-        rows = batch.to_pylist()
-        turns = [[_turn(match) for match in _INSTRUCT_TURN.finditer(row["formatted"])] for row in rows]
+        texts, span_lists = (column.to_pylist() for column in batch.flatten())
+        turns = [list(map(_turn, _INSTRUCT_TURN.finditer(text))) for text in texts]
         masked = [
-            "".join(unescape(row["formatted"][span["start"] : span["end"]]) for span in row["loss_spans"])
-            for row in rows
+            "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
+            for text, spans in zip(texts, span_lists)
         ]
         turn = pa.struct({"role": pa.string(), "text": pa.string()})
         return [pa.array(turns, pa.list_(turn)), pa.array(masked)]
@@ -148,13 +143,16 @@ def read_back(parts: DataFrame) -> DataFrame:
 def conversation_digests(parts: DataFrame) -> DataFrame:
     """For each conversation, the sizes and SHA-256 digests of what :func:`read_back` finds in it.
 
-    A turn is hashed as its role and its text, each followed by a line break. SHA-256 cannot be split,
-    so the parts of a long conversation stream through one task, in constant memory. Any other
-    conversation is hashed where it was rendered.
+    A turn is hashed as its role and its text, each followed by a line break. SHA-256 cannot be
+    split, so the parts of a long conversation stream through one task, in constant memory. Any
+    other conversation is hashed where it was rendered.
     """
     whole = (F.col("n_before") == 0) & (F.col("n_after") == 0)
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    hashed = {"turns_sha256": F.array_join(lines, ""), "loss_sha256": F.col("loss_text")}
+
+    def hashed_if_whole(text: Column) -> Column:
+        return F.when(whole, F.sha2(text, 256)).otherwise(text)
+
     summaries = read_back(parts).select(
         F.col("conv_id").cast("bigint"),
         "n_before",
@@ -162,7 +160,8 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
         F.size("turns").alias("n_turns"),
         F.length("loss_text").alias("loss_chars"),
         F.length("formatted").alias("formatted_chars"),
-        *(F.when(whole, F.sha2(text, 256)).otherwise(text).alias(name) for name, text in hashed.items()),
+        hashed_if_whole(F.array_join(lines, "")).alias("turns_sha256"),
+        hashed_if_whole(F.col("loss_text")).alias("loss_sha256"),
     )
     in_order = summaries.repartition("conv_id").sortWithinPartitions("conv_id", "n_before")
     return in_order.mapInArrow(_digests, ddl(_DIGESTS))
@@ -172,7 +171,7 @@ def _places_of_parts(by_part: DataFrame) -> DataFrame:
     """How many turns come before and after each part, for conversations of several parts."""
     in_order = Window.partitionBy("part.conv_id").orderBy(F.asc_nulls_last("part.number"))
     so_far = F.sum("count").over(in_order)
-    total = F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    total = F.sum("count").over(Window.partitionBy("part.conv_id"))
     places = by_part.groupBy("part").count().withColumns(
         {"n_before": so_far - F.col("count"), "n_after": total - so_far}
     )

@@ -1,8 +1,8 @@
 """Connected components of a graph of ids, by joins and partial aggregates alone.
 
 This is the connect, shortcut and alter loop of Liu and Tarjan, "Simple Concurrent Labeling
-Algorithms for Connected Components" (2019). The edges never grow in number, no task gathers a node's
-neighbours, and even a chain takes only logarithmically many rounds.
+Algorithms for Connected Components" (2019). The edges never grow in number, no task gathers a
+node's neighbours, and even a chain takes only logarithmically many rounds.
 """
 
 from pyspark.sql import DataFrame

@@ -1,7 +1,8 @@
-"""Cover trees, and the dual-tree search for the largest inner products between two blocks of vectors.
+"""Cover trees, and the dual-tree search for the largest inner products between two blocks.
 
 The bound is that of Curtin and Ram, "Dual-Tree Fast Exact Max-Kernel Search" (2014). It relies only
-on every node's radius covering the points below it, so the tree's shape affects speed, never results.
+on every node's radius covering the points below it, so the tree's shape affects speed, never
+results.
 """
 
 from collections.abc import Iterator
@@ -48,7 +49,7 @@ def highest_scores(
 
 
 class CoverTree:
-    """Nested balls around points. Node 0 is the root, and a node's centre is also its first child's.
+    """Nested balls around points. Node 0 is the root, and a node's centre is its first child's too.
 
     Children halve their parent's radius, as far as their limited number allows. Node ``i`` covers
     the points ``order[starts[i] : starts[i] + sizes[i]]``, its centre first.
@@ -80,7 +81,7 @@ class CoverTree:
 
 
 def _split(points: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-    """An order of a node's points, child by child with each centre first, and the children's sizes."""
+    """An order of a node's points, child by child and centres first, and the children's sizes."""
     _, child, distances = farthest_first(points, radius / 2, _MAX_CHILDREN)
     arrangement, sizes = np.lexsort((distances, child)), np.bincount(child)
     # Copies, or a crowd among outliers, do not come apart by distance. They are shared out evenly.
@@ -106,7 +107,12 @@ class DualTreeSearch:
     """
 
     def __init__(
-        self, queries: Vectors, data: Vectors, k: int, floors: np.ndarray, leaf_size: int = LEAF_SIZE
+        self,
+        queries: Vectors,
+        data: Vectors,
+        k: int,
+        floors: np.ndarray,
+        leaf_size: int = LEAF_SIZE,
     ):
         asking, offered = queries.values.astype(float), data.values.astype(float)
         self._groups, self._nodes = CoverTree(asking, leaf_size), CoverTree(offered, leaf_size)

@@ -58,8 +58,8 @@ def mark_contamination(
     the cost of one scan of the documents for each and a join. The result is the same.
 
     A null text has no words, and texts may be of any length. Each row is judged by its text alone,
-    so repeated rows and null ids need no care. An item that is repeated counts once, and one without
-    an id is listed as an empty string. An empty benchmark hits nothing.
+    so repeated rows and null ids need no care. An item that is repeated counts once, and one
+    without an id is listed as an empty string. An empty benchmark hits nothing.
     """
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     items = benchmark.select(item_id.alias("item_id"), "text").distinct()
@@ -193,7 +193,7 @@ def _with_more_hits(marked: DataFrame, hits: DataFrame) -> DataFrame:
         return F.array_sort(F.array_union(own, F.coalesce(more, own)))
 
     return (
-        marked.join(stored(gathered, "benchmark-hits"), F.sha2("text", 256) == F.col(digest), "left")
+        marked.join(stored(gathered, "all-hits"), F.sha2("text", 256) == F.col(digest), "left")
         .withColumn("hit_spans", _merged(both("hit_spans", spans)))
         .withColumn("item_ids", both("item_ids", items))
         .drop(digest, spans, items)

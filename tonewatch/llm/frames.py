@@ -29,7 +29,7 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def broadcast_if_short(ids: DataFrame) -> DataFrame:
-    """Stored rows of a few fixed-width columns, marked for broadcast only if there are few of them."""
+    """Stored rows of a few fixed-width columns, marked for broadcast only if they are few."""
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 

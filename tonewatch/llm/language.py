@@ -38,7 +38,7 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bloom filters of ``languages``. Bit ``i % 8`` of the cells in ``planes[i // 8]`` is the i-th."""
+    """Bloom filters of ``languages``. The i-th is bit ``i % 8`` of all of ``planes[i // 8]``."""
 
     languages: list[str]
     planes: np.ndarray
@@ -96,7 +96,7 @@ def fit_language_filters(examples: DataFrame, cell_bits: int = CELL_BITS) -> Lan
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """Add ``lang_pred`` and its ``score`` from 0 to 1, judging each whole ``text`` and nothing else.
+    """Add ``lang_pred`` and its ``score`` from 0 to 1, judging each whole ``text`` alone.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language
     was learned. Ties go to the language with the most training text, then to the first by name.

@@ -37,14 +37,14 @@ _NOTICES = (
     "SPDX-License-Identifier: {identifier}",
 )
 
-_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification,
-are permitted provided that the following conditions are met: 1. Redistributions of source code must
-retain the above copyright notice, this list of conditions and the following disclaimer.
-2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
-and the following disclaimer in the documentation and/or other materials provided with the
-distribution. """
-_BSD_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may
-be used to endorse or promote products derived from this software without specific prior written
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met: 1. Redistributions of
+source code must retain the above copyright notice, this list of conditions and the following
+disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list
+of conditions and the following disclaimer in the documentation and/or other materials provided with
+the distribution. """
+_BSD_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors
+may be used to endorse or promote products derived from this software without specific prior written
 permission. """
 _BSD_DISCLAIMER = """This software is provided by the copyright holders and contributors "as is" and
 any express or implied warranties, including, but not limited to, the implied warranties of
@@ -52,11 +52,12 @@ merchantability and fitness for a particular purpose are disclaimed. In no event
 holder or contributors be liable for any direct, indirect, incidental, special, exemplary, or
 consequential damages (including, but not limited to, procurement of substitute goods or services;
 loss of use, data, or profits; or business interruption) however caused and on any theory of
-liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising
-in any way out of the use of this software, even if advised of the possibility of such damage."""
-_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms
-of the GNU {} Public License as published by the Free Software Foundation, either version {} of the
-License, or (at your option) any later version."""
+liability, whether in contract, strict liability, or tort (including negligence or otherwise)
+arising in any way out of the use of this software, even if advised of the possibility of such
+damage."""
+_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
+terms of the GNU {} Public License as published by the Free Software Foundation, either version {}
+of the License, or (at your option) any later version."""
 
 # The texts of short licences, and the titles and standard headers of long ones.
 _WORDINGS = {
@@ -94,10 +95,10 @@ _WORDINGS = {
     ],
     "MIT": [
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software without
-        restriction, including without limitation the rights to use, copy, modify, merge, publish,
-        distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
-        Software is furnished to do so, subject to the following conditions:"""
+        software and associated documentation files (the "Software"), to deal in the Software
+        without restriction, including without limitation the rights to use, copy, modify, merge,
+        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
+        to whom the Software is furnished to do so, subject to the following conditions:"""
     ],
     "MPL-2.0": [
         "Mozilla Public License Version 2.0",

@@ -1,4 +1,4 @@
-"""Tell which licence each file of a tree is under: its own notice, or the nearest licence file above.
+"""Tell which licence each file of a tree is under: by its own notice, or by a licence file above.
 
 Passages are compared with licence templates as sparse TF-IDF vectors, by a join on their terms. All
 of it is built-in expressions, so no Python runs on the executors.
@@ -27,11 +27,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Add to every row of ``path`` and ``text`` the licence that it is under.
 
-    ``license`` is the one that the file states itself (see :func:`stated_licenses`). Failing that it
-    is that of the licence file in the nearest directory above, and ``inherited`` is true.
-    ``license_path`` names the file that states it, and ``similarity`` how well. All four are null if
-    there is no licence. Of several licence files in a directory the best match counts, then the first
-    by path. A licence file that matches no template is passed over.
+    ``license`` is the one that the file states itself (see :func:`stated_licenses`). Failing that
+    it is that of the licence file in the nearest directory above, and ``inherited`` is true.
+    ``license_path`` names the file that states it, and ``similarity`` how well. All four are null
+    if there is no licence. Of several licence files in a directory the best match counts, then the
+    first by path. A licence file that matches no template is passed over.
 
     A null or empty text states nothing, and others are searched whole. A row without a path has no
     licence, and rows with the same path are one file. No rows give no rows.
@@ -42,9 +42,10 @@ def scan_licenses(
     path, own, directory, passed = (
         spare_name(files, name) for name in ("stating", "own", "directory", "passed")
     )
+    by_path = stated.select("path", _finding()).toDF(path, own)
     finding = F.coalesce(own, passed)
     return (
-        files.join(stated.select("path", _finding()).toDF(path, own), F.col("path") == F.col(path), "left")
+        files.join(by_path, F.col("path") == F.col(path), "left")
         .join(above.toDF(directory, passed), _directory() == F.col(directory), "left")
         .withColumns(
             {
@@ -64,9 +65,10 @@ def stated_licenses(
     """``path``, ``license`` and ``similarity`` of the files that state a licence themselves.
 
     ``templates`` has a ``license`` and a ``text`` in each row; the built-in ones are the default. A
-    file's passages are its paragraphs and sentences, wherever they stand, and for a licence file also
-    its whole text. The highest cosine between any passage and template decides, and a tie goes to the
-    first licence by name. "All rights reserved" often precedes a grant, so it counts only alone.
+    file's passages are its paragraphs and sentences, wherever they stand, and for a licence file
+    also its whole text. The highest cosine between any passage and template decides, and a tie goes
+    to the first licence by name. "All rights reserved" often precedes a grant, so it counts only
+    alone.
     """
     given = built_in_templates(files.sparkSession) if templates is None else templates
     index = _TemplateIndex(given)
@@ -95,7 +97,7 @@ class _TemplateIndex:
         self._postings = F.broadcast(postings) if small else postings
 
     def cosines(self, passages: DataFrame) -> DataFrame:
-        """``path``, ``license`` and ``similarity`` for each passage and template that share a term."""
+        """``path``, ``license`` and ``similarity`` of passages and templates that share a term."""
         whole = Window.partitionBy("path", "passage_id")
         return (
             _term_counts(passages, "path")
@@ -107,7 +109,7 @@ class _TemplateIndex:
         )
 
     def _weight(self) -> Column:
-        """Sublinear term frequency times smoothed inverse frequency, which unknown terms have too."""
+        """Sublinear term frequency times smoothed inverse frequency. Unknown terms weigh most."""
         n_using = F.coalesce("n_using", F.lit(0))
         return (1 + F.log("count")) * (1 + F.log((1 + self._n_licenses) / (1 + n_using)))
 
@@ -126,7 +128,8 @@ def _passages(files: DataFrame) -> DataFrame:
 
 def _term_counts(passages: DataFrame, owner: str) -> DataFrame:
     """The ``count`` of every ``term`` in each passage. Versions 3 and 3.0 are the same term."""
-    spelled = F.regexp_replace(F.replace(F.lower("passage"), F.lit("licenc"), F.lit("licens")), r"\.0\b", "")
+    american = F.replace(F.lower("passage"), F.lit("licenc"), F.lit("licens"))
+    spelled = F.regexp_replace(american, r"\.0\b", "")
     terms = F.regexp_extract_all(spelled, F.lit(_TERM), 0)
     numbered = passages.withColumn("passage_id", F.xxhash64("passage"))
     exploded = numbered.select(owner, "passage_id", F.explode(terms).alias("term"))
@@ -149,9 +152,10 @@ def _directory() -> Column:
 
 
 def _nearest_license_files(files: DataFrame, stated: DataFrame) -> DataFrame:
-    """For each directory of ``files``, the finding of the deepest licence file in it or above it."""
+    """For each directory of ``files``, the finding of the deepest licence file in or above it."""
     license_files = stated.filter(F.col("path").rlike(_LICENSE_FILE))
-    chosen = license_files.groupBy(_directory().alias("ancestor")).agg(_best_finding().alias("best"))
+    by_directory = license_files.groupBy(_directory().alias("ancestor"))
+    chosen = by_directory.agg(_best_finding().alias("best"))
     chosen = stored(chosen.select("ancestor", "best.*"), "license-files")
 
     def first_levels(depth: Column) -> Column:

@@ -29,7 +29,8 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     often it occurs there.
 
     ``keep`` maps ``line // 64`` to 64 bits, of which bit ``line % 64`` is set if the line stays.
-    Words with every bit set are left out. ``text_hash`` ties the bitmap to the text it was made for.
+    Words with every bit set are left out. ``text_hash`` ties the bitmap to the text it was made
+    for.
     """
     marks = stored(_line_marks(docs, min_chars), "line-marks")
     # A frequent line's owner is known beforehand, so its range can be cut between any documents.
@@ -59,7 +60,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Reduce every ``text`` to the lines that its bitmap keeps; add ``n_lines`` and ``n_dropped``."""
+    """Reduce each ``text`` to the lines its bitmap keeps, and add ``n_lines`` and ``n_dropped``."""
     owner, text_hash, keep, lines = (
         spare_name(docs, name) for name in ("owner", "text_hash", "keep", "lines")
     )

@@ -4,8 +4,8 @@
 2. The sketches' bands are the buckets. Only texts that share a bucket are needed again.
 3. Those texts meet in blocks of bounded size, where a task estimates similarities from the sketches
    and confirms links on the full sets. A task returns merged components, never pairs.
-4. A crowded bucket is first cut into blocks at random, which merges near copies at linear cost. Only
-   what is then still apart meets in every combination of blocks, so no bucket is capped.
+4. A crowded bucket is first cut into blocks at random, which merges near copies at linear cost.
+   Only what is then still apart meets in every combination of blocks, so no bucket is capped.
 """
 
 import math
@@ -29,6 +29,7 @@ _SMALL_GROUP = 1 / 16
 # All that is apart is compared at once if that moves each text only so many times on average.
 _AFFORDABLE_MOVES = 4
 _SKETCH = {"n_shingles": "bigint", "fingerprint": "binary", "registers": "binary"}
+_MERGES = "merged bigint, into bigint"
 
 
 def near_duplicate_groups(
@@ -80,7 +81,7 @@ def _mixed(rows: DataFrame, key: str, value: str, least: str) -> DataFrame:
 
 
 def _copies(sketches: DataFrame) -> DataFrame:
-    """``fingerprint``, ``doc_id`` and ``original`` of the documents whose set a smaller id has too."""
+    """``fingerprint``, ``doc_id`` and ``original`` of documents whose set a smaller id has too."""
     sets = sketches.select("fingerprint", "doc_id")
     matched = sets.join(_mixed(sets, "fingerprint", "doc_id", "original"), "fingerprint")
     return stored(matched.filter(F.col("doc_id") != F.col("original")), "copies")
@@ -123,7 +124,8 @@ class _LinkSearch:
                 roots = connected_components(self._link(seating.random_blocks(seed=len(found))))
                 found.append(roots)
                 members = members.join(roots, F.col("component") == F.col("node"), "left")
-                members = _unsettled(members.withColumn("component", F.coalesce("root", "component")))
+                merged = members.withColumn("component", F.coalesce("root", "component"))
+                members = _unsettled(merged)
             elif not thinned:
                 members, thinned = _unsettled(self._without_loners(members)), True
             else:
@@ -135,7 +137,7 @@ class _LinkSearch:
         seated = seats.select("block", "doc_id", "component").join(self._texts, "doc_id")
         blocks = seated.select("block", "component", "text", "registers").groupBy("block")
         resemblance = self._resemblance
-        return blocks.applyInArrow(lambda block: resemblance.link(block), "merged bigint, into bigint")
+        return blocks.applyInArrow(lambda block: resemblance.link(block), _MERGES)
 
     def _without_loners(self, members: DataFrame) -> DataFrame:
         """Leave out texts that share too few shingles with all other components to have a link.
@@ -188,11 +190,13 @@ class _Seating:
         """A ``block`` for each part of a group's guests together with each of its other parts."""
         guest, draw = F.col("is_guest"), F.xxhash64("doc_id")
         guest_parts, host_parts = F.col("guest_parts"), F.col("host_parts")
-        own = F.when(guest, F.pmod(draw, guest_parts)).otherwise(guest_parts + F.pmod(draw, host_parts))
+        as_host = guest_parts + F.pmod(draw, host_parts)
+        own = F.when(guest, F.pmod(draw, guest_parts)).otherwise(as_host)
         last_partner = F.when(guest, guest_parts + host_parts).otherwise(guest_parts) - 1
+        partners = F.array_remove(F.sequence(F.lit(0), last_partner), own)
         return (
             self._seats.join(self._groups, "home")
-            .withColumn("partner", F.explode(F.array_remove(F.sequence(F.lit(0), last_partner), own)))
+            .withColumn("partner", F.explode(partners))
             .withColumn("block", self._block(F.least(own, "partner"), F.greatest(own, "partner")))
         )
 

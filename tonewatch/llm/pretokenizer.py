@@ -1,6 +1,7 @@
 r"""Cut texts into the words within which byte-level BPE merges.
 
-This gives the matches of the usual pattern, from comparisons of neighbouring bytes in whole batches:
+This gives the matches of the usual pattern, from comparisons of neighbouring bytes in whole
+batches:
 
     's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
 """

@@ -19,8 +19,8 @@ from tonewatch.llm.tasks import fill_table, with_results
 
 MAX_LABELS = 200_000
 BUCKETS = 2**14
-# A longer document weighs as much as an average stretch of so many of its n-grams. Otherwise length,
-# not quality, would decide.
+# A longer document weighs as much as an average stretch of so many of its n-grams. Otherwise
+# length, not quality, would decide.
 WEIGHED_NGRAMS = 256
 
 _WORD_BYTES = alphabet(rb"[0-9A-Za-z\x80-\xff]")
@@ -42,15 +42,15 @@ def resample(
 ) -> DataFrame:
     """For every row its ``doc_id``, ``n_ngrams``, ``log_weight``, ``sample_key`` and ``kept``.
 
-    ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Up to ``max_labels`` of them
-    are used, drawn at random; the model of the corpus counts all documents. The ``size`` rows with
-    the largest keys are kept. By default that is as many as weigh more than the weight which best
-    parts good labels from bad ones, so the sample is about as large as the corpus's good part.
+    ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Up to ``max_labels`` of
+    them are used, drawn at random; the model of the corpus counts all documents. The ``size`` rows
+    with the largest keys are kept. By default that is as many as weigh more than the weight which
+    best parts good labels from bad ones, so the sample is about as large as the corpus's good part.
 
     Null, empty and blank texts have no weight and are never kept; others count whole. Null labels
-    are ignored, and a document labelled both ways is bad. Without good and bad labels to tell apart,
-    the default keeps every text. Repeated rows have the same key, and all rows that tie for the last
-    place are kept. A null id is an id without a label. No rows give no rows.
+    are ignored, and a document labelled both ways is bad. Without good and bad labels to tell
+    apart, the default keeps every text. Repeated rows have the same key, and all rows that tie for
+    the last place are kept. A null id is an id without a label. No rows give no rows.
     """
     known = stored(_drawn_labels(labels, max_labels, seed), "quality-labels")
     docs = docs.select("doc_id", "text")
@@ -144,7 +144,8 @@ def _parting_weight(scores: DataFrame, known: DataFrame) -> float:
     labelled = weights.groupBy("doc_id", "good").agg(F.min("log_weight").alias("log_weight"))
     table = labelled.toArrow().sort_by([("log_weight", "ascending"), ("good", "descending")])
     weight, good = table["log_weight"].to_numpy(), table["good"].to_numpy()
-    # What is gained by rejecting each document with all the lighter ones. The heaviest always stays.
+    # What is gained by rejecting each document with all the lighter ones. The heaviest always
+    # stays.
     gains = np.cumsum(np.where(good, -1, 1))[:-1]
     if not good.any() or gains.max(initial=0) <= 0:
         return -math.inf

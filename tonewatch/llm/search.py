@@ -6,8 +6,9 @@ The top level of the tree is a set of cells that queries and data share, and Spa
 2. A pair of cells is pruned if its covering radii keep it below the worst such score in the cell.
 3. The other pairs meet block by block, and each task goes on down the trees of its two blocks.
 
-Blocks are cut by id, so a crowded cell overloads no task. Pruning needs data with structure. Vectors
-that are spread evenly over many dimensions leave every pair, as they do for any exact index.
+Blocks are cut by id, so a crowded cell overloads no task. Pruning needs data with structure.
+Vectors that are spread evenly over many dimensions leave every pair, as they do for any exact
+index.
 """
 
 import math
@@ -35,6 +36,7 @@ MAX_CELLS = 512
 
 _MEETING = ["query_cell", "query_block", "data_cell", "data_block"]
 _PAIR_COLUMNS = ["query_cell", "query_blocks", "data_cell", "data_blocks", "first", "last"]
+_FLOOR = ["floor_score", "floor_id"]
 _MATCHES = ["query_id", "vec_id", "score"]
 
 
@@ -52,14 +54,14 @@ def top_inner_products(
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best other rows.
 
-    ``vectors`` has a ``vec_id`` and a ``vector`` of integers, and the queries are its rows for which
-    ``is_query`` holds. Ties go to the smaller id. The cells' centres are drawn from a sample of about
-    one block, but every row is searched and the result is exact.
+    ``vectors`` has a ``vec_id`` and a ``vector`` of integers, and the queries are its rows for
+    which ``is_query`` holds. Ties go to the smaller id. The cells' centres are drawn from a sample
+    of about one block, but every row is searched and the result is exact.
 
-    A row takes no part if its id, its vector or any component is null. Of rows with the same id, the
-    greatest vector counts. Shorter vectors, even empty ones, are filled up with zeros. A query has
-    fewer than ``k`` results only if there are fewer other rows. Vectors so long that a score might
-    not fit 64 bits are an error.
+    A row takes no part if its id, its vector or any component is null. Of rows with the same id,
+    the greatest vector counts. Shorter vectors, even empty ones, are filled up with zeros. A query
+    has fewer than ``k`` results only if there are fewer other rows. Vectors so long that a score
+    might not fit 64 bits are an error.
     """
     usable = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
     rows = vectors.filter(usable).groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
@@ -70,11 +72,12 @@ def top_inner_products(
     cells = _Cells(stored(rows, "vectors"), block_components)
 
     queries = cells.rows.filter("asks")
-    no_floors = dict.fromkeys(["floor_score", "floor_id"], F.lit(None).cast("bigint"))
+    no_floors = dict.fromkeys(_FLOOR, F.lit(None).cast("bigint"))
     first_matches = _meet(queries.withColumns(no_floors), cells.rows, cells.own_blocks(), k)
     seeds = stored(_ranked(first_matches, k), "first-matches")
 
-    floors = seeds.filter(F.col("rank") == k).select(_MATCHES).toDF("vec_id", "floor_id", "floor_score")
+    kth = seeds.filter(F.col("rank") == k).select(_MATCHES)
+    floors = kth.toDF("vec_id", "floor_id", "floor_score")
     queries = stored(queries.join(floors, "vec_id", "left"), "queries")
     worst = queries.groupBy("cell").agg(F.min(F.coalesce("floor_score", F.lit(NO_SCORE))))
     more_matches = _meet(queries, cells.rows, cells.unpruned_blocks(dict(worst.collect())), k)
@@ -82,7 +85,7 @@ def top_inner_products(
 
 
 class _Cells:
-    """The top level of the tree. ``rows`` are the vectors, each with its nearest centre's ``cell``."""
+    """The top level of the tree. ``rows`` are the vectors, with their nearest centre's ``cell``."""
 
     def __init__(self, rows: DataFrame, block_components: int):
         n_rows, n_queries, width = rows.agg(
@@ -97,7 +100,9 @@ class _Cells:
         query_distance = F.when(F.col("asks"), F.col("distance"))
         query_norm = F.when(F.col("asks"), F.col("norm"))
         summaries = self.rows.groupBy("cell").agg(
-            F.count("*"), F.count_if("asks"), *map(F.max, ("distance", query_distance, "norm", query_norm))
+            F.count("*"),
+            F.count_if("asks"),
+            *map(F.max, ("distance", query_distance, "norm", query_norm)),
         )
         table = np.zeros((len(self._centres), len(summaries.columns) - 1))
         for cell, *figures in summaries.fillna(0).collect():
@@ -113,7 +118,7 @@ class _Cells:
         return self._pairs(cells, cells, first=np.zeros_like(cells), last=np.zeros_like(cells))
 
     def unpruned_blocks(self, worst_scores: dict[int, int]) -> DataFrame:
-        """The pairs in which a cell's queries meet all other blocks that may reach their worst score."""
+        """The pairs in which a cell's queries meet the blocks that may reach their worst score."""
         reachable = np.zeros((len(self._centres),) * 2, bool)
         for cell, worst in worst_scores.items():
             ball = self._centres[cell], self._query_radii[cell]
@@ -166,7 +171,7 @@ def _meet(queries: DataFrame, data: DataFrame, pairs: DataFrame, k: int) -> Data
         .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1)))
     )
     both = asking.unionByName(offered, allowMissingColumns=True)
-    meetings = both.select(*_MEETING, "asks", "vec_id", "vector", "floor_score", "floor_id")
+    meetings = both.select(*_MEETING, "asks", "vec_id", "vector", *_FLOOR)
     return meetings.groupBy(_MEETING).applyInArrow(
         lambda meeting: _search(meeting, k), ", ".join(f"{name} bigint" for name in _MATCHES)
     )
@@ -177,7 +182,7 @@ def _search(meeting: pa.Table, k: int) -> pa.Table:
     best = np.empty((len(_MATCHES), 0), np.int64)
     if asks.any() and not asks.all():
         values = _matrix(meeting["vector"].combine_chunks())
-        floors = [meeting[name].fill_null(NO_SCORE).to_numpy() for name in ("floor_score", "floor_id")]
+        floors = [meeting[name].fill_null(NO_SCORE).to_numpy() for name in _FLOOR]
         queries, data = (Vectors(ids[side], values[side]) for side in (asks, ~asks))
         best = DualTreeSearch(queries, data, k, np.array(floors)[:, asks]).best()
     return pa.table(list(best), _MATCHES)

@@ -1,7 +1,8 @@
 """Find credentials in texts, by three fixed rules and by formats learned from labelled credentials.
 
-Each kind of labelled credential becomes a probabilistic automaton. Every long token of every text is
-scored by all of them, and is a secret if one explains it far better than the corpus's own tokens do.
+Each kind of labelled credential becomes a probabilistic automaton. Every long token of every text
+is scored by all of them, and is a secret if one explains it far better than the corpus's own tokens
+do.
 """
 
 import re
@@ -92,7 +93,7 @@ def find_secrets(docs: DataFrame, formats: SecretFormats | None = None) -> DataF
 
 
 def rule_credentials(docs: DataFrame) -> DataFrame:
-    """``kind`` and ``secret`` of all that the rules find: credentials that the corpus labels itself."""
+    """``kind`` and ``secret`` of all that the rules find, as labelled credentials to learn from."""
     spans = find_secrets(docs.select("text")).select("text", F.inline("secrets"))
     secret = F.substr("text", F.col("start") + 1, F.col("end") - F.col("start"))
     return spans.select("kind", secret.alias("secret"))
@@ -103,9 +104,10 @@ def learn_formats(
 ) -> SecretFormats:
     """Learn formats from rows of ``kind`` and ``secret``, and ordinary tokens from all of ``docs``.
 
-    A kind is learned from a random sample of up to ``max_examples`` of its distinct secrets, and not
-    at all from fewer than ``MIN_EXAMPLES``. Only secrets that could be candidates count: tokens of
-    ``MIN_CANDIDATE_CHARS`` to ``MAX_EXAMPLE_CHARS`` base64 characters. Rows with a null are ignored.
+    A kind is learned from a random sample of up to ``max_examples`` of its distinct secrets, and
+    not at all from fewer than ``MIN_EXAMPLES``. Only secrets that could be candidates count: tokens
+    of ``MIN_CANDIDATE_CHARS`` to ``MAX_EXAMPLE_CHARS`` base64 characters. Rows with a null are
+    ignored.
     """
     by_kind = {
         kind: infer_automaton(sorted(secret.encode() for secret in secrets))

@@ -1,8 +1,8 @@
-"""SetSketch registers, after Ertl, "SetSketch: Filling the Gap between MinHash and HyperLogLog" (2021).
+"""Sketches after Ertl, "SetSketch: Filling the Gap between MinHash and HyperLogLog" (2021).
 
 Each element of a set gives every register an exponentially distributed value. A register keeps the
-least of them, truncated to a power of ``BASE``. Two sets agree in a register about as often as their
-Jaccard similarity says, as with MinHash, but a register takes two bytes.
+least of them, truncated to a power of ``BASE``. Two sets agree in a register about as often as
+their Jaccard similarity says, as with MinHash, but a register takes two bytes.
 """
 
 import math
@@ -26,8 +26,8 @@ _MIN_POINTS_PER_ROUND = 2**13
 def sketch_sets(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The registers of each set of 64-bit hashes. An empty set has zeros.
 
-    An element draws ascending points with exponential spacings, each for a random register. It stops
-    once it is beyond all minima of its set, so a large set costs about one point per element.
+    An element draws ascending points with exponential spacings, each for a random register. It
+    stops once it is beyond all minima of its set, so a large set costs about one point per element.
     """
     minima = np.full((len(offsets) - 1, REGISTERS), np.inf)
     states, owners = mix(elements), owners_of(offsets)
@@ -53,7 +53,7 @@ def merge_sketches(sketches: np.ndarray) -> np.ndarray:
 
 
 def band_width(threshold: float) -> int:
-    """The most registers in a band with which pairs of this similarity are still all but sure to meet."""
+    """The most registers in a band with which pairs of this similarity are all but sure to meet."""
     safe = (
         width
         for width in range(1, REGISTERS + 1)

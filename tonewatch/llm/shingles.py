@@ -28,8 +28,8 @@ _FINGERPRINT_BYTES = 16
 class Resemblance:
     """Texts are linked if their sets of shingles have a Jaccard similarity of ``percent`` or more.
 
-    Words lie between white space, with A-Z in lower case. A shingle is ``shingle_words`` consecutive
-    words, or all words of a shorter text.
+    Words lie between white space, with A-Z in lower case. A shingle is ``shingle_words``
+    consecutive words, or all words of a shorter text.
     """
 
     percent: int = 75
@@ -55,9 +55,9 @@ class Resemblance:
     def link(self, block: pa.Table) -> pa.Table:
         """Merge the components of a block's texts as far as links within the block allow.
 
-        The block has ``component``, ``text`` and ``registers``. A pair is confirmed on its full sets
-        if it is not yet connected, shares a band and has a plausible estimate. No pairs are returned,
-        only each merged component with the smallest one that it joined.
+        The block has ``component``, ``text`` and ``registers``. A pair is confirmed on its full
+        sets if it is not yet connected, shares a band and has a plausible estimate. No pairs are
+        returned, only each merged component with the smallest one that it joined.
         """
         given = block["component"].to_numpy()
         sketches = _unpacked(block["registers"].combine_chunks())

@@ -3,10 +3,10 @@
     {{ value }}   {# comment #}   {% set name = value %}   {% generation %} {% endgeneration %}
     {% for name in values %} {% endfor %}   {% if test %} {% elif test %} {% else %} {% endif %}
 
-A minus just inside a tag strips the white space beside it; all other text is kept as it is. Values are
-strings, integers, lists, ``true``, ``false``, ``none`` and names, with ``a.b``, ``a[b]``, ``a[b:c]``,
-``a | filter(b)``, ``a is [not] test``, ``+ - % ~``, comparisons, ``[not] in``, ``not``, ``and``, ``or``
-and ``a if b else c``.
+A minus just inside a tag strips the white space beside it; all other text is kept as it is. Values
+are strings, integers, lists, ``true``, ``false``, ``none`` and names, with ``a.b``, ``a[b]``,
+``a[b:c]``, ``a | filter(b)``, ``a is [not] test``, ``+ - % ~``, comparisons, ``[not] in``, ``not``,
+``and``, ``or`` and ``a if b else c``.
 """
 
 import ast
@@ -135,14 +135,16 @@ class _Tag:
         if not self.accept("if"):
             return value
         test = self._operation(0)
-        return Apply("if", (test, value, self._expression() if self.accept("else") else Constant(None)))
+        otherwise = self._expression() if self.accept("else") else Constant(None)
+        return Apply("if", (test, value, otherwise))
 
     def _operation(self, level: int) -> Expression:
         if level == len(_LEVELS):
             return self._operand()
         if _LEVELS[level] == ("not",):
             negated = self.accept("not")
-            return Apply("not", (self._operation(level),)) if negated else self._operation(level + 1)
+            value = self._operation(level if negated else level + 1)
+            return Apply("not", (value,)) if negated else value
         value = self._operation(level + 1)
         while operator := self.accept(*_LEVELS[level]):
             if operator == "not":
@@ -159,7 +161,8 @@ class _Tag:
             elif suffix == "[":
                 value = self._subscript(value)
             elif suffix == "|":
-                value = Apply(f"| {self.name()}", (value, *(self._until(")") if self.accept("(") else ())))
+                name, arguments = self.name(), self._until(")") if self.accept("(") else ()
+                value = Apply(f"| {name}", (value, *arguments))
             else:
                 negated = self.accept("not")
                 value = Apply(f"is {self.name()}", (value,))

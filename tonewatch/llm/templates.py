@@ -1,7 +1,8 @@
 """Compile a chat template: fold its constants, then turn what is left into Python closures.
 
-A template is sandboxed by construction. It sees only plain values, a dot looks up a key and never an
-attribute, and it can call nothing but the operations listed here. Nothing is ever passed to ``eval``.
+A template is sandboxed by construction. It sees only plain values, a dot looks up a key and never
+an attribute, and it can call nothing but the operations listed here. Nothing is ever passed to
+``eval``.
 """
 
 import json
@@ -69,7 +70,11 @@ class Template:
         compiler = _Compiler({name: self._globals[name] for name in fixed}, _OPERATIONS | added)
         self.tree = compiler.fold_block(parsed)
 
-        loops = [i for i, node in enumerate(self.tree) if isinstance(node, For) and node.values == _MESSAGES]
+        loops = [
+            place
+            for place, node in enumerate(self.tree)
+            if isinstance(node, For) and node.values == _MESSAGES
+        ]
         n_uses = sum(node == _MESSAGES for node in _walk(self.tree))
         self.renders_in_parts = len(loops) == n_uses == 1
         start, end = (loops[0], loops[0] + 1) if self.renders_in_parts else (0, len(self.tree))
