@@ -60,15 +60,16 @@ def test_odd_rows_are_read_back_in_order(spark, turns_per_part):
     assert plain == (6, 1, sha256("user\nx\n"), 0, sha256(""), len("<s>[INST] x [/INST]"))
 
 
-def test_a_long_conversation_is_rendered_in_bounded_parts(spark):
+@pytest.mark.parametrize(("step", "n_parts"), [(3, 10), (0, 4)], ids=["numbered", "all tied"])
+def test_a_long_conversation_is_rendered_in_bounded_parts(spark, step, n_parts):
     numbered = chat.ChatFormat(
         "<{% for m in messages %}{{ loop.index }}{{ m.content }}{% endfor %}>"
     )
-    turns = table(spark, TURNS, [(1, 3 * i, "user", ",") for i in range(100)])
+    turns = table(spark, TURNS, [(1, step * i, "user", ",") for i in range(100)])
     parts = chat.format_conversations(
         turns, numbered, turns_per_part=30
     ).orderBy("n_before").collect()
-    assert len(parts) == 10
+    assert len(parts) == n_parts
     assert "".join(
         part.formatted for part in parts
     ) == f"<{''.join(f'{i},' for i in range(1, 101))}>"

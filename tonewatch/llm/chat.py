@@ -1,6 +1,7 @@
 """Format conversations as training text, with a mask of what the model is to learn to say."""
 
 import hashlib
+import math
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -103,13 +104,7 @@ def format_conversations(
     by_part = turns.filter(F.col("conv_id").isNotNull()).select(
         F.struct("conv_id", number.alias("number")).alias("part"), message.alias("message")
     )
-    parts = (
-        by_part.groupBy("part")
-        .agg(F.sort_array(F.collect_list("message")).alias("messages"))
-        .join(_places_of_parts(by_part), "part", "left")
-        .fillna(0)
-        .select("part.conv_id", "n_before", "n_after", "messages")
-    )
+    parts = _stretches(by_part, turns_per_part if template.renders_in_parts else math.inf)
 
     def render(batch: pa.StructArray) -> list[pa.Array]:
         renderings = [template.render(**part) for part in batch.to_pylist()]
@@ -167,15 +162,29 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
     return in_order.mapInArrow(_digests, ddl(_DIGESTS))
 
 
-def _places_of_parts(by_part: DataFrame) -> DataFrame:
-    """How many turns come before and after each part, for conversations of several parts."""
-    in_order = Window.partitionBy("part.conv_id").orderBy(F.asc_nulls_last("part.number"))
-    so_far = F.sum("count").over(in_order)
-    total = F.sum("count").over(Window.partitionBy("part.conv_id"))
-    places = by_part.groupBy("part").count().withColumns(
-        {"n_before": so_far - F.col("count"), "n_after": total - so_far}
+def _stretches(by_part: DataFrame, max_turns: float) -> DataFrame:
+    """Each part's ``messages``, and how many of its conversation come before and after them.
+
+    A part in which too many rows share their turn numbers is cut further, as it streams by.
+    """
+    in_part = Window.partitionBy("part").orderBy("message")
+    before = F.col("n_in_earlier_parts") + F.col("first")
+    after = F.col("n_turns") - before - F.size("messages")
+    messages = F.sort_array(F.collect_list("message"))
+    return (
+        by_part.withColumn("place", F.row_number().over(in_part) - 1)
+        .groupBy("part", F.floor(F.col("place") / max_turns))
+        .agg(F.min("place").alias("first"), messages.alias("messages"))
+        .join(_places_of_parts(by_part), "part")
+        .select("part.conv_id", before.alias("n_before"), after.alias("n_after"), "messages")
     )
-    return places.filter(F.col("n_before") + F.col("n_after") > 0).drop("count")
+
+
+def _places_of_parts(by_part: DataFrame) -> DataFrame:
+    whole = Window.partitionBy("part.conv_id")
+    so_far = F.sum("count").over(whole.orderBy(F.asc_nulls_last("part.number")))
+    places = {"n_in_earlier_parts": so_far - F.col("count"), "n_turns": F.sum("count").over(whole)}
+    return by_part.groupBy("part").count().withColumns(places)
 
 
 def _turn(match: re.Match) -> tuple[str, str]:
