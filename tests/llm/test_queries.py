@@ -36,9 +36,9 @@ def test_the_quality_sample_agrees_with_the_labels(spark, sample_dir):
     ).first()[0] >= 0.97
 
 
-def test_secret_spans_agree_with_their_counts(spark, sample_dir):
-    rows = queries.secret_spans(spark, sample_dir).collect()
-    assert len(rows) == read_table(spark, sample_dir, "documents").count()
+def test_secret_spans_agree_with_their_counts(spark, training_dir):
+    rows = queries.secret_spans(spark, training_dir).collect()
+    assert len(rows) == read_table(spark, training_dir, "documents").count()
     for row in rows:
         kinds = [span.split(":")[0] for span in row.spans.split(",")]
         assert (row.n_assign, row.n_access, row.n_hex) == tuple(

@@ -13,7 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.sources.tables import table_path
 
+_MAX_SPREAD_BYTES = 64 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read the named table of a data folder, with all the columns that its files have."""
-    return spark.read.parquet(table_path(data_dir, table))
+    """Read the named table of a data folder, with all the columns that its files have.
+
+    Documents in a single small file would fall to one task, and are shared among all cores.
+    """
+    path = table_path(data_dir, table)
+    rows = spark.read.parquet(path)
+    if table == "documents" and len(rows.inputFiles()) == 1 and _size(rows) <= _MAX_SPREAD_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return rows
+
+
+def _size(file: DataFrame) -> int:
+    return max((size for (size,) in file.select("_metadata.file_size").take(1)), default=0)
