@@ -7,7 +7,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -20,6 +20,10 @@ Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 # Working arrays are some thirty times the size of their text. These still fit a core's cache.
 SLICE_BYTES = 256 * 2**10
 
+# Spark's own bound on Arrow batches suits short rows. A batch of documents is copied several times,
+# all outside the heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def slices(batch: Batch, max_bytes: int = SLICE_BYTES) -> Iterator[Batch]:
     """All rows of a batch in slices of at most ``max_bytes``. A larger row comes alone, whole."""
@@ -42,6 +46,7 @@ def with_results(
     The function is broadcast with the model that it is bound to, whose size the caller has to
     bound. It is marked non-deterministic only so that a filter on a result never runs it twice.
     """
+    _bound_batches(rows.sparkSession)
     schema = StructType.fromDDL(ddl(fields))
     result_type = to_arrow_type(schema)
     shipped = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(function))
@@ -78,8 +83,15 @@ def fill_table(
         cells = np.flatnonzero(table)
         yield pa.record_batch({"cell": cells, "value": table[cells]})
 
+    _bound_batches(rows.sparkSession)
     partial = rows.mapInArrow(filled_cells, "cell bigint, value bigint")
     combined = partial.groupBy("cell").agg(combine("value").alias("value")).toArrow()
     whole = np.zeros(size, np.int64)
     whole[combined["cell"].to_numpy()] = combined["value"].to_numpy()
     return whole
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Unless the session has a bound of its own, set one for good, since results are lazy."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
