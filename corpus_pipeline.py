@@ -28,7 +28,8 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave every repeated line only in its first document, and count the characters anew."""
-    shortened = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    untouched = F.struct("*").dropFields("text").alias("row")
+    shortened = drop_repeated_lines(docs.select("doc_id", "text", untouched))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
     columns = [changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns]
     return shortened.select(columns)
