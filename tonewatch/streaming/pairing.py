@@ -102,9 +102,12 @@ def _pair(
         return
     parts = [pa.ipc.deserialize_pandas(state.get[0]).assign(waited=True)] if state.exists else []
     parts += [arrival.assign(waited=False) for arrival in arrivals]
-    rows = pd.concat(parts, ignore_index=True).drop_duplicates(["message_id", "is_reply"])
+    rows = pd.concat(parts, ignore_index=True)
+    rows = rows[~(rows["is_reply"] & rows.duplicated(["message_id", "is_reply"]))]
+    messages, replies = rows[~rows["is_reply"]], rows[rows["is_reply"]]
 
-    waiting = rows.drop_duplicates("message_id", keep=False)
+    ids = rows["message_id"]
+    waiting = rows[~(ids.isin(messages["message_id"]) & ids.isin(replies["message_id"]))]
     if len(waiting):
         state.update((pa.ipc.serialize_pandas(waiting, preserve_index=False).to_pybytes(),))
         if patience_millis is not None:
@@ -113,7 +116,7 @@ def _pair(
     elif state.exists:
         state.remove()
 
-    replies = rows.loc[rows["is_reply"], ["message_id", *_ANSWER]]
-    pairs = rows[~rows["is_reply"]].drop(columns=list(_ANSWER)).merge(replies, "left", "message_id")
+    answers = replies[["message_id", *_ANSWER]]
+    pairs = messages.drop(columns=list(_ANSWER)).merge(answers, "left", "message_id")
     news = pairs[~pairs["waited"] | pairs["verdict"].notna()]
     yield news.rename(columns={"waited": IS_CORRECTION})[columns]
