@@ -13,6 +13,7 @@ from tonewatch.llm.license_templates import RESERVED, built_in_templates
 MIN_SIMILARITY = 0.7
 MAX_BROADCAST_TEMPLATE_BYTES = 8 * 2**20
 
+_DECIMALS = 6
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-._][^/]*)?$"
 # Outside licence files, only passages with one of these can be a header or a notice.
 _CUE = r"(?i)licen[cs]|rights reserved|public domain|permission|distribut|released under"
@@ -71,11 +72,15 @@ def stated_licenses(
     alone.
     """
     given = built_in_templates(files.sparkSession) if templates is None else templates
-    index = _TemplateIndex(given)
-    # All of the steps below group by path, so the passages are shuffled just this once.
-    passages = _passages(files).repartition("path").distinct()
-    matches = index.cosines(passages).filter(F.col("similarity") >= min_similarity)
-    return matches.groupBy("path").agg(_best_finding().alias("best")).select("best.*")
+    passages = stored(_passages(files), "license-passages")
+    # A header that many files share is scored once. All of that groups by the passage's id, so the
+    # passages are not shuffled again.
+    distinct = passages.select("passage_id", "passage").distinct().repartition("passage_id")
+    cosines = _TemplateIndex(given).cosines(distinct, min_similarity)
+    best = F.min_by(F.struct("license", "similarity"), F.struct(*_preference(), "license"))
+    matches = cosines.groupBy("passage_id").agg(best.alias("best")).select("passage_id", "best.*")
+    stated = passages.join(stored(matches, "license-matches"), "passage_id")
+    return stated.groupBy("path").agg(_best_finding().alias("best")).select("best.*")
 
 
 class _TemplateIndex:
@@ -86,7 +91,7 @@ class _TemplateIndex:
         self._n_licenses, n_bytes = templates.agg(
             F.count_distinct("license"), F.sum(F.octet_length("passage"))
         ).first()
-        counts = _term_counts(templates, "license")
+        counts = _term_counts(_with_passage_id(templates), "license")
         usage = counts.groupBy("term").agg(F.count_distinct("license").alias("n_using"))
         whole = Window.partitionBy("license", "passage_id")
         unit = self._weight() / F.sqrt(F.sum(self._weight() ** 2).over(whole))
@@ -96,16 +101,21 @@ class _TemplateIndex:
         small = (n_bytes or 0) <= MAX_BROADCAST_TEMPLATE_BYTES
         self._postings = F.broadcast(postings) if small else postings
 
-    def cosines(self, passages: DataFrame) -> DataFrame:
-        """``path``, ``license`` and ``similarity`` of passages and templates that share a term."""
-        whole = Window.partitionBy("path", "passage_id")
+    def cosines(self, passages: DataFrame, least: float) -> DataFrame:
+        """``passage_id``, ``license`` and ``similarity`` of all matches that reach ``least``."""
+        whole, squared = Window.partitionBy("passage_id"), self._weight() ** 2
+        norm = F.sqrt(F.sum(squared).over(whole))
+        # No cosine can exceed the part of a passage's length that lies in the templates' terms.
+        known = F.sqrt(F.sum(F.when(F.col("entries").isNotNull(), squared)).over(whole))
         return (
-            _term_counts(passages, "path")
+            _term_counts(passages)
             .join(self._postings, "term", "left")
-            .withColumn("own", self._weight() / F.sqrt(F.sum(self._weight() ** 2).over(whole)))
-            .select("path", "passage_id", "own", F.inline("entries"))
-            .groupBy("path", "passage_id", "license", "template_id")
-            .agg(F.round(F.sum(F.col("own") * F.col("unit")), 6).alias("similarity"))
+            .withColumns({"own": self._weight() / norm, "ceiling": known / norm})
+            .filter(F.round("ceiling", _DECIMALS) >= least)
+            .select("passage_id", "own", F.inline("entries"))
+            .groupBy("passage_id", "license", "template_id")
+            .agg(F.round(F.sum(F.col("own") * F.col("unit")), _DECIMALS).alias("similarity"))
+            .filter(F.col("similarity") >= least)
         )
 
     def _weight(self) -> Column:
@@ -118,7 +128,7 @@ def _passages(files: DataFrame) -> DataFrame:
     is_license_file = F.col("path").rlike(_LICENSE_FILE)
     whole = F.when(is_license_file, F.array("text")).otherwise(F.array())
     pieces = F.concat(whole, F.split("text", _PARAGRAPH_BREAK), F.split("text", _SENTENCE_BREAK))
-    return (
+    return _with_passage_id(
         files.filter(F.col("path").isNotNull() & (is_license_file | F.col("text").rlike(_CUE)))
         .select("path", is_license_file.alias("all_count"), F.explode(pieces).alias("passage"))
         .filter(F.col("all_count") | F.col("passage").rlike(_CUE))
@@ -126,23 +136,29 @@ def _passages(files: DataFrame) -> DataFrame:
     )
 
 
-def _term_counts(passages: DataFrame, owner: str) -> DataFrame:
+def _with_passage_id(passages: DataFrame) -> DataFrame:
+    return passages.withColumn("passage_id", F.unhex(F.sha1("passage")))
+
+
+def _term_counts(passages: DataFrame, *owner: str) -> DataFrame:
     """The ``count`` of every ``term`` in each passage. Versions 3 and 3.0 are the same term."""
     american = F.replace(F.lower("passage"), F.lit("licenc"), F.lit("licens"))
     spelled = F.regexp_replace(american, r"\.0\b", "")
     terms = F.regexp_extract_all(spelled, F.lit(_TERM), 0)
-    numbered = passages.withColumn("passage_id", F.xxhash64("passage"))
-    exploded = numbered.select(owner, "passage_id", F.explode(terms).alias("term"))
-    return exploded.groupBy(owner, "passage_id", "term").count()
+    exploded = passages.select(*owner, "passage_id", F.explode(terms).alias("term"))
+    return exploded.groupBy(*owner, "passage_id", "term").count()
 
 
 def _finding() -> Column:
     return F.struct("path", "license", "similarity")
 
 
+def _preference() -> list[Column]:
+    return [F.col("license") == RESERVED, -F.col("similarity")]
+
+
 def _best_finding(*before: Column) -> Column:
-    preference = [F.col("license") == RESERVED, -F.col("similarity"), "path", "license"]
-    return F.min_by(_finding(), F.struct(*before, *preference))
+    return F.min_by(_finding(), F.struct(*before, *_preference(), "path", "license"))
 
 
 def _directory() -> Column:
