@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, made_up_words, table, with_clashes
 from tonewatch.llm import frames, near_dedup
 from tonewatch.llm.components import connected_components
+from tonewatch.llm.seating import Seating
 
 
 def shingles_of(text: str | None) -> set:
@@ -51,11 +52,31 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     original, passage = made_up_words(draw, 100), made_up_words(draw, 60)
     texts = [edited(original, draw, draw.randint(0, 5)) for _ in range(300)]
     texts += [" ".join(passage + made_up_words(draw, draw.randint(8, 30))) for _ in range(150)]
+    # Through these shorter texts, some are linked that have too much of their own for any other.
+    texts += [" ".join(passage), " ".join(original[:85])]
     draw.shuffle(texts)
     groups = near_dedup.near_duplicate_groups(documents(spark, texts), block_bytes=40_000)
     assert by_id(groups) == brute_force(texts)
 
 
+def test_copies_that_resemble_only_their_original_merge_at_linear_cost(spark, monkeypatch):
+    costs, all_blocks = [], Seating.all_blocks
+
+    def watched(seating):
+        costs.append(seating.cost)
+        return all_blocks(seating)
+
+    monkeypatch.setattr(Seating, "all_blocks", watched)
+    draw = random.Random(6)
+    original = made_up_words(draw, 120)
+    texts = [edited(original, draw, 6), *(edited(original, draw, 3) for _ in range(400))]
+    texts.append(" ".join(original))
+    groups = near_dedup.near_duplicate_groups(documents(spark, texts), block_bytes=40_000)
+    assert by_id(groups) == brute_force(texts)
+    n_blocks = sum(len(text) + 1024 for text in texts) / 40_000
+    assert costs[0] < 2 * n_blocks
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     rows = [(1, "same text"), (1, "same text"), (2, "Same  text"), (3, None), (4, None)]
     rows += [(5, "first of two"), (5, "second of two"), (6, "second of two"), (None, "same text")]

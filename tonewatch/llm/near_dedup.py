@@ -4,18 +4,19 @@
 2. The sketches' bands are the buckets. Only texts that share a bucket are needed again.
 3. Those texts meet in blocks of bounded size, where a task estimates similarities from the sketches
    and confirms links on the full sets. A task returns merged components, never pairs.
-4. A crowded bucket is first cut into blocks at random, which merges near copies at linear cost.
-   Only what is then still apart meets in every combination of blocks, so no bucket is capped.
+4. A crowded bucket is first cut into random blocks around its most central text, which merges near
+   copies at linear cost. Only what is then still apart, and could be linked, meets in every
+   combination of blocks. So no bucket is capped.
 """
 
-import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.llm.components import connected_components
 from tonewatch.llm.frames import broadcast_if_short, filter_by_ids, stored
+from tonewatch.llm.seating import Seating, seats_of, within_reach
 from tonewatch.llm.set_sketch import REGISTER_BYTES, REGISTERS
 from tonewatch.llm.shingles import Resemblance
 from tonewatch.llm.tasks import with_results
@@ -24,8 +25,6 @@ BLOCK_BYTES = 2 * 2**20
 
 # What a text counts for beyond its bytes, which bounds the number of short texts in a block.
 _BYTES_PER_TEXT = 1024
-# Groups of up to this share of a block are packed into common blocks.
-_SMALL_GROUP = 1 / 16
 # All that is apart is compared at once if that moves each text only so many times on average.
 _AFFORDABLE_MOVES = 4
 _SKETCH = {"n_shingles": "bigint", "fingerprint": "binary", "registers": "binary"}
@@ -74,16 +73,17 @@ def _sketched(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     return with_results(docs, "text", resemblance.sketch, _SKETCH)
 
 
-def _mixed(rows: DataFrame, key: str, value: str, least: str) -> DataFrame:
-    """The keys that have several different values, with the smallest in the column ``least``."""
-    extremes = rows.groupBy(key).agg(F.min(value).alias(least), F.max(value).alias("greatest"))
-    return stored(extremes.filter(F.col(least) < F.col("greatest")).drop("greatest"), f"{key}s")
+def _mixed(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The keys that have several different values, with the ``least`` of them."""
+    extremes = rows.groupBy(key).agg(F.min(value).alias("least"), F.max(value).alias("greatest"))
+    return stored(extremes.filter("least < greatest").drop("greatest"), f"{key}s")
 
 
 def _copies(sketches: DataFrame) -> DataFrame:
     """``fingerprint``, ``doc_id`` and ``original`` of documents whose set a smaller id has too."""
     sets = sketches.select("fingerprint", "doc_id")
-    matched = sets.join(_mixed(sets, "fingerprint", "doc_id", "original"), "fingerprint")
+    originals = _mixed(sets, "fingerprint", "doc_id").withColumnRenamed("least", "original")
+    matched = sets.join(originals, "fingerprint")
     return stored(matched.filter(F.col("doc_id") != F.col("original")), "copies")
 
 
@@ -98,12 +98,8 @@ def _band_members(sketches: DataFrame, band_width: int) -> DataFrame:
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several components. The smallest is the bucket's ``home``.
-
-    Buckets with the same home make one group, so texts that share many bands meet only once.
-    """
-    homes = _mixed(members, "bucket", "component", "home")
-    return stored(members.select("bucket", "doc_id", "component").join(homes, "bucket"), "members")
+    """The members of the buckets that hold several components."""
+    return stored(members.join(_mixed(members, "bucket", "component"), "bucket", "semi"), "members")
 
 
 class _LinkSearch:
@@ -118,19 +114,16 @@ class _LinkSearch:
     def links(self, members: DataFrame) -> DataFrame:
         """Enough pairs of ids to connect all documents that are linked within some bucket."""
         affordable = _AFFORDABLE_MOVES * (self._texts.agg(F.sum("size")).first()[0] or 0)
-        found, cost_before, thinned = [], math.inf, False
-        while (seating := _Seating(members, self._texts)).cost > affordable:
-            if seating.cost <= cost_before / 2:
-                roots = connected_components(self._link(seating.random_blocks(seed=len(found))))
-                found.append(roots)
-                members = members.join(roots, F.col("component") == F.col("node"), "left")
-                merged = members.withColumn("component", F.coalesce("root", "component"))
-                members = _unsettled(merged)
-            elif not thinned:
-                members, thinned = _unsettled(self._without_loners(members)), True
-            else:
-                break
-            cost_before = seating.cost
+        members, found = members.withColumn("in_flux", F.lit(True)), []
+        while (seating := Seating(seats_of(members), self._texts)).cost_in_flux > affordable:
+            roots = connected_components(self._link(seating.random_blocks(seed=len(found))))
+            found.append(roots)
+            merged = {"component": F.coalesce("root", "component"), "in_flux": F.isnotnull("root")}
+            members = members.join(roots, F.col("component") == F.col("node"), "left")
+            members = _unsettled(members.withColumns(merged).drop(*roots.columns))
+        if seating.cost > affordable:
+            thinned = Seating(within_reach(seating.seats, self._reaches(members)), self._texts)
+            seating = min(seating, thinned, key=lambda option: option.cost)
         return reduce(DataFrame.union, found, self._link(seating.all_blocks()))
 
     def _link(self, seats: DataFrame) -> DataFrame:
@@ -139,10 +132,10 @@ class _LinkSearch:
         resemblance = self._resemblance
         return blocks.applyInArrow(lambda block: resemblance.link(block), _MERGES)
 
-    def _without_loners(self, members: DataFrame) -> DataFrame:
-        """Leave out texts that share too few shingles with all other components to have a link.
+    def _reaches(self, members: DataFrame) -> DataFrame:
+        """``doc_id``, ``n_shingles`` and ``reach``: the most shingles that a new partner can have.
 
-        This empties the buckets of texts that have nothing in common but a widespread passage.
+        That follows from how many of a text's shingles occur in any other component at all.
         """
         texts = self._texts.join(members.select("doc_id", "component").distinct(), "doc_id")
         hashed = with_results(
@@ -150,56 +143,8 @@ class _LinkSearch:
         )
         hashed = stored(hashed.select("doc_id", "component", "n_shingles", "shingles"), "sets")
         shingles = hashed.withColumn("shingle", F.explode("shingles"))
-        shared = shingles.join(_mixed(shingles, "shingle", "component", "first"), "shingle", "semi")
+        shared = shingles.join(_mixed(shingles, "shingle", "component"), "shingle", "semi")
+        percent = self._resemblance.percent
+        reach = F.expr(f"count * {100 + percent} div {percent} - n_shingles").alias("reach")
         counts = shared.groupBy("doc_id", "n_shingles").count()
-        enough = 100 * F.col("count") >= self._resemblance.percent * F.col("n_shingles")
-        return members.join(stored(counts.filter(enough).select("doc_id"), "ids"), "doc_id", "semi")
-
-
-class _Seating:
-    """Deals the texts of every group to blocks.
-
-    A group's hosts are its texts in the home component, and the others are its guests. Each side is
-    cut into parts of about one block. ``cost`` is the size of all of :meth:`all_blocks` together.
-    """
-
-    def __init__(self, members: DataFrame, texts: DataFrame):
-        seats = members.select("home", "doc_id", "component").distinct()
-        self._seats = seats.withColumn("is_guest", F.col("component") != F.col("home"))
-
-        def side(name: str, belongs: Column) -> list[Column]:
-            size = F.sum(F.when(belongs, F.col("size")))
-            return [size.alias(f"{name}s"), F.ceil(size).alias(f"{name}_parts")]
-
-        sized = self._seats.join(texts.select("doc_id", "size"), "doc_id").groupBy("home")
-        groups = sized.agg(*side("guest", F.col("is_guest")), *side("host", ~F.col("is_guest")))
-        self._groups = stored(groups.withColumn("size", F.expr("guests + hosts")), "groups")
-        cost, packed = self._groups.agg(
-            F.sum(F.expr("guests * (guest_parts + host_parts - 1) + hosts * guest_parts")),
-            F.sum(F.when(F.col("size") <= _SMALL_GROUP, F.col("size"))),
-        ).first()
-        self.cost, self._n_packs = cost or 0, math.ceil(packed or 1)
-
-    def random_blocks(self, seed: int) -> DataFrame:
-        """Every text in a single ``block``, drawn from those of the first of its groups."""
-        seats = self._seats.groupBy("doc_id", "component").agg(F.min("home").alias("home"))
-        part = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.ceil("size"))
-        return seats.join(self._groups, "home").withColumn("block", self._block(part))
-
-    def all_blocks(self) -> DataFrame:
-        """A ``block`` for each part of a group's guests together with each of its other parts."""
-        guest, draw = F.col("is_guest"), F.xxhash64("doc_id")
-        guest_parts, host_parts = F.col("guest_parts"), F.col("host_parts")
-        as_host = guest_parts + F.pmod(draw, host_parts)
-        own = F.when(guest, F.pmod(draw, guest_parts)).otherwise(as_host)
-        last_partner = F.when(guest, guest_parts + host_parts).otherwise(guest_parts) - 1
-        partners = F.array_remove(F.sequence(F.lit(0), last_partner), own)
-        return (
-            self._seats.join(self._groups, "home")
-            .withColumn("partner", F.explode(partners))
-            .withColumn("block", self._block(F.least(own, "partner"), F.greatest(own, "partner")))
-        )
-
-    def _block(self, *parts: Column) -> Column:
-        pack = F.pmod(F.xxhash64("home"), F.lit(self._n_packs))
-        return F.when(F.col("size") <= _SMALL_GROUP, pack).otherwise(F.xxhash64("home", *parts))
+        return stored(counts.select("doc_id", "n_shingles", reach), "reaches")

@@ -17,11 +17,14 @@ from tonewatch.llm.arrays import (
     distinct_per_group,
     lists,
     offsets_of,
+    owners_of,
     ranges,
 )
 
 _WORD_BYTES = alphabet(rb"[^\x20\x09-\x0d]")
 _FINGERPRINT_BYTES = 16
+# A shingle that so many of a block's texts have gets a column in a bit matrix.
+_COMMON_SHARE, _COMMON_COUNT = 1 / 32, 8
 
 
 @dataclass(frozen=True)
@@ -68,6 +71,7 @@ class Resemblance:
         component = given.copy()
         for one in range(len(block) - 1):
             others = np.flatnonzero(component[one:] != component[one]) + one
+            others = sets.within_bound(one, others, self.percent)
             others = others[(keys[others] == keys[one]).any(axis=1)]
             if len(others):
                 estimates = set_sketch.estimate_jaccard(
@@ -97,6 +101,23 @@ class _FullSets:
         self._marked = np.zeros(len(self._elements), bool)
         self.sizes = np.diff(self._offsets)
 
+        n_holders, owners = np.bincount(self._elements), owners_of(self._offsets)
+        is_common = n_holders >= max(_COMMON_SHARE * len(self.sizes), _COMMON_COUNT)
+        common, private = is_common[self._elements], n_holders[self._elements] == 1
+        bits = np.zeros((len(self.sizes), (is_common.sum() // 64 + 1) * 64), bool)
+        bits[owners[common], is_common.cumsum()[self._elements[common]] - 1] = True
+        self._common = np.packbits(bits, axis=1).view(np.uint64)
+        self._n_rare = np.bincount(owners[~common & ~private], minlength=len(self.sizes))
+
+    def within_bound(self, one: int, others: np.ndarray, percent: int) -> np.ndarray:
+        """Those ``others`` that would be :meth:`similar` if they shared all the rare shingles.
+
+        This takes a few machine words a pair, and turns away the many near misses of a template.
+        """
+        common = np.bitwise_count(self._common[others] & self._common[one]).sum(axis=1, dtype=int)
+        most = common + np.minimum(self._n_rare[others], self._n_rare[one])
+        return self._reaching(one, others, most, percent)
+
     def similar(self, one: int, others: np.ndarray, percent: int) -> np.ndarray:
         """Those of the sets ``others`` that share ``percent`` of their union with set ``one``."""
         own, sizes = self._elements[self._offsets[one] : self._offsets[one + 1]], self.sizes[others]
@@ -104,7 +125,12 @@ class _FullSets:
         found = self._marked[self._elements[ranges(self._offsets[others], sizes)]]
         self._marked[own] = False
         shared = np.add.reduceat(found, offsets_of(sizes)[:-1], dtype=np.int64)
-        return others[100 * shared >= percent * (len(own) + sizes - shared)]
+        return self._reaching(one, others, shared, percent)
+
+    def _reaching(
+        self, one: int, others: np.ndarray, shared: np.ndarray, percent: int
+    ) -> np.ndarray:
+        return others[100 * shared >= percent * (self.sizes[one] + self.sizes[others] - shared)]
 
 
 def _unpacked(registers: pa.Array) -> np.ndarray:
