@@ -60,7 +60,17 @@ def test_a_free_length_becomes_a_loop():
     examples = [f"k{digits(draw, int(draw.expovariate(0.2)))}".encode() for _ in range(500)]
     automaton = infer_automaton(examples)
     assert len(automaton.next_states) == 2
-    assert accepts(automaton, "k" + "7" * 300, "7k") == [True, False]
+    assert accepts(automaton, "k" + "7" * 1_000_000, "7k") == [True, False]
+
+
+def test_strings_score_the_same_in_a_crowd_and_alone():
+    draw = random.Random(16)
+    examples = [f"k{digits(draw, draw.randint(0, 9))}" for _ in range(100)]
+    automaton = infer_automaton([example.encode() for example in examples])
+    flat = Texts(pa.array([*examples, "kx", ""]))
+    starts, ends = flat.offsets[:-1], flat.offsets[1:]
+    alone = [automaton.log_likelihoods(flat.data, starts[[i]], ends[[i]])[0] for i in range(102)]
+    assert automaton.log_likelihoods(flat.data, starts, ends).tolist() == alone
 
 
 def test_the_rules_equal_plain_matching(spark):

@@ -19,6 +19,8 @@ END = 0
 
 _SIGNIFICANCE = 0.05
 _ANY_OTHER = -1
+# So few strings are read faster one by one than in steps of numpy, and one of them may be huge.
+_FEW_STRINGS = 32
 _OWN_BRANCH_SHARE, _OWN_BRANCH_COUNT = 0.25, 10
 # A state that was seen to emit one character of a class may emit the others, too.
 _CLASSES = (
@@ -44,14 +46,24 @@ class Automaton:
         """The log probability of each string ``data[start:end]``, reading all of them in step."""
         totals, states = np.zeros(len(starts)), np.zeros(len(starts), np.int64)
         at, reading = starts.copy(), np.flatnonzero(starts < ends)
-        while len(reading):
+        while len(reading) > _FEW_STRINGS:
             step = states[reading], data[at[reading]]
             totals[reading] += self.log_probabilities[step]
             states[reading] = self.next_states[step]
             at[reading] += 1
             reading = reading[(at[reading] < ends[reading]) & np.isfinite(totals[reading])]
+        for i in reading:
+            states[i], totals[i] = self._read_on(states[i], totals[i], data[at[i] : ends[i]])
         return totals + self.log_probabilities[states, END]
 
+    def _read_on(self, state: int, total: float, rest: np.ndarray) -> tuple[int, float]:
+        for symbol in rest.tobytes():
+            total += self.log_probabilities.item(state, symbol)
+            state = self.next_states.item(state, symbol)
+            if total == -math.inf:
+                break
+        return state, total
+
 
 def infer_automaton(examples: Sequence[bytes]) -> Automaton:
     """The automaton that is left when the compatible states of the examples' tree are merged."""

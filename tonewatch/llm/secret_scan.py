@@ -60,14 +60,13 @@ class SecretFormats:
         for letters in (_TOKEN_BYTES, _PART_BYTES) if kinds else ():
             tokens = Words(texts, letters)
             long = np.flatnonzero(tokens.ends - tokens.starts >= MIN_CANDIDATE_CHARS)
-            text, starts, ends = tokens.owners(long), tokens.starts[long], tokens.ends[long]
-            ordinary, *scores = (
-                automaton.log_likelihoods(texts.data, starts, ends)
-                for automaton in (self.ordinary, *self.by_kind.values())
-            )
-            best = np.argmax(scores, axis=0)
-            for i in np.flatnonzero(np.max(scores, axis=0) - ordinary >= self.min_log_odds):
-                yield text[i], starts[i], ends[i], f"like_{kinds[best[i]]}"
+            spans = np.array([tokens.starts[long], tokens.ends[long]])
+            scores = [own.log_likelihoods(texts.data, *spans) for own in self.by_kind.values()]
+            best, likelihood = np.argmax(scores, axis=0), np.max(scores, axis=0)
+            possible = np.flatnonzero(np.isfinite(likelihood))
+            ordinary = self.ordinary.log_likelihoods(texts.data, *spans[:, possible])
+            for i in possible[likelihood[possible] - ordinary >= self.min_log_odds]:
+                yield tokens.owners(long[i]), *spans[:, i], f"like_{kinds[best[i]]}"
 
 
 def find_secrets(docs: DataFrame, formats: SecretFormats | None = None) -> DataFrame:
