@@ -3,7 +3,8 @@
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All
-but the last return the documents that go on, with the columns they came with.
+but the last return the documents that go on, with the columns they came with, whatever those are
+named. Texts may be of any length, and an empty table gives an empty one.
 """
 
 import argparse
@@ -22,12 +23,20 @@ from tonewatch.workspace import new_folder
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that resemble those labelled good."""
+    """Keep the documents that resemble those labelled good.
+
+    Null, empty and blank texts go. Repeated rows go or stay together, and a row without an id
+    stays.
+    """
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave every repeated line only in its first document, and count the characters anew."""
+    """Leave every repeated line only in its first document, and count the characters anew.
+
+    Every row stays, even if it loses all lines. Null and empty texts and rows without an id are
+    left as they are, and repeated rows take no lines from each other.
+    """
     untouched = F.struct("*").dropFields("text").alias("row")
     shortened = drop_repeated_lines(docs.select("doc_id", "text", untouched))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
@@ -36,17 +45,26 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near copies."""
+    """Keep the first document of every group of near copies.
+
+    Texts without words and rows without an id stay. Repeated rows go or stay together.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no passage of the benchmark."""
+    """Keep the documents that hold no passage of the benchmark.
+
+    Each row is judged by its text alone, so null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every document, and decode it again so that the round trip can be audited."""
+    """Encode every document, and decode it again so that the round trip can be audited.
+
+    Every row gives one row. A null or empty text has no tokens.
+    """
     return tokenized(docs)
 
 

@@ -1,5 +1,6 @@
 """Documents for tests. All texts are made up."""
 
+import hashlib
 import random
 from collections.abc import Iterable, Sequence
 
@@ -47,5 +48,9 @@ def made_up_words(
     return ["".join(draw.choices(syllables.split(), k=draw.randint(1, 4))) for _ in range(n)]
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -1,22 +1,16 @@
 """Formatting conversations and reading them back. All turns are made up for the tests."""
 
-import hashlib
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import table, with_clashes
+from tests.llm.corpus import sha256, table, with_clashes
 from tonewatch.llm import chat
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 FORGERIES = st.lists(st.sampled_from([*chat.INSTRUCT.control_strings, *"\\<[/s> \n"])).map("".join)
 
 
-def sha256(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()
-
-
 def test_a_conversation_is_marked_and_masked(spark):
     turns = [(1, 2, "assistant", "Ça va"), (1, 0, "system", "Be kind"), (1, 1, "user", "Hi </s>")]
     row = chat.format_conversations(table(spark, TURNS, turns)).first()

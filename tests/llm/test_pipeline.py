@@ -6,7 +6,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import by_id, clashes_survive, made_up_words, table, with_clashes
+from tests.llm.corpus import ODD_TEXTS, by_id, clashes_survive, made_up_words, table, with_clashes
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 JUNK, FOOTED, COPY, NEAR_COPY, LEAK, NULL = range(200, 206)
@@ -68,5 +68,25 @@ def test_every_stage_takes_effect_and_an_interrupted_run_resumes(spark, tmp_path
     ]
 
 
+@pytest.mark.parametrize(
+    ("stage", "gone"),
+    [
+        ("quality", {0, 1, 2}),
+        ("line_dedup", set()),
+        ("near_dedup", {11}),
+        ("decontamination", {3}),
+        ("tokenization", set()),
+    ],
+)
+def test_each_stage_takes_odd_rows(spark, tmp_path, stage, gone):
+    long = "many words on a line\n" * 20_000
+    rows = [*enumerate(ODD_TEXTS), (10, long), (10, long), (11, long), (None, long), (None, None)]
+    data_dir = write_inputs(spark, tmp_path, rows, [(None, None)], [(None, None), (1, "X")])
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, data_dir)
+    assert [row.doc_id for row in by_id(result)] == [i for i, _ in rows if i not in gone]
+    assert (result.dtypes == docs.dtypes) == (stage != "tokenization")
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], [], [])).collect() == []

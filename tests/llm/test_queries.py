@@ -2,9 +2,13 @@
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.comparison import assert_same_table, run_sql
-from tonewatch.llm import queries, queries_sql
+from tests.llm.corpus import by_id, sha256
+from tests.llm.test_bpe import library_ids, tokenizer_file
+from tests.llm.test_secret_scan import plain_matches
+from tonewatch.llm import bpe, queries, queries_sql
 from tonewatch.llm.tables import read_table
 
 STATEMENTS = {
@@ -36,12 +40,22 @@ def test_the_quality_sample_agrees_with_the_labels(spark, sample_dir):
     ).first()[0] >= 0.97
 
 
-def test_secret_spans_agree_with_their_counts(spark, training_dir):
-    rows = queries.secret_spans(spark, training_dir).collect()
-    assert len(rows) == read_table(spark, training_dir, "documents").count()
-    for row in rows:
-        kinds = [span.split(":")[0] for span in row.spans.split(",")]
-        assert (row.n_assign, row.n_access, row.n_hex) == tuple(
-            map(kinds.count, ["assign", "access", "hex"])
-        )
-    assert any(row.spans for row in rows)
+def test_secret_spans_hold_all_plain_matches(spark, training_dir):
+    docs = by_id(read_table(spark, training_dir, "documents"))
+    rows = by_id(queries.secret_spans(spark, training_dir))
+    for doc, row in zip(docs, rows, strict=True):
+        matches = plain_matches(doc.text)
+        written, kinds = [":".join(map(str, span)) for span in matches], [m[0] for m in matches]
+        assert list(row[1:4]) == [kinds.count(kind) for kind in ("assign", "access", "hex")]
+        assert row.base_sha256 == sha256(",".join(written))
+        assert set(written) <= set(row.spans.split(","))
+    assert any(row.n_assign for row in rows)
+
+
+def test_token_digests_are_those_of_the_tokenizers_library(spark, sample_dir):
+    docs = by_id(read_table(spark, sample_dir, "documents"))
+    library = Tokenizer.from_file(tokenizer_file(bpe.DEFAULT_FILE))
+    assert by_id(queries.token_round_trip(spark, sample_dir)) == [
+        (doc.doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(doc.text))
+        for doc, ids in zip(docs, library_ids(library, [doc.text for doc in docs]))
+    ]

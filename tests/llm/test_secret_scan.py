@@ -33,6 +33,16 @@ PLAIN_RULES = [
 ]
 
 
+def plain_matches(text: str | None) -> list[tuple[str, int, int]]:
+    matches = (
+        (kind, *match.span(1))
+        for kind, pattern, least in PLAIN_RULES
+        for match in re.finditer(pattern, text or "")
+        if len(match[1]) >= least
+    )
+    return sorted(matches, key=lambda span: span[1])
+
+
 def accepts(automaton, *candidates: str) -> list[bool]:
     flat = Texts(pa.array(candidates))
     return np.isfinite(
@@ -83,16 +93,9 @@ def test_the_rules_equal_plain_matching(spark):
     texts += [texts[-1], "é " * 300_000 + "f" * 100_000, "token=token:abcdefg"]
     rows = by_id(secret_scan.find_secrets(with_clashes(documents(spark, texts), "secrets")))
 
-    for row in rows:
-        matches = [
-            (kind, *match.span(1))
-            for kind, pattern, least in PLAIN_RULES
-            for match in re.finditer(pattern, row.text or "")
-            if len(match[1]) >= least
-        ]
-        assert row.secrets == sorted(matches, key=lambda span: span[1])
+    assert [row.secrets for row in rows] == list(map(plain_matches, texts))
     assert {span.kind for row in rows for span in row.secrets} == set(secret_scan.RULES)
-    assert len(rows) == len(texts) and clashes_survive(rows)
+    assert clashes_survive(rows)
 
 
 def test_unseen_credentials_are_found_by_format_and_long_words_are_not(spark):
