@@ -39,22 +39,25 @@ def counted_comments(messages: DataFrame, scorer: SentimentScorer) -> DataFrame:
     return latest_per_key(versions, POST_KEY, list(POST_VERSION))
 
 
-def comment_changes(offered: DataFrame, known: DataFrame) -> DataFrame:
-    """The changes that those ``offered`` comments make which are newer than the ``known`` ones."""
+def comment_changes(versions: DataFrame) -> DataFrame:
+    """The changes that each micro-batch of counted comments makes, for a stream in update mode.
 
-    def side(comments: DataFrame, name: str) -> DataFrame:
-        columns = F.struct(*POST_VERSION, "submission_id", *_COUNTS)
-        return comments.select(*POST_KEY, columns.alias(name))
+    A comment's state is its few versions, each with the time of the batch that brought it. So a
+    batch touches only its own comments, however many came before.
+    """
 
-    def change(name: str, sign: int) -> Column:
-        counts = ((sign * F.col(name)[count]).alias(count) for count in _COUNTS)
-        return F.struct(f"{name}.submission_id", *counts)
+    def change(candidates: Column, sign: int) -> Column:
+        last = F.array_max(candidates)
+        counts = ((sign * last[count]).alias(count) for count in _COUNTS)
+        return F.struct(last["submission_id"].alias("submission_id"), *counts)
 
+    version = F.struct(*POST_VERSION, "submission_id", *_COUNTS, "read_at")
+    earlier = F.filter("seen", lambda seen: seen["read_at"] != F.current_timestamp())
     return (
-        side(offered, "new")
-        .join(side(known, "old"), list(POST_KEY), "left")
-        .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
-        .select(F.inline(F.array(change("new", 1), change("old", -1))))
+        versions.withColumn("read_at", F.current_timestamp())
+        .groupBy(*POST_KEY)
+        .agg(F.collect_list(version).alias("seen"))
+        .select(F.inline(F.array(change(F.col("seen"), 1), change(earlier, -1))))
         .dropna()
     )
 
@@ -68,6 +71,12 @@ def submission_changes(messages: DataFrame, scorer: SentimentScorer) -> DataFram
     return last.select(F.col("id").alias("submission_id"), submission)
 
 
+def as_changes(rows: DataFrame) -> DataFrame:
+    """Changes of either kind with all the columns of ``CHANGE``."""
+    absent = {name: kind for name, kind in CHANGE.items() if name not in rows.columns}
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+
+
 def live_discussions(changes: DataFrame, threshold: float) -> DataFrame:
     """Add up a table or stream of changes to one ``DISCUSSION`` for every known submission."""
 

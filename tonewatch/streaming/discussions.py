@@ -10,12 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tonewatch.operators import discussions
 from tonewatch.operators.alerts import MOSTLY_NEGATIVE_FROM
 from tonewatch.operators.sentiment import SentimentScorer
-from tonewatch.schemas import COMMENTS, POST_KEY, POST_VERSION, SUBMISSIONS, Feed
+from tonewatch.schemas import COMMENTS, POST_KEY, SUBMISSIONS, Feed
 from tonewatch.session import LARGE_STATE
 from tonewatch.sources.store import KeyedTable, Table
 from tonewatch.sources.topics import Subscription, Topics
 from tonewatch.streaming.runner import Relay, Schedule
-from tonewatch.workspace import cached
 
 
 def discussion_table(path: str) -> KeyedTable:
@@ -37,27 +36,30 @@ def start_live_discussions(
     A comment belongs to the submission that its permalink names, whichever of them is read first.
     Only the last version of a post counts, and nothing expires.
     """
-    log = schedule.log("discussion_changes", discussions.CHANGE)
-    path = f"{schedule.checkpoint}/counted_comments"
-    counted = KeyedTable(path, discussions.COUNTED_COMMENT, POST_KEY, list(POST_VERSION))
+    versions = schedule.log("counted_comments", discussions.COUNTED_COMMENT)
+    changes = schedule.log("discussion_changes", discussions.CHANGE)
 
-    def record(messages: DataFrame, batch: str) -> None:
+    def read(source: Topics, feed: Feed) -> DataFrame:
+        messages = source.read_stream(spark, Subscription(feed.topic_prefix))
+        return messages.withColumn("feed", F.lit(feed.name))
+
+    def log_changes(rows: DataFrame, batch: str) -> None:
+        changes.write(discussions.as_changes(rows), batch)
+
+    def score(messages: DataFrame, batch: str) -> None:
         is_comment = F.col("feed") == COMMENTS.name
-        versions = discussions.submission_changes(messages.where(~is_comment), scorer)
-        with cached(discussions.counted_comments(messages.where(is_comment), scorer)) as offered:
-            changes = discussions.comment_changes(offered, counted.read_before(offered, batch))
-            log.write(changes.unionByName(versions, allowMissingColumns=True), batch)
-            counted.write(offered, batch)
+        versions.write(discussions.counted_comments(messages.where(is_comment), scorer), batch)
+        log_changes(discussions.submission_changes(messages.where(~is_comment), scorer), batch)
+
+    def start_revising() -> StreamingQuery:
+        rows = discussions.comment_changes(versions.follow(spark))
+        return behind.start_batches("comment_changes", rows, log_changes, "update", LARGE_STATE)
 
     def start_adding_up() -> StreamingQuery:
-        rows = discussions.live_discussions(log.follow(spark), threshold)
-        behind = schedule.following()
+        rows = discussions.live_discussions(changes.follow(spark), threshold)
         return behind.start_batches("discussions", rows, table.write, "update", LARGE_STATE)
 
-    def read(source: Topics, feed: Feed) -> DataFrame:
-        messages = source.read_stream(spark, Subscription(feed.topic_prefix))
-        return messages.withColumn("feed", F.lit(feed.name))
-
+    behind = schedule.following()
     both = read(comments, COMMENTS).union(read(submissions, SUBMISSIONS))
-    recording = schedule.start_batches("discussed_posts", both, record)
-    return Relay(recording, start_adding_up)
+    scoring = schedule.start_batches("discussed_posts", both, score)
+    return Relay(Relay(scoring, start_revising), start_adding_up)

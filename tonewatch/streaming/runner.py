@@ -79,7 +79,7 @@ class Relay:
     batches are about as large as the leader's.
     """
 
-    def __init__(self, leader: StreamingQuery, start_follower: Callable[[], StreamingQuery]):
+    def __init__(self, leader: "Stream", start_follower: Callable[[], StreamingQuery]):
         self.leader = leader
         with ExitStack() as on_failure:
             on_failure.callback(leader.stop)
