@@ -85,10 +85,11 @@ class ModerationJob:
         correction is stored under its message's version, and so replaces only that message's row.
         It raises the toxic alert, and nothing that the message has caused before.
         """
-        screened = screen(spread(messages, "message_id"), self.feed)
+        is_paired = IS_CORRECTION in messages.columns
+        screened = screen(messages if is_paired else spread(messages, "message_id"), self.feed)
         with cached(self.moderate(marked(screened, self.feed))) as rows:
             posts, _ = unmarked(rows)
-            is_new = ~F.col(IS_CORRECTION) if IS_CORRECTION in rows.columns else F.lit(True)
+            is_new = ~F.col(IS_CORRECTION) if is_paired else F.lit(True)
             new_posts, rejections = unmarked(rows.where(is_new))
             self.outputs.table.write(posts, batch)
 
