@@ -118,7 +118,8 @@ def test_unseen_credentials_are_found_by_format_and_long_words_are_not(spark):
 
     found = [[(span.kind, row.text[span.start : span.end]) for span in row.secrets] for row in rows]
     assert found[: len(planted)] == [[(f"like_{kind}", secret)] for kind, secret in planted]
-    assert found[len(planted) :] == [*([("assign", secret)] for secret in own_layout[20:]), []]
+    assigned = [[("assign", secret), ("like_assign", secret)] for secret in own_layout[20:]]
+    assert found[len(planted) :] == [*assigned, []]
 
 
 def test_too_few_or_unusable_examples_teach_nothing(spark):

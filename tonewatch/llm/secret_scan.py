@@ -8,7 +8,6 @@ do.
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -55,8 +54,8 @@ class SecretFormats:
     min_log_odds: float = MIN_LOG_ODDS
 
     def matches(self, texts: Texts) -> Iterator[_Finding]:
-        """The candidates that their likeliest format accepts, whole tokens before their parts."""
-        kinds = list(self.by_kind)
+        """The candidates that their likeliest format accepts, but no part of an accepted token."""
+        kinds, taken = list(self.by_kind), np.zeros(len(texts.data), bool)
         for letters in (_TOKEN_BYTES, _PART_BYTES) if kinds else ():
             tokens = Words(texts, letters)
             long = np.flatnonzero(tokens.ends - tokens.starts >= MIN_CANDIDATE_CHARS)
@@ -66,27 +65,27 @@ class SecretFormats:
             possible = np.flatnonzero(np.isfinite(likelihood))
             ordinary = self.ordinary.log_likelihoods(texts.data, *spans[:, possible])
             for i in possible[likelihood[possible] - ordinary >= self.min_log_odds]:
-                yield tokens.owners(long[i]), *spans[:, i], f"like_{kinds[best[i]]}"
+                start, end = spans[:, i]
+                if not taken[start]:
+                    taken[start:end] = True
+                    yield tokens.owners(long[i]), start, end, f"like_{kinds[best[i]]}"
 
 
 def find_secrets(docs: DataFrame, formats: SecretFormats | None = None) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each, in code points, end excluded.
 
     Each of the ``RULES`` takes its leftmost matches that do not overlap. ``formats`` add the tokens
-    that those leave uncovered, as kind ``like_<kind>``. Spans are ordered by start; ties follow
-    the order of the rules. A null or empty text has no secrets, and others are scanned whole. Every
-    row is scanned on its own, repeated or not, and no rows give no rows.
+    that they accept, as kind ``like_<kind>``, so one secret can be found under several kinds. Spans
+    are ordered by start; ties follow the order of the rules, and formats come last.
+
+    A null or empty text has no secrets, and others are scanned whole. Every row is scanned on its
+    own, repeated or not, and no rows give no rows.
     """
 
     def scan(texts: pa.Array) -> list[pa.Array]:
-        flat, findings = Texts(texts), []
-        covered = np.zeros(len(flat.data), bool)
-        for finding in chain(_rule_matches(texts, flat), formats.matches(flat) if formats else ()):
-            _, start, end, kind = finding
-            if kind in RULES or not covered[start:end].all():
-                covered[start:end] = True
-                findings.append(finding)
-        return [_as_lists(flat, findings)]
+        flat = Texts(texts)
+        by_format = formats.matches(flat) if formats else ()
+        return [_as_lists(flat, [*_rule_matches(texts, flat), *by_format])]
 
     return with_results(docs, "text", scan, _SECRETS)
 
