@@ -33,7 +33,7 @@ def brute_force(text: str | None, items: list, width: int) -> tuple[int, int, li
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [2**20, 100])
-def test_findings_equal_brute_force_in_one_shard_or_several(spark, max_broadcast_bytes):
+def test_findings_equal_brute_force_by_broadcast_or_by_join(spark, max_broadcast_bytes):
     draw = random.Random(1)
 
     def text(n: int) -> str:
@@ -71,6 +71,24 @@ def test_a_hit_is_confirmed_on_the_words_even_if_all_hashes_collide(monkeypatch)
     assert found.to_pylist() == [[], ["2"], [], []]
 
 
+def test_an_overfull_filter_changes_no_finding(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_FILTER_BYTES", 8)
+    draw = random.Random(2)
+    texts = [" ".join(draw.choices("abcdefgh", k=30)) for _ in range(40)]
+    benchmark = table(spark, ITEMS, list(enumerate(texts[:10])))
+    docs = with_clashes(documents(spark, [*texts, *texts[:1] * 20, None]), "digest", "spans", "ids")
+
+    by_join = by_id(decontamination.mark_contamination(docs, benchmark, 4, max_broadcast_bytes=0))
+    assert by_join == by_id(decontamination.mark_contamination(docs, benchmark, 4))
+    assert {0, 1, 2} <= {len(row.hit_spans) for row in by_join}
+
+
+def test_a_large_benchmark_without_words_hits_nothing(spark):
+    docs, benchmark = documents(spark, ["some words"]), table(spark, ITEMS, [(1, "?!")])
+    kept = decontamination.drop_contaminated(docs, benchmark, max_broadcast_bytes=0)
+    assert kept.collect() == docs.collect()
+
+
 def test_spans_or_documents_are_removed(spark):
     benchmark = table(spark, ITEMS, [(1, "What is two plus two?")])
     rows = [

@@ -2,15 +2,15 @@
 
 The benchmark's word n-grams are broadcast as a hash set. Every window of every document is looked
 up in it, and each hit is confirmed on the words themselves. No document is shuffled.
-"""
 
-import math
-from functools import reduce
+A large benchmark's words stay on the cluster. Only a Bloom filter of its hashes is broadcast, and
+the few windows that pass it are confirmed by a join.
+"""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewatch.llm.arrays import (
@@ -18,24 +18,31 @@ from tonewatch.llm.arrays import (
     Windows,
     Words,
     alphabet,
+    lists,
     lists_by_owner,
+    mix,
     owners_of,
     ranges,
     to_numpy,
 )
 from tonewatch.llm.frames import spare_name, stored
-from tonewatch.llm.tasks import with_results
+from tonewatch.llm.tasks import fill_table, with_results
 
 WINDOW_WORDS = 10
 # The hash set is some fifteen times the size of the benchmark's text.
 MAX_BROADCAST_BYTES = 4 * 2**20
+# A filter with too many windows for this size only lets more candidates pass.
+MAX_FILTER_BYTES = 64 * 2**20
 
 # Digits, lower-case letters, and everything beyond ASCII.
 _WORD_BYTES = alphabet(rb"[0-9a-z\x80-\xff]")
 _SLOTS_PER_WINDOW = 32
+_WINDOWS_PER_CELL, _BITS_PER_WINDOW = 2, 6
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
-_SPANS = "array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>"
-_FINDINGS = {"n_words": "bigint", "hit_spans": _SPANS, "item_ids": "array<string>"}
+_SPAN = "struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>"
+_FINDINGS = {"n_words": "bigint", "hit_spans": f"array<{_SPAN}>", "item_ids": "array<string>"}
+_WINDOWS = {"windows": "array<struct<hash: bigint, size: bigint, phrase: binary>>"}
+_CANDIDATES = {"candidates": f"array<struct<span: {_SPAN}, phrase: binary>>"}
 
 
 def mark_contamination(
@@ -54,8 +61,8 @@ def mark_contamination(
     - ``hit_spans``: the runs of hit words, in words and in code points, ends excluded;
     - ``item_ids``: the items that have a window in the document, as sorted strings.
 
-    A benchmark of more than ``max_broadcast_bytes`` is broadcast in shards of about that size, at
-    the cost of one scan of the documents for each and a join. The result is the same.
+    Of a benchmark of more than ``max_broadcast_bytes`` only a filter is broadcast. Whatever its
+    size, that costs one more scan of the documents and a join. The result is the same.
 
     A null text has no words, and texts may be of any length. Each row is judged by its text alone,
     so repeated rows and null ids need no care. An item that is repeated counts once, and one
@@ -64,16 +71,11 @@ def mark_contamination(
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     items = benchmark.select(item_id.alias("item_id"), "text").distinct()
     n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
-    n_shards = math.ceil((n_bytes or 1) / max_broadcast_bytes)
-
-    def scan(rows: DataFrame, shard: int) -> DataFrame:
-        own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard)
-        return with_results(rows, "text", WindowSet(own.toArrow(), window_words).find, _FINDINGS)
-
-    marked = scan(docs, 0)
-    if n_shards > 1:
-        others = [_stored_hits(scan(docs.select("text"), shard)) for shard in range(1, n_shards)]
-        marked = _with_more_hits(marked, reduce(DataFrame.union, others))
+    if (n_bytes or 0) <= max_broadcast_bytes:
+        windows = WindowSet(items.toArrow(), window_words)
+        marked = with_results(docs, "text", windows.find, _FINDINGS)
+    else:
+        marked = _marked_by_join(docs, items, window_words)
     n_hit = F.aggregate(
         "hit_spans", F.lit(0).cast("bigint"), lambda n, span: n + span.end_word - span.first_word
     )
@@ -135,7 +137,7 @@ class WindowSet:
     def _occurrences(self, words: Words, size: int, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
         """The first word, the size and the window of the occurrences of windows of one size."""
         first = np.flatnonzero(self._taken[(hashes >> self._shift).view(np.int64)])
-        first = first[first + size <= words.offsets[words.owners(first) + 1]]
+        first = _within_one_text(words, first, size)
         lowest = self._hashes.searchsorted(hashes[first])
         n_equal = self._hashes.searchsorted(hashes[first], "right") - lowest
         first, window = np.repeat(first, n_equal), ranges(lowest, n_equal)
@@ -151,10 +153,56 @@ class WindowSet:
         return lists_by_owner(self._item_ids.take(item), text, n_texts)
 
 
+class WindowFilter:
+    """A Bloom filter of a table of windows, in which all bits of a ``hash`` lie in one cell."""
+
+    def __init__(self, windows: DataFrame):
+        def insert(table: np.ndarray, batch: pa.RecordBatch) -> None:
+            hashes = to_numpy(batch["hash"]).view(np.uint64)
+            np.bitwise_or.at(table, *_cells_and_bits(hashes, len(table)))
+
+        n_windows, sizes = windows.agg(F.count("*"), F.collect_set("size")).first()
+        n_cells = min(n_windows // _WINDOWS_PER_CELL + 1, MAX_FILTER_BYTES // 8)
+        self._sizes = set(sizes) or {1}
+        self._cells = fill_table(windows.select("hash"), n_cells, insert, F.bit_or)
+
+    def passing(self, texts: pa.Array) -> list[pa.Array]:
+        """For each text, the ``span`` and the ``phrase`` of every n-gram that may be a window."""
+        words = _words(texts)
+        found = [
+            self._passing_of_size(words, size, hashes)
+            for size, hashes in words.ngram_hashes(max(self._sizes))
+            if size in self._sizes
+        ]
+        first, end = np.unique(np.hstack(found), axis=1)
+        columns = [_spans(words, first, end), words.phrases(first, end - first)]
+        candidates = pa.StructArray.from_arrays(columns, ["span", "phrase"])
+        return [lists_by_owner(candidates, words.owners(first), len(texts))]
+
+    def _passing_of_size(self, words: Words, size: int, hashes: np.ndarray) -> np.ndarray:
+        cells, bits = _cells_and_bits(hashes, len(self._cells))
+        first = _within_one_text(words, np.flatnonzero(self._cells[cells] & bits == bits), size)
+        return np.array([first, first + size])
+
+
+def _cells_and_bits(hashes: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's cell and its bits there. Every six bits of the hash choose one of the 64."""
+    rest, bits = mix(hashes), np.zeros(len(hashes), np.uint64)
+    for _ in range(_BITS_PER_WINDOW):
+        bits |= 1 << (rest & 63)
+        rest >>= 6
+    return rest.view(np.int64) % n_cells, bits.view(np.int64)
+
+
 def _words(texts: pa.Array) -> Words:
     return Words(Texts(pc.ascii_lower(texts)), _WORD_BYTES)
 
 
+def _within_one_text(words: Words, first: np.ndarray, size: int) -> np.ndarray:
+    """Those words of ``first`` from which ``size`` words do not run on into the next text."""
+    return first[first + size <= words.offsets[words.owners(first) + 1]]
+
+
 def _covered_spans(words: Words, first: np.ndarray, end: np.ndarray) -> pa.Array:
     """For each text, the runs of words that the ranges from ``first`` up to ``end`` cover."""
     order = np.argsort(first)
@@ -162,11 +210,17 @@ def _covered_spans(words: Words, first: np.ndarray, end: np.ndarray) -> pa.Array
     text = words.owners(first)
     breaks = np.ones(len(first) + 1, bool)
     breaks[1:-1] = (first[1:] > reach[:-1]) | (text[1:] != text[:-1])
-    first, end, text = first[breaks[:-1]], reach[breaks[1:]], text[breaks[:-1]]
+    runs = _spans(words, first[breaks[:-1]], reach[breaks[1:]])
+    return lists_by_owner(runs, text[breaks[:-1]], len(words.texts))
+
+
+def _spans(words: Words, first: np.ndarray, end: np.ndarray) -> pa.StructArray:
+    """Ranges of a batch's words as places in their own texts, in words and in code points."""
+    text = words.owners(first)
     in_words = np.array([first, end]) - words.offsets[text]
     in_bytes = np.array([words.starts[first], words.ends[end - 1]])
     columns = [*in_words, *words.texts.code_points_before(in_bytes, text)]
-    return lists_by_owner(pa.StructArray.from_arrays(columns, _SPAN_FIELDS), text, len(words.texts))
+    return pa.StructArray.from_arrays(columns, _SPAN_FIELDS)
 
 
 def _beside_text(docs: DataFrame) -> DataFrame:
@@ -174,41 +228,63 @@ def _beside_text(docs: DataFrame) -> DataFrame:
     return docs.select("text", F.struct("*").alias("row"))
 
 
-def _stored_hits(marked: DataFrame) -> DataFrame:
-    """The findings of one shard for each distinct text that has any."""
-    hit = marked.filter(F.size("hit_spans") > 0)
-    findings = hit.select(F.sha2("text", 256).alias("digest"), "hit_spans", "item_ids")
-    return stored(findings.distinct(), "benchmark-hits")
+def _marked_by_join(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """What :meth:`WindowSet.find` adds, for items whose words are too many to broadcast."""
+    windows = stored(_item_windows(items, width), "benchmark-windows")
+    scanned = with_results(docs.select("text"), "text", WindowFilter(windows).passing, _CANDIDATES)
+    suspects = scanned.filter(F.size("candidates") > 0).withColumn("digest", _text_digest())
+    # Copies of a text are confirmed once.
+    candidates = stored(suspects.select("digest", F.inline("candidates")).distinct(), "candidates")
 
+    owned = candidates.select("digest", "phrase").distinct().join(windows, "phrase")
+    item_ids = owned.groupBy("digest").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    hit_spans = _runs(candidates.join(windows, "phrase", "semi").select("digest", "span.*"))
+    findings = stored(hit_spans.join(item_ids, "digest"), "benchmark-hits")
 
-def _with_more_hits(marked: DataFrame, hits: DataFrame) -> DataFrame:
-    """Merge the findings of other shards into those of ``marked``."""
-    digest, spans, items = (spare_name(marked, name) for name in ("digest", "spans", "items"))
-    gathered = hits.groupBy(F.col("digest").alias(digest)).agg(
-        F.flatten(F.collect_list("hit_spans")).alias(spans),
-        F.flatten(F.collect_list("item_ids")).alias(items),
+    digest, spans, ids = (spare_name(docs, name) for name in ("digest", "spans", "ids"))
+    return (
+        with_results(docs, "text", _count_words, {"n_words": "bigint"})
+        .withColumn(digest, _text_digest())
+        .join(findings.toDF(digest, spans, ids), digest, "left")
+        .withColumn("hit_spans", F.coalesce(spans, F.array()))
+        .withColumn("item_ids", F.coalesce(ids, F.array()))
+        .drop(digest, spans, ids)
     )
 
-    def both(own: str, more: str) -> Column:
-        return F.array_sort(F.array_union(own, F.coalesce(more, own)))
 
+def _item_windows(items: DataFrame, width: int) -> DataFrame:
+    """``item_id``, ``hash``, ``size`` and ``phrase`` of each item's distinct windows."""
+
+    def spell(texts: pa.Array) -> list[pa.Array]:
+        words = _words(texts)
+        windows = Windows(words, width)
+        phrases = words.phrases(windows.first, windows.sizes)
+        columns = [windows.hashes().view(np.int64), windows.sizes, phrases]
+        spelled = pa.StructArray.from_arrays(columns, ["hash", "size", "phrase"])
+        return [lists(spelled, windows.offsets)]
+
+    spelled = with_results(items, "text", spell, _WINDOWS)
+    return spelled.select("item_id", F.inline("windows")).distinct()
+
+
+def _runs(hits: DataFrame) -> DataFrame:
+    """The sorted ``hit_spans`` of each ``digest``, with those that overlap or touch made one."""
+    in_order = Window.partitionBy("digest").orderBy("first_word", "end_word")
+    reach = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    bounds = [bound(name).alias(name) for name, bound in zip(_SPAN_FIELDS, [F.min, F.max] * 2)]
     return (
-        marked.join(stored(gathered, "all-hits"), F.sha2("text", 256) == F.col(digest), "left")
-        .withColumn("hit_spans", _merged(both("hit_spans", spans)))
-        .withColumn("item_ids", both("item_ids", items))
-        .drop(digest, spans, items)
+        hits.withColumn("after_gap", F.col("first_word") > reach)
+        .withColumn("run", F.count(F.when(F.col("after_gap"), 1)).over(in_order))
+        .groupBy("digest", "run")
+        .agg(F.struct(*bounds).alias("span"))
+        .groupBy("digest")
+        .agg(F.sort_array(F.collect_list("span")).alias("hit_spans"))
     )
 
 
-def _merged(spans: Column) -> Column:
-    """Sorted spans, with those that overlap or touch made one."""
+def _count_words(texts: pa.Array) -> list[np.ndarray]:
+    return [np.diff(_words(texts).offsets)]
 
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end_word", F.greatest(last.end_word, span.end_word))
-        longer = longer.withField("end", F.greatest(last.end, span.end))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        touches = span.first_word <= last.end_word
-        return F.when(touches, extended).otherwise(F.array_append(merged, span))
 
-    return F.aggregate(spans, F.array().cast(_SPANS), add)
+def _text_digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
