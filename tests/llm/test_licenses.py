@@ -35,7 +35,11 @@ def test_the_nearest_licence_file_decides_unless_a_file_states_its_own(spark):
             "lib/deep/tag.py",
         ),
         ("library/a.c", "My driving licence ran out last week.", "MIT", "LICENSE"),
-        ("odd/COPYING", "Ask the marmot first.", "MIT", "LICENSE"),
+        ("odd/COPYING", "Ask the marmot first.", licenses.UNRECOGNISED, "odd/COPYING"),
+        ("odd/below/a.c", "int a;", licenses.UNRECOGNISED, "odd/COPYING"),
+        ("blank/LICENSE", " \n", "MIT", "LICENSE"),
+        ("tools/license_check.py", "import marmot", "MIT", "LICENSE"),
+        ("tie/LICENSE", "Take either of the two.", licenses.UNRECOGNISED, "tie/LICENSE"),
         ("tie/LICENSE-A", "Licensed under CC BY 4.0.", "CC-BY-4.0", "tie/LICENSE-A"),
         ("tie/LICENSE-B", "Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "tie/LICENSE-B"),
         ("tie/é 🙂.md", "words", "CC-BY-4.0", "tie/LICENSE-A"),
@@ -80,9 +84,15 @@ def test_the_cosine_is_that_of_tf_idf_vectors_also_without_a_broadcast(spark, mo
     assert row == ("LICENSE", "A", pytest.approx(cosine, abs=1e-6))
 
 
+def test_a_notice_in_unusual_words_is_found_by_its_template(spark):
+    notice = "For the eyes of Marmot Works staff only."
+    templates = table(spark, "license string, text string", [("Staff", notice)])
+    files = table(spark, FILES, [("a.py", f"# {notice}\n\nx = 1"), ("b.py", "x = 1")])
+    assert licenses.stated_licenses(files, templates).collect() == [("a.py", "Staff", 1.0)]
+
+
 def test_empty_tables(spark):
     assert licenses.scan_licenses(table(spark, FILES, [])).collect() == []
     no_templates = table(spark, "license string, text string", [])
-    assert licenses.scan_licenses(
-        table(spark, FILES, [("LICENSE", "MIT")]), no_templates
-    ).first().license is None
+    scanned = licenses.scan_licenses(table(spark, FILES, [("LICENSE", "MIT")]), no_templates)
+    assert scanned.select("license", "similarity").collect() == [(licenses.UNRECOGNISED, 0)]

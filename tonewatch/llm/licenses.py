@@ -12,10 +12,14 @@ from tonewatch.llm.license_templates import RESERVED, built_in_templates
 
 MIN_SIMILARITY = 0.7
 MAX_BROADCAST_TEMPLATE_BYTES = 8 * 2**20
+# SPDX's name for terms that could not be determined.
+UNRECOGNISED = "NOASSERTION"
 
 _DECIMALS = 6
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-._][^/]*)?$"
-# Outside licence files, only passages with one of these can be a header or a notice.
+# Unlike "license_check.py", a file of such a name holds terms whatever its text is.
+_PLAIN_LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying)(\.(txt|md|rst))?$"
+# What headers and notices are known by, as long as every template has one of these too.
 _CUE = r"(?i)licen[cs]|rights reserved|public domain|permission|distribut|released under"
 # A line with nothing but comment signs ends a paragraph, as an empty one does.
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;%-]*\n"
@@ -32,7 +36,8 @@ def scan_licenses(
     it is that of the licence file in the nearest directory above, and ``inherited`` is true.
     ``license_path`` names the file that states it, and ``similarity`` how well. All four are null
     if there is no licence. Of several licence files in a directory the best match counts, then the
-    first by path. A licence file that matches no template is passed over.
+    first by path. ``UNRECOGNISED`` terms are inherited like any others, so that a folder with terms
+    of its own never passes for being under the licence above it.
 
     A null or empty text states nothing, and others are searched whole. A row without a path has no
     licence, and rows with the same path are one file. No rows give no rows.
@@ -69,18 +74,30 @@ def stated_licenses(
     file's passages are its paragraphs and sentences, wherever they stand, and for a licence file
     also its whole text. The highest cosine between any passage and template decides, and a tie goes
     to the first licence by name. "All rights reserved" often precedes a grant, so it counts only
-    alone.
+    alone. A plain LICENSE or COPYING that matches nothing is ``UNRECOGNISED``, with similarity 0.
+
+    Outside licence files a passage needs a word such as "license" or "permission" to be scored,
+    unless some template does without one. Then every passage is scored.
     """
     given = built_in_templates(files.sparkSession) if templates is None else templates
-    passages = stored(_passages(files), "license-passages")
+    index = _TemplateIndex(given)
+    passages = stored(_passages(files, index.all_have_cue), "license-passages")
     # A header that many files share is scored once. All of that groups by the passage's id, so the
     # passages are not shuffled again.
     distinct = passages.select("passage_id", "passage").distinct().repartition("passage_id")
-    cosines = _TemplateIndex(given).cosines(distinct, min_similarity)
+    cosines = index.cosines(distinct, min_similarity)
     best = F.min_by(F.struct("license", "similarity"), F.struct(*_preference(), "license"))
     matches = cosines.groupBy("passage_id").agg(best.alias("best")).select("passage_id", "best.*")
-    stated = passages.join(stored(matches, "license-matches"), "passage_id")
-    return stated.groupBy("path").agg(_best_finding().alias("best")).select("best.*")
+    holds_terms = F.col("path").rlike(_PLAIN_LICENSE_FILE) & F.col("passage").rlike(_TERM)
+    return (
+        passages.select("path", "passage_id", holds_terms.alias("holds_terms"))
+        .join(stored(matches, "license-matches"), "passage_id", "left")
+        .filter(F.col("license").isNotNull() | F.col("holds_terms"))
+        .fillna({"license": UNRECOGNISED, "similarity": 0.0})
+        .groupBy("path")
+        .agg(_best_finding().alias("best"))
+        .select("best.*")
+    )
 
 
 class _TemplateIndex:
@@ -88,8 +105,10 @@ class _TemplateIndex:
 
     def __init__(self, templates: DataFrame):
         templates = templates.select("license", F.col("text").alias("passage")).dropna().distinct()
-        self._n_licenses, n_bytes = templates.agg(
-            F.count_distinct("license"), F.sum(F.octet_length("passage"))
+        self._n_licenses, n_bytes, self.all_have_cue = templates.agg(
+            F.count_distinct("license"),
+            F.sum(F.octet_length("passage")),
+            F.count_if(~F.col("passage").rlike(_CUE)) == 0,
         ).first()
         counts = _term_counts(_with_passage_id(templates), "license")
         usage = counts.groupBy("term").agg(F.count_distinct("license").alias("n_using"))
@@ -124,14 +143,17 @@ class _TemplateIndex:
         return (1 + F.log("count")) * (1 + F.log((1 + self._n_licenses) / (1 + n_using)))
 
 
-def _passages(files: DataFrame) -> DataFrame:
+def _passages(files: DataFrame, need_cue: bool) -> DataFrame:
+    def may_be_notice(text: str) -> Column:
+        return F.col(text).rlike(_CUE) if need_cue else F.lit(True)
+
     is_license_file = F.col("path").rlike(_LICENSE_FILE)
     whole = F.when(is_license_file, F.array("text")).otherwise(F.array())
     pieces = F.concat(whole, F.split("text", _PARAGRAPH_BREAK), F.split("text", _SENTENCE_BREAK))
     return _with_passage_id(
-        files.filter(F.col("path").isNotNull() & (is_license_file | F.col("text").rlike(_CUE)))
+        files.filter(F.col("path").isNotNull() & (is_license_file | may_be_notice("text")))
         .select("path", is_license_file.alias("all_count"), F.explode(pieces).alias("passage"))
-        .filter(F.col("all_count") | F.col("passage").rlike(_CUE))
+        .filter(F.col("all_count") | may_be_notice("passage"))
         .drop("all_count")
     )
 
@@ -154,7 +176,7 @@ def _finding() -> Column:
 
 
 def _preference() -> list[Column]:
-    return [F.col("license") == RESERVED, -F.col("similarity")]
+    return [F.col("license") == UNRECOGNISED, F.col("license") == RESERVED, -F.col("similarity")]
 
 
 def _best_finding(*before: Column) -> Column:
