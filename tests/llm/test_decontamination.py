@@ -105,6 +105,12 @@ def test_spans_or_documents_are_removed(spark):
     assert cut.columns == kept.columns == docs.columns
 
 
+def test_a_long_text_loses_all_of_its_many_spans(spark):
+    docs = documents(spark, ["Öl, red fox. " * 100_000, "red fox"])
+    cut = decontamination.cut_contaminated_spans(docs, table(spark, ITEMS, [(1, "red fox")]))
+    assert [row.text for row in by_id(cut)] == ["Öl, . " * 100_000, ""]
+
+
 def test_empty_tables(spark):
     nothing, docs = table(spark, ITEMS, []), documents(spark, ["some words"])
     marked = decontamination.mark_contamination(docs, nothing)

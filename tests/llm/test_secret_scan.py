@@ -133,3 +133,11 @@ def test_too_few_or_unusable_examples_teach_nothing(spark):
     assert formats.by_kind == {}
     assert secret_scan.find_secrets(nothing, formats).collect() == []
     assert secret_scan.find_secrets(documents(spark, ["a" * 20]), formats).first().secrets == []
+
+
+def test_every_credential_of_a_long_listing_is_labelled(spark):
+    # Made-up checksums, numbered in hex.
+    checksums = [f"{number:032x}" for number in range(50_000)]
+    docs = documents(spark, [" für\n".join(checksums), None, "token = made-up"])
+    found = secret_scan.rule_credentials(docs).toArrow().sort_by("secret").to_pydict()
+    assert found == {"kind": ["hex"] * 50_000 + ["assign"], "secret": [*checksums, "made-up"]}

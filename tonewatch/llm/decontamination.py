@@ -91,11 +91,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) ->
 def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """Every row of ``docs``, with the spans that :func:`mark_contamination` finds cut out."""
     marked = mark_contamination(_beside_text(docs), benchmark, **options)
-    starts = F.array_prepend(F.col("hit_spans.end"), F.lit(0))
-    ends = F.array_append(F.col("hit_spans.start"), F.length("text").cast("bigint"))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.substr("text", start + 1, end - start))
-    text = F.when(F.col("contaminated"), F.array_join(gaps, "")).otherwise(F.col("text"))
-    return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    hit_text = F.when(F.col("contaminated"), F.col("text"))
+    source = F.struct(hit_text, "hit_spans.start", "hit_spans.end")
+    cut = with_results(marked, source, _between_spans, {"rest": "string"})
+    row = F.col("row").withField("text", F.coalesce("rest", "text"))
+    return cut.select(row.alias("row")).select("row.*")
 
 
 class WindowSet:
@@ -228,6 +228,15 @@ def _beside_text(docs: DataFrame) -> DataFrame:
     return docs.select("text", F.struct("*").alias("row"))
 
 
+def _between_spans(hits: pa.StructArray) -> list[pa.Array]:
+    """What is left of each text beside the spans with the given starts and ends."""
+    rests = [
+        text and "".join(text[after:before] for after, before in zip([0, *ends], [*starts, None]))
+        for text, starts, ends in zip(*(column.to_pylist() for column in hits.flatten()))
+    ]
+    return [pa.array(rests, pa.string())]
+
+
 def _marked_by_join(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
     """What :meth:`WindowSet.find` adds, for items whose words are too many to broadcast."""
     windows = stored(_item_windows(items, width), "benchmark-windows")

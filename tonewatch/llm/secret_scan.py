@@ -40,6 +40,7 @@ _TOKEN = "[A-Za-z0-9+/=_-]"
 _TOKEN_BYTES, _PART_BYTES = alphabet(_TOKEN.encode()), alphabet(rb"[A-Za-z0-9_-]")
 _TOKEN_SYMBOLS = bytes(byte if inside else END for byte, inside in enumerate(_TOKEN_BYTES))
 _SECRETS = {"secrets": "array<struct<kind: string, start: bigint, end: bigint>>"}
+_CREDENTIALS = {"credentials": "array<struct<kind: string, secret: string>>"}
 
 # The number of a text, the start and end of a secret in the batch's bytes, and its kind.
 _Finding = tuple[int, int, int, str]
@@ -92,9 +93,15 @@ def find_secrets(docs: DataFrame, formats: SecretFormats | None = None) -> DataF
 
 def rule_credentials(docs: DataFrame) -> DataFrame:
     """``kind`` and ``secret`` of all that the rules find, as labelled credentials to learn from."""
-    spans = find_secrets(docs.select("text")).select("text", F.inline("secrets"))
-    secret = F.substr("text", F.col("start") + 1, F.col("end") - F.col("start"))
-    return spans.select("kind", secret.alias("secret"))
+
+    # Spark's substring would count its way through a long text again for each of its secrets.
+    def cut_out(texts: pa.Array) -> list[pa.Array]:
+        flat, found = Texts(texts), [[] for _ in range(len(texts))]
+        for text, start, end, kind in _rule_matches(texts, flat):
+            found[text].append((kind, flat.data[start:end].tobytes()))
+        return [pa.array(found, pa.list_(pa.struct({"kind": pa.string(), "secret": pa.string()})))]
+
+    return with_results(docs, "text", cut_out, _CREDENTIALS).select(F.inline("credentials"))
 
 
 def learn_formats(
