@@ -124,6 +124,24 @@ def test_replies_count_before_with_and_after_their_comment(spark, scorer, site,
     assert stream.lastProgress.stateOperators[0].numRowsRemoved == 1
 
 
+def test_a_limited_wait_frees_the_state_and_loses_no_comment(spark, scorer, site, inbox, tmp_path):
+    def run(comments, answers):
+        deliver(inbox.path, comments)
+        replies = deliver(tmp_path / "replies", answers, "classifier_replies")
+        outputs = site.outputs(site.comments)
+        job = comment_moderation_by_replies(scorer, outputs, replies, reply_wait=1)
+        job.start(spark, inbox, site.schedule()).awaitTermination()
+
+    answered, given_up, straggler = 1, 2**20, 2**40
+    run([comment(number, sent=90_000) for number in (answered, given_up)], [])
+    time.sleep(1)
+    run([], [reply(answered)])
+    run([comment(straggler, sent=0)], [reply(given_up), reply(straggler)])
+
+    flags = dict(values(site.comments.read(spark), "message_id", "is_toxic"))
+    assert flags == {answered: True, given_up: False, straggler: True}
+
+
 def test_every_alert_is_traced_to_its_posts_current_row(spark, data_dir):
     traced = moderation.alert_trace_job(spark, data_dir).toArrow()
     assert_same_table(traced.drop_columns("uuid"), run_sql(TRACED_ALERTS, data_dir))

@@ -92,6 +92,7 @@ _MODERATE_COMMENTS = (
     _TABLE,
     Option("--threshold", "alert below this compound score", type=float, default=NEGATIVE_BELOW),
     Option("--replies", "the Parquet folder of a toxicity service's stored replies"),
+    Option("--reply-wait", "seconds to wait for a reply; by default for good", type=int),
     *_MODEL,
 )
 
@@ -342,7 +343,9 @@ def _comment_job(spark: SparkSession, given: Namespace) -> ModerationJob:
     scorer = _scorer(spark, given)
     outputs = _outputs(given, _table(given.table, Site(given.output).comments))
     if given.replies:
-        return comment_moderation_by_replies(scorer, outputs, given.replies, given.threshold)
+        return comment_moderation_by_replies(
+            scorer, outputs, given.replies, given.threshold, given.reply_wait
+        )
     check = _model_check(spark, given) if _model_count(given) else flag_nothing
     return comment_moderation(scorer, outputs, check, given.threshold)
 

@@ -52,7 +52,8 @@ class Outputs:
 class ModerationJob:
     """Runs a ``moderate`` step, from parsed posts to rows to store, over the topics of a feed.
 
-    With a folder of ``replies``, each message comes to that step with its ``verdict``. A stream
+    With a folder of ``replies``, each message comes to that step with its ``verdict``. Whichever
+    is read first waits for the other for good, or for at least ``reply_wait`` seconds. A stream
     that ``logs_scores`` also enters every accepted message in its :meth:`score_log`, exactly once.
     """
 
@@ -62,6 +63,7 @@ class ModerationJob:
     rules: Sequence[alerts.AlertRule]
     outputs: Outputs
     replies: str | None = None
+    reply_wait: int | None = None
     logs_scores: bool = False
 
     def score_log(self, schedule: Schedule) -> LogTable:
@@ -72,7 +74,8 @@ class ModerationJob:
         """Start the stream, or resume it from the schedule's checkpoint."""
         messages = with_ingest_time(source.read_stream(spark, Subscription(self.feed.topic_prefix)))
         if self.replies:
-            paired = pair_with_replies(messages, stream_verdicts(spark, self.replies))
+            answers = stream_verdicts(spark, self.replies)
+            paired = pair_with_replies(messages, answers, self.reply_wait, by_reading=True)
             messages = paired.where(~F.col(IS_CORRECTION) | (F.col("verdict") == TOXIC))
         write = partial(self.write, scores=self.score_log(schedule) if self.logs_scores else None)
         settings = BRIEF_CACHING | LARGE_STATE
@@ -125,9 +128,15 @@ def comment_moderation_by_replies(
     outputs: Outputs,
     replies: str,
     threshold: float = alerts.NEGATIVE_BELOW,
+    reply_wait: int | None = None,
 ) -> ModerationJob:
-    """:func:`comment_moderation` by a toxicity service's ``replies``, which count however late."""
-    return replace(comment_moderation(scorer, outputs, flag_by_verdict, threshold), replies=replies)
+    """:func:`comment_moderation` by a toxicity service's ``replies``, which count however late.
+
+    Comments that are never answered then stay in the job's state. With ``reply_wait`` they leave it
+    once later traffic is read that many seconds after them. No comment is lost by that.
+    """
+    job = comment_moderation(scorer, outputs, flag_by_verdict, threshold)
+    return replace(job, replies=replies, reply_wait=reply_wait)
 
 
 def submission_moderation(

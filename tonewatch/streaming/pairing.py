@@ -44,25 +44,36 @@ def stream_verdicts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def pair_with_replies(
-    messages: DataFrame, answers: DataFrame, max_disorder: int | None = None, patience: int = 0
+    messages: DataFrame,
+    answers: DataFrame,
+    max_disorder: int | None = None,
+    patience: int = 0,
+    by_reading: bool = False,
 ) -> DataFrame:
     """Every message as soon as it is read, with ``replied_at`` and ``verdict`` if already known.
 
     When a reply is read after its message, the message comes once more, marked ``is_correction``.
     Either side waits for good unless there is a ``max_disorder``; then it waits for at least
-    ``patience`` seconds of the streams' own time.
+    ``patience`` seconds of the streams' own time. ``by_reading``, that time is when a row is read,
+    so that no row is ever late and a silent stream does not hold the clock back.
     """
     carried = dict(messages.drop("message_id").dtypes) | _ANSWER
 
+    def clocked(stream: DataFrame, time: Column) -> DataFrame:
+        marks = {"clock": time, "millis": F.unix_millis(time)}
+        return forget_after(stream.withColumns(marks), "clock", max_disorder)
+
     def side(stream: DataFrame, time: str, is_reply: bool) -> DataFrame:
         # As texts, null numbers and instants pass through pandas unchanged.
         texts = {name: _as_text(name, kind) for name, kind in stream.drop("message_id").dtypes}
-        marks = {"is_reply": F.lit(is_reply), "clock": F.col(time), "millis": F.unix_millis(time)}
-        return forget_after(stream.withColumns(texts | marks), "clock", max_disorder)
+        timed = stream if by_reading else clocked(stream, F.col(time))
+        return timed.withColumns(texts | {"is_reply": F.lit(is_reply)})
 
     both = side(messages, "sent_at", False).unionByName(
         side(answers, "replied_at", True), allowMissingColumns=True
     )
+    if by_reading:
+        both = clocked(both, F.current_timestamp())
     expires = max_disorder is not None
     output = {"message_id": "bigint", **dict.fromkeys(carried, "string"), IS_CORRECTION: "boolean"}
     neighbours = both.withColumn("neighbours", F.shiftright("message_id", _NEIGHBOUR_BITS))
