@@ -44,7 +44,7 @@ def test_secret_spans_hold_all_plain_matches(spark, training_dir):
     docs = by_id(read_table(spark, training_dir, "documents"))
     rows = by_id(queries.secret_spans(spark, training_dir))
     for doc, row in zip(docs, rows, strict=True):
-        matches = plain_matches(doc.text)
+        matches = [match[:3] for match in plain_matches(doc.text)]
         written, kinds = [":".join(map(str, span)) for span in matches], [m[0] for m in matches]
         assert list(row[1:4]) == [kinds.count(kind) for kind in ("assign", "access", "hex")]
         assert row.base_sha256 == sha256(",".join(written))

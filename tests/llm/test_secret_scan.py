@@ -33,9 +33,9 @@ PLAIN_RULES = [
 ]
 
 
-def plain_matches(text: str | None) -> list[tuple[str, int, int]]:
+def plain_matches(text: str | None) -> list[tuple[str, int, int, int]]:
     matches = (
-        (kind, *match.span(1))
+        (kind, *match.span(), match.start(1))
         for kind, pattern, least in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -98,6 +98,11 @@ def test_the_rules_equal_plain_matching(spark):
     assert clashes_survive(rows)
 
 
+def test_an_assignment_spans_its_name_and_says_where_its_value_starts(spark):
+    docs = documents(spark, ["é Token = 'made-up' token=short"])
+    assert secret_scan.find_secrets(docs).first().secrets == [("assign", 2, 18, 11)]
+
+
 def test_unseen_credentials_are_found_by_format_and_long_words_are_not(spark):
     draw = random.Random(9)
     planted = [(kind, made_up_credential(kind, draw)) for kind in LAYOUTS for _ in range(20)]
@@ -118,7 +123,7 @@ def test_unseen_credentials_are_found_by_format_and_long_words_are_not(spark):
 
     found = [[(span.kind, row.text[span.start : span.end]) for span in row.secrets] for row in rows]
     assert found[: len(planted)] == [[(f"like_{kind}", secret)] for kind, secret in planted]
-    assigned = [[("assign", secret), ("like_assign", secret)] for secret in own_layout[20:]]
+    assigned = [[("assign", f"password: {own}"), ("like_assign", own)] for own in own_layout[20:]]
     assert found[len(planted) :] == [*assigned, []]
 
 

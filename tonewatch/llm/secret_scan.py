@@ -8,6 +8,7 @@ do.
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,11 +40,19 @@ _ANY_RULE = b"|".join(pattern for pattern, _ in RULES.values()).decode()
 _TOKEN = "[A-Za-z0-9+/=_-]"
 _TOKEN_BYTES, _PART_BYTES = alphabet(_TOKEN.encode()), alphabet(rb"[A-Za-z0-9_-]")
 _TOKEN_SYMBOLS = bytes(byte if inside else END for byte, inside in enumerate(_TOKEN_BYTES))
-_SECRETS = {"secrets": "array<struct<kind: string, start: bigint, end: bigint>>"}
+_SPAN = "struct<kind: string, start: bigint, end: bigint, value_start: bigint>"
+_SECRETS = {"secrets": f"array<{_SPAN}>"}
 _CREDENTIALS = {"credentials": "array<struct<kind: string, secret: string>>"}
 
-# The number of a text, the start and end of a secret in the batch's bytes, and its kind.
-_Finding = tuple[int, int, int, str]
+
+class _Finding(NamedTuple):
+    """A match in the ``text`` of that number. Its places are in the batch's bytes."""
+
+    text: int
+    start: int
+    end: int
+    value_start: int
+    kind: str
 
 
 @dataclass(frozen=True)
@@ -69,7 +78,8 @@ class SecretFormats:
                 start, end = spans[:, i]
                 if not taken[start]:
                     taken[start:end] = True
-                    yield tokens.owners(long[i]), start, end, f"like_{kinds[best[i]]}"
+                    kind = f"like_{kinds[best[i]]}"
+                    yield _Finding(tokens.owners(long[i]), start, end, start, kind)
 
 
 def find_secrets(docs: DataFrame, formats: SecretFormats | None = None) -> DataFrame:
@@ -79,6 +89,9 @@ def find_secrets(docs: DataFrame, formats: SecretFormats | None = None) -> DataF
     that they accept, as kind ``like_<kind>``, so one secret can be found under several kinds. Spans
     are ordered by start; ties follow the order of the rules, and formats come last.
 
+    A span is the whole match, so an assignment's begins with the name. The secret itself runs from
+    ``value_start`` to the end, and that is the part to redact.
+
     A null or empty text has no secrets, and others are scanned whole. Every row is scanned on its
     own, repeated or not, and no rows give no rows.
     """
@@ -97,8 +110,8 @@ def rule_credentials(docs: DataFrame) -> DataFrame:
     # Spark's substring would count its way through a long text again for each of its secrets.
     def cut_out(texts: pa.Array) -> list[pa.Array]:
         flat, found = Texts(texts), [[] for _ in range(len(texts))]
-        for text, start, end, kind in _rule_matches(texts, flat):
-            found[text].append((kind, flat.data[start:end].tobytes()))
+        for text, _, end, value_start, kind in _rule_matches(texts, flat):
+            found[text].append((kind, flat.data[value_start:end].tobytes()))
         return [pa.array(found, pa.list_(pa.struct({"kind": pa.string(), "secret": pa.string()})))]
 
     return with_results(docs, "text", cut_out, _CREDENTIALS).select(F.inline("credentials"))
@@ -156,15 +169,14 @@ def _rule_matches(texts: pa.Array, flat: Texts) -> Iterator[_Finding]:
     for text in np.flatnonzero(to_numpy(promising)):
         for kind, (pattern, least) in RULES.items():
             for match in re.compile(pattern).finditer(flat.data, *flat.offsets[text : text + 2]):
-                start, end = match.span(1)
-                if end - start >= least:
-                    yield text, start, end, kind
+                if match.end() - match.start(1) >= least:
+                    yield _Finding(text, *match.span(), match.start(1), kind)
 
 
 def _as_lists(flat: Texts, findings: list[_Finding]) -> pa.Array:
-    findings = sorted(findings, key=lambda finding: finding[:2])
-    text, *ends = np.array([finding[:3] for finding in findings], np.int64).reshape(-1, 3).T
-    kinds = pa.array([finding[3] for finding in findings], pa.string())
-    columns = [kinds, *flat.code_points_before(np.array(ends), text)]
-    spans = pa.StructArray.from_arrays(columns, ["kind", "start", "end"])
+    findings = sorted(findings, key=lambda finding: (finding.text, finding.start))
+    text, *places = np.array([finding[:4] for finding in findings], np.int64).reshape(-1, 4).T
+    kinds = pa.array([finding.kind for finding in findings], pa.string())
+    columns = [kinds, *flat.code_points_before(np.array(places), text)]
+    spans = pa.StructArray.from_arrays(columns, ["kind", "start", "end", "value_start"])
     return lists_by_owner(spans, text, len(flat))
