@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import by_id, documents, made_up_words, table, with_clashes
+from tests.llm.corpus import by_id, documents, made_up_words, physical_plan, table, with_clashes
 from tonewatch.llm import quality
 
 LABELS = "doc_id bigint, quality int"
@@ -61,6 +61,14 @@ def test_a_sample_of_a_given_size_has_the_largest_keys_however_it_is_partitioned
     assert by_id(quality.resample(docs.repartition(5), labels, size=100, max_labels=150)) == rows
 
 
+def test_filtering_keeps_exactly_the_sample_and_moves_no_text(spark, texts, labels):
+    docs = documents(spark, texts)
+    sampled = quality.resample(docs, labels, size=100).filter("kept").select("doc_id")
+    filtered = quality.drop_low_quality(docs, labels, size=100)
+    assert by_id(filtered.select("doc_id")) == by_id(sampled)
+    assert "Exchange" not in physical_plan(filtered)
+
+
 def test_the_noise_picks_in_proportion_to_the_weights(spark):
     doc_id = F.col("doc_id")
     key = F.when(doc_id % 2 == 0, math.log(3)).otherwise(0) + quality._gumbel(seed=0)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.llm.arrays import Texts, Words, alphabet, owners_of, to_numpy
-from tonewatch.llm.frames import filter_by_ids, stored
+from tonewatch.llm.frames import stored
 from tonewatch.llm.tasks import fill_table, with_results
 
 MAX_LABELS = 200_000
@@ -52,32 +52,18 @@ def resample(
     apart, the default keeps every text. Repeated rows have the same key, and all rows that tie for
     the last place are kept. A null id is an id without a label. No rows give no rows.
     """
-    known = stored(_drawn_labels(labels, max_labels, seed), "quality-labels")
-    docs = docs.select("doc_id", "text")
-    log_ratios = _fit_log_ratios(docs.join(F.broadcast(known), "doc_id", "left"))
-
-    def weigh(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        buckets, text = _hashed_ngrams(texts)
-        n_ngrams = np.bincount(text, minlength=len(texts))
-        total = np.bincount(text, log_ratios[buckets], len(texts))
-        stretches = np.maximum(n_ngrams / WEIGHED_NGRAMS, 1)
-        return n_ngrams, pa.array(total / stretches, mask=n_ngrams == 0)
-
-    weighed = with_results(docs, "text", weigh, {"n_ngrams": "bigint", "log_weight": "double"})
-    keyed = weighed.drop("text").withColumn("sample_key", F.col("log_weight") + _gumbel(seed))
-    scores = stored(keyed, "quality-weights")
-    if size is None:
-        size = scores.filter(F.col("log_weight") >= _parting_weight(scores, known)).count()
-    kept = F.col("sample_key") >= kth_largest(scores, "sample_key", size)
-    return scores.withColumn("kept", F.coalesce(kept, F.lit(False)))
+    sample = _Sample(docs, labels, size, seed, max_labels)
+    return sample.scores.withColumn("kept", sample.is_kept)
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, **options: int) -> DataFrame:
-    """The rows of ``docs``, unchanged, but for the ids that :func:`resample` rejects.
+    """The rows of ``docs``, unchanged, that :func:`resample` keeps, and those without an id.
 
-    A row without an id cannot be rejected.
+    Each text is weighed again where it lies, so none is shuffled however many are rejected.
     """
-    return filter_by_ids(docs, resample(docs, labels, **options).filter(~F.col("kept")), "anti")
+    sample = _Sample(docs, labels, **options)
+    keyed = sample.with_keys(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    return keyed.filter(sample.is_kept | F.col("doc_id").isNull()).select("row.*")
 
 
 def kth_largest(rows: DataFrame, column: str, k: int) -> float:
@@ -100,6 +86,43 @@ def kth_largest(rows: DataFrame, column: str, k: int) -> float:
     return high if k == 1 else low
 
 
+class _Sample:
+    """A drawn sample: the stored ``scores`` of all rows, and which ``sample_key`` ``is_kept``."""
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        labels: DataFrame,
+        size: int | None = None,
+        seed: int = 0,
+        max_labels: int = MAX_LABELS,
+    ):
+        known = stored(_drawn_labels(labels, max_labels, seed), "quality-labels")
+        docs = docs.select("doc_id", "text")
+        self._log_ratios = _fit_log_ratios(docs.join(F.broadcast(known), "doc_id", "left"))
+        self._seed = seed
+        self.scores = stored(self.with_keys(docs).drop("text"), "quality-weights")
+        if size is None:
+            heavy = F.col("log_weight") >= _parting_weight(self.scores, known)
+            size = self.scores.filter(heavy).count()
+        least_key = kth_largest(self.scores, "sample_key", size)
+        self.is_kept = F.coalesce(F.col("sample_key") >= least_key, F.lit(False))
+
+    def with_keys(self, docs: DataFrame) -> DataFrame:
+        """Add ``n_ngrams``, ``log_weight`` and ``sample_key``, which depend on the row alone."""
+        log_ratios = self._log_ratios
+
+        def weigh(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+            buckets, text = _hashed_ngrams(texts)
+            n_ngrams = np.bincount(text, minlength=len(texts))
+            total = np.bincount(text, log_ratios[buckets], len(texts))
+            stretches = np.maximum(n_ngrams / WEIGHED_NGRAMS, 1)
+            return n_ngrams, pa.array(total / stretches, mask=n_ngrams == 0)
+
+        weighed = with_results(docs, "text", weigh, {"n_ngrams": "bigint", "log_weight": "double"})
+        return weighed.withColumn("sample_key", F.col("log_weight") + _gumbel(self._seed))
+
+
 def _drawn_labels(labels: DataFrame, max_labels: int, seed: int) -> DataFrame:
     given = labels.select("doc_id", F.col("quality").cast("int")).dropna()
     verdicts = given.groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
