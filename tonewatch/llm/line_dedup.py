@@ -101,18 +101,30 @@ def _lines() -> Column:
 def _line_marks(docs: DataFrame, min_chars: int) -> DataFrame:
     """The place and the 128-bit hash of every line that is long enough to be dropped."""
     place = ["doc_id", "text_hash", "position"]
-    stripped = F.btrim("line", F.lit(string.whitespace))
-    key = F.translate(stripped, string.ascii_uppercase, string.ascii_lowercase)
     return (
         docs.filter(F.col("doc_id").isNotNull())
         .select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
         .select("doc_id", "text_hash", F.posexplode(_lines()).alias("position", "line"))
-        .filter(F.length(stripped) >= min_chars)
-        .select(*place, key.alias("key"))
+        .withColumn("line", _stripped(F.col("line")))
+        .filter(F.length("line") >= min_chars)
+        .select(*place, _ascii_lower(F.col("line")).alias("key"))
         .select(*place, *(F.xxhash64(F.lit(half), "key").alias(half) for half in _HASH))
     )
 
 
+def _stripped(line: Column) -> Column:
+    """``line`` without white space at its ends. Trimming reads all of it, and is rarely needed."""
+    spaces = [space.encode() for space in string.whitespace]
+    first, last = (F.substring(line.cast("binary"), end, 1).isin(spaces) for end in (1, -1))
+    return F.when(first | last, F.btrim(line, F.lit(string.whitespace))).otherwise(line)
+
+
+def _ascii_lower(line: Column) -> Column:
+    """``line`` with only A-Z in lower case. For plain ASCII, ``lower`` does that much faster."""
+    translated = F.translate(line, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(line) == F.length(line), F.lower(line)).otherwise(translated)
+
+
 def _owners_of_frequent_lines(marks: DataFrame) -> DataFrame:
     """The first document of each line that is frequent enough to overload a task.
 
