@@ -1,8 +1,11 @@
 """Stated and inherited licences. The files and their holders are made up."""
 
 import math
+import re
+import textwrap
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import clashes_survive, physical_plan, table, with_clashes
 from tonewatch.llm import licenses
@@ -91,6 +94,55 @@ def test_a_notice_in_unusual_words_is_found_by_its_template(spark):
     assert licenses.stated_licenses(files, templates).collect() == [("a.py", "Staff", 1.0)]
 
 
+def source_file(paragraphs: list[str]) -> str:
+    comments = (textwrap.indent(textwrap.fill(text, 72), " * ") for text in paragraphs)
+    return "/*\n" + "\n *\n".join(comments) + "\n */\nint main() {}"
+
+
+def test_a_header_of_several_paragraphs_is_matched_whole(spark):
+    two, three = (
+        re.split(r"\s(?=\d\. |This software is)", text)
+        for _, text in template_texts()
+        if text.startswith("Redistribution")
+    )
+    rows = [
+        ("LICENSE", "Released under the MIT License."),
+        ("disclaimer.c", source_file(two[-1:])),
+        ("late.c", "x\n\n" * 215 + source_file(three)),
+        ("three.c", source_file(["Copyright 2031 Marmot Works. All rights reserved.", *three])),
+        ("two.c", source_file(two)),
+    ]
+    scanned = licenses.scan_licenses(table(spark, FILES, rows))
+    assert sorted(scanned.select("path", "license", "similarity", "inherited").collect()) == [
+        ("LICENSE", "MIT", 1.0, False),
+        ("disclaimer.c", "BSD-2-Clause", pytest.approx(0.85, abs=0.05), False),
+        ("late.c", "BSD-3-Clause", 1.0, False),
+        ("three.c", "BSD-3-Clause", 1.0, False),
+        ("two.c", "BSD-2-Clause", 1.0, False),
+    ]
+
+
+def test_one_word_is_a_notice_only_in_a_licence_file(spark):
+    rows = [("LICENSE", "MIT"), ("README", "## License\n\nMIT"), ("de.txt", "Ohne Milch? Mit.")]
+    stated = licenses.stated_licenses(table(spark, FILES, rows)).select("path", "license")
+    assert sorted(stated.collect()) == [("LICENSE", "MIT"), ("README", "MIT")]
+
+
+def test_the_bounds_change_no_result(spark, monkeypatch):
+    # Made-up fragments of the templates, many of them near the threshold.
+    texts = [
+        " ".join([*words[part], "marmot" * (part.start % 2)])
+        for words in (text.split() for _, text in template_texts())
+        for part in (slice(-2, None), slice(-3, None), slice(0, None, 2), slice(1, -1))
+    ]
+    files = table(spark, FILES, [(str(i), text) for i, text in enumerate(texts)])
+    bounded = sorted(licenses.stated_licenses(files).collect())
+    monkeypatch.setattr(licenses, "MAX_BROADCAST_TEMPLATE_BYTES", 0)
+    monkeypatch.setattr(licenses, "_ceiling", lambda *_: F.lit(1))
+    assert bounded == sorted(licenses.stated_licenses(files).collect())
+    assert 0 < len(bounded) < len(texts)
+
+
 def test_empty_tables(spark):
     assert licenses.scan_licenses(table(spark, FILES, [])).collect() == []
     no_templates = table(spark, "license string, text string", [])

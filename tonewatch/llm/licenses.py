@@ -4,7 +4,12 @@ Passages are compared with licence templates as sparse TF-IDF vectors, by a join
 of it is built-in expressions, so no Python runs on the executors.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import re
+from collections import Counter
+from collections.abc import Callable
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tonewatch.llm.frames import spare_name, stored
@@ -19,11 +24,9 @@ _DECIMALS = 6
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-._][^/]*)?$"
 # Unlike "license_check.py", a file of such a name holds terms whatever its text is.
 _PLAIN_LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying)(\.(txt|md|rst))?$"
-# What headers and notices are known by, as long as every template has one of these too.
-_CUE = r"(?i)licen[cs]|rights reserved|public domain|permission|distribut|released under"
 # A line with nothing but comment signs ends a paragraph, as an empty one does.
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;%-]*\n"
-_SENTENCE_BREAK = r"\n|(?<=[.!?])\s"
+_SENTENCE_BREAK = r"[\n.!?](?:(?<=\n)|\s)"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
 
 
@@ -71,24 +74,27 @@ def stated_licenses(
     """``path``, ``license`` and ``similarity`` of the files that state a licence themselves.
 
     ``templates`` has a ``license`` and a ``text`` in each row; the built-in ones are the default. A
-    file's passages are its paragraphs and sentences, wherever they stand, and for a licence file
-    also its whole text. The highest cosine between any passage and template decides, and a tie goes
-    to the first licence by name. "All rights reserved" often precedes a grant, so it counts only
-    alone. A plain LICENSE or COPYING that matches nothing is ``UNRECOGNISED``, with similarity 0.
+    file's passages are its sentences, its paragraphs and its runs of consecutive paragraphs,
+    wherever they stand, and for a licence file also its whole text. A run grows until it is at
+    least as long as the longest template.
+
+    The highest cosine between any passage and template decides, and a tie goes to the first licence
+    by name. "All rights reserved" often precedes a grant, so it counts only alone. A plain LICENSE
+    or COPYING that matches nothing is ``UNRECOGNISED``, with similarity 0.
 
-    Outside licence files a passage needs a word such as "license" or "permission" to be scored,
-    unless some template does without one. Then every passage is scored.
+    One word of a longer template is no notice, or the German "mit" would state the MIT licence. In
+    a licence file it is enough.
     """
     given = built_in_templates(files.sparkSession) if templates is None else templates
     index = _TemplateIndex(given)
-    passages = stored(_passages(files, index.all_have_cue), "license-passages")
+    passages = stored(_passages(files, index, min_similarity), "license-passages")
     # A header that many files share is scored once. All of that groups by the passage's id, so the
     # passages are not shuffled again.
-    distinct = passages.select("passage_id", "passage").distinct().repartition("passage_id")
+    distinct = passages.drop("path").distinct().repartition("passage_id")
     cosines = index.cosines(distinct, min_similarity)
     best = F.min_by(F.struct("license", "similarity"), F.struct(*_preference(), "license"))
     matches = cosines.groupBy("passage_id").agg(best.alias("best")).select("passage_id", "best.*")
-    holds_terms = F.col("path").rlike(_PLAIN_LICENSE_FILE) & F.col("passage").rlike(_TERM)
+    holds_terms = F.col("path").rlike(_PLAIN_LICENSE_FILE) & (F.size("terms") > 0)
     return (
         passages.select("path", "passage_id", holds_terms.alias("holds_terms"))
         .join(stored(matches, "license-matches"), "passage_id", "left")
@@ -101,73 +107,197 @@ def stated_licenses(
 
 
 class _TemplateIndex:
-    """The templates' unit vectors, by term. A term weighs more the fewer licences use it."""
+    """The templates' unit vectors, by term. A term weighs more the fewer licences use it.
+
+    ``longest`` is the number of terms in the longest template.
+    """
 
     def __init__(self, templates: DataFrame):
-        templates = templates.select("license", F.col("text").alias("passage")).dropna().distinct()
-        self._n_licenses, n_bytes, self.all_have_cue = templates.agg(
+        templates = templates.select("license", "text").dropna().distinct()
+        templates = templates.withColumn("terms", _terms("text"))
+        self._n_licenses, n_bytes, self.longest = templates.agg(
             F.count_distinct("license"),
-            F.sum(F.octet_length("passage")),
-            F.count_if(~F.col("passage").rlike(_CUE)) == 0,
+            F.sum(F.octet_length("text")),
+            F.greatest(F.max(F.size("terms")), F.lit(1)),
         ).first()
-        counts = _term_counts(_with_passage_id(templates), "license")
+        wordings = _with_passage_id(templates.select("license", "terms").distinct())
+        counts = _term_counts(wordings, "license")
         usage = counts.groupBy("term").agg(F.count_distinct("license").alias("n_using"))
         whole = Window.partitionBy("license", "passage_id")
         unit = self._weight() / F.sqrt(F.sum(self._weight() ** 2).over(whole))
         entry = F.struct("license", F.col("passage_id").alias("template_id"), "unit")
         postings = counts.join(usage, "term").withColumn("unit", unit).groupBy("term", "n_using")
-        postings = stored(postings.agg(F.collect_list(entry).alias("entries")), "license-terms")
+        postings = postings.agg(F.collect_list(entry).alias("entries"), F.max("unit").alias("peak"))
+        postings = stored(postings, "license-terms")
         small = (n_bytes or 0) <= MAX_BROADCAST_TEMPLATE_BYTES
         self._postings = F.broadcast(postings) if small else postings
+        self._vocabulary = postings.collect() if small else []
+
+    def may_hold(self, text: Column | str, least: float) -> Column:
+        """False only if no part of a text can reach ``least``, for want of any needed term."""
+        if not self._vocabulary:
+            return F.lit(True)
+        words, numbers = [], []
+        for first, terms in groupby(sorted(_needed_terms(self._vocabulary, least)), lambda t: t[0]):
+            rests = "|".join(re.escape(term[1:]) for term in terms)
+            (numbers if first.isdigit() else words).append(f"{first}(?:{rests})")
+        any_word = f"(?<![a-z])(?:{'|'.join(words)})(?![a-z])"
+        return _spelled(text).rlike("|".join([any_word, *numbers]))
+
+    def may_reach(self, terms: Column, least: float) -> Column:
+        """False only if no cosine of a passage can reach ``least``, by the ``_ceiling``.
+
+        This needs no shuffle. It counts each unknown term once, which can only raise the ceiling.
+        Templates that are too many to broadcast leave all passages to :meth:`cosines`.
+        """
+        if not self._vocabulary:
+            return F.lit(True)
+        # Spark searches a map from its start, so common terms come first.
+        words, n_using, _, peaks = zip(*sorted(self._vocabulary, key=lambda row: -row.n_using))
+        facts = F.arrays_zip(F.lit([*n_using]).alias("n_using"), F.lit([*peaks]).alias("peak"))
+        by_term = F.map_from_arrays(F.lit([*words]), facts)
+
+        def ceiling(known: Column) -> Column:
+            def add(sums: Column, term: Column) -> Column:
+                count = F.size(known) - F.size(F.array_remove(known, term))
+
+                def with_facts(own: Column) -> Column:
+                    return _let(
+                        self._weight(count, own["n_using"]),
+                        lambda weight: F.array(sums[0] + weight**2, sums[1] + weight * own["peak"]),
+                    )
+
+                return _let(by_term[term], with_facts)
+
+            def finish(sums: Column) -> Column:
+                n_unknown = F.size(F.array_except(terms, known))
+                squares = sums[0] + n_unknown * self._weight(F.lit(1), F.lit(0)) ** 2
+                return _ceiling(sums[0], sums[1], F.sqrt(squares))
+
+            summed = F.aggregate(F.array_distinct(known), F.lit([0.0, 0.0]), add, finish)
+            return F.when(F.size(known) > 0, summed).otherwise(0.0)
+
+        return _let(F.filter(terms, lambda term: term.isin(*words)), ceiling) >= least
 
     def cosines(self, passages: DataFrame, least: float) -> DataFrame:
         """``passage_id``, ``license`` and ``similarity`` of all matches that reach ``least``."""
         whole, squared = Window.partitionBy("passage_id"), self._weight() ** 2
         norm = F.sqrt(F.sum(squared).over(whole))
-        # No cosine can exceed the part of a passage's length that lies in the templates' terms.
-        known = F.sqrt(F.sum(F.when(F.col("entries").isNotNull(), squared)).over(whole))
+        known = F.sum(F.when(F.col("entries").isNotNull(), squared)).over(whole)
+        at_peaks = F.sum(self._weight() * F.col("peak")).over(whole)
+        similarity = F.round(F.sum(F.col("own") * F.col("unit")), _DECIMALS).alias("similarity")
+        lone_word = (F.count("*") == 1) & (F.round(F.max("unit"), _DECIMALS) < 1)
         return (
-            _term_counts(passages)
+            _term_counts(passages, "in_license_file")
             .join(self._postings, "term", "left")
-            .withColumns({"own": self._weight() / norm, "ceiling": known / norm})
-            .filter(F.round("ceiling", _DECIMALS) >= least)
-            .select("passage_id", "own", F.inline("entries"))
-            .groupBy("passage_id", "license", "template_id")
-            .agg(F.round(F.sum(F.col("own") * F.col("unit")), _DECIMALS).alias("similarity"))
+            .withColumns({"own": self._weight() / norm, "ceiling": _ceiling(known, at_peaks, norm)})
+            .filter(F.col("ceiling") >= least)
+            .select("passage_id", "in_license_file", "own", F.inline("entries"))
+            .groupBy("passage_id", "in_license_file", "license", "template_id")
+            .agg(similarity, lone_word.alias("lone_word"))
             .filter(F.col("similarity") >= least)
+            .filter(F.col("in_license_file") | ~F.col("lone_word"))
         )
 
-    def _weight(self) -> Column:
+    def _weight(self, count: Column | str = "count", n_using: Column | str = "n_using") -> Column:
         """Sublinear term frequency times smoothed inverse frequency. Unknown terms weigh most."""
-        n_using = F.coalesce("n_using", F.lit(0))
-        return (1 + F.log("count")) * (1 + F.log((1 + self._n_licenses) / (1 + n_using)))
-
-
-def _passages(files: DataFrame, need_cue: bool) -> DataFrame:
-    def may_be_notice(text: str) -> Column:
-        return F.col(text).rlike(_CUE) if need_cue else F.lit(True)
-
-    is_license_file = F.col("path").rlike(_LICENSE_FILE)
-    whole = F.when(is_license_file, F.array("text")).otherwise(F.array())
-    pieces = F.concat(whole, F.split("text", _PARAGRAPH_BREAK), F.split("text", _SENTENCE_BREAK))
-    return _with_passage_id(
-        files.filter(F.col("path").isNotNull() & (is_license_file | may_be_notice("text")))
-        .select("path", is_license_file.alias("all_count"), F.explode(pieces).alias("passage"))
-        .filter(F.col("all_count") | may_be_notice("passage"))
-        .drop("all_count")
+        n_using = F.coalesce(n_using, F.lit(0))
+        return (1 + F.log(count)) * (1 + F.log((1 + self._n_licenses) / (1 + n_using)))
+
+
+def _needed_terms(vocabulary: list[Row], least: float) -> list[str]:
+    """Terms of which a passage must have one to reach ``least`` with any template.
+
+    All the others make up less than ``least`` of each template's length, which bounds the cosine.
+    Short terms tend to be frequent, so they are the first to be spared.
+    """
+    spared, needed = Counter(), []
+    for row in sorted(vocabulary, key=lambda row: (len(row.term), -row.n_using, row.term)):
+        squares = {(name, bytes(template)): unit**2 for name, template, unit in row.entries}
+        if max(spared[key] + squares[key] for key in squares) ** 0.5 + 10**-_DECIMALS < least:
+            spared.update(squares)
+        else:
+            needed.append(row.term)
+    return needed
+
+
+def _ceiling(known_squares: Column, at_peaks: Column, norm: Column) -> Column:
+    """What no cosine of a passage exceeds, even when it is rounded up.
+
+    The passage's product with a template is at most the part of its length that lies in known
+    terms, and at most its product with the peaks: each term's highest value in any template.
+    """
+    return F.least(F.sqrt(known_squares), at_peaks) / norm + 10**-_DECIMALS
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _passages(files: DataFrame, index: _TemplateIndex, least: float) -> DataFrame:
+    """``path``, ``terms`` and id of whole licence files, and of all passages that could match."""
+    is_license_file, terms = F.col("path").rlike(_LICENSE_FILE), _terms("text").alias("terms")
+    files, may_hold = files.select("path", "text").dropna(), index.may_hold("text", least)
+    possible = files.filter(may_hold)
+    passages = (
+        possible.select("path", F.explode(F.split("text", _SENTENCE_BREAK)).alias("text"))
+        .filter(may_hold)
+        .select("path", terms)
+        .union(_paragraph_runs(possible, index.longest))
+        .filter(_let(F.col("terms"), lambda own: index.may_reach(own, least)))
+        .union(files.filter(is_license_file).select("path", terms))
+        .withColumn("in_license_file", is_license_file)
     )
+    return _with_passage_id(passages, "in_license_file")
+
+
+def _paragraph_runs(files: DataFrame, longest: int) -> DataFrame:
+    """``path`` and ``terms`` of each paragraph, and of each step of its growth to ``longest``."""
+
+    # A run has at most ``longest`` paragraphs. Overlapping blocks keep a long file from being
+    # copied for each of its paragraphs.
+    def blocks(paragraphs: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(paragraphs), F.lit(1)), F.lit(longest))
+        return F.transform(firsts, lambda first: F.slice(paragraphs, first, 2 * longest))
+
+    def grow(run: Column, paragraph: Column) -> Column:
+        n_paragraphs, n_terms = run[0], run[1]
+        longer = F.array(n_paragraphs + 1, n_terms + F.size(paragraph))
+        return F.when(n_terms < longest, longer).otherwise(run)
+
+    def each_up_to(n: Column) -> Column:
+        return F.explode(F.when(n > 0, F.sequence(F.lit(1), n)))
+
+    paragraphs = F.transform(F.split("text", _PARAGRAPH_BREAK), _terms)
+    worded = F.filter(paragraphs, lambda terms: F.size(terms) > 0)
+    reach = F.aggregate(F.slice("block", "first", longest), F.lit([0, 0]), grow)[0]
+    return (
+        files.select("path", F.explode(_let(worded, blocks)).alias("block"))
+        .withColumn("first", each_up_to(F.least(F.size("block"), F.lit(longest))))
+        .select("path", F.slice("block", "first", reach).alias("run"))
+        .withColumn("n", each_up_to(F.size("run")))
+        .select("path", F.flatten(F.slice("run", 1, "n")).alias("terms"))
+    )
+
+
+def _with_passage_id(passages: DataFrame, *context: str) -> DataFrame:
+    return passages.withColumn("passage_id", F.unhex(F.sha1(F.concat_ws(" ", *context, "terms"))))
+
+
+def _spelled(text: Column | str) -> Column:
+    """A text in lower case and one spelling. Versions 3 and 3.0 are the same."""
+    american = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_replace(american, r"\.0\b", "")
 
 
-def _with_passage_id(passages: DataFrame) -> DataFrame:
-    return passages.withColumn("passage_id", F.unhex(F.sha1("passage")))
+def _terms(text: Column | str) -> Column:
+    return F.regexp_extract_all(_spelled(text), F.lit(_TERM), 0)
 
 
 def _term_counts(passages: DataFrame, *owner: str) -> DataFrame:
-    """The ``count`` of every ``term`` in each passage. Versions 3 and 3.0 are the same term."""
-    american = F.replace(F.lower("passage"), F.lit("licenc"), F.lit("licens"))
-    spelled = F.regexp_replace(american, r"\.0\b", "")
-    terms = F.regexp_extract_all(spelled, F.lit(_TERM), 0)
-    exploded = passages.select(*owner, "passage_id", F.explode(terms).alias("term"))
+    """The ``count`` of every ``term`` in each passage."""
+    exploded = passages.select(*owner, "passage_id", F.explode("terms").alias("term"))
     return exploded.groupBy(*owner, "passage_id", "term").count()
 
 
