@@ -127,6 +127,32 @@ def test_unseen_credentials_are_found_by_format_and_long_words_are_not(spark):
     assert found[len(planted) :] == [*assigned, []]
 
 
+def test_dotted_short_and_long_credentials_are_learned_and_found(spark):
+    draw = random.Random(17)
+
+    def part(n: int) -> str:
+        return "".join(draw.choices(string.ascii_letters + string.digits, k=n))
+
+    # Made-up layouts. Their keys open nothing.
+    def keys(n: int) -> list[tuple[str, str]]:
+        return [
+            *(("dotted", f"eyJ{part(17)}.eyJ{part(90)}.{part(43)}") for _ in range(n)),
+            *(("short", f"k_{part(8)}") for _ in range(n)),
+            *(("long", f"big_{part(200)}") for _ in range(n)),
+            *(("signs", f"§{part(6)}:{part(12)}!") for _ in range(n)),
+        ]
+
+    planted, settings = keys(8), ["{}", "é {}.", "v={}, so", "see.{}.Then"]
+    texts = [settings[i % 4].format(secret) for i, (_, secret) in enumerate(planted)]
+    prose = " ".join(made_up_words(draw, 5000)) + " www.example.org v1.2.3 k_means e.g. ..."
+    docs = documents(spark, [*texts, prose, None, "."])
+    formats = secret_scan.learn_formats(table(spark, "kind string, secret string", keys(200)), docs)
+    rows = by_id(secret_scan.find_secrets(docs, formats))
+
+    found = [[(span.kind, row.text[span.start : span.end]) for span in row.secrets] for row in rows]
+    assert found == [*([(f"like_{kind}", secret)] for kind, secret in planted), [], [], []]
+
+
 def test_too_few_or_unusable_examples_teach_nothing(spark):
     rows = [
         ("few", "a" * 20), (None, "b" * 20), ("null", None), *(("short", str(i)) for i in range(50))

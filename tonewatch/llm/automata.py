@@ -8,7 +8,7 @@ common at a state gets a branch of its own there, and all others share one. Symb
 
 import math
 import string
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -33,6 +33,8 @@ _CLASSES = (
     string.punctuation,
 )
 _IN_CLASS = np.array([[chr(symbol) in own for own in _CLASSES] for symbol in range(SYMBOLS)], float)
+# States that only one example passes share these counts, since that example may be huge.
+_SEEN_ONCE = list(np.eye(SYMBOLS, dtype=np.int64))
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,28 @@ class Automaton:
             states[i], totals[i] = self._read_on(states[i], totals[i], data[at[i] : ends[i]])
         return totals + self.log_probabilities[states, END]
 
+    def shortest(self) -> int:
+        """The length of the shortest possible string."""
+        possible, states, length = np.isfinite(self.log_probabilities), [0], 0
+        while not possible[states, END].any():
+            states, length = np.unique(self.next_states[states][possible[states]]), length + 1
+        return length
+
+    def may_outweigh(self, other: "Automaton", log_odds: float) -> bool:
+        """False only if no string is likelier by ``log_odds`` than in ``other``, which has all."""
+        best = np.full((len(self.next_states), len(other.next_states)), -np.inf)
+        best[0, 0] = 0
+        for _ in self.next_states:
+            own, others = np.nonzero(np.isfinite(best))
+            gains = self.log_probabilities[own] - other.log_probabilities[others]
+            odds = best[own, others][:, None] + gains
+            if (odds[:, END] >= log_odds).any():
+                return True
+            best[:] = odds[:, END] = -np.inf
+            np.maximum.at(best, (self.next_states[own], other.next_states[others]), odds)
+        # What is still being read has entered a loop, and may gain without end.
+        return bool(np.isfinite(best).any())
+
     def _read_on(self, state: int, total: float, rest: np.ndarray) -> tuple[int, float]:
         for symbol in rest.tobytes():
             total += self.log_probabilities.item(state, symbol)
@@ -92,19 +116,20 @@ class _PrefixTree:
     """``counts`` has each state's frequencies of next symbols, and ``children`` its branches."""
 
     def __init__(self, examples: Sequence[bytes]):
-        counts, self.children = [], []
-        arrivals = [(0, [example + bytes([END]) for example in examples])]
-        for depth, passing in arrivals:
+        self.counts, self.children, self._telling_path = [], [], []
+        arrivals = deque([(0, [example + bytes([END]) for example in examples])])
+        while arrivals:
+            depth, passing = arrivals.popleft()
             seen = np.bincount([example[depth] for example in passing], minlength=SYMBOLS)
             common = seen >= max(_OWN_BRANCH_SHARE * len(passing), _OWN_BRANCH_COUNT)
             branches = defaultdict(list)
             for example in passing:
                 if (symbol := example[depth]) != END:
                     branches[symbol if common[symbol] else _ANY_OTHER].append(example)
-            counts.append(seen)
-            self.children.append({label: len(arrivals) + i for i, label in enumerate(branches)})
+            self.counts.append(seen if len(passing) != 1 else _SEEN_ONCE[passing[0][depth]])
+            n_states = len(self.counts) + len(arrivals)
+            self.children.append({label: n_states + i for i, label in enumerate(branches)})
             arrivals.extend((depth + 1, onward) for onward in branches.values())
-        self.counts = np.array(counts, float)
 
     def branches_leaving(self, states: list[int]) -> list[tuple[int, int, int]]:
         """The parent, label and child of the branches from ``states`` to other states."""
@@ -118,21 +143,43 @@ class _PrefixTree:
 
     def compatible(self, state: int, subtree: int) -> bool:
         """Whether no path from both states leads to significantly different frequencies."""
-        pairs = [(state, subtree)]
-        for one, other in pairs:
-            own, others = self.children[one], self.children[other]
-            pairs.extend((own[label], others[label]) for label in own.keys() & others.keys())
-        counts = self.counts[np.array(pairs).T]
+        # In a long format, the path that told the last two states apart mostly does so again.
+        one, other = state, subtree
+        for label in self._telling_path:
+            if label not in self.children[one] or label not in self.children[other]:
+                break
+            one, other = self.children[one][label], self.children[other][label]
+        if not self._alike([(state, subtree), (one, other)]).all():
+            return False
+
+        pairs, origins = [(state, subtree)], [None]
+        for i, (one, other) in enumerate(pairs):
+            # A single example differs significantly from nothing.
+            if self.counts[other].sum() > 1:
+                own, others = self.children[one], self.children[other]
+                for label in own.keys() & others.keys():
+                    pairs.append((own[label], others[label]))
+                    origins.append((i, label))
+        unlike = np.flatnonzero(~self._alike(pairs))
+        if len(unlike):
+            i, self._telling_path = unlike[-1], deque()
+            while i:
+                i, label = origins[i]
+                self._telling_path.appendleft(label)
+        return not len(unlike)
+
+    def _alike(self, pairs: list[tuple[int, int]]) -> np.ndarray:
+        counts = np.array([[self.counts[state] for state in side] for side in zip(*pairs)], float)
         totals = counts.sum(axis=2, keepdims=True)
         gaps = np.subtract(*(counts / totals))
         bounds = math.sqrt(math.log(2 / _SIGNIFICANCE) / 2) * (totals**-0.5).sum(axis=0)
-        return bool((abs(gaps) < bounds).all() and (abs(gaps @ _IN_CLASS) < bounds).all())
+        return (abs(gaps) < bounds).all(axis=1) & (abs(gaps @ _IN_CLASS) < bounds).all(axis=1)
 
     def fold(self, state: int, subtree: int) -> None:
         """Add a subtree's counts and branches to what the same paths reach from ``state``."""
         pairs = [(state, subtree)]
         for one, other in pairs:
-            self.counts[one] += self.counts[other]
+            self.counts[one] = self.counts[one] + self.counts[other]
             for label, child in self.children[other].items():
                 if self.children[one].setdefault(label, child) != child:
                     pairs.append((self.children[one][label], child))
@@ -146,7 +193,7 @@ class _PrefixTree:
         next_states[:, END] = 0
 
         # Witten-Bell smoothing: the more different symbols a state has, the likelier are new ones.
-        counts = self.counts[states]
+        counts = np.array([self.counts[state] for state in states], float)
         by_class = (counts @ _IN_CLASS / _IN_CLASS.sum(axis=0)) @ _IN_CLASS.T
         novelty = (counts > 0).sum(axis=1, keepdims=True) / counts.sum(axis=1, keepdims=True)
         weights = (counts + novelty * by_class) * (next_states >= 0)

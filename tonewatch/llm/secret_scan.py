@@ -1,11 +1,13 @@
 """Find credentials in texts, by three fixed rules and by formats learned from labelled credentials.
 
-Each kind of labelled credential becomes a probabilistic automaton. Every long token of every text
-is scored by all of them, and is a secret if one explains it far better than the corpus's own tokens
-do.
+Each kind of labelled credential becomes a probabilistic automaton. The tokens of every text are
+scored by them, and a token is a secret if one explains it far better than the corpus's own tokens
+do. Which characters a token may have, and how many, follows from the labelled credentials.
 """
 
 import re
+import string
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tonewatch.llm.arrays import Texts, Words, alphabet, lists_by_owner, to_numpy
+from tonewatch.llm.arrays import Texts, Words, lists_by_owner, to_numpy
 from tonewatch.llm.automata import END, SYMBOLS, Automaton, bigram_automaton, infer_automaton
 from tonewatch.llm.tasks import fill_table, with_results
 
@@ -30,16 +32,16 @@ RULES = {
     "hex": (rb"([0-9a-f]{24,})", 24),
 }
 MIN_EXAMPLES, MAX_EXAMPLES = 20, 500
-MAX_EXAMPLE_CHARS = 128
 MAX_KINDS = 200
-MIN_CANDIDATE_CHARS = 16
 MIN_LOG_ODDS = 12.0
 
 _ANY_RULE = b"|".join(pattern for pattern, _ in RULES.values()).decode()
-# Candidates are whole tokens of base64 characters, and their parts between "+", "/" and "=".
-_TOKEN = "[A-Za-z0-9+/=_-]"
-_TOKEN_BYTES, _PART_BYTES = alphabet(_TOKEN.encode()), alphabet(rb"[A-Za-z0-9_-]")
-_TOKEN_SYMBOLS = bytes(byte if inside else END for byte, inside in enumerate(_TOKEN_BYTES))
+# Every format scores the whole tokens of base64 characters, and their parts between "+", "/" and
+# "=". It also scores the tokens in the alphabet of its own examples.
+_PART = frozenset(f"{string.ascii_letters}{string.digits}_-".encode())
+_BASE64 = _PART | frozenset(b"+/=")
+# The bytes that have no symbol of their own share the last one.
+_SYMBOL_OF = bytes(byte if END < byte < SYMBOLS else SYMBOLS - 1 for byte in range(256))
 _SPAN = "struct<kind: string, start: bigint, end: bigint, value_start: bigint>"
 _SECRETS = {"secrets": f"array<{_SPAN}>"}
 _CREDENTIALS = {"credentials": "array<struct<kind: string, secret: string>>"}
@@ -55,31 +57,56 @@ class _Finding(NamedTuple):
     kind: str
 
 
+@dataclass(frozen=True)
+class _Search:
+    """One way to cut texts into candidates, for the formats of ``kinds``.
+
+    Letters outside base64, such as the dot, are joiners. They also stand next to secrets, so the
+    candidates are all stretches of a token that have as many joiners as some example has.
+    """
+
+    kinds: list[str]
+    letters: frozenset[int]
+    joiner_counts: list[int]
+    shortest: int
+    ordinary: Automaton
+
+    def candidates(self, texts: Texts) -> np.ndarray:
+        """A row of starts and a row of ends."""
+        tokens = Words(texts, _byte_table(self.letters))
+        spans = np.array([tokens.starts, tokens.ends])
+        if self.joiner_counts:
+            joiners = np.flatnonzero(texts.translated(_byte_table(self.letters - _BASE64)))
+            starts, ends = np.sort(np.hstack([spans, [joiners + 1, joiners]]))
+            spans = np.hstack([[starts[:-n], ends[n:]] for n in self.joiner_counts])
+            token = tokens.starts.searchsorted(spans[0], "right") - 1
+            spans = spans[:, spans[1] <= tokens.ends[token]]
+        return spans[:, spans[1] - spans[0] >= self.shortest]
+
+
 @dataclass(frozen=True)
 class SecretFormats:
-    """An automaton for each kind of credential, and one for the ``ordinary`` tokens of a corpus."""
+    """An automaton for each kind of credential, and the ``searches`` for them, widest first."""
 
     by_kind: dict[str, Automaton]
-    ordinary: Automaton
+    searches: list[_Search]
     min_log_odds: float = MIN_LOG_ODDS
 
     def matches(self, texts: Texts) -> Iterator[_Finding]:
         """The candidates that their likeliest format accepts, but no part of an accepted token."""
-        kinds, taken = list(self.by_kind), np.zeros(len(texts.data), bool)
-        for letters in (_TOKEN_BYTES, _PART_BYTES) if kinds else ():
-            tokens = Words(texts, letters)
-            long = np.flatnonzero(tokens.ends - tokens.starts >= MIN_CANDIDATE_CHARS)
-            spans = np.array([tokens.starts[long], tokens.ends[long]])
-            scores = [own.log_likelihoods(texts.data, *spans) for own in self.by_kind.values()]
-            best, likelihood = np.argmax(scores, axis=0), np.max(scores, axis=0)
-            possible = np.flatnonzero(np.isfinite(likelihood))
-            ordinary = self.ordinary.log_likelihoods(texts.data, *spans[:, possible])
-            for i in possible[likelihood[possible] - ordinary >= self.min_log_odds]:
+        symbols, taken = texts.translated(_SYMBOL_OF), np.zeros(len(texts.data), bool)
+        for search in self.searches:
+            spans = search.candidates(texts)
+            scores = [self.by_kind[kind].log_likelihoods(symbols, *spans) for kind in search.kinds]
+            best, odds = np.argmax(scores, axis=0), np.max(scores, axis=0)
+            possible = np.flatnonzero(np.isfinite(odds))
+            odds[possible] -= search.ordinary.log_likelihoods(symbols, *spans[:, possible])
+            for i in sorted(np.flatnonzero(odds >= self.min_log_odds), key=odds.item, reverse=True):
                 start, end = spans[:, i]
-                if not taken[start]:
+                if not taken[start:end].any():
                     taken[start:end] = True
-                    kind = f"like_{kinds[best[i]]}"
-                    yield _Finding(tokens.owners(long[i]), start, end, start, kind)
+                    text = texts.offsets.searchsorted(start, "right") - 1
+                    yield _Finding(text, start, end, start, f"like_{search.kinds[best[i]]}")
 
 
 def find_secrets(docs: DataFrame, formats: SecretFormats | None = None) -> DataFrame:
@@ -123,23 +150,52 @@ def learn_formats(
     """Learn formats from rows of ``kind`` and ``secret``, and ordinary tokens from all of ``docs``.
 
     A kind is learned from a random sample of up to ``max_examples`` of its distinct secrets, and
-    not at all from fewer than ``MIN_EXAMPLES``. Only secrets that could be candidates count: tokens
-    of ``MIN_CANDIDATE_CHARS`` to ``MAX_EXAMPLE_CHARS`` base64 characters. Rows with a null are
-    ignored.
+    not at all from fewer than ``MIN_EXAMPLES``. Secrets of any length and any characters count.
+    Rows with a null or an empty secret are ignored. A format is left out if no string at all could
+    reach ``MIN_LOG_ODDS`` in it, as with numbers of two digits.
     """
-    by_kind = {
-        kind: infer_automaton(sorted(secret.encode() for secret in secrets))
-        for kind, secrets in _drawn_examples(credentials, max_examples)
-    }
-    pairs = fill_table(docs.select("text"), SYMBOLS**2, _count_symbol_pairs)
-    return SecretFormats(by_kind, bigram_automaton(pairs.reshape(SYMBOLS, SYMBOLS)))
+    drawn = _drawn_examples(credentials, max_examples)
+    pairs = fill_table(docs.select("text"), SYMBOLS**2, _count_symbol_pairs).reshape(SYMBOLS, -1)
+    by_kind, kinds_by_letters, joiner_counts = {}, defaultdict(list), defaultdict(set)
+    for kind, secrets in drawn:
+        examples = sorted(secret.encode().translate(_SYMBOL_OF) for secret in secrets)
+        automaton, own = infer_automaton(examples), _PART.union(*examples)
+        joiner_counts[own] |= {len(example.translate(None, bytes(_BASE64))) for example in examples}
+        for letters in {own, own & _BASE64, _BASE64, _PART}:
+            if automaton.may_outweigh(_ordinary(pairs, letters), MIN_LOG_ODDS):
+                by_kind[kind] = automaton
+                kinds_by_letters[letters].append(kind)
+
+    searches = []
+    for letters in sorted(kinds_by_letters, key=_widest_first):
+        kinds, counts = kinds_by_letters[letters], sorted(joiner_counts[letters] - {0})
+        shortest = max(min(by_kind[kind].shortest() for kind in kinds), 1)
+        searches.append(_Search(kinds, letters, counts, shortest, _ordinary(pairs, letters)))
+    return SecretFormats(by_kind, searches)
+
+
+def _widest_first(letters: frozenset[int]) -> tuple:
+    return -len(letters - _BASE64), -len(letters), sorted(letters)
+
+
+def _byte_table(letters: frozenset[int]) -> bytes:
+    return bytes(symbol in letters for symbol in _SYMBOL_OF)
+
+
+def _ordinary(pairs: np.ndarray, letters: frozenset[int]) -> Automaton:
+    """The automaton of a corpus's tokens of base64 characters and ``letters``."""
+    inside = letters | _BASE64
+    symbols = [symbol if symbol in inside else END for symbol in range(SYMBOLS)]
+    counts = np.zeros_like(pairs)
+    np.add.at(counts, np.ix_(symbols, symbols), pairs)
+    counts[END, END] = 0
+    return bigram_automaton(counts)
 
 
 def _drawn_examples(credentials: DataFrame, max_examples: int) -> list[Row]:
-    candidate = rf"\A{_TOKEN}{{{MIN_CANDIDATE_CHARS},{MAX_EXAMPLE_CHARS}}}\z"
     at_random = Window.partitionBy("kind").orderBy(F.xxhash64("secret"), "secret")
     kinds = (
-        credentials.filter(F.col("kind").isNotNull() & F.col("secret").rlike(candidate))
+        credentials.filter(F.col("kind").isNotNull() & (F.col("secret") != ""))
         .select("kind", "secret")
         .distinct()
         .withColumn("draw", F.row_number().over(at_random))
@@ -156,11 +212,10 @@ def _drawn_examples(credentials: DataFrame, max_examples: int) -> list[Row]:
 
 
 def _count_symbol_pairs(table: np.ndarray, batch: pa.RecordBatch) -> None:
-    """Count consecutive symbols of tokens, with ``END`` before and after each token."""
-    spaced = pc.binary_join_element_wise(" ", batch["text"].cast(pa.string()), " ", "")
-    symbols = Texts(spaced).translated(_TOKEN_SYMBOLS)
+    """Count consecutive symbols, with ``END`` before and after each text."""
+    texts = Texts(batch["text"])
+    symbols = np.insert(texts.translated(_SYMBOL_OF), texts.offsets, END)
     table += np.bincount(symbols[:-1] * np.uint16(SYMBOLS) + symbols[1:], minlength=len(table))
-    table[END * SYMBOLS + END] = 0
 
 
 def _rule_matches(texts: pa.Array, flat: Texts) -> Iterator[_Finding]:
