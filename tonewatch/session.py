@@ -18,6 +18,10 @@ LARGE_STATE = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# For streams that pass whole messages through pandas. A Python worker holds several copies of a
+# batch, and keeps the memory that they took.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
+
 # For writes to thousands of folders. Their cost lies in the number of files, so partitions with
 # few bytes must not be merged into one task.
 MANY_FILES = {

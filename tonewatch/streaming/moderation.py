@@ -31,7 +31,7 @@ from tonewatch.schemas import (
     TOXIC_COMMENTS,
     Feed,
 )
-from tonewatch.session import BRIEF_CACHING, LARGE_STATE
+from tonewatch.session import BRIEF_CACHING, LARGE_STATE, SMALL_BATCHES
 from tonewatch.sources.store import LogTable, Table, write_if_any
 from tonewatch.sources.topics import Subscription, Topics
 from tonewatch.streaming.pairing import pair_with_replies, stream_verdicts
@@ -78,7 +78,7 @@ class ModerationJob:
             paired = pair_with_replies(messages, answers, self.reply_wait, by_reading=True)
             messages = paired.where(~F.col(IS_CORRECTION) | (F.col("verdict") == TOXIC))
         write = partial(self.write, scores=self.score_log(schedule) if self.logs_scores else None)
-        settings = BRIEF_CACHING | LARGE_STATE
+        settings = BRIEF_CACHING | LARGE_STATE | (SMALL_BATCHES if self.replies else {})
         return schedule.start_batches(self.name, messages, write, settings=settings)
 
     def write(self, messages: DataFrame, batch: str, scores: Table | None = None) -> None:

@@ -12,7 +12,7 @@ from tonewatch.functions import verdicts
 from tonewatch.functions.time import MICROS_PER_SECOND, MINUTE, micros_between
 from tonewatch.operators.messages import parse_comments
 from tonewatch.schemas import COMMENTS
-from tonewatch.session import LARGE_STATE
+from tonewatch.session import LARGE_STATE, SMALL_BATCHES
 from tonewatch.sources.store import KeyedTable, Table
 from tonewatch.sources.topics import Subscription, Topics
 from tonewatch.streaming.pairing import pair_with_replies, stream_verdicts
@@ -49,7 +49,8 @@ def start_reply_matching(
     asked = parse_comments(messages, only=()).select("message_id", "id", "sent_at")
     paired = pair_with_replies(asked, stream_verdicts(spark, replies_path), max_disorder, patience)
     matches = timely_verdicts(paired, patience)
-    return schedule.start_batches("reply_matching", matches, table.write, settings=LARGE_STATE)
+    settings = LARGE_STATE | SMALL_BATCHES
+    return schedule.start_batches("reply_matching", matches, table.write, settings=settings)
 
 
 def timely_verdicts(paired: DataFrame, patience: int) -> DataFrame:
