@@ -2,17 +2,21 @@
 
 import math
 import random
+import tracemalloc
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import LEXICON, frame, records
 from tests.comparison import assert_same_table
 from tests.odd_rows import odd_text
+from tonewatch.functions.sentiment import list_scorer, text_scorer
 from tonewatch.functions.text import clean_stream_text
 from tonewatch.operators.moderation import score_discussions, score_joined_discussions
 from tonewatch.operators.raw_sentiment import score_raw_text
-from tonewatch.operators.sentiment import SentimentScorer
+from tonewatch.operators.sentiment import SentimentScorer, rule_entries
 from tonewatch.plans import scoring
 from tonewatch.schemas import COMPOUND, POLARITY, SCORES, SUBJECTIVITY
 
@@ -80,6 +84,24 @@ def test_a_joined_lexicon_scores_like_a_shipped_one(spark, scorer, joining_score
     assert_same_table(joined.toArrow(), shipped.toArrow())
 
 
+@pytest.mark.parametrize("as_one_list", [False, True])
+def test_a_large_batch_is_scored_in_less_memory_than_its_text_takes(spark, as_one_list):
+    entries = rule_entries(frame(spark, "lexicon", LEXICON)).toArrow()
+    score = (list_scorer if as_one_list else text_scorer)(entries).func
+    longest = "good " + "filler " * 50_000 + "but"
+    texts = ["good " + "x " * 1000 + "not", None, "bad"] * 5000 + [longest]
+    batch = pa.array([texts] if as_one_list else texts)
+    tracemalloc.start()
+    try:
+        scores = score(batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    found = pc.struct_field(scores.values if as_one_list else scores, "compound").to_pylist()
+    assert found == [compound(GOOD), None, compound(BAD)] * 5000 + [compound(GOOD * 0.5)]
+    assert peak < batch.nbytes
+
+
 def test_each_comment_of_a_discussion_is_scored_alone(spark, any_scorer):
     lists = [["not", "good", "bad", None, "bad"], [""], [], [None], None]
     rows = records(score_discussions(texts_frame(spark, lists, "array<string>"), any_scorer), "n")

@@ -33,6 +33,9 @@ COMPOUND_DECIMALS = 4
 SCORE_FIELDS = ("compound", "polarity", "subjectivity")
 SCORE_TYPE = "struct<compound: double, polarity: double, subjectivity: double>"
 
+# Working arrays are many times the size of their text, so a batch is scored in slices.
+SLICE_BYTES = 256 * 2**10
+
 
 def text_scorer(lexicon: pa.Table) -> Callable[[Column], Column]:
     """A function from a cleaned text to its three scores, null for a null text.
@@ -85,6 +88,10 @@ class _Words:
 
 
 def _score(texts: pa.Array, lexicon: pa.Table) -> pa.StructArray:
+    # Every slice hashes the lexicon anew, so a large lexicon gets slices of its own size.
+    if len(texts) > 1 and texts.nbytes > max(SLICE_BYTES, lexicon["token"].nbytes):
+        half = len(texts) // 2
+        return pa.concat_arrays([_score(texts[:half], lexicon), _score(texts[half:], lexicon)])
     words = _Words(texts, lexicon)
     scores = [_compound(words), _mean(words, "polarity"), _mean(words, "subjectivity")]
     return pa.StructArray.from_arrays(scores, SCORE_FIELDS, mask=texts.is_null())
