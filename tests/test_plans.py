@@ -32,6 +32,11 @@ def test_community_averages_parse_and_score_once_and_combine_before_the_shuffle(
     assert "ReadSchema: struct<message_id:bigint,topic:string,payload:string>" in steps
 
 
+def test_titles_and_their_comments_share_one_python_worker(plan):
+    (step,) = (s for s in plan(insights.title_versus_comments).splitlines() if "Python" in s)
+    assert "score_text" in step and "score_list" in step
+
+
 @pytest.mark.parametrize("query", [store.newest_averages, insights.top_toxic_authors])
 def test_rankings_are_cut_before_the_shuffle(plan, query):
     limits = [step for step in plan(query).splitlines() if "WindowGroupLimit" in step]

@@ -1,6 +1,6 @@
 """Clean and score posts, giving the rows that are stored and that alerts are made of."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.ids import row_uuid
@@ -63,11 +63,14 @@ def _as_stored(posts: DataFrame, feed: Feed, stored: Schema) -> DataFrame:
     return with_ingest_time(with_uuid(posts, feed)).select(*POST_VERSION, *stored, *marks)
 
 
-def score_discussions(submissions: DataFrame, scorer: SentimentScorer) -> DataFrame:
+def score_discussions(
+    submissions: DataFrame, scorer: SentimentScorer, title: Column | None = None
+) -> DataFrame:
     """Score each of a submission's ``comments`` alone and summarise them within the row.
 
     Adds ``n_comments``, ``n_negative``, ``negative_comment_rate`` (0 without comments) and the
-    three ``*_of_comments`` means (null without comments). Null elements do not count.
+    three ``*_of_comments`` means (null without comments). Null elements do not count. A cleaned
+    ``title`` gets its three scores in the same step.
     """
     cleaned = F.transform(F.array_compact("comments"), lambda text: clean_stream_text(text))
     each = F.col("_each")
@@ -77,9 +80,12 @@ def score_discussions(submissions: DataFrame, scorer: SentimentScorer) -> DataFr
     n_negative = F.size(F.filter(each["compound"], lambda compound: compound < 0))
     counts = {"n_comments": F.size(each).cast("bigint"), "n_negative": n_negative.cast("bigint")}
     rate = ratio_or_zero(F.col("n_negative"), F.col("n_comments"))
+    if title is None:
+        scored = scorer.score_each(submissions, cleaned, "_each")
+    else:
+        scored = scorer.score_both(submissions, title, cleaned, "_each")
     return (
-        scorer.score_each(submissions, cleaned, "_each")
-        .withColumns(counts)
+        scored.withColumns(counts)
         .withColumns({"negative_comment_rate": rate, **means})
         .drop("_each")
     )
@@ -102,7 +108,7 @@ def score_joined_discussions(submissions: DataFrame, scorer: SentimentScorer) ->
 def moderate_submissions(submissions: DataFrame, scorer: SentimentScorer) -> DataFrame:
     """The row to store for each parsed submission message, with the message's time and id."""
     titled = submissions.withColumn("title", clean_stream_text("title"))
-    scored = score_discussions(scorer.score(titled, F.col("title")), scorer)
+    scored = score_discussions(titled, scorer, F.col("title"))
     packed = scored.withColumn("comments", clean_stream_text(join_comments("comments")))
     return _as_stored(packed, SUBMISSIONS, STORED_SUBMISSION)
 

@@ -86,8 +86,7 @@ class SentimentScorer:
             scored = _score_by_join(rows, cleaned, self._entries, "_scores")
         else:
             scored = rows.withColumn("_scores", rules.text_scorer(self._shipped)(cleaned))
-        fields = (F.col(f"_scores.{name}") for name in rules.SCORE_FIELDS)
-        return scored.withColumns(dict(zip(SCORES, fields))).drop("_scores")
+        return _unpack_scores(scored)
 
     def score_each(self, rows: DataFrame, cleaned_list: Column, name: str) -> DataFrame:
         """Add the column ``name``: one struct of scores per element of a list of texts."""
@@ -95,6 +94,23 @@ class SentimentScorer:
             return _score_lists_by_join(rows, cleaned_list, self._entries, name)
         return rows.withColumn(name, rules.list_scorer(self._shipped)(cleaned_list))
 
+    def score_both(
+        self, rows: DataFrame, cleaned: Column, cleaned_list: Column, name: str
+    ) -> DataFrame:
+        """:meth:`score` and :meth:`score_each` at once, which takes one Python worker per task."""
+        if self._shipped is None:
+            return self.score_each(self.score(rows, cleaned), cleaned_list, name)
+        scores = {
+            "_scores": rules.text_scorer(self._shipped)(cleaned),
+            name: rules.list_scorer(self._shipped)(cleaned_list),
+        }
+        return _unpack_scores(rows.withColumns(scores))
+
+
+def _unpack_scores(scored: DataFrame) -> DataFrame:
+    fields = (F.col(f"_scores.{name}") for name in rules.SCORE_FIELDS)
+    return scored.withColumns(dict(zip(SCORES, fields))).drop("_scores")
+
 
 def _score_by_join(rows: DataFrame, text: Column, entries: DataFrame, name: str) -> DataFrame:
     """Score the texts word by word. A window never holds more than the words of one text."""
