@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import clashes_survive, physical_plan, table, with_clashes
 from tonewatch.llm import licenses
-from tonewatch.llm.license_templates import RESERVED, template_texts
+from tonewatch.llm.license_templates import RESERVED, built_in_templates, template_texts
 
 FILES = "path string, text string"
 GPL_HEADER = """/*
@@ -143,6 +143,32 @@ def test_the_bounds_change_no_result(spark, monkeypatch):
     assert 0 < len(bounded) < len(texts)
 
 
+def test_the_table_of_terms_is_built_once_and_not_for_every_word(spark):
+    index = licenses._TemplateIndex(built_in_templates(spark))
+    terms = F.array(F.col("id").cast("string"))
+    plan = physical_plan(spark.range(3).filter(index.may_reach(terms, licenses.MIN_SIMILARITY)))
+    assert "keys: [" in plan and "map_from_arrays" not in plan
+
+
+def test_sentences_and_paragraphs_come_from_one_pass_over_the_files(spark, tmp_path):
+    folder = str(tmp_path / "files")
+    table(spark, FILES, [("a.c", "All rights reserved. By\n\nint x, y, z;")]).write.parquet(folder)
+    index = licenses._TemplateIndex(built_in_templates(spark))
+    passages = licenses._passages(spark.read.parquet(folder), index, licenses.MIN_SIMILARITY)
+    # The other scan takes only the licence files.
+    assert physical_plan(passages).count("FileScan") == 2
+    found = sorted(" ".join(row.terms) for row in passages.collect())
+    assert found == ["all rights reserved", "all rights reserved by"]
+
+
+def test_a_needed_term_is_seen_wherever_it_stands(spark):
+    given = [("A", "alpha"), ("B", "2.1"), ("C", "été")]
+    index = licenses._TemplateIndex(table(spark, "license string, text string", given))
+    holding = ["Alpha", "x\nalpha", "7alpha7", "🙂alpha", "2.1", "v2.1", "2.0.1", "Été"]
+    texts = table(spark, "text string", zip([*holding, "", "alphabet", "xalpha", "2x1", "1.2"]))
+    assert sorted(texts.filter(index.may_hold("text", 0.7)).collect()) == sorted(zip(holding))
+
+
 def test_empty_tables(spark):
     assert licenses.scan_licenses(table(spark, FILES, [])).collect() == []
     no_templates = table(spark, "license string, text string", [])

@@ -140,9 +140,14 @@ class _TemplateIndex:
         words, numbers = [], []
         for first, terms in groupby(sorted(_needed_terms(self._vocabulary, least)), lambda t: t[0]):
             rests = "|".join(re.escape(term[1:]) for term in terms)
-            (numbers if first.isdigit() else words).append(f"{first}(?:{rests})")
-        any_word = f"(?<![a-z])(?:{'|'.join(words)})(?![a-z])"
-        return _spelled(text).rlike("|".join([any_word, *numbers]))
+            if first.isdigit():
+                numbers.append(f"(?<={first})(?:{rests})")
+            else:
+                words.append(f"{first}(?:{rests})")
+        # A match begins at the sign before a word or at a number's first digit. Inside a word, one
+        # comparison then rules out all terms.
+        any_term = "|".join([f"(?:{'|'.join(words)})(?![a-z])", *numbers])
+        return F.concat(F.lit(" "), _spelled(text)).rlike(f"[^a-z](?:{any_term})")
 
     def may_reach(self, terms: Column, least: float) -> Column:
         """False only if no cosine of a passage can reach ``least``, by the ``_ceiling``.
@@ -154,7 +159,8 @@ class _TemplateIndex:
             return F.lit(True)
         # Spark searches a map from its start, so common terms come first.
         words, n_using, _, peaks = zip(*sorted(self._vocabulary, key=lambda row: -row.n_using))
-        facts = F.arrays_zip(F.lit([*n_using]).alias("n_using"), F.lit([*peaks]).alias("peak"))
+        # Plain literals make the map a constant. With arrays_zip it is built anew for every lookup.
+        facts = F.lit([[float(n), peak] for n, peak in zip(n_using, peaks)])
         by_term = F.map_from_arrays(F.lit([*words]), facts)
 
         def ceiling(known: Column) -> Column:
@@ -163,8 +169,8 @@ class _TemplateIndex:
 
                 def with_facts(own: Column) -> Column:
                     return _let(
-                        self._weight(count, own["n_using"]),
-                        lambda weight: F.array(sums[0] + weight**2, sums[1] + weight * own["peak"]),
+                        self._weight(count, own[0]),
+                        lambda weight: F.array(sums[0] + weight**2, sums[1] + weight * own[1]),
                     )
 
                 return _let(by_term[term], with_facts)
@@ -238,13 +244,14 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def _passages(files: DataFrame, index: _TemplateIndex, least: float) -> DataFrame:
     """``path``, ``terms`` and id of whole licence files, and of all passages that could match."""
     is_license_file, terms = F.col("path").rlike(_LICENSE_FILE), _terms("text").alias("terms")
-    files, may_hold = files.select("path", "text").dropna(), index.may_hold("text", least)
-    possible = files.filter(may_hold)
+    files = files.select("path", "text").dropna()
+    sentences = F.filter(F.split("text", _SENTENCE_BREAK), lambda own: index.may_hold(own, least))
+    # Each sentence is a block of its own, so one pass over a file gives both kinds of passage.
+    alone = F.transform(sentences, lambda sentence: F.array(_terms(sentence)))
+    block = F.explode(F.concat(alone, _paragraph_blocks(index.longest))).alias("block")
+    blocks = files.filter(index.may_hold("text", least)).select("path", block)
     passages = (
-        possible.select("path", F.explode(F.split("text", _SENTENCE_BREAK)).alias("text"))
-        .filter(may_hold)
-        .select("path", terms)
-        .union(_paragraph_runs(possible, index.longest))
+        _runs(blocks, index.longest)
         .filter(_let(F.col("terms"), lambda own: index.may_reach(own, least)))
         .union(files.filter(is_license_file).select("path", terms))
         .withColumn("in_license_file", is_license_file)
@@ -252,8 +259,8 @@ def _passages(files: DataFrame, index: _TemplateIndex, least: float) -> DataFram
     return _with_passage_id(passages, "in_license_file")
 
 
-def _paragraph_runs(files: DataFrame, longest: int) -> DataFrame:
-    """``path`` and ``terms`` of each paragraph, and of each step of its growth to ``longest``."""
+def _paragraph_blocks(longest: int) -> Column:
+    """The terms of the paragraphs of ``text``, in blocks in which ``longest`` runs can begin."""
 
     # A run has at most ``longest`` paragraphs. Overlapping blocks keep a long file from being
     # copied for each of its paragraphs.
@@ -261,6 +268,13 @@ def _paragraph_runs(files: DataFrame, longest: int) -> DataFrame:
         firsts = F.sequence(F.lit(1), F.greatest(F.size(paragraphs), F.lit(1)), F.lit(longest))
         return F.transform(firsts, lambda first: F.slice(paragraphs, first, 2 * longest))
 
+    paragraphs = F.transform(F.split("text", _PARAGRAPH_BREAK), _terms)
+    return _let(F.filter(paragraphs, lambda terms: F.size(terms) > 0), blocks)
+
+
+def _runs(blocks: DataFrame, longest: int) -> DataFrame:
+    """``path`` and ``terms`` of each part of a ``block``, at each step of growth to ``longest``."""
+
     def grow(run: Column, paragraph: Column) -> Column:
         n_paragraphs, n_terms = run[0], run[1]
         longer = F.array(n_paragraphs + 1, n_terms + F.size(paragraph))
@@ -269,12 +283,9 @@ def _paragraph_runs(files: DataFrame, longest: int) -> DataFrame:
     def each_up_to(n: Column) -> Column:
         return F.explode(F.when(n > 0, F.sequence(F.lit(1), n)))
 
-    paragraphs = F.transform(F.split("text", _PARAGRAPH_BREAK), _terms)
-    worded = F.filter(paragraphs, lambda terms: F.size(terms) > 0)
     reach = F.aggregate(F.slice("block", "first", longest), F.lit([0, 0]), grow)[0]
     return (
-        files.select("path", F.explode(_let(worded, blocks)).alias("block"))
-        .withColumn("first", each_up_to(F.least(F.size("block"), F.lit(longest))))
+        blocks.withColumn("first", each_up_to(F.least(F.size("block"), F.lit(longest))))
         .select("path", F.slice("block", "first", reach).alias("run"))
         .withColumn("n", each_up_to(F.size("run")))
         .select("path", F.flatten(F.slice("run", 1, "n")).alias("terms"))
