@@ -93,6 +93,40 @@ def test_a_crash_between_outputs_loses_and_doubles_nothing(spark, scorer, site,
     assert values(site.quarantine.read(spark), "message_id", "reason") == [(99, "not_an_object")]
 
 
+@pytest.mark.parametrize("by_replies", [False, True])
+def test_a_batch_that_all_outputs_have_is_not_moderated_again(
+    spark, scorer, site, inbox, tmp_path, by_replies
+):
+    outputs, moderated = site.outputs(site.comments), []
+    replies = deliver(tmp_path / "replies", [reply(3), reply(3)], "classifier_replies")
+    job = comment_moderation(scorer, outputs)
+    if by_replies:
+        job = comment_moderation_by_replies(scorer, outputs, replies)
+
+    def moderate(comments):
+        moderated.append(comments)
+        return job.moderate(comments)
+
+    def run(comments):
+        deliver(inbox.path, comments)
+        replace(job, moderate=moderate).start(spark, inbox, site.schedule()).awaitTermination()
+
+    run([comment(1, "bad"), comment(2, None, subreddit=None)])
+    for commit in ("0", ".0.crc"):
+        Path(site.schedule().checkpoint, job.name, "commits", commit).unlink()
+    deliver(replies, [reply(1)], "classifier_replies")
+    run([comment(3, "bad", id="c2"), BROKEN])
+
+    assert len(moderated) == 2
+    stored = values(site.comments.read(spark), "message_id", "is_toxic")
+    assert stored == [(1, by_replies), (3, by_replies)]
+    topics = [NEGATIVE_COMMENTS, TOXIC_COMMENTS] if by_replies else [NEGATIVE_COMMENTS]
+    alerts = values(site.alerts.read(spark), "topic", "message_id")
+    assert alerts == [(topic, number) for topic in topics for number in (1, 3)]
+    assert values(site.quarantine.read(spark), "message_id") == [99]
+    assert job.score_log(site.schedule()).read(spark).count() == 3
+
+
 def test_replies_count_before_with_and_after_their_comment(spark, scorer, site, inbox, tmp_path):
     def run(comments, answers, table=site.comments):
         deliver(inbox.path, comments)
