@@ -3,7 +3,7 @@
 import pytest
 
 from tonewatch.operators.layout import spread
-from tonewatch.plans import averages, corpus, dashboard, insights, scoring, store
+from tonewatch.plans import averages, corpus, dashboard, insights, moderation, scoring, store
 from tonewatch.session import defaults_while
 from tonewatch.workspace import SHARED_FOLDER_SETTING, materialize
 
@@ -43,6 +43,12 @@ def test_rankings_are_cut_before_the_shuffle(plan, query):
     assert any(step.endswith("10, Partial") for step in limits)
 
 
+def test_traced_posts_are_cut_to_their_last_version_and_shuffled_once(plan):
+    _, _, posts = plan(moderation.alert_trace_job).partition("FileScan")
+    assert posts.count("Exchange hashpartitioning") == 1
+    assert posts.index("Exchange hashpartitioning(uuid") < posts.index("1, Partial")
+
+
 @pytest.mark.parametrize(
     ("query", "pushed"),
     [

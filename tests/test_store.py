@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import at, comment, fetch, frame, records, snapshot, values
+from tests.builders import alert, at, comment, fetch, frame, records, snapshot, submission, values
 from tests.comparison import assert_same_table, run_sql
 from tonewatch.functions.time import DAY, HOUR
+from tonewatch.operators.alerts import stored_posts, trace_alerts
 from tonewatch.operators.dashboard import find_by_uuid, stored_panel_points
 from tonewatch.operators.merge import merge_into
 from tonewatch.operators.publishing import comment_versions
@@ -21,7 +22,7 @@ from tonewatch.session import defaults_while
 from tonewatch.sources import store
 from tonewatch.sources.catalog import Namespace
 from tonewatch.sources.topics import from_kafka_records, to_kafka_records
-from tonewatch.streaming.moderation import comment_moderation
+from tonewatch.streaming.moderation import comment_moderation, submission_moderation
 
 
 def versions(spark, *fetches):
@@ -136,6 +137,32 @@ def test_an_alerts_key_finds_the_stored_comment_at_the_scan(spark, scorer, site,
     assert values(found, "found", "id") == [(False, None), (True, "c1")]
 
 
+@pytest.mark.parametrize("address", ["{}", "connector:parquet?path={}"])
+def test_posts_read_together_are_traced_like_those_read_apart(spark, scorer, site, capsys, address):
+    comments = site.comments
+    submissions = store.open_table(address.format(f"{site.root}/elsewhere"), like=site.submissions)
+    edit = comment(2, None, sent=5, id="same", author=None)
+    batches = [[edit, edit], [comment(1, "bad", id="same"), comment(3, "bad", id="", timestamp=0)]]
+    for number, batch in enumerate(batches):
+        job = comment_moderation(scorer, site.outputs(comments))
+        job.write(frame(spark, "comment_messages", batch), str(number))
+    posted = [submission(number, ["bad"], id="same", title=f"take {number}") for number in (1, 2)]
+    job = submission_moderation(scorer, site.outputs(submissions))
+    job.write(frame(spark, "submission_messages", posted), "0")
+    strays = frame(spark, "alert_messages", [alert(8, uuid=None), alert(9, uuid="unknown")])
+    alerts = site.alerts.read(spark).union(strays)
+
+    posts = store.read_posts(spark, comments, submissions)
+    traced = trace_alerts(alerts, posts)
+    apart = trace_alerts(alerts, comments.read(spark), submissions.read(spark))
+    assert_same_table(traced.toArrow(), apart.toArrow())
+    found = [("", "bad", 1), ("same", "take 2", 2), ("same", None, 1)]
+    assert values(traced, "id", "text", "n_alerts") == [*found, *[(None, None, 1)] * 2]
+    with defaults_while(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        find_by_uuid(stored_posts(posts), ["one", "another"]).explain()
+    assert capsys.readouterr().out.count("PushedFilters: [In(uuid") == 2
+
+
 @pytest.mark.parametrize("address", ["{}", "connector:parquet?path={}"])
 def test_panels_read_only_their_communities_and_hours(spark, site, capsys, address):
     table = store.open_table(address.format(f"{site.root}/elsewhere"), like=site.averages)

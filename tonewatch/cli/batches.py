@@ -46,6 +46,7 @@ from tonewatch.sources.store import (
     comments_table,
     fetched_table,
     open_table,
+    read_posts,
     submissions_table,
 )
 from tonewatch.sources.tables import read_as
@@ -121,11 +122,12 @@ def trace(spark: SparkSession, given: Namespace) -> None:
     if bool(given.alerts) == bool(given.uuids):
         raise UsageError("give either --alerts or --uuids")
     addresses = {comments_table: given.comments, submissions_table: given.submissions}
-    tables = [open_table(address, kind(address)).read(spark) for kind, address in addresses.items()]
+    tables = [open_table(address, kind(address)) for kind, address in addresses.items()]
+    posts = read_posts(spark, *tables)
     if given.uuids:
-        _deliver(find_by_uuid(stored_posts(*tables), given.uuids), given.output)
+        _deliver(find_by_uuid(stored_posts(posts), given.uuids), given.output)
     else:
-        _deliver(trace_alerts(FolderTopics(given.alerts).read(spark), *tables), given.output)
+        _deliver(trace_alerts(FolderTopics(given.alerts).read(spark), posts), given.output)
 
 
 @COMMANDS.taking(

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,21 +83,28 @@ def parse_alerts(messages: DataFrame, only: Collection[str] = ALERT_FIELDS) -> D
     return readable.select("message_id", "topic", "sent_at", "alert_key", *only)
 
 
-def stored_posts(comments: DataFrame, submissions: DataFrame) -> DataFrame:
-    """What a moderator wants to see of both tables' rows, with a body or title as ``text``."""
+def stored_posts(*tables: DataFrame) -> DataFrame:
+    """What a moderator wants to see of stored rows, with a body or title as ``text``.
+
+    The ``tables`` hold the comments and the submissions, apart or together.
+    """
     shown = ["uuid", *POST_KEY, "subreddit", "author", "permalink", "upvotes", COMPOUND]
-    bodies = comments.select(*shown, F.col("body").alias("text"))
-    return bodies.union(submissions.select(*shown, "title"))
+
+    def show(posts: DataFrame) -> DataFrame:
+        texts = [name for name in ("body", "title") if name in posts.columns]
+        return posts.select(*shown, F.coalesce(*texts).alias("text"))
+
+    return reduce(lambda some, more: some.union(more), map(show, tables))
 
 
-def trace_alerts(messages: DataFrame, comments: DataFrame, submissions: DataFrame) -> DataFrame:
+def trace_alerts(messages: DataFrame, *tables: DataFrame) -> DataFrame:
     """Per alert topic and key, the number of alerts and the current row of the post they are about.
 
     No payload is read. A uuid is derived from its table's name too, so it names a single post.
     """
     keys = messages.where(F.col("topic").isin(*ALERT_TOPICS)).groupBy("topic", "alert_key")
     counts = keys.agg(F.count("*").alias("n_alerts")).withColumnRenamed("alert_key", "uuid")
-    posts = stored_posts(comments, submissions)
+    posts = stored_posts(*tables)
     return counts.join(posts, "uuid", "left").select(*counts.columns, *posts.drop("uuid").columns)
 
 

@@ -9,7 +9,7 @@ from tonewatch.operators.messages import parse_comments
 from tonewatch.operators.moderation import as_stored_comments, score_bodies
 from tonewatch.plans.inputs import Inputs
 from tonewatch.schemas import COMMENTS, COMPOUND, POST_VERSION
-from tonewatch.sources.store import new_batch
+from tonewatch.sources.store import new_batch, read_posts
 from tonewatch.sources.topics import FolderTopics
 from tonewatch.streaming import replies, reports
 from tonewatch.streaming.applications import Site, run_whole_chain
@@ -43,8 +43,8 @@ def alert_trace_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both moderation jobs, and trace every alert by its uuid to the post's current row."""
     inputs, site = Inputs(spark, data_dir), Site(new_folder(spark, "trace-alerts"))
     await_all(_start(inputs, site, job(inputs, site)) for job in (_comment_job, _submission_job))
-    tables = site.comments.read(spark), site.submissions.read(spark)
-    return alerts.trace_alerts(site.alerts.read(spark), *tables)
+    posts = read_posts(spark, site.comments, site.submissions)
+    return alerts.trace_alerts(site.alerts.read(spark), posts)
 
 
 def moderate_log(inputs: Inputs, site: Site, job: ModerationJob) -> DataFrame:

@@ -145,9 +145,17 @@ class KeyedTable:
                 make_folder(spark, f"{self.path}/{day}")
                 rename(spark, f"{attempt}/{day}", folder)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current row of every key."""
-        return self._current(self._versions(spark))
+    def read(self, spark: SparkSession, beside: "KeyedTable | None" = None) -> DataFrame:
+        """The current row of every key, and those of a table ``beside`` it that is versioned alike.
+
+        Two tables are ranked as one by the uuid alone, which follows from a row's table and key. A
+        join on the uuid then needs no second shuffle. Columns that a table lacks are null.
+        """
+        versions = self._versions(spark)
+        if beside is None:
+            return self._current(versions)
+        both = versions.unionByName(beside._versions(spark), allowMissingColumns=True)
+        return replace(self, schema={**self.schema, **beside.schema}, key=["uuid"])._current(both)
 
     def read_between(self, spark: SparkSession, start: datetime, end: datetime) -> DataFrame:
         """The current rows whose time lies from ``start`` to ``end``."""
@@ -190,7 +198,7 @@ class KeyedTable:
 
     def _current(self, versions: DataFrame) -> DataFrame:
         # The uuid follows from the key. Naming it lets Spark apply a filter on it before ranking.
-        identity = [*self.key, *self.schema.keys() & {"uuid"}]
+        identity = [*self.key, *(self.schema.keys() - self.key) & {"uuid"}]
         current = latest_per_key(versions, identity, [*self.version, "written_at"])
         return current.select(*self.schema)
 
@@ -257,6 +265,13 @@ def open_table(address: str, like: KeyedTable) -> StoredTable:
     return ConnectorTable(name, schema, like.key, dict(parse_qsl(options)), sent)
 
 
+def read_posts(spark: SparkSession, comments: StoredTable, submissions: StoredTable) -> DataFrame:
+    """The current comments and submissions as one table, to be found by their uuids."""
+    if isinstance(comments, KeyedTable) and isinstance(submissions, KeyedTable):
+        return comments.read(spark, beside=submissions)
+    return comments.read(spark).unionByName(submissions.read(spark), allowMissingColumns=True)
+
+
 def newest_first(rows: DataFrame, key: Sequence[str], *folders: str) -> DataFrame:
     """Order each partition for storage: by ``folders``, the key's first column, newest first."""
     return rows.sortWithinPartitions(*folders, key[0], *(F.desc(column) for column in key[1:]))
