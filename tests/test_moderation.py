@@ -200,6 +200,32 @@ def test_nothing_is_written_without_alerts_or_faults(spark, scorer, site):
     assert [path.name for path in Path(site.root).iterdir()] == ["comments"]
 
 
+def test_outputs_are_not_probed_for_rows_one_by_one(spark, scorer, site, monkeypatch):
+    twice, keyless = comment(1, "bad"), comment(3, "bad", id=None)
+    messages = frame(spark, "comment_messages", [twice, twice, comment(2, None), keyless, BROKEN])
+    monkeypatch.setattr(type(messages), "isEmpty", lambda _: pytest.fail("another pass"))
+    job = comment_moderation(scorer, site.outputs(site.comments))
+    job.write(messages, "odd")
+    job.write(messages.limit(0), "empty")
+
+    assert values(site.comments.read(spark), "id", "body") == [("c1", "bad"), ("c2", None)]
+    assert values(site.alerts.read(spark), "topic", "message_id") == [(NEGATIVE_COMMENTS, 1)] * 2
+    assert values(site.quarantine.read(spark), "reason") == ["no_id", "not_an_object"]
+    assert [path.name for path in Path(site.root).rglob("batch=*")] == ["batch=odd"] * 3
+
+
+def test_corrections_leave_no_empty_batches_in_other_outputs(spark, scorer, site, inbox, tmp_path):
+    deliver(inbox.path, [comment(1, "bad"), BROKEN])
+    for answers in ([], [reply(1), reply(99)]):
+        replies = deliver(tmp_path / "replies", answers, "classifier_replies")
+        job = comment_moderation_by_replies(scorer, site.outputs(site.comments), replies)
+        job.start(spark, inbox, site.schedule()).awaitTermination()
+
+    assert values(site.alerts.read(spark), "topic") == [NEGATIVE_COMMENTS, TOXIC_COMMENTS]
+    folders = [Path(site.quarantine.path), *Path(site.alerts.path).iterdir()]
+    assert [len(list(folder.iterdir())) for folder in folders] == [1, 1, 1]
+
+
 def test_half_a_negative_discussion_is_enough(spark, scorer, site):
     posts = [submission(1, ["bad", "good"]), submission(2, ["bad", "", "good"]), submission(3)]
     job = submission_moderation(scorer, site.outputs(site.submissions))

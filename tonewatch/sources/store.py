@@ -45,9 +45,14 @@ class Table(Protocol):
         """Store ``rows``. A batch that is written again has the same name and the same rows."""
 
 
-def write_if_any(table: Table, rows: DataFrame, batch: str) -> None:
+def has_rows(rows: DataFrame, count: int | None = None) -> bool:
+    """Whether there are any ``rows``. Finding that out takes a job unless their count is known."""
+    return not rows.isEmpty() if count is None else count > 0
+
+
+def write_if_any(table: Table, rows: DataFrame, batch: str, count: int | None = None) -> None:
     """Write rows that are cached and mostly absent, without leaving a file for every batch."""
-    if not rows.isEmpty():
+    if has_rows(rows, count):
         table.write(rows, batch)
 
 

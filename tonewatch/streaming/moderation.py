@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +27,7 @@ from tonewatch.operators.toxicity import ToxicityCheck, flag_by_verdict, flag_no
 from tonewatch.schemas import (
     COMMENTS,
     IS_CORRECTION,
+    REJECTION,
     SCORED_COMMENT,
     SUBMISSIONS,
     TOXIC_COMMENTS,
@@ -34,7 +35,7 @@ from tonewatch.schemas import (
 )
 from tonewatch.session import BRIEF_CACHING, LARGE_STATE, SMALL_BATCHES
 from tonewatch.sources.folders import exists, make_folder
-from tonewatch.sources.store import LogTable, Table, write_if_any
+from tonewatch.sources.store import LogTable, Table, has_rows, write_if_any
 from tonewatch.sources.topics import Subscription, Topics
 from tonewatch.streaming.pairing import pair_with_replies, stream_verdicts
 from tonewatch.streaming.runner import Schedule
@@ -96,16 +97,23 @@ class ModerationJob:
             posts, _ = unmarked(rows)
             is_new = ~F.col(IS_CORRECTION) if is_paired else F.lit(True)
             new_posts, rejections = unmarked(rows.where(is_new))
+            n_rejected, *n_alerts = self._count_routed(rows, is_new)
             self.outputs.table.write(posts, batch)
 
-            writes = [partial(write_if_any, self.outputs.quarantine, rejections, batch)]
+            writes = [partial(write_if_any, self.outputs.quarantine, rejections, batch, n_rejected)]
             if scores:
                 writes.append(partial(scores.write, new_posts, batch))
-            for rule in self.rules:
-                judged = posts if rule.topic == TOXIC_COMMENTS else new_posts
-                writes.append(partial(send_alerts, judged, rule, self.outputs.alerts, batch))
+            for rule, count in zip(self.rules, n_alerts):
+                judged, _ = unmarked(rows.where(_is_judged(rule, is_new)))
+                writes.append(partial(send_alerts, judged, rule, self.outputs.alerts, batch, count))
             side_by_side(messages.sparkSession, writes)
 
+    def _count_routed(self, rows: DataFrame, is_new: Column) -> Row:
+        """How many rows go to the quarantine, and how many raise each rule's alert, in one pass."""
+        is_post = F.col(REJECTION).isNull()
+        alarming = (is_post & _is_judged(rule, is_new) & rule.condition for rule in self.rules)
+        return rows.agg(F.count_if(is_new & ~is_post), *map(F.count_if, alarming)).first()
+
     def _write_once(self, schedule: Schedule, messages: DataFrame, batch: str) -> None:
         """:meth:`write` a micro-batch, unless it is redone although all outputs have it.
 
@@ -120,9 +128,16 @@ class ModerationJob:
             messages.write.format("noop").mode("append").save()
 
 
-def send_alerts(posts: DataFrame, rule: alerts.AlertRule, topics: Topics, batch: str) -> None:
+def _is_judged(rule: alerts.AlertRule, is_new: Column) -> Column:
+    """Whether a rule applies to a row. A correction can only raise the toxic alert."""
+    return F.lit(True) if rule.topic == TOXIC_COMMENTS else is_new
+
+
+def send_alerts(
+    posts: DataFrame, rule: alerts.AlertRule, topics: Topics, batch: str, count: int | None = None
+) -> None:
     """Publish the alerts that cached ``posts`` raise under one rule; nothing if there are none."""
-    if not posts.where(rule.condition).isEmpty():
+    if has_rows(posts.where(rule.condition), count):
         topics.publish(alerts.raise_alerts(posts, rule), rule.topic, batch)
 
 
