@@ -43,6 +43,11 @@ def test_rankings_are_cut_before_the_shuffle(plan, query):
     assert any(step.endswith("10, Partial") for step in limits)
 
 
+def test_the_comments_table_is_shown_without_reading_its_uuids(plan):
+    steps = plan(moderation.comment_moderation_job)
+    assert "uuid#" not in steps and "1, Partial" in steps
+
+
 def test_traced_posts_are_cut_to_their_last_version_and_shuffled_once(plan):
     _, _, posts = plan(moderation.alert_trace_job).partition("FileScan")
     assert posts.count("Exchange hashpartitioning") == 1

@@ -128,6 +128,18 @@ def test_the_higher_kafka_offset_wins_at_the_same_time(spark, scorer, site):
     assert values(site.comments.read(spark), "body") == ["new"] * 50
 
 
+def test_the_same_versions_are_current_without_their_uuids(spark, scorer, site):
+    edit = comment(2, None, sent=5, id="c1", subreddit=None)
+    others = [comment(1), comment(3, id="c1", timestamp=0), comment(4, id=""), comment(5, id=None)]
+    job = comment_moderation(scorer, site.outputs(site.comments))
+    slim = site.comments.without_uuid()
+    assert slim.read(spark).isEmpty()
+    for number, batch in enumerate([[edit, edit], others]):
+        job.write(frame(spark, "comment_messages", batch), str(number))
+    assert values(slim.read(spark), "message_id") == [2, 3, 4]
+    assert_same_table(slim.read(spark).toArrow(), site.comments.read(spark).drop("uuid").toArrow())
+
+
 def test_an_alerts_key_finds_the_stored_comment_at_the_scan(spark, scorer, site, capsys):
     messages = frame(spark, "comment_messages", [comment(1, "bad"), comment(2)])
     comment_moderation(scorer, site.outputs(site.comments)).write(messages, "backfill")

@@ -50,7 +50,7 @@ def alert_trace_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def moderate_log(inputs: Inputs, site: Site, job: ModerationJob) -> DataFrame:
     """Run a moderation job over the whole log of its feed, and read its table."""
     _start(inputs, site, job).awaitTermination()
-    return job.outputs.table.read(inputs.spark).drop(*_BOOKKEEPING)
+    return job.outputs.table.without_uuid().read(inputs.spark).drop(*_BOOKKEEPING)
 
 
 def _comment_job(inputs: Inputs, site: Site) -> ModerationJob:

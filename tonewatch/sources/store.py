@@ -162,6 +162,11 @@ class KeyedTable:
         both = versions.unionByName(beside._versions(spark), allowMissingColumns=True)
         return replace(self, schema={**self.schema, **beside.schema}, key=["uuid"])._current(both)
 
+    def without_uuid(self) -> "KeyedTable":
+        """The table for readers that need no uuid. Spark cannot prune what rows are ranked by."""
+        schema = {name: kind for name, kind in self.schema.items() if name != "uuid"}
+        return replace(self, schema=schema)
+
     def read_between(self, spark: SparkSession, start: datetime, end: datetime) -> DataFrame:
         """The current rows whose time lies from ``start`` to ``end``."""
         first, last = (int(instant.timestamp() // DAY) for instant in (start, end))
