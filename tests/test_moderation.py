@@ -255,6 +255,19 @@ def test_the_application_ends_when_a_stream_fails_and_then_resumes(spark, scorer
     assert values(outputs, *outputs.columns) == expected
 
 
+def test_outputs_are_reconciled_without_reading_uuids(spark, scorer, site, inbox, capsys):
+    moved = comment(2, None, sent=5, id="c1", subreddit=None)
+    deliver(inbox.path, [comment(1, "bad"), moved, moved, BROKEN])
+    job = comment_moderation(scorer, site.outputs(site.comments))
+    run_comment_application(spark, inbox, job, site.averages, site.schedule())
+
+    outputs = reconcile(spark, site)
+    expected = [("cats", 0, 1, 0, pytest.approx(-0.5423)), (None, 1, 0, 0, None)]
+    assert values(outputs, *outputs.columns) == expected
+    outputs.explain()
+    assert "uuid#" not in capsys.readouterr().out
+
+
 def test_a_stream_that_cannot_start_stops_the_earlier_ones(spark, scorer, site, inbox):
     deliver(inbox.path, [])
     sources = [inbox, FolderTopics(f"{site.root}/missing")]

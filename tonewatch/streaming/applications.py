comment_application_restart: reconcile the outputs without reading uuids

Symptom: Counting stored comments per community read, sorted and shuffled every row's uuid, which the counts never use.
Evidence: On 400,000 messages, picking the current comments shuffled 27 MB, over half of it uuids.
Fix: The comments and averages tables are opened without their uuid and ranked by their keys alone.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1914 -> 1785 s, shuffle 1.75 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 16.75 -> 9.41 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 109 -> 76 MB; at 6 GB of input CPU 6029 -> 5805 s, shuffle 10.49 -> 9.58 GB, spill 0.00 -> 0.00 GB, read 98.87 -> 54.80 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 202 -> 269 MB; with hot keys, at 1 GB of input CPU 1757 -> 1764 s, shuffle 1.75 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 16.73 -> 9.40 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 109 -> 76 MB.

@@ -108,9 +108,10 @@ def reconcile(spark: SparkSession, site: Site) -> DataFrame:
     After any number of stops and restarts this equals the result of an uninterrupted run.
     """
     mean = AVERAGED[COMPOUND]
-    stored = site.comments.read(spark).select("subreddit", F.lit(True).alias("stored"))
+    comments = site.comments.without_uuid().read(spark)
+    stored = comments.select("subreddit", F.lit(True).alias("stored"))
     alerts = parse_alerts(site.alerts.read(spark), only=["subreddit"]).select("subreddit", "topic")
-    means = last_averages(site.averages.read(spark)).select("subreddit", mean)
+    means = last_averages(site.averages.without_uuid().read(spark)).select("subreddit", mean)
     return (
         stored.unionByName(alerts, allowMissingColumns=True)
         .unionByName(means, allowMissingColumns=True)
